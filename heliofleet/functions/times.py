@@ -5,18 +5,22 @@ do, so results do not depend on the session's zone and times that daylight savin
 """
 
 # The two date styles that loggers write: 2024-03-09 06:15:00 and 09-03-2024 06:15, zero padding optional.
-YEAR_FIRST = r"^(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
-DAY_FIRST = r"^(\d\d?)-(\d\d?)-(?!0000)(\d{4}) (\d\d?:\d\d?)\z"
+YEAR_FIRST = r"(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?"
+DAY_FIRST = r"\d\d?-\d\d?-(?!0000)\d{4} \d\d?:\d\d?"
 
 DAY = "CAST(reading_time AS DATE)"
 
 
 def parse_time(text: str) -> str:
     """The time that ``text`` gives in either logger style; null for any other text or an impossible date."""
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{YEAR_FIRST}' THEN {text}
-        WHEN {text} RLIKE r'{DAY_FIRST}' THEN regexp_replace({text}, r'{DAY_FIRST}', '$3-$2-$1 $4:00')
-    END AS TIMESTAMP_NTZ)"""
+    # Moving the fields by position and casting is several times faster than a replacement pattern or a date format.
+    dash, blank = f"instr({text}, '-')", f"instr({text}, ' ')"
+    year, clock = f"substr({text}, {blank} - 4, 4)", f"substr({text}, {blank})"
+    day, dashed_month = f"left({text}, {dash} - 1)", f"substr({text}, {dash}, {blank} - 4 - {dash})"
+    return rf"""try_cast(
+        CASE WHEN {text} RLIKE r'^(?:{YEAR_FIRST}|{DAY_FIRST})\z'
+             THEN if({dash} = 5, {text}, concat({year}, {dashed_month}, {day}, {clock})) END
+        AS TIMESTAMP_NTZ)"""
 
 
 def seconds_between(start: str, end: str) -> str:

@@ -1,6 +1,7 @@
 """Predicting which inverters will be flagged tomorrow, so that crews can be sent early."""
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,21 +36,14 @@ def predict_next_day_flags(daily: DataFrame, settings: Settings = DEFAULTS, test
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:
-    """How often a day that was then flagged outranks one that was not (``auc``), and mean risk beside the true share.
-
-    Risks are compared to four decimals, which bounds the ordered step at 10,001 rows.
-    """
-    levels = (
-        predictions.where("flagged_next_day IS NOT NULL")
-        .groupBy(*named(level="floor(risk * 10000)"))
-        .agg(*named(hits="count_if(flagged_next_day)", misses="count_if(NOT flagged_next_day)", risk="sum(risk)"))
-        .selectExpr("*", "sum(misses) OVER (ORDER BY level) - misses / 2 AS outranked")
-    )
-    return levels.selectExpr(
-        "coalesce(sum(hits + misses), 0) AS n_outcomes",
-        "try_divide(sum(hits * outranked), double(sum(hits)) * sum(misses)) AS auc",
-        "try_divide(sum(risk), sum(hits + misses)) AS mean_risk",
-        "try_divide(sum(hits), sum(hits + misses)) AS flagged_share",
+    """How often a day before a flag outranks one before none (``auc``), and the mean risk beside the true share."""
+    known = predictions.where("flagged_next_day IS NOT NULL").selectExpr("risk", "double(flagged_next_day) AS label")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(known)
+    return known.selectExpr(
+        "count(*) AS n_outcomes",
+        f"if(min(label) < max(label), double('{auc}'), NULL) AS auc",
+        "avg(risk) AS mean_risk",
+        "avg(label) AS flagged_share",
     )
 
 

@@ -1,5 +1,7 @@
 """Learning what each inverter really delivers in given weather."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ HOUR_PRIOR = 0.5
 TYPICAL_HEATING = 30
 
 
-def learn_expected_power(scored: DataFrame, settings: Settings = DEFAULTS, test_days: int = 3) -> DataFrame:
-    """The scored readings of the last ``test_days`` with ``predicted_ac``, learned from the days before them only.
+def learn_expected_power(scored: DataFrame, first_test_day: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """The scored readings from ``first_test_day`` on, with a ``predicted_ac`` learned from the days before it only.
 
     The prediction is the weather's unit output times a gain per inverter and hour of day, which captures an
     inverter's size, its soiling and the shade that it gets. An hour with little history leans on its inverter's gain,
@@ -29,16 +31,15 @@ def learn_expected_power(scored: DataFrame, settings: Settings = DEFAULTS, test_
     stand_in = f"coalesce(ambient_temp + {TYPICAL_HEATING} * irradiation, {settings.rated_temp}D)"
     module_temp = f"if({solar.has_plausible_temp(settings)}, module_temp, {stand_in})"
     published = ["reading_time", "plant_id", "inverter_id", "status", "ac_power", "expected_ac"]
-    seen = measure(
-        scored.selectExpr(*published, f"{solar.unit_output(settings, module_temp)} AS unit"), last_day=f"max({DAY})"
-    )
-    rows = seen.rows.withColumns(
-        {"hour": F.hour("reading_time"), "age": F.datediff(F.lit(seen.figures["last_day"]), F.expr(DAY)) - test_days}
+    rows = scored.selectExpr(
+        *published, f"{solar.unit_output(settings, module_temp)} AS unit", "hour(reading_time) AS hour"
     )
+    is_history = f"reading_time < TIMESTAMP_NTZ'{first_test_day}'"
 
-    weight = f"greatest(pow(0.5D, age / {HALF_LIFE_DAYS}), 1e-9)"
+    age = f"datediff(DATE'{first_test_day}', {DAY}) - 1"
+    weight = f"greatest(pow(0.5D, ({age}) / {HALF_LIFE_DAYS}), 1e-9)"
     hours = measure(
-        rows.where("age >= 0 AND status = 'ok' AND unit > 0 AND abs(ac_power * unit) < double('inf')")
+        rows.where(f"{is_history} AND status = 'ok' AND unit > 0 AND abs(ac_power * unit) < double('inf')")
         .groupBy("plant_id", "inverter_id", "hour")
         .agg(*named(made=f"sum({weight} * ac_power)", offered=f"sum({weight} * unit)")),
         fleet_gain="try_divide(sum(made), sum(offered))",
@@ -52,7 +53,7 @@ def learn_expected_power(scored: DataFrame, settings: Settings = DEFAULTS, test_
     )
     plants = hours.rows.groupBy("plant_id").agg(*named(plant_gain="try_divide(sum(made), sum(offered))"))
 
-    held_out = rows.where("age < 0 AND expected_ac IS NOT NULL")
+    held_out = rows.where(f"NOT {is_history} AND expected_ac IS NOT NULL")
     held_out = attach(attach(held_out, plants, ["plant_id"]), gains, ["inverter_id"], spread_by="reading_time")
     predicted = "unit * coalesce(hour_gains[hour], inverter_gain, plant_gain, fleet_gain)"
     return held_out.withColumn("fleet_gain", F.lit(hours.figures["fleet_gain"] or 0.0)).selectExpr(

@@ -6,7 +6,7 @@ from heliofleet.functions import solar
 from heliofleet.functions.columns import named
 from heliofleet.functions.times import hour_start, plus_seconds
 from heliofleet.scaling.checkpoints import checkpoint
-from heliofleet.scaling.graphs import connected_components, link_by_two_shared_events
+from heliofleet.scaling.graphs import group_by_two_shared_events
 from heliofleet.scaling.joins import attach
 from heliofleet.scaling.sequences import find_runs
 from heliofleet.settings import DEFAULTS, Settings
@@ -130,11 +130,9 @@ def common_cause_groups(episodes: DataFrame) -> DataFrame:
     Two inverters of a plant are linked if they went down and came back at exactly the same times at least twice. A
     group is everything connected by such links, and is named after its lowest inverter id.
     """
-    episodes = checkpoint(
-        episodes.selectExpr(*INVERTER, "concat_ws('/', plant_id, start_time, end_time) AS event")
-    )
-    links = link_by_two_shared_events(episodes.selectExpr("inverter_id AS member", "event"))
-    linked = connected_components(links).selectExpr("node AS inverter_id", "component AS group_id")
+    episodes = checkpoint(episodes.selectExpr(*INVERTER, "concat_ws('/', plant_id, start_time, end_time) AS event"))
+    components = group_by_two_shared_events(episodes.selectExpr("inverter_id AS member", "event"))
+    linked = components.selectExpr("node AS inverter_id", "component AS group_id")
     sized = attach(linked, linked.groupBy("group_id").agg(*named(group_size="count(*)")), ["group_id"])
     return (
         episodes.groupBy(*INVERTER)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.operators import dashboard
+from heliofleet.plans.analysis import stored_scores
 from heliofleet.scaling.concurrency import together
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
-from heliofleet.tables import FLAGGED_DAYS, INVERTER_SUMMARY, Table
+from heliofleet.tables import DAILY_PERFORMANCE, FLAGGED_DAYS, INVERTER_SUMMARY, PLANTS, Table
 
 # Sorted files, rather than a folder per plant or inverter, keep the number of files in step with the data's size.
 PLANT_LIST = Table(
@@ -40,6 +42,11 @@ class Dashboard:
 
     store: Store
 
+    @classmethod
+    def under(cls, output: Store) -> "Dashboard":
+        """The dashboard that belongs to a folder of results."""
+        return cls(output.within("dashboard"))
+
     def refresh(self, plants: DataFrame, summary: DataFrame, daily: DataFrame, flags: DataFrame, scored: DataFrame) -> None:
         """Replace all the tables, given the plants, inverter summary, daily performance, flags and scored readings."""
         together(
@@ -52,9 +59,9 @@ class Dashboard:
             lambda: self.store.replace(POWER_CURVES, dashboard.power_curves(scored)),
         )
 
-    def plants(self) -> DataFrame:
-        """Every plant with its headline figures."""
-        return self.store.read(PLANT_LIST)
+    def plants(self, plant: int | None = None) -> DataFrame:
+        """The headline figures of every plant, or of just one."""
+        return self.store.read(PLANT_LIST) if plant is None else self._of_plant(PLANT_LIST, plant)
 
     def inverters(self, plant: int) -> DataFrame:
         """The plant's inverters, worst first."""
@@ -78,3 +85,11 @@ class Dashboard:
 
     def _of_plant(self, table: Table, plant: int) -> DataFrame:
         return self.store.read(table).where(F.col("plant_id") == plant).orderBy(*table.lookup_by)
+
+
+def refresh_dashboard(store: Store, output: Store, settings: Settings = DEFAULTS) -> Dashboard:
+    """Refresh the dashboard under ``output`` from what the model and flagging jobs published there."""
+    page = Dashboard.under(output)
+    published = [output.read(table) for table in (INVERTER_SUMMARY, DAILY_PERFORMANCE, FLAGGED_DAYS)]
+    page.refresh(store.read(PLANTS), *published, stored_scores(store, output, settings))
+    return page

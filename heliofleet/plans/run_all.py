@@ -6,12 +6,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet.plans import analysis
-from heliofleet.plans.dashboard import Dashboard
+from heliofleet.plans.dashboard import refresh_dashboard
 from heliofleet.plans.load import load_exports
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources import filesystem
 from heliofleet.sources.store import Store
-from heliofleet.tables import DAILY_PERFORMANCE, FLAGGED_DAYS, INVERTER_SUMMARY, PLANTS
 
 logger = logging.getLogger(__name__)
 
@@ -44,14 +43,6 @@ def run_all(folder: str, store: Store, settings: Settings = DEFAULTS, strict: bo
     return store.report("fleet_findings")
 
 
-def refresh_dashboard(store: Store, output: Store, settings: Settings = DEFAULTS) -> Dashboard:
-    """Refresh the dashboard under ``output`` from what the model and flagging jobs published there."""
-    dashboard = Dashboard(output.within("dashboard"))
-    published = [output.read(table) for table in (INVERTER_SUMMARY, DAILY_PERFORMANCE, FLAGGED_DAYS)]
-    dashboard.refresh(store.read(PLANTS), *published, analysis.stored_scores(store, output, settings))
-    return dashboard
-
-
 def _fingerprint(spark: SparkSession, folder: str) -> list[int]:
     """Changes whenever a CSV file is added, removed or rewritten. Only the listing is read."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv")

@@ -7,19 +7,53 @@ from heliofleet.scaling.checkpoints import checkpoint, measure
 from heliofleet.scaling.joins import attach
 
 
-def link_by_two_shared_events(memberships: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` that connect exactly the members who share two events, directly or through other members.
+def group_by_two_shared_events(memberships: DataFrame) -> DataFrame:
+    """:func:`connected_components` of the members who share two events, without pairing up any event's members.
 
-    ``memberships`` holds distinct ``(member, event)`` texts and is read several times. Two members and two events
-    that they share form a four-cycle. Following Chiba and Nishizeki (*Arboricity and subgraph listing algorithms*,
-    1985), each cycle is found from its vertex of highest degree, by two steps to vertices of lower degree. A hub is
-    therefore never a middle step: the members of a huge event are not paired up, nor are the events of a busy member.
+    ``memberships`` holds distinct ``(member, event)`` texts and is read several times. Members without a link are
+    left out. A linear step finds nearly all links. An event whose members it has put into one component cannot add a
+    link, so the exhaustive search that follows covers only the few events that still span components.
     """
-    arcs = memberships.selectExpr(
-        "stack(2, 'm' || member, 'e' || event, 'e' || event, 'm' || member) AS (middle, end)"
+    sizes = memberships.groupBy("event").agg(*named(size="count(*)")).where("size > 1")
+    largest_first = "PARTITION BY member ORDER BY size DESC, event"
+    shared = checkpoint(
+        attach(memberships, sizes, ["event"], "inner", spread_by="member")
+        .selectExpr(
+            "member",
+            "event",
+            f"lag(event) OVER ({largest_first}) AS previous",
+            f"lead(event) OVER ({largest_first}) AS next",
+        )
+        .where("previous IS NOT NULL OR next IS NOT NULL")
     )
-    degrees = arcs.groupBy("end").agg(*named(degree="count(*)")).where("degree > 1")
-    degrees = measure(degrees)
+    components = connected_components(_stars(shared.where("next IS NOT NULL"), ["event", "next"], "member"))
+
+    placed = shared.join(components.withColumnRenamed("node", "member"), "member", "left")
+    place = "coalesce(component, member)"
+    spanning = measure(placed.groupBy("event").agg(*named(spans=f"min({place}) < max({place})")).where("spans"))
+    if spanning.n_rows < 2:
+        return components
+    further = measure(_four_cycle_links(attach(shared, spanning, ["event"], "left_semi", spread_by="member")))
+    if not further.n_rows:
+        return components
+    return connected_components(further.rows.union(components))
+
+
+def _stars(rows: DataFrame, keys: list[str], node: str) -> DataFrame:
+    """Edges ``(a, b)`` that connect all the nodes of each key: one from each to the key's lowest."""
+    centres = rows.groupBy(*keys).agg(*named(b=f"min({node})", n="count(*)")).where("n > 1")
+    return attach(rows, centres, keys, "inner", spread_by=node).selectExpr(f"{node} AS a", "b")
+
+
+def _four_cycle_links(memberships: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect exactly the members who share two events, directly or through other members.
+
+    Two members and two events that they share form a four-cycle. Following Chiba and Nishizeki (*Arboricity and
+    subgraph listing algorithms*, 1985), each cycle is found from its vertex of highest degree, by two steps to
+    vertices of lower degree. So the largest hub is never a middle step, be it a huge event or a busy member.
+    """
+    arcs = memberships.selectExpr("stack(2, 'm' || member, 'e' || event, 'e' || event, 'm' || member) AS (middle, end)")
+    degrees = measure(arcs.groupBy("end").agg(*named(degree="count(*)")).where("degree > 1"))
     arcs = attach(arcs, degrees, ["end"], "inner", spread_by="middle")
     arcs = arcs.selectExpr("middle AS end", "end AS middle", "degree AS middle_degree")
     arcs = checkpoint(attach(arcs, degrees, ["end"], "inner", spread_by="middle"))
@@ -30,15 +64,9 @@ def link_by_two_shared_events(memberships: DataFrame) -> DataFrame:
     paths = attach(arcs, first_steps, ["middle"], "inner", spread_by="end").where(
         "degree < top_degree OR (degree = top_degree AND end < top)"
     )
-    cycles = paths.groupBy("top", "end").agg(*named(n_paths="count(*)", first_middle="min(middle)")).where("n_paths > 1")
-    return (
-        attach(paths, cycles, ["top", "end"], "inner", spread_by="middle")
-        .selectExpr(
-            "substr(if(startswith(top, 'm'), top, middle), 2) AS a",
-            "substr(if(startswith(top, 'm'), end, first_middle), 2) AS b",
-        )
-        .where("a != b")
-    )
+    between_members = paths.where("startswith(top, 'm')").groupBy("top", "end").count().where("count > 1")
+    between_events = _stars(paths.where("startswith(top, 'e')"), ["top", "end"], "middle")
+    return between_events.union(between_members.drop("count")).selectExpr("substr(a, 2) AS a", "substr(b, 2) AS b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

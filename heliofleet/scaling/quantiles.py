@@ -1,8 +1,8 @@
 """Exact quantiles of groups that are too large for one task.
 
-Spark's ``percentile`` holds each distinct value of a group in memory. Clamping a group's values to a range that
-contains the quantile leaves the quantile as it is, and leaves only the distinct values inside the range. So for each
-large group a few histogram passes close in on such a range, and ``percentile`` then runs on the clamped values.
+Spark's ``percentile`` gathers a whole group in one task. Here a few histogram passes first close in on a narrow range
+around each large group's quantile. Values outside that range only need to be counted, so no more than a fixed number
+of a group's values is ever gathered.
 """
 
 import sys
@@ -26,16 +26,34 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, quantile:
     """
     values = rows.selectExpr(*keys, f"{column} AS value")
     ranges = _ranges_of_large_groups(values, keys, quantile)
-    if ranges.n_rows:
-        values = attach(values, ranges, keys, spread_by="value").selectExpr(*keys, f"{CLAMPED} AS value")
-    return values.groupBy(*keys).agg(*named(n_values="count(value)", quantile=f"percentile(value, {quantile}D)"))
+
+    def value_at(rank: str) -> str:
+        return f"if({rank} < n_low, low, coalesce(get(inside, int({rank} - n_low)), high))"
+
+    return (
+        attach(values, ranges, keys, spread_by="value")
+        .groupBy(*keys)
+        .agg(
+            *named(
+                n_values="count(value)",
+                target=f"(count(value) - 1) * {quantile}D",
+                low="max(low)",
+                high="max(high)",
+                n_low="count_if(value <= low)",
+                inside="sort_array(collect_list(if(value <= low OR value >= high, NULL, value)))",
+            )
+        )
+        .selectExpr("*", f"{value_at('floor(target)')} AS below", f"{value_at('ceil(target)')} AS above")
+        .selectExpr(*keys, "n_values", "if(below = above, below, below + (above - below) * (target % 1)) AS quantile")
+    )
 
 
 def _ranges_of_large_groups(values: DataFrame, keys: Sequence[str], quantile: float) -> Measured:
-    """For each large group, ``low`` and ``high`` around the quantile with few distinct values between them."""
-    too_wide = f"n_inside > {max(limits.group_rows(values.sparkSession), 2)} AND low < high"
+    """For each large group, ``low`` and ``high`` around the quantile with few values strictly between them."""
+    too_many = f"n_inside > {max(limits.group_rows(values.sparkSession), 2)}"
+    too_wide = f"{too_many} AND low < high"
     extents = values.groupBy(*keys).agg(*named(low="min(value)", high="max(value)", n_inside="count(value)"))
-    ranges = measure(extents.where(too_wide), n_wide="count(*)")
+    ranges = measure(extents.where(too_many), n_wide=f"count_if({too_wide})")
     while ranges.figures["n_wide"]:
         narrowed = _narrow(values, ranges.rows.where(too_wide), keys, quantile)
         settled = ranges.rows.where(f"NOT ({too_wide})")

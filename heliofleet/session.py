@@ -7,6 +7,8 @@ PREFERRED = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the following aggregate a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash, without sorting the readings, when the measured partitions of the smaller side are small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Remove a checkpoint as soon as nothing can read it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column slows down planning several times over.

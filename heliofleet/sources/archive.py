@@ -27,7 +27,7 @@ def unpack_files(archive: DataFrame, folder: str) -> int:
         for batch in batches:
             for name, text in zip(batch["file_name"], batch["csv_text"]):
                 hidden = f"{root}/.{uuid.uuid4().hex}"
-                with target.open_output_stream(hidden) as stream:
+                with target.open_output_stream(hidden, compression=None) as stream:
                     stream.write(text.as_buffer())
                 target.move(hidden, f"{root}/{name.as_py()}")
             yield pyarrow.RecordBatch.from_pydict({"n_files": [batch.num_rows]})

@@ -66,6 +66,7 @@ class Store:
 
     def replace_days(self, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
         """Make ``rows``, which are read twice, the content of the given days. Other days stay as they are."""
+        self._require_own_layout(table)
         path = self.path(table)
         _writer(table, rows).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
         for emptied in set(days) - set(days_of(rows)):
@@ -79,6 +80,7 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
+        self._require_own_layout(table)
         # Hadoop commits every finished task that it finds under the attempt's number, even those of a killed run.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", attempt)
@@ -111,6 +113,11 @@ class Store:
         """A report that an earlier job stored."""
         return self.spark.read.parquet(self._report_path(name))
 
+    def _require_own_layout(self, table: Table) -> None:
+        """Once a table has day folders, Spark no longer reads the files that lie beside them."""
+        if table.by_day and filesystem.exists(self.spark, f"{self.path(table)}/[!._]*.parquet"):
+            raise ValueError(f"{self.path(table)} is not laid out by day; make a writable copy with Store.copy_to.")
+
     def _report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}.parquet"
 
