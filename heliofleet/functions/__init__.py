@@ -1 +1 @@
-"""Row-level formulas as Spark SQL expression text, for use in ``selectExpr``, ``where`` and ``F.expr``."""
+"""Row-level formulas as Spark SQL expression text, for ``selectExpr`` and ``where``, and two DataFrame helpers."""

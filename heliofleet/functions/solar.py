@@ -1,5 +1,6 @@
 """The physical model and the rules that classify a reading or a day."""
 
+from heliofleet.functions.rounding import rounded
 from heliofleet.settings import Settings
 
 IS_DAYLIGHT = "irradiation > 0"
@@ -57,7 +58,7 @@ def hours(n_readings: str, settings: Settings) -> str:
 
 def performance_ratio(actual: str, expected: str) -> str:
     """Actual over expected energy as it is published, to three decimals; null if nothing was expected."""
-    return f"round(try_divide({actual}, {expected}), 3)"
+    return rounded(f"try_divide({actual}, {expected})", 3)
 
 
 def is_flagged(ratio: str, settings: Settings) -> str:

@@ -1,10 +1,9 @@
 """Splitting a plant's shortfall into a lasting factor per inverter and a shared factor per day."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
 from heliofleet.learning.balancing import plant_day_factors
 from heliofleet.operators.model import INVERTER_DAY
 from heliofleet.scaling import limits
@@ -67,5 +66,5 @@ def _scale_alternately(cells: DataFrame) -> DataFrame:
         )
         settled.append(step.rows.where(f"NOT {moving}").drop("imbalance"))
         if not step.figures["n_moving"]:
-            return reduce(DataFrame.unionByName, settled)
+            return union_all(settled)
         day_factors = step.rows.where(moving).drop("imbalance")

@@ -13,6 +13,9 @@ from heliofleet.operators.trends import BY_DAY
 from heliofleet.scaling.checkpoints import measure
 from heliofleet.settings import DEFAULTS, Settings
 
+# An outcome's weight halves with every so many days of age, because fault rates drift with season and soiling.
+HALF_LIFE_DAYS = 7
+
 
 def predict_next_day_flags(daily: DataFrame, settings: Settings = DEFAULTS, test_days: int = 5) -> DataFrame:
     """The rated inverter-days of the last ``test_days`` with the ``risk`` of a flag on the day after, and the outcome.
@@ -49,8 +52,11 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
 
 def _fit_risk(training: DataFrame) -> str:
     """The fitted model as an expression over ``features``, so that scoring is plain column arithmetic."""
-    labelled = training.select(array_to_vector("features").alias("features"), *named(label="double(flagged_next_day)"))
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
+    labelled = training.select(
+        array_to_vector("features").alias("features"),
+        *named(label="double(flagged_next_day)", weight=f"greatest(pow(0.5D, age / {HALF_LIFE_DAYS}), 1e-9)"),
+    )
+    model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(labelled)
     terms = [f"{weight}D * features[{at}]" for at, weight in enumerate(model.coefficients.toArray())]
     return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
 

@@ -1,4 +1,4 @@
-"""Least-squares fits per plant or inverter, solved in closed form from aggregates, so that no group is ever gathered."""
+"""Least-squares fits per plant or inverter, solved in closed form from aggregates, so no group is ever gathered."""
 
 from pyspark.sql import DataFrame
 
@@ -34,7 +34,8 @@ def fit_plant_model(readings: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
     def summarise(known: DataFrame, **figures: str) -> DataFrame:
-        return attach(slots, known, ["plant_id"], spread_by="reading_time").groupBy(*known.columns).agg(*named(**figures))
+        joined = attach(slots, known, ["plant_id"], spread_by="reading_time")
+        return joined.groupBy(*known.columns).agg(*named(**figures))
 
     means = slots.groupBy("plant_id").agg(*named(mean_x="sum(w * x) / sum(w)", mean_y="sum(w * y) / sum(w)"))
     slope = "try_divide(sum(w * (x - mean_x) * (y - mean_y)), sum(w * pow(x - mean_x, 2)))"
@@ -80,11 +81,11 @@ def impute_module_temp(weather: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def inverter_ratio_trend(totals: DataFrame, min_days: int = 3) -> DataFrame:
-    """The straight-line trend of each inverter's ratio over its days without downtime. A steady decline means soiling."""
+    """The linear trend of each inverter's ratio over its days without downtime. A steady decline suggests soiling."""
     last_day = "max(day) OVER (PARTITION BY inverter_id)"
     return (
         totals.where("hours_down = 0 AND actual_kwh IS NOT NULL AND expected_kwh > 0")
-        .selectExpr("plant_id", "inverter_id", "day", "actual_kwh / expected_kwh AS ratio", f"datediff(day, {last_day}) AS x")
+        .selectExpr("*", "actual_kwh / expected_kwh AS ratio", f"datediff(day, {last_day}) AS x")
         .groupBy("plant_id", "inverter_id")
         .agg(
             *named(

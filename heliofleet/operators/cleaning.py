@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
 from heliofleet.functions.times import parse_time
 from heliofleet.scaling.joins import attach
 from heliofleet.scaling.quantiles import exact_quantile
@@ -13,7 +14,12 @@ from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.tables import GENERATION, QUARANTINE, WEATHER
 
 POWER_MEASURES = ("dc_power", "ac_power", "daily_yield", "total_yield")
-WEATHER_MEASURES = {"ambient_temperature": "ambient_temp", "module_temperature": "module_temp", "irradiation": "irradiation"}
+# The weather feed's measures, with their stored names.
+WEATHER_MEASURES = {
+    "ambient_temperature": "ambient_temp",
+    "module_temperature": "module_temp",
+    "irradiation": "irradiation",
+}
 
 AC_DC_RATIO = "CASE WHEN nanvl(dc_power, NULL) > 0 THEN nanvl(ac_power / dc_power, NULL) END"
 
@@ -35,25 +41,17 @@ def usable_rows(feed: DataFrame) -> DataFrame:
 
 def rejected_rows(**feeds: DataFrame) -> DataFrame:
     """The unusable rows of the feeds, given by name, as delivered and in the shape of the quarantine table."""
-    return union_feeds([_rejects(name, feed) for name, feed in feeds.items()])
+    return union_all([_rejects(name, feed) for name, feed in feeds.items()])
 
 
 def _rejects(name: str, feed: DataFrame) -> DataFrame:
     rejects = normalize_times(feed).where("problem IS NOT NULL").withColumn("feed", F.lit(name))
     present = set(rejects.columns)
     return rejects.selectExpr(
-        *(f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}" for column, kind in QUARANTINE.types.items())
+        *(column if column in present else f"{kind}(NULL) AS {column}" for column, kind in QUARANTINE.types.items())
     )
 
 
-def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
-    """Stack feeds by column name; a column that one of them lacks is null in its rows."""
-    stacked = feeds[0]
-    for feed in feeds[1:]:
-        stacked = stacked.unionByName(feed, allowMissingColumns=True)
-    return stacked
-
-
 def detect_dc_scale(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's exact median AC/DC ratio, and whether it is so low that DC must be logged on the wrong scale."""
     medians = exact_quantile(feed.where("plant_id IS NOT NULL"), ["plant_id"], AC_DC_RATIO, 0.5)

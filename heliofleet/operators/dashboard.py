@@ -62,7 +62,12 @@ def inverter_days(daily: DataFrame, inverter: str | None = None) -> DataFrame:
 def power_curves(scored: DataFrame) -> DataFrame:
     """Actual beside expected power for every daylight reading."""
     return scored.selectExpr(
-        "plant_id", "inverter_id", f"{DAY} AS day", "reading_time", "ac_power AS actual_kw", "expected_ac AS expected_kw"
+        "plant_id",
+        "inverter_id",
+        f"{DAY} AS day",
+        "reading_time",
+        "ac_power AS actual_kw",
+        "expected_ac AS expected_kw",
     )
 
 

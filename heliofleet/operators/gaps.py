@@ -34,11 +34,11 @@ def logger_gaps(generation: DataFrame, inverters: DataFrame, settings: Settings
 
 
 def unreported_energy(
-    totals: DataFrame, capacity: DataFrame, inverters: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
+    sums: DataFrame, capacity: DataFrame, inverters: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For every listed inverter, the daylight slots without a reading and the energy expected in them.
 
-    What is missing is what the plant's weather offered less what the inverter's day ``totals`` cover, so the grid of
+    What is missing is what the plant's weather offered less what the inverter's day ``sums`` cover, so the grid of
     all inverters and times is never built.
     """
     offered = (
@@ -53,7 +53,7 @@ def unreported_energy(
         )
         .join(capacity.select("plant_id", "capacity_kw"), "plant_id", "left")
     )
-    reported = totals.groupBy("inverter_id").agg(*named(reported_slots="sum(n_scored)", reported_output="sum(model_sum)"))
+    reported = sums.groupBy("inverter_id").agg(*named(reported_slots="sum(n_scored)", reported_output="sum(model_sum)"))
     # Two sums of the same terms in another order differ by rounding noise, which must not show up as energy.
     missing_output = "offered_output - reported_output"
     unreported = f"capacity_kw * if(abs({missing_output}) > 1e-13 * magnitude, {missing_output}, 0)"
@@ -89,7 +89,8 @@ def interpolate_missing_weather(
     measures = ["irradiation", "module_temp"]
     anchors = weather.dropna(subset=measures).select(*PLANT_AND_TIME, *measures)
     span = seconds_between("before.reading_time", "after.reading_time")
-    weight = f"if({span} <= {max_span_minutes * 60}, {seconds_between('before.reading_time', 'reading_time')} / {span}, NULL)"
+    elapsed = seconds_between("before.reading_time", "reading_time")
+    weight = f"if({span} <= {max_span_minutes * 60}, {elapsed} / {span}, NULL)"
     return with_neighbours(missing, anchors, ["plant_id"]).selectExpr(
         *PLANT_AND_TIME,
         "n_readings",

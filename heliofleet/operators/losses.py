@@ -4,25 +4,26 @@ The order of rounding is part of the published figures. Ratios come from unround
 ratio; and plant totals add up the inverters' rounded values, so that they agree with the tables that people see.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
+from heliofleet.functions.rounding import rounded
 from heliofleet.operators.model import INVERTER_DAY
 from heliofleet.scaling.joins import attach
 from heliofleet.settings import DEFAULTS, Settings
 
 DAY_RATIO = solar.performance_ratio("actual_kwh", "expected_kwh")
 PERIOD_PERFORMANCE = {
-    "actual_kwh": "round(sum(actual_kwh))",
-    "expected_kwh": "round(sum(expected_kwh))",
+    "actual_kwh": rounded("sum(actual_kwh)"),
+    "expected_kwh": rounded("sum(expected_kwh)"),
     "performance_ratio": solar.performance_ratio("sum(actual_kwh)", "sum(expected_kwh)"),
 }
 PERIOD_LOSSES = {
-    "lost_kwh": "round(sum(lost_kwh))",
-    "lost_to_downtime_kwh": "round(sum(lost_to_downtime_kwh))",
-    "availability_pct": f"round({solar.availability_pct('sum(n_down)', 'sum(n_sunlit)')}, 1)",
+    "lost_kwh": rounded("sum(lost_kwh)"),
+    "lost_to_downtime_kwh": rounded("sum(lost_to_downtime_kwh)"),
+    "availability_pct": rounded(solar.availability_pct("sum(n_down)", "sum(n_sunlit)"), 1),
 }
 DOWNTIME_SHARE = "try_divide(100 * sum(lost_to_downtime_kwh), sum(lost_kwh))"
 WORST_RATIO_FIRST = ["performance_ratio", "inverter_id"]
@@ -37,8 +38,8 @@ def daily_ratios(totals: DataFrame) -> DataFrame:
     """:func:`daily_performance` without the plant average, for analyses that have no use for its extra pass."""
     return totals.selectExpr(
         *INVERTER_DAY,
-        "round(actual_kwh) AS actual_kwh",
-        "round(expected_kwh) AS expected_kwh",
+        f"{rounded('actual_kwh')} AS actual_kwh",
+        f"{rounded('expected_kwh')} AS expected_kwh",
         "hours_down",
         f"{DAY_RATIO} AS performance_ratio",
     )
@@ -50,13 +51,13 @@ def daily_performance(totals: DataFrame) -> DataFrame:
     The mean is aggregated and joined back, since a window would put a large plant's whole day into one task.
     """
     plant_days = totals.groupBy("day", "plant_id").agg(
-        *named(plant_avg_ratio="round(avg(try_divide(actual_kwh, expected_kwh)), 3)")
+        *named(plant_avg_ratio=rounded("avg(try_divide(actual_kwh, expected_kwh))", 3))
     )
     return attach(daily_ratios(totals), plant_days, ["day", "plant_id"])
 
 
 def flagged_days(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The days of :func:`daily_performance` or :func:`daily_ratios` that fell well short, with loss and likely reason."""
+    """The days of :func:`daily_performance` or :func:`daily_ratios` that fell well short, with loss and reason."""
     return daily.where(solar.is_flagged("performance_ratio", settings)).selectExpr(
         *INVERTER_DAY,
         *(name for name in ("performance_ratio", "plant_avg_ratio") if name in daily.columns),
@@ -100,7 +101,7 @@ def lowest_inverters(totals: DataFrame, k: int = 5) -> DataFrame:
     return worst_inverters(inverter_summary(totals).drop(*PERIOD_LOSSES), k)
 
 
-def largest_loss_first() -> list:
+def largest_loss_first() -> list[Column | str]:
     """The sort order of flagged days."""
     return [F.desc("lost_kwh"), "day", "inverter_id"]
 
@@ -116,7 +117,7 @@ def loss_by_plant(summary: DataFrame) -> DataFrame:
         *named(
             lost_kwh="sum(lost_kwh)",
             lost_to_downtime_kwh="sum(lost_to_downtime_kwh)",
-            pct_from_downtime=f"round({DOWNTIME_SHARE}, 1)",
+            pct_from_downtime=rounded(DOWNTIME_SHARE, 1),
         )
     )
 
@@ -140,7 +141,7 @@ def fleet_findings(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFram
             n_inverters="count(*)",
             performance_ratio=solar.performance_ratio("sum(exact_actual)", "sum(exact_expected)"),
             lost_kwh="sum(lost_kwh)",
-            pct_from_downtime=f"round({DOWNTIME_SHARE}, 1)",
+            pct_from_downtime=rounded(DOWNTIME_SHARE, 1),
             avg_availability_pct="avg(availability_pct)",
             flagged_days="sum(n_flagged)",
             worst_inverter_id=f"{worst}.inverter_id",

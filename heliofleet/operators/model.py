@@ -29,7 +29,9 @@ def implied_capacity(readings: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def fit_capacity(calibration: DataFrame, settings: Settings = DEFAULTS, keys: tuple[str, ...] = ("plant_id",)) -> DataFrame:
+def fit_capacity(
+    calibration: DataFrame, settings: Settings = DEFAULTS, keys: tuple[str, ...] = ("plant_id",)
+) -> DataFrame:
     """The exact capacity quantile of ``implied_kw`` per plant. ``calibration`` is scanned more than once."""
     quantiles = exact_quantile(calibration, keys, "implied_kw", settings.capacity_quantile)
     return quantiles.selectExpr(*keys, "n_values AS n_readings", "quantile AS capacity_kw")
@@ -138,7 +140,8 @@ def _sums(modelled: str, settings: Settings) -> dict[str, str]:
 
 
 def _per_day(readings: DataFrame, sums: dict[str, str]) -> DataFrame:
-    return readings.groupBy(*named(day=DAY), "plant_id", "inverter_id").agg(*named(**sums))
+    # When the aggregate has to sort, it compares a prefix of the first key; the most selective key therefore leads.
+    return readings.groupBy("inverter_id", *named(day=DAY), "plant_id").agg(*named(**sums))
 
 
 def _totals(sums: DataFrame, scale: str, settings: Settings) -> DataFrame:

@@ -1,24 +1,25 @@
 """A first look at raw input: sizes, column types, missing values and the first rows."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions import cells
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
 from heliofleet.sources.exports import FEED_OF_FILE, Exports
 
 
 def profile_columns(rows: DataFrame, count_distinct: Sequence[str] = ()) -> DataFrame:
-    """One row per column: its type, the table's shape, its null or NaN values and, if asked for, its distinct values."""
+    """One row per column: its type, the table's shape, its null or NaN values and, if asked, its distinct values."""
     types = rows.dtypes
 
     def describe(name: str, data_type: str) -> str:
         is_null = f"`{name}` IS NULL" + (f" OR isnan(`{name}`)" if data_type in ("float", "double") else "")
         n_distinct = f"count(DISTINCT `{name}`)" if name in count_distinct else "CAST(NULL AS BIGINT)"
-        return f"""struct('{name}' AS column_name, '{data_type}' AS data_type, count(*) AS n_rows, {len(types)} AS n_cols,
+        return f"""struct(
+            '{name}' AS column_name, '{data_type}' AS data_type, count(*) AS n_rows, {len(types)} AS n_cols,
             count_if({is_null}) AS n_null, {n_distinct} AS n_distinct)"""
 
     columns = ", ".join(describe(*column) for column in types)
@@ -31,13 +32,13 @@ def profile_feeds(**feeds: DataFrame) -> DataFrame:
         profile_columns(feed.drop("arrival_id"), ["plant_id", "source_key"]).select(F.lit(name).alias("feed"), "*")
         for name, feed in feeds.items()
     ]
-    return reduce(DataFrame.unionByName, profiles)
+    return union_all(profiles)
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's number of rows."""
     counts = [rows.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, counts)
+    return union_all(counts)
 
 
 def profile_exports(exports: Exports) -> DataFrame:
@@ -108,6 +109,10 @@ def preview_exports(exports: Exports, n: int = 5) -> DataFrame:
         first_rows.join(exports.headers(), "file_name")
         .selectExpr("file_name", "row_no", "cells", "posexplode(column_names) AS (at, column_name)")
         .selectExpr(
-            "file_name", "row_no", "at + 1 AS column_no", "column_name", f"{cells.typed('get(cells, at)', 'string')} AS cell"
+            "file_name",
+            "row_no",
+            "at + 1 AS column_no",
+            "column_name",
+            f"{cells.typed('get(cells, at)', 'string')} AS cell",
         )
     )

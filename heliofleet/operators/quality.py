@@ -4,13 +4,13 @@ Each check is a small step on top of per-inverter tallies. A single check takes
 :func:`run_checks` takes all of them in one pass over the readings.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
+from heliofleet.functions.rounding import rounded
 from heliofleet.functions.times import seconds_between
 from heliofleet.operators.readings import PLANT_AND_TIME
 from heliofleet.scaling.checkpoints import checkpoint
@@ -78,7 +78,7 @@ def check_completeness(tallies: DataFrame, settings: Settings = DEFAULTS, k: int
             "inverter_id",
             "n_rows AS actual",
             "CAST(round(slots) AS BIGINT) AS expected",
-            "round(100D * n_rows / slots, 1) AS pct_complete",
+            f"{rounded('100D * n_rows / slots', 1)} AS pct_complete",
         )
         .orderBy("pct_complete", "inverter_id")
         .limit(k)
@@ -91,7 +91,7 @@ def check_ac_dc_ratio(tallies: DataFrame) -> DataFrame:
         _listed(tallies)
         .where("n_with_dc > 0")
         .groupBy("plant_id")
-        .agg(*named(avg_ac_dc_ratio="round(try_divide(sum(ratio_sum), sum(n_ratios)), 3)"))
+        .agg(*named(avg_ac_dc_ratio=rounded("try_divide(sum(ratio_sum), sum(n_ratios))", 3)))
     )
 
 
@@ -159,7 +159,13 @@ def combine_findings(results: dict[str, DataFrame]) -> DataFrame:
         )
         for name, (subject, value) in FINDINGS.items()
     ]
-    return reduce(DataFrame.unionByName, findings)
+    return union_all(findings)
+
+
+def count_findings(findings: DataFrame) -> DataFrame:
+    """Each check's number of rows in :func:`combine_findings`, so that an empty check is seen to have run."""
+    counts = findings.agg(*named(**{name: f"count_if(check_name = '{name}')" for name in FINDINGS}))
+    return counts.unpivot([], list(FINDINGS), "check_name", "n_rows")
 
 
 def _listed(tallies: DataFrame) -> DataFrame:

@@ -50,9 +50,7 @@ def daylight_sample(readings: DataFrame, n: int = 5) -> DataFrame:
     shuffled = "PARTITION BY plant_id ORDER BY xxhash64(reading_time, inverter_id)"
     return (
         readings.where(solar.IS_DAYLIGHT)
-        .selectExpr(
-            "reading_time", "plant_id", "inverter_id", "ac_power", "irradiation", f"row_number() OVER ({shuffled}) AS pick"
-        )
+        .selectExpr("*", f"row_number() OVER ({shuffled}) AS pick")
         .where(f"pick <= {n}")
-        .drop("pick")
+        .select("reading_time", "plant_id", "inverter_id", "ac_power", "irradiation")
     )

@@ -1,11 +1,10 @@
 """Calibrating capacity without the days that the capacity itself shows to be faulty."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
 from heliofleet.operators.losses import DAY_RATIO
 from heliofleet.operators.model import capacity_of_days, day_totals
 from heliofleet.scaling.checkpoints import checkpoint, measure
@@ -21,6 +20,7 @@ def refit_capacity_without_flags(sums: DataFrame, settings: Settings = DEFAULTS)
     readings, and each pass covers only the plants that are still changing.
     """
     is_flagged = solar.is_flagged(DAY_RATIO, settings)
+    remaining = f"if({is_flagged}, array(), implied_kw)"
     carried = [name for name in sums.columns if name != "implied_kw"]
     days = sums.selectExpr("*", "CAST(NULL AS DOUBLE) AS first_kw")
     settled = []
@@ -43,9 +43,9 @@ def refit_capacity_without_flags(sums: DataFrame, settings: Settings = DEFAULTS)
         )
         settled.append(verdicts.rows.where(f"NOT ({GOES_ON})"))
         if not verdicts.figures["n_changing"]:
-            return reduce(DataFrame.unionByName, settled).drop("n_on_flagged_days")
+            return union_all(settled).drop("n_on_flagged_days")
         days = checkpoint(
             day_totals(days, verdicts, settings)
             .where(GOES_ON)
-            .selectExpr(*carried, f"if({is_flagged}, array(), implied_kw) AS implied_kw", "first_capacity_kw AS first_kw")
+            .selectExpr(*carried, f"{remaining} AS implied_kw", "first_capacity_kw AS first_kw")
         )

@@ -18,7 +18,8 @@ HLL_PRECISION = 15
 def approx_plant_capacity(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's capacity, to within a rank error of 0.1 % of its calibration readings."""
     capacity = f"percentile_approx(implied_kw, {settings.capacity_quantile}D, {QUANTILE_ACCURACY})"
-    return implied_capacity(readings, settings).groupBy("plant_id").agg(*named(n_readings="count(*)", capacity_kw=capacity))
+    calibration = implied_capacity(readings, settings)
+    return calibration.groupBy("plant_id").agg(*named(n_readings="count(*)", capacity_kw=capacity))
 
 
 def approx_ratio_quantiles(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,4 +59,5 @@ def approx_feed_coverage(generation_feed: DataFrame) -> DataFrame:
         "n_inverters": "hll_sketch_estimate(hll_union_agg(inverters))",
         "n_readings": "hll_sketch_estimate(hll_union_agg(readings))",
     }
-    return days.rollup("day").agg(*named(**figures)).selectExpr("coalesce(CAST(day AS STRING), 'all') AS scope", *figures)
+    scope = "coalesce(CAST(day AS STRING), 'all')"
+    return days.rollup("day").agg(*named(**figures)).selectExpr(f"{scope} AS scope", *figures)

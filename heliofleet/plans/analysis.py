@@ -10,6 +10,7 @@ from heliofleet.plans.fleet import Fleet
 from heliofleet.scaling.checkpoints import checkpoint
 from heliofleet.scaling.concurrency import together
 from heliofleet.settings import DEFAULTS, Settings
+from heliofleet.sources.journal import Journal
 from heliofleet.sources.store import Reports, Store
 from heliofleet.tables import DAILY_PERFORMANCE, FLAGGED_DAYS, INVERTER_SUMMARY, PERFORMANCE
 
@@ -21,10 +22,9 @@ def check_quality(store: Store, output: Store, settings: Settings = DEFAULTS) ->
     fleet = Fleet.of(store, settings)
     results = quality.run_checks(fleet.generation, fleet.inverters, fleet.weather, settings)
     reports = output.save_reports({**results, "quality_findings": quality.combine_findings(results)})
-    with_findings = reports["quality_findings"].selectExpr("collect_set(check_name)").first()[0]
-    for name in results:
-        if name not in with_findings:
-            logger.info("The %s check found no rows.", name)
+    reports |= output.save_reports({"quality_summary": quality.count_findings(reports["quality_findings"])})
+    for check in reports["quality_summary"].where("n_rows = 0").collect():
+        logger.info("The %s check found no rows.", check.check_name)
     return reports
 
 
@@ -33,7 +33,8 @@ def model_performance(store: Store, output: Store, settings: Settings = DEFAULTS
     fleet = Fleet.of(store, settings)
     plants = losses.plant_performance(fleet.day_totals, capacity_kw="max(capacity_kw)", scored_rows="sum(n_scored)")
     reports = {"plant_performance": plants, "lowest_inverters": losses.lowest_inverters(fleet.day_totals)}
-    return together(output.spark, lambda: output.save_reports(reports), lambda: store_expected_power(fleet, output))[0]
+    saved, _ = together(output.spark, lambda: output.save_reports(reports), lambda: store_expected_power(fleet, output))
+    return saved
 
 
 def store_expected_power(fleet: Fleet, output: Store) -> None:
@@ -42,7 +43,7 @@ def store_expected_power(fleet: Fleet, output: Store) -> None:
 
 
 def flag_issues(store: Store, output: Store, settings: Settings = DEFAULTS) -> Reports:
-    """Publish daily performance, flagged days and inverter summaries from the stored model output, and report losses."""
+    """Publish daily performance, flagged days and inverter summaries from the stored model output; report losses."""
     totals = checkpoint(model.day_totals_of_scored(stored_scores(store, output, settings), settings))
     daily = losses.daily_performance(totals)
     flags = losses.flagged_days(daily, settings)
@@ -55,7 +56,9 @@ def flag_issues(store: Store, output: Store, settings: Settings = DEFAULTS) -> R
         "worst_days": losses.worst_days(flags),
         "fleet_findings": losses.fleet_findings(totals, settings),
     }
-    return together(output.spark, lambda: output.save_reports(reports), lambda: output.replace_all(tables))[0]
+    Journal(output, DAILY_PERFORMANCE.name).abandon()
+    saved, _ = together(output.spark, lambda: output.save_reports(reports), lambda: output.replace_all(tables))
+    return saved
 
 
 def stored_scores(store: Store, output: Store, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
 from heliofleet.operators import audits, cleaning
 from heliofleet.plans.load import clean_feeds
 from heliofleet.plans.merge import add_to_quarantine
@@ -12,20 +13,25 @@ from heliofleet.scaling.checkpoints import checkpoint, measure
 from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach
 from heliofleet.settings import DEFAULTS, Settings
-from heliofleet.sources.journal import Entry, Journal, days_in
+from heliofleet.sources.journal import NEW_PLANTS, Entry, Journal, days_in
 from heliofleet.sources.store import Reports, Store, days_of
 from heliofleet.tables import BASE_TABLES, GENERATION, INVERTERS, PLANTS, WEATHER, Table
 
 
 def append_new_plants(
-    generation_feed: DataFrame, weather_feed: DataFrame, store: Store, settings: Settings = DEFAULTS, strict: bool = False
+    generation_feed: DataFrame,
+    weather_feed: DataFrame,
+    store: Store,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
 ) -> Reports:
     """Append the feeds' new plants to the store, and refuse those that it knows or whose inverters are taken.
 
     A plant is added whole or not at all: its rows are staged before any table changes, and a run that follows a
     stopped one first completes what that one staged.
     """
-    journal = Journal(store, "new_plants")
+    store.require_updatable(*BASE_TABLES)
+    journal = Journal(store, NEW_PLANTS)
     if stopped := journal.unfinished():
         _publish(store, journal, stopped, resuming=True)
 
@@ -40,11 +46,8 @@ def append_new_plants(
         for table, rows in delivery.tables.items()
     }
     days = days_of(additions[GENERATION].select("reading_time").union(additions[WEATHER].select("reading_time")))
-    audits.enforce(
-        audits.audit_keys(
-            {table: store.read_or_empty(table, days).union(rows.select(*table.columns)) for table, rows in additions.items()}
-        )
-    )
+    combined = {table: union_all([store.read_or_empty(table, days), additions[table]]) for table in additions}
+    audits.enforce(audits.audit_keys(combined))
 
     together(store.spark, partial(journal.stage, additions), partial(add_to_quarantine, store, delivery.rejects))
     _publish(store, journal, journal.mark_staged(days), resuming=False)
@@ -55,7 +58,7 @@ def _outcomes(sightings: DataFrame, store: Store) -> DataFrame:
     """Each delivered plant's ``outcome``. An id counts as taken wherever in the store it occurs."""
 
     def stored_ids(column: str, *tables: Table) -> DataFrame:
-        return cleaning.union_feeds([store.read_or_empty(table).select(column) for table in tables])
+        return union_all([store.read_or_empty(table).select(column) for table in tables])
 
     contested = cleaning.build_inverters(sightings).where("n_plants > 1").select("inverter_id")
     taken = stored_ids("inverter_id", INVERTERS, GENERATION).union(contested).distinct()
@@ -88,7 +91,7 @@ def _summary(outcomes: DataFrame, additions: dict[Table, DataFrame]) -> DataFram
         additions[WEATHER].selectExpr("plant_id", "true AS weather"),
     ]
     counts = (
-        cleaning.union_feeds(parts)
+        union_all(parts)
         .groupBy("plant_id")
         .agg(
             *named(

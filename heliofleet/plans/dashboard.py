@@ -24,9 +24,13 @@ PLANT_INVERTERS = Table(
     "plant_inverters", f"{INVERTER_SUMMARY.schema}, rank_in_plant bigint", lookup_by=("plant_id", "rank_in_plant")
 )
 PLANT_DAILY_ENERGY = Table(
-    "plant_daily_energy", "plant_id bigint, day date, actual_kwh double, expected_kwh double", lookup_by=("plant_id", "day")
+    "plant_daily_energy",
+    "plant_id bigint, day date, actual_kwh double, expected_kwh double",
+    lookup_by=("plant_id", "day"),
+)
+PLANT_FLAGS = Table(
+    "plant_flags", f"{FLAGGED_DAYS.schema}, rank_in_plant bigint", lookup_by=("plant_id", "rank_in_plant")
 )
-PLANT_FLAGS = Table("plant_flags", f"{FLAGGED_DAYS.schema}, rank_in_plant bigint", lookup_by=("plant_id", "rank_in_plant"))
 INVERTER_DAYS = Table("inverter_days", "inverter_id string, day date", lookup_by=("inverter_id", "day"))
 POWER_CURVES = Table(
     "power_curves",
@@ -47,7 +51,9 @@ class Dashboard:
         """The dashboard that belongs to a folder of results."""
         return cls(output.within("dashboard"))
 
-    def refresh(self, plants: DataFrame, summary: DataFrame, daily: DataFrame, flags: DataFrame, scored: DataFrame) -> None:
+    def refresh(
+        self, plants: DataFrame, summary: DataFrame, daily: DataFrame, flags: DataFrame, scored: DataFrame
+    ) -> None:
         """Replace all the tables, given the plants, inverter summary, daily performance, flags and scored readings."""
         together(
             self.store.spark,

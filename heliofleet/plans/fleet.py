@@ -5,9 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliofleet.operators import losses, model
+from heliofleet.operators import cleaning, losses, model
 from heliofleet.operators.readings import label_readings
 from heliofleet.scaling.checkpoints import Measured, checkpoint, measure
+from heliofleet.scaling.joins import broadcast_if_small
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
 from heliofleet.tables import GENERATION, INVERTERS, WEATHER
@@ -32,6 +33,17 @@ class Fleet:
         """The fleet whose base tables lie in ``folder``."""
         return cls.of(Store(spark, folder), settings)
 
+    @classmethod
+    def from_feeds(cls, generation_feed: DataFrame, weather_feed: DataFrame, settings: Settings = DEFAULTS) -> "Fleet":
+        """The fleet that loading the raw feeds would give. DC power, which no loss depends on, is left as logged."""
+        inverters = cleaning.build_inverters(cleaning.inverter_sightings(generation_feed))
+        return cls(
+            cleaning.dedup_generation(generation_feed).selectExpr(*GENERATION.columns),
+            broadcast_if_small(inverters.selectExpr(*INVERTERS.columns)),
+            cleaning.dedup_weather(weather_feed).selectExpr(*WEATHER.columns),
+            settings,
+        )
+
     @cached_property
     def readings(self) -> DataFrame:
         return label_readings(self.generation, self.inverters, self.weather, self.settings)

@@ -12,6 +12,7 @@ from heliofleet.scaling.checkpoints import checkpoint
 from heliofleet.scaling.concurrency import together
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.exports import Exports
+from heliofleet.sources.journal import NEW_PLANTS, Journal
 from heliofleet.sources.store import Reports, Store
 from heliofleet.tables import BASE_TABLES, GENERATION, INVERTERS, PLANTS, QUARANTINE, WEATHER, Table
 
@@ -46,11 +47,16 @@ def clean_feeds(
 
 
 def load_feeds(
-    generation_feed: DataFrame, weather_feed: DataFrame, store: Store, settings: Settings = DEFAULTS, strict: bool = False
+    generation_feed: DataFrame,
+    weather_feed: DataFrame,
+    store: Store,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
 ) -> Reports:
     """Replace the store's base tables and quarantine with what the feeds hold. After a stop, just run it again."""
     delivery = clean_feeds(generation_feed, weather_feed, settings, strict)
     audits.enforce(audits.audit_keys(delivery.tables))
+    Journal(store, NEW_PLANTS).abandon()
     store.replace_all({**delivery.tables, QUARANTINE: delivery.rejects})
     stations = store.read(WEATHER).groupBy("plant_id").agg(*named(weather_rows="count(*)"))
     return store.save_reports(
@@ -102,7 +108,15 @@ def control_totals(store: Store) -> DataFrame:
     per_inverter = (
         store.read(GENERATION)
         .groupBy("inverter_id")
-        .agg(*named(n="count(*)", first="min(reading_time)", last="max(reading_time)", dc="sum(dc_power)", ac="sum(ac_power)"))
+        .agg(
+            *named(
+                n="count(*)",
+                first="min(reading_time)",
+                last="max(reading_time)",
+                dc="sum(dc_power)",
+                ac="sum(ac_power)",
+            )
+        )
     )
     power = (
         store.read(INVERTERS)
@@ -119,7 +133,8 @@ def control_totals(store: Store) -> DataFrame:
             )
         )
     )
-    sun = store.read(WEATHER).groupBy("plant_id").agg(*named(weather_rows="count(*)", irradiation_sum="sum(irradiation)"))
+    weather = store.read(WEATHER)
+    sun = weather.groupBy("plant_id").agg(*named(weather_rows="count(*)", irradiation_sum="sum(irradiation)"))
     return (
         store.read(PLANTS)
         .selectExpr("plant_id", "true AS listed")

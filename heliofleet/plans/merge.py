@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
 from heliofleet.operators import audits
-from heliofleet.operators.cleaning import union_feeds
 from heliofleet.plans.fleet import Fleet
 from heliofleet.plans.load import Delivery, clean_feeds, loaded_generation
 from heliofleet.scaling.checkpoints import checkpoint, measure
@@ -19,7 +19,11 @@ from heliofleet.tables import DAILY_PERFORMANCE, GENERATION, INVERTERS, QUARANTI
 
 
 def merge_late_readings(
-    generation_feed: DataFrame, weather_feed: DataFrame, store: Store, settings: Settings = DEFAULTS, strict: bool = False
+    generation_feed: DataFrame,
+    weather_feed: DataFrame,
+    store: Store,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
 ) -> Reports:
     """Merge the feeds into the store, and report per inverter what was there, what was added and what was ignored."""
     delivery, before = together(
@@ -31,7 +35,11 @@ def merge_late_readings(
     merged = (
         loaded_generation(store)
         .groupBy("inverter_id", "plant_id")
-        .agg(*named(n="count(*)", rows_with_weather="count_if(has_weather)", dc_sum="sum(dc_power)", ac_sum="sum(ac_power)"))
+        .agg(
+            *named(
+                n="count(*)", rows_with_weather="count_if(has_weather)", dc_sum="sum(dc_power)", ac_sum="sum(ac_power)"
+            )
+        )
         .join(before, "inverter_id", "left")
         .join(_rows_per_inverter(delivery.tables[GENERATION], "delivered"), "inverter_id", "left")
         .fillna(0, ["stored_rows", "delivered"])
@@ -59,6 +67,7 @@ def merge_delivery(delivery: Delivery, store: Store) -> None:
     def insert(table: Table, rows: DataFrame) -> None:
         store.append(table, store.absent(table, rows))
 
+    store.require_updatable(*delivery.tables)
     audits.enforce(audits.audit_keys(delivery.tables))
     inserts = [partial(insert, table, rows) for table, rows in delivery.tables.items()]
     together(store.spark, *inserts, partial(add_to_quarantine, store, delivery.rejects))
@@ -104,7 +113,7 @@ def _delivered_plants(delivery: Delivery, store: Store, settings: Settings) -> F
     """The part of the merged fleet that the delivery bears on. A stored inverter counts under its stored plant."""
     inverters = store.read(INVERTERS)
     senders = [inverters.join(delivery.tables[INVERTERS], "inverter_id", "left_semi"), delivery.tables[WEATHER]]
-    plants = measure(union_feeds([rows.select("plant_id") for rows in senders]).distinct())
+    plants = measure(union_all([rows.select("plant_id") for rows in senders]).distinct())
     return Fleet(
         store.read(GENERATION),
         attach(inverters, plants, ["plant_id"], "left_semi"),

@@ -24,7 +24,8 @@ def plant_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PLANT_KPIS_SQL = f"""
     SELECT plant_id, count(*) AS n_inverters, sum(actual_kwh) / nullif(sum(expected_kwh), 0) AS performance_ratio,
-           sum(s.lost_kwh) AS lost_kwh, 100 * sum(lost_to_downtime_kwh) / nullif(sum(s.lost_kwh), 0) AS downtime_share_pct,
+           sum(s.lost_kwh) AS lost_kwh,
+           100 * sum(lost_to_downtime_kwh) / nullif(sum(s.lost_kwh), 0) AS downtime_share_pct,
            avg(availability_pct) AS avg_availability_pct
     FROM ({INVERTER_SUMMARY_SQL}) s GROUP BY plant_id
 """
@@ -90,7 +91,8 @@ def inverter_day_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OPENING_CURVES_SQL = f"""
-    SELECT plant_id, inverter_id, reading_time::DATE AS day, reading_time, ac_power AS actual_kw, expected_ac AS expected_kw
+    SELECT plant_id, inverter_id, reading_time::DATE AS day, reading_time,
+           ac_power AS actual_kw, expected_ac AS expected_kw
     FROM ({SCORE_READINGS_SQL})
     WHERE plant_id IN (SELECT plant_id FROM plants)
       AND inverter_id IN (SELECT inverter_id FROM ({PLANT_INVERTERS_SQL}) WHERE rank_in_plant = 1)

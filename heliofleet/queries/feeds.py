@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliofleet.functions.frames import union_all
 from heliofleet.operators import audits, cleaning, profiling, reconciliation, sketches
 from heliofleet.sources.store import Store
 from heliofleet.tables import GENERATION, GENERATION_FEED, WEATHER_FEED
@@ -40,11 +41,9 @@ PROFILE_FEEDS_SQL = " UNION ALL ".join(
 def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row's reading time, and the problem that keeps it from being loaded, if any."""
     feeds = zip(("generation", "weather"), read_feeds(spark, data_dir))
-    return cleaning.union_feeds(
-        [
-            cleaning.normalize_times(feed).selectExpr(f"'{name}' AS feed", "arrival_id", "reading_time", "problem")
-            for name, feed in feeds
-        ]
+    return union_all(
+        cleaning.normalize_times(feed).selectExpr(f"'{name}' AS feed", "arrival_id", "reading_time", "problem")
+        for name, feed in feeds
     )
 
 
@@ -191,7 +190,8 @@ AUDIT_FEED_CONSTRAINTS_SQL = f"""
     ),
     rules AS (
         SELECT 'generation' AS feed, unnest(
-            ['bad_time', 'no_plant', 'no_inverter', 'repeated_key', 'conflicting_key', 'inverter_in_two_plants']) AS rule
+            ['bad_time', 'no_plant', 'no_inverter', 'repeated_key', 'conflicting_key', 'inverter_in_two_plants']
+        ) AS rule
         UNION ALL
         SELECT 'weather', unnest(['bad_time', 'no_plant', 'repeated_key', 'conflicting_key', 'unknown_plant'])
     )

@@ -97,7 +97,8 @@ RECONCILE_YIELD_COUNTERS_SQL = """
            arg_max(daily_yield, reading_time) AS daily_counter_kwh, sum(if(step < 0, 0, step)) AS total_counter_kwh,
            count(*) FILTER (step < 0) AS counter_resets
     FROM (
-        SELECT *, total_yield - lag(total_yield IGNORE NULLS) OVER (PARTITION BY inverter_id ORDER BY reading_time) AS step
+        SELECT *,
+               total_yield - lag(total_yield IGNORE NULLS) OVER (PARTITION BY inverter_id ORDER BY reading_time) AS step
         FROM generation
     ) GROUP BY ALL
 """

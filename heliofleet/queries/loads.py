@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliofleet.operators import cleaning, losses
+from heliofleet.operators import losses
 from heliofleet.plans import append, load, merge
 from heliofleet.plans.fleet import Fleet
 from heliofleet.queries.feeds import (
@@ -37,7 +37,8 @@ _MERGED = ", ".join(
 
 def _over(prefix: str, sql: str) -> str:
     """``sql`` with the tables called ``<prefix>_<name>`` in place of the stored ones."""
-    stand_ins = ", ".join(f"{name} AS (SELECT * FROM {prefix}_{name})" for name in ("generation", "inverters", "weather"))
+    names = ("generation", "inverters", "weather")
+    stand_ins = ", ".join(f"{name} AS (SELECT * FROM {prefix}_{name})" for name in names)
     return f"SELECT * FROM (WITH {stand_ins} SELECT * FROM ({sql}))"
 
 
@@ -54,7 +55,8 @@ def refresh_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONTROL_TOTALS_SQL = over_loaded_feeds("""
-    SELECT plant_id, n IS NOT NULL AS listed, coalesce(n_inverters, 0) AS n_inverters, coalesce(n, 0) AS generation_rows,
+    SELECT plant_id, n IS NOT NULL AS listed, coalesce(n_inverters, 0) AS n_inverters,
+           coalesce(n, 0) AS generation_rows,
            coalesce(n_weather, 0) AS weather_rows, first_time, last_time, dc_sum, ac_sum, irradiation_sum
     FROM (
         SELECT plant_id, count(DISTINCT inverter_id) AS n_inverters, count(*) AS n, min(reading_time) AS first_time,
@@ -68,11 +70,7 @@ CONTROL_TOTALS_SQL = over_loaded_feeds("""
 
 def feed_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's losses and flag counts straight from the feeds, without storing anything."""
-    generation_feed, weather_feed = read_feeds(spark, data_dir)
-    inverters = cleaning.build_inverters(cleaning.inverter_sightings(generation_feed)).select(*INVERTERS.columns)
-    generation = cleaning.dedup_generation(generation_feed).select(*GENERATION.columns)
-    weather = cleaning.dedup_weather(weather_feed).select(*WEATHER.columns)
-    return losses.inverter_summary_with_flags(Fleet(generation, inverters, weather).day_totals)
+    return losses.inverter_summary_with_flags(Fleet.from_feeds(*read_feeds(spark, data_dir)).day_totals)
 
 
 FEED_LOSS_REPORT_SQL = over_loaded_feeds(f"""
@@ -125,7 +123,8 @@ MERGED_INVERTERS_SQL = f"""
     FROM merged_generation
     LEFT JOIN merged_inverters USING (inverter_id)
     LEFT JOIN (SELECT reading_time, inverter_id, true AS stored FROM generation) USING (reading_time, inverter_id)
-    LEFT JOIN (SELECT reading_time, inverter_id, true AS delivered FROM new_generation) USING (reading_time, inverter_id)
+    LEFT JOIN (SELECT reading_time, inverter_id, true AS delivered FROM new_generation)
+    USING (reading_time, inverter_id)
     LEFT JOIN (SELECT reading_time, plant_id, true AS measured FROM merged_weather) USING (reading_time, plant_id)
     GROUP BY inverter_id, plant_id
 """

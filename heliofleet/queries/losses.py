@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliofleet.operators import losses
+from heliofleet.operators import causes, losses
 from heliofleet.plans import analysis, views
 from heliofleet.plans.fleet import Fleet
 from heliofleet.queries.model import PLANT_CAPACITY_SQL, SCORE_READINGS_SQL
@@ -52,7 +52,8 @@ def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_PERFORMANCE_SQL = f"""
     SELECT * EXCLUDE (ratio) REPLACE (round(actual_kwh) AS actual_kwh, round(expected_kwh) AS expected_kwh),
-           round(ratio, 3) AS performance_ratio, round(avg(ratio) OVER (PARTITION BY plant_id, day), 3) AS plant_avg_ratio
+           round(ratio, 3) AS performance_ratio,
+           round(avg(ratio) OVER (PARTITION BY plant_id, day), 3) AS plant_avg_ratio
     FROM (SELECT *, actual_kwh / nullif(expected_kwh, 0) AS ratio FROM ({DAILY_ENERGY_SQL}))
 """
 
@@ -158,6 +159,47 @@ FLEET_FINDINGS_SQL = f"""
     LEFT JOIN (SELECT plant_id, count(*) AS n_flags FROM ({FLAGGED_DAYS_SQL}) GROUP BY ALL) USING (plant_id)
 """
 
+
+def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inverters whose power curve has a flat top, with their limit and the energy that it cuts off."""
+    fleet = Fleet.read(spark, data_dir)
+    return causes.inverter_clipping(causes.loss_causes(fleet.scored, fleet.generation))
+
+
+_RATED_READINGS = f"""
+    SELECT * FROM ({SCORE_READINGS_SQL})
+    WHERE ac_power IS NOT NULL AND expected_ac > 0 AND module_temp BETWEEN -50 AND 100
+"""
+INVERTER_CLIPPING_SQL = f"""
+    WITH running AS (
+        SELECT *, ac_power >= 0.995 * ceiling_kw AS clipped
+        FROM ({_RATED_READINGS})
+        JOIN (SELECT inverter_id, max(ac_power) AS ceiling_kw FROM generation GROUP BY ALL) USING (inverter_id)
+        WHERE ac_power > 0
+    ),
+    free AS (SELECT inverter_id, sum(ac_power) / sum(expected_ac) AS ratio FROM running WHERE NOT clipped GROUP BY ALL)
+    SELECT plant_id, inverter_id, ceiling_kw, count(*) / 4 AS hours_clipped,
+           greatest(sum(ratio * expected_ac - ac_power) / 4, 0) AS clipping_kwh
+    FROM running LEFT JOIN free USING (inverter_id) WHERE clipped GROUP BY ALL HAVING count(*) >= 8
+"""
+
+
+def plant_loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's energy at rated temperature, less heat, downtime, clipping and the rest, down to what it made."""
+    fleet = Fleet.read(spark, data_dir)
+    return causes.plant_loss_waterfall(causes.loss_causes(fleet.scored, fleet.generation))
+
+
+PLANT_LOSS_WATERFALL_SQL = f"""
+    SELECT plant_id, sum(capacity_kw * irradiation) / 4 AS rated_kwh, rated_kwh - sum(expected_ac) / 4 AS heat_kwh,
+           coalesce(sum(expected_ac) FILTER (status = 'down') / 4, 0) AS downtime_kwh, coalesce(cut, 0) AS clipping_kwh,
+           sum(if(status = 'down', 0, expected_ac - ac_power)) / 4 - clipping_kwh AS other_kwh,
+           sum(ac_power) / 4 AS actual_kwh
+    FROM ({_RATED_READINGS}) JOIN ({PLANT_CAPACITY_SQL}) USING (plant_id)
+    LEFT JOIN (SELECT plant_id, sum(clipping_kwh) AS cut FROM ({INVERTER_CLIPPING_SQL}) GROUP BY ALL) USING (plant_id)
+    GROUP BY plant_id, cut
+"""
+
 _INVERTERS_FLAGGED_FOR = """
     SELECT f.plant_id, f.inverter_id, count(*) AS flagged_days, min(f.day) AS first_day, max(f.day) AS last_day,
            sum(f.lost_kwh) AS lost_kwh, s.availability_pct

@@ -62,8 +62,11 @@ PLANT_OUTAGE_INCIDENTS_SQL = f"""
         FROM (SELECT *, sum(is_new::INTEGER) OVER (PARTITION BY plant_id ORDER BY start_time) AS incident FROM marked)
         GROUP BY plant_id, incident
     ),
-    moments AS (SELECT plant_id, reading_time, count(*) AS n FROM ({LABEL_READINGS_SQL}) WHERE status = 'down' GROUP BY ALL)
-    SELECT plant_id, start_time, end_time, n_episodes, n_inverters, max(n) AS peak_down, hours AS inverter_hours_down, lost_kwh
+    moments AS (
+        SELECT plant_id, reading_time, count(*) AS n FROM ({LABEL_READINGS_SQL}) WHERE status = 'down' GROUP BY ALL
+    )
+    SELECT plant_id, start_time, end_time, n_episodes, n_inverters, max(n) AS peak_down,
+           hours AS inverter_hours_down, lost_kwh
     FROM incidents JOIN moments USING (plant_id) WHERE reading_time BETWEEN start_time AND end_time GROUP BY ALL
 """
 
@@ -75,7 +78,7 @@ def inverter_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INVERTER_RELIABILITY_SQL = f"""
     WITH stretches AS (
-        SELECT plant_id, inverter_id, count(*) FILTER (status = 'down') AS down, count(*) FILTER (status <> 'down') AS up
+        SELECT plant_id, inverter_id, count(*) FILTER (status = 'down') AS down, count(*) - down AS up
         FROM (
             SELECT *, count(*) FILTER (status <> 'down') OVER (PARTITION BY inverter_id ORDER BY reading_time) AS ups
             FROM ({LABEL_READINGS_SQL}) WHERE irradiation > 0.1

@@ -92,7 +92,8 @@ def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_COMPLETENESS_SQL = """
-    SELECT plant_id, inverter_id, actual, round(slots)::BIGINT AS expected, round(100 * actual / slots, 1) AS pct_complete
+    SELECT plant_id, inverter_id, actual, round(slots)::BIGINT AS expected,
+           round(100 * actual / slots, 1) AS pct_complete
     FROM (
         SELECT inverter_id, count(*) AS actual,
                (SELECT date_diff('second', min(reading_time), max(reading_time)) / 900 + 1 FROM generation) AS slots

@@ -37,7 +37,8 @@ FILE_LEDGER_SQL = over_files(f"""
         SELECT file_name, 'generation' AS feed, arrival_id, reading_time, inverter_id AS sender,
                dc_power / if(median_ratio < 0.5, 10, 1) AS measure
         FROM (
-            SELECT file_name, arrival_id, median({AC_DC_RATIO_SQL}) OVER (PARTITION BY file_name, plant_id) AS median_ratio
+            SELECT file_name, arrival_id,
+                   median({AC_DC_RATIO_SQL}) OVER (PARTITION BY file_name, plant_id) AS median_ratio
             FROM generation_feed
         ) LEFT JOIN ({CONFORM_GENERATION_SQL}) USING (arrival_id)
         UNION ALL
@@ -45,10 +46,13 @@ FILE_LEDGER_SQL = over_files(f"""
         FROM (SELECT file_name, arrival_id FROM weather_feed) LEFT JOIN ({CONFORM_WEATHER_SQL}) USING (arrival_id)
     )
     SELECT file_name, feed, count(*) AS n_rows, count(*) - count(reading_time) AS rejected_rows,
-           count(reading_time) FILTER (NOT is_first) AS repeated_rows, count(reading_time) FILTER (is_first) AS loaded_rows,
-           min(reading_time) AS first_time, max(reading_time) AS last_time, sum(measure) FILTER (is_first) AS measure_sum
+           count(reading_time) FILTER (NOT is_first) AS repeated_rows,
+           count(reading_time) FILTER (is_first) AS loaded_rows,
+           min(reading_time) AS first_time, max(reading_time) AS last_time,
+           sum(measure) FILTER (is_first) AS measure_sum
     FROM (
-        SELECT *, arrival_id = min(arrival_id) OVER (PARTITION BY file_name, reading_time, sender) AS is_first FROM delivered
+        SELECT *, arrival_id = min(arrival_id) OVER (PARTITION BY file_name, reading_time, sender) AS is_first
+        FROM delivered
     ) GROUP BY file_name, feed
 """)
 
@@ -66,7 +70,8 @@ CLEAN_GENERATION_SQL = f"SELECT * EXCLUDE (copies) FROM ({DEDUP_GENERATION_SQL})
 def stream_label_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled readings, built up from the two raw feeds as they arrive."""
     store = Store.scratch(spark)
-    backfill(Store(spark, data_dir), [GENERATION_FEED, WEATHER_FEED], partial(feeds.start_labelled_readings, store=store))
+    job = partial(feeds.start_labelled_readings, store=store)
+    backfill(Store(spark, data_dir), [GENERATION_FEED, WEATHER_FEED], job)
     return store.read_or_empty(feeds.LABELLED_READINGS)
 
 
@@ -125,7 +130,8 @@ def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUTAGE_ALERTS_SQL = f"""
-    SELECT plant_id, inverter_id, min(reading_time) AS start_time, list(reading_time ORDER BY reading_time)[4] AS alert_time,
+    SELECT plant_id, inverter_id, min(reading_time) AS start_time,
+           list(reading_time ORDER BY reading_time)[4] AS alert_time,
            max(reading_time) + INTERVAL 15 MINUTES AS end_time, count(*) / 4 AS hours_down
     FROM ({NUMBERED_DOWN_READINGS_SQL}) GROUP BY plant_id, inverter_id, episode HAVING count(*) >= 4
 """

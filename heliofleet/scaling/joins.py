@@ -31,11 +31,21 @@ def attach(
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
-    if lookup.n_bytes <= limits.broadcast_bytes(rows.sparkSession):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
     return _salted_join(rows, lookup.rows, list(keys), how, spread_by)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, computed and marked for broadcast if they turn out small. Spark cannot tell that of an aggregate."""
+    measured = measure(rows)
+    return F.broadcast(measured.rows) if _fits_broadcast(measured) else measured.rows
+
+
+def _fits_broadcast(measured: Measured) -> bool:
+    return measured.n_bytes <= limits.broadcast_bytes(measured.rows.sparkSession)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
     """Deal each hot key's rows into shards in proportion to their number, and copy its lookup rows to each shard."""
     per_shard = limits.group_rows(rows.sparkSession)

@@ -82,16 +82,16 @@ def find_runs(
 def find_gaps(rows: DataFrame, keys: Sequence[str], min_seconds: int) -> DataFrame:
     """Successive rows at least ``min_seconds`` apart, as the keys, ``last_seen`` and ``next_seen``."""
     series = ", ".join(keys)
-    in_day = f"PARTITION BY {series}, {DAY} ORDER BY reading_time"
+    in_day = f"PARTITION BY {series}, _day ORDER BY next_seen"
     is_gap = f"next_seen >= {plus_seconds('last_seen', min_seconds)}"
     at_edge = "(last_seen IS NULL OR _closes_day)"
-    across_days = f"PARTITION BY {series}, if({at_edge}, NULL, CAST(next_seen AS DATE)) ORDER BY next_seen"
+    across_days = f"PARTITION BY {series}, if({at_edge}, NULL, _day) ORDER BY next_seen"
     return (
-        rows.selectExpr(
-            *keys,
-            f"lag(reading_time) OVER ({in_day}) AS last_seen",
-            "reading_time AS next_seen",
-            f"lead(reading_time) OVER ({in_day}) IS NULL AS _closes_day",
+        rows.selectExpr(*keys, "reading_time AS next_seen", f"{DAY} AS _day")
+        .selectExpr(
+            "*",
+            f"lag(next_seen) OVER ({in_day}) AS last_seen",
+            f"lead(next_seen) OVER ({in_day}) IS NULL AS _closes_day",
         )
         .where(f"{at_edge} OR {is_gap}")
         .selectExpr(*keys, f"coalesce(last_seen, lag(next_seen) OVER ({across_days})) AS last_seen", "next_seen")

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the path is that of a file rather than a folder."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.exists(path) and filesystem.getFileStatus(path).isFile()
+
+
 def write_record(spark: SparkSession, location: str, record: dict[str, Any]) -> None:
     """Store a small JSON record, in place of any earlier one."""
     filesystem, path = _locate(spark, location)

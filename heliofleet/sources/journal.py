@@ -17,6 +17,9 @@ from heliofleet.tables import Table
 
 Entry = dict[str, Any]
 
+# The journal for appending whole plants to the base tables. A single table's journal has that table's name.
+NEW_PLANTS = "new_plants"
+
 
 class Journal:
     """The staging area and the two progress records of one kind of change to a store."""
@@ -48,6 +51,11 @@ class Journal:
     def mark_published(self, entry: Entry) -> None:
         self._write("published", entry)
 
+    def abandon(self) -> None:
+        """Give up any unfinished change, because the tables that it was meant for are being replaced."""
+        if entry := self.unfinished():
+            self.mark_published(entry)
+
     def _read(self, record: str) -> Entry | None:
         return filesystem.read_record(self.staging.spark, f"{self.staging.root}/{record}.json")
 

@@ -40,7 +40,7 @@ class Store:
         return filesystem.exists(self.spark, self.path(table))
 
     def read(self, table: Table, days: Sequence[date] | None = None) -> DataFrame:
-        """The table with its declared schema. ``days`` narrow a table kept by day, and only their folders are opened."""
+        """The table with its declared schema. Of a table kept by day, ``days`` opens only those days' folders."""
         path = self.path(table)
         reader = self.spark.read.schema(table.schema)
         if days is None or not table.by_day:
@@ -56,6 +56,14 @@ class Store:
         """As :meth:`read`, for a table that an incremental job may not have written yet."""
         return self.read(table, days) if self.has(table) else self._empty(table)
 
+    def require_updatable(self, *tables: Table) -> None:
+        """Refuse a table that is a single file, or whose files Spark would no longer read once it had day folders."""
+        for table in tables:
+            path = self.path(table)
+            has_loose_files = table.by_day and filesystem.exists(self.spark, f"{path}/[!._]*.parquet")
+            if has_loose_files or filesystem.is_file(self.spark, path):
+                raise ValueError(f"{path} is not laid out for updates; make a copy that is with Store.copy_to.")
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         _writer(table, rows).option("partitionOverwriteMode", "static").parquet(self.path(table), mode="overwrite")
@@ -66,7 +74,7 @@ class Store:
 
     def replace_days(self, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
         """Make ``rows``, which are read twice, the content of the given days. Other days stay as they are."""
-        self._require_own_layout(table)
+        self.require_updatable(table)
         path = self.path(table)
         _writer(table, rows).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
         for emptied in set(days) - set(days_of(rows)):
@@ -80,7 +88,7 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self._require_own_layout(table)
+        self.require_updatable(table)
         # Hadoop commits every finished task that it finds under the attempt's number, even those of a killed run.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", attempt)
@@ -113,11 +121,6 @@ class Store:
         """A report that an earlier job stored."""
         return self.spark.read.parquet(self._report_path(name))
 
-    def _require_own_layout(self, table: Table) -> None:
-        """Once a table has day folders, Spark no longer reads the files that lie beside them."""
-        if table.by_day and filesystem.exists(self.spark, f"{self.path(table)}/[!._]*.parquet"):
-            raise ValueError(f"{self.path(table)} is not laid out by day; make a writable copy with Store.copy_to.")
-
     def _report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}.parquet"
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
 from heliofleet.functions.times import DAY, hour_start
 from heliofleet.operators import cleaning
 from heliofleet.operators.readings import PLANT_AND_TIME, pair_feeds
@@ -49,7 +50,10 @@ HOURLY_ENERGY = Table(
     key=("plant_id", "hour_start"),
     by_day=True,
 )
-CLEANERS = {"generation": (cleaning.dedup_generation, CLEAN_GENERATION), "weather": (cleaning.dedup_weather, CLEAN_WEATHER)}
+CLEANERS = {
+    "generation": (cleaning.dedup_generation, CLEAN_GENERATION),
+    "weather": (cleaning.dedup_weather, CLEAN_WEATHER),
+}
 
 
 def start_clean_generation(generation_feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -81,8 +85,11 @@ def start_labelled_readings(
         readings = pair_feeds(store.read(CLEAN_GENERATION, days), weather, settings)
         store.append(LABELLED_READINGS, store.absent(LABELLED_READINGS, readings, days))
 
-    tagged = [generation_feed.selectExpr("*", "true AS is_generation"), weather_feed.selectExpr("*", "false AS is_generation")]
-    return start(cleaning.union_feeds(tagged), store, LABELLED_READINGS.name, apply_batch, every)
+    tagged = [
+        generation_feed.selectExpr("*", "true AS is_generation"),
+        weather_feed.selectExpr("*", "false AS is_generation"),
+    ]
+    return start(union_all(tagged), store, LABELLED_READINGS.name, apply_batch, every)
 
 
 def start_hourly_energy(
@@ -127,4 +134,4 @@ def _ingest(store: Store, batch_id: int, **feeds: DataFrame) -> tuple[DataFrame,
 
     set_aside = partial(store.replace_batch, QUARANTINE, cleaning.rejected_rows(**feeds), batch_id)
     _, *kept = together(store.spark, set_aside, *(partial(keep_new, name, feed) for name, feed in feeds.items()))
-    return cleaning.union_feeds([rows for rows, _ in kept]), sorted({day for _, days in kept for day in days})
+    return union_all([rows for rows, _ in kept]), sorted({day for _, days in kept for day in days})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
 from heliofleet.operators import cleaning
 from heliofleet.scaling.checkpoints import checkpoint
 from heliofleet.scaling.concurrency import together
@@ -71,7 +72,7 @@ def _ledger(generation: DataFrame, weather: DataFrame, rejects: DataFrame) -> Da
         rejects.selectExpr("file_name", "feed", "1L AS copies"),
     ]
     return (
-        cleaning.union_feeds(parts)
+        union_all(parts)
         .groupBy("file_name", "feed")
         .agg(
             *named(

@@ -23,7 +23,7 @@ INVERTER_STATUS = Table(
 
 
 def start_last_seen(generation_feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert ``inverter_status`` from a feed that arrives in ``arrival_id`` order. Its one row per inverter is all the state."""
+    """Upsert ``inverter_status`` from a feed that arrives in ``arrival_id`` order. That table is all the state."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rewrite(store, INVERTER_STATUS, lambda status: advance_status(status, batch), batch_id=batch_id)
@@ -32,7 +32,7 @@ def start_last_seen(generation_feed: DataFrame, store: Store, every: str | None
 
 
 def advance_status(status: DataFrame, feed: DataFrame) -> DataFrame:
-    """The status table after further feed rows. Silence is measured against the fleet's latest reading, not the clock."""
+    """The status table after further feed rows. Silence runs up to the fleet's latest reading, not the clock."""
     # A stored status joins in as one more row. It has no arrival_id, which sorts it before everything new.
     rows = (
         conform_generation(feed)

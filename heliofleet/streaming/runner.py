@@ -27,11 +27,14 @@ def start(
     Args:
         every: An interval such as ``"5 minutes"`` to keep running; ``None`` to work off what has landed and stop.
     """
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+    location = f"{store.root}/checkpoints/{name}"
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", location)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def backfill(history: Store, tables: Sequence[Table], job: Callable[..., StreamingQuery], n_parts: int = BACKFILL_PARTS) -> None:
+def backfill(
+    history: Store, tables: Sequence[Table], job: Callable[..., StreamingQuery], n_parts: int = BACKFILL_PARTS
+) -> None:
     """Run a streaming job over stored tables, to build up its output from history.
 
     The tables land in ``n_parts`` successive parts, feeds by arrival and readings by time. ``job`` is given one
@@ -46,7 +49,8 @@ def backfill(history: Store, tables: Sequence[Table], job: Callable[..., Streami
 
 
 def _cut(rows: DataFrame, n_parts: int) -> list[DataFrame]:
-    order = "arrival_id" if "arrival_id" in rows.columns else seconds_between("TIMESTAMP_NTZ'1970-01-01'", "reading_time")
+    epoch_seconds = seconds_between("TIMESTAMP_NTZ'1970-01-01'", "reading_time")
+    order = "arrival_id" if "arrival_id" in rows.columns else epoch_seconds
     first, last = rows.selectExpr(f"coalesce(min({order}), 0)", f"coalesce(max({order}), 0)").first()
     ends = [first - 1 + (last - first + 1) * part // n_parts for part in range(n_parts + 1)]
     return [rows.where(f"{order} > {start} AND {order} <= {end}") for start, end in zip(ends, ends[1:])]

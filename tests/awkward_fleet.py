@@ -26,6 +26,7 @@ STORED = {
 DELIVERED = {BIG: ["a", "b", "i"], NEW: ["j", 'k,"1"'], CLASHING: ["l", "d", "stray"], DARK: ["m"], NO_INVERTERS: []}
 STORED_DAYS = [datetime(2024, 2, 28) + timedelta(days=day) for day in (0, 1, 2, 3, 9, 10)]
 DELIVERED_DAYS = [datetime(2024, 3, 9), datetime(2024, 3, 10)]
+ODD_CELLS = ["NA", "N/A", "ERR", "--", " 1.5e-1 ", "Infinity", "1d", "+.5"]
 BAD_TIMES = [None, "", "2024-03-1", "30-02-2024 10:00", "2024-03-10T09:15:00", "2024-03-10 09:15:00 ", "x" * 300]
 
 
@@ -81,13 +82,15 @@ def _telemetry(rng: random.Random, plants: dict[int, list[str]], days: list[date
         for time, sun, is_frozen, is_silent in zip(times, suns, frozen, silent):
             module = 15 + 30 * sun + rng.random() if rng.random() > 0.03 else rng.choice([-99.9, 275, 327.6])
             if plant != NO_WEATHER and not is_silent and rng.random() > 0.03:
-                weather.append((time, plant, 12.5 if is_frozen else often(rng.uniform(5, 20)), often(module), often(sun)))
+                ambient = 12.5 if is_frozen else often(rng.uniform(5, 20))
+                weather.append((time, plant, ambient, often(module), often(sun)))
         for number, name in enumerate(names):
             health, counter = rng.uniform(0.7, 1), 1000.0
             broken, absent = _spells(rng, len(times), 0.02, 0.25), _spells(rng, len(times), 0.005, 0.03)
             for slot, (time, sun) in enumerate(zip(times, suns)):
                 is_off = broken[slot] or (tripped[slot] and number % 2 == 0)
                 power = 0 if is_off else (sun or rng.choice([0, 0, 1e-3, -1e-3])) * 500 * health * rng.uniform(0.9, 1)
+                power = min(power, 300.123) if number == 1 else power
                 counter = counter + power / 4 if rng.random() > 0.01 else 0
                 dc_power = 0 if plant == DARK else power / rng.uniform(0.96, 0.99) * (10 if plant == NEW else 1)
                 if not absent[slot] and rng.random() > 0.02:
@@ -127,7 +130,7 @@ def _export(rng: random.Random, feed: list[tuple], table: Table, suffix: str) ->
         for row in feed[part::3]:
             cells = dict(zip(names, row[1:]), NOTE=rng.choice(["", 'said "ok", left', "7"]))
             if rng.random() < 0.05:
-                cells[rng.choice(names[-3:])] = rng.choice(["NA", "N/A", "ERR", "--", " 1.5e-1 ", "Infinity", "1d", "+.5"])
+                cells[rng.choice(names[-3:])] = rng.choice(ODD_CELLS)
             writer.writerow(cells)
             if rng.random() < 0.02:
                 text.write(rng.choice(["\n", " \n", ",".join(header) + "\n", "1,2,3,4,5,6,7,8,9,10\n", "# 5\n"]))

@@ -93,7 +93,8 @@ def test_repair_agrees_with_the_median_around_the_floor(spark, at_any_size):
 
     assert rows_of(cleaning.detect_dc_scale(feed).where("needs_fix"), "plant_id") == [(1,), (4,), (7,)]
     repaired = cleaning.repair_dc_scale(feed)
-    assert set(rows_of(repaired.where("repaired"), "plant_id", "dc_power")) == {(1, 10), (1, -0.5), (1, None), (4, 10), (7, 10)}
+    scaled = set(rows_of(repaired.where("repaired"), "plant_id", "dc_power"))
+    assert scaled == {(1, 10), (1, -0.5), (1, None), (4, 10), (7, 10)}
     assert set(rows_of(repaired.where("NOT repaired"), "dc_power")) == {(100,), (0,)}
 
 

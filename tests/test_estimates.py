@@ -37,7 +37,8 @@ def test_approximate_ratio_quantiles_are_within_their_rank_error(spark, data_dir
     """
     exact = run_sql(sql, data_dir).to_pandas()
     estimates = rows_of(model.approx_ratio_quantiles(spark, data_dir))
-    assert [row[:2] for row in estimates] == [("fleet", None), *(("plant", plant) for plant in sorted(set(exact.plant_id)))]
+    plants = [("plant", plant) for plant in sorted(set(exact.plant_id))]
+    assert [row[:2] for row in estimates] == [("fleet", None), *plants]
     for _, plant, n_readings, *found in estimates:
         ratios = exact.ratio if plant is None else exact.ratio[exact.plant_id == plant]
         assert n_readings == len(ratios)
@@ -47,7 +48,8 @@ def test_approximate_ratio_quantiles_are_within_their_rank_error(spark, data_dir
 
 def test_approximate_coverage_is_within_three_percent(spark, data_dir):
     sql = f"""
-        SELECT coalesce(day, 'all') AS scope, count(*), count(DISTINCT inverter_id), count(DISTINCT (reading_time, inverter_id))
+        SELECT coalesce(day, 'all') AS scope, count(*),
+               count(DISTINCT inverter_id), count(DISTINCT (reading_time, inverter_id))
         FROM (SELECT *, reading_time::DATE::VARCHAR AS day FROM ({feeds.CONFORM_GENERATION_SQL}))
         GROUP BY ROLLUP (day) ORDER BY scope
     """

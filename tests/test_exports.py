@@ -15,8 +15,12 @@ def exports_of(spark, folder, files):
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     files = {
-        "Plant_1_Generation_Data.csv": "\N{BYTE ORDER MARK}SOURCE_KEY,AC_POWER,PLANT_ID\r\na , 1e1 ,7\r\n\r\nNA,1d,7.0\r\nb",
-        "Plant_2_Generation_Data.csv": '\n"NOTE, free","PLANT_ID",SOURCE_KEY\n"x,y",8,"c""\\",surplus\n,9223372036854775808,""\n',
+        "Plant_1_Generation_Data.csv": (
+            "\N{BYTE ORDER MARK}SOURCE_KEY,AC_POWER,PLANT_ID\r\na , 1e1 ,7\r\n\r\nNA,1d,7.0\r\nb"
+        ),
+        "Plant_2_Generation_Data.csv": (
+            '\n"NOTE, free","PLANT_ID",SOURCE_KEY\n"x,y",8,"c""\\",surplus\n,9223372036854775808,""\n'
+        ),
         "Plant_3_Generation_Data.csv.tmp": "SOURCE_KEY\nleft over",
         "Plant_4b_Generation_Data.csv": "SOURCE_KEY\nmisnamed",
     }

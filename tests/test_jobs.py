@@ -11,6 +11,7 @@ from heliofleet.operators.audits import ConstraintError
 from heliofleet.plans import analysis, append, load, merge, run_all, views
 from heliofleet.plans.dashboard import Dashboard
 from heliofleet.plans.fleet import Fleet
+from heliofleet.sources.journal import NEW_PLANTS, Journal
 from heliofleet.tables import (
     BASE_TABLES,
     DAILY_PERFORMANCE,
@@ -92,6 +93,14 @@ def test_a_stopped_append_is_completed_and_a_second_one_adds_nothing(spark, stoc
     assert [len(stored[name]) for name in ("plants", "generation", "weather", "quarantine")] == [3, 4, 3, 1]
 
 
+def test_a_full_load_voids_what_a_stopped_append_had_staged(spark, stocked):
+    journal = Journal(stocked, NEW_PLANTS)
+    journal.mark_staged(days=[])
+    load.load_feeds(*feeds(spark, [], []), stocked)
+    assert journal.unfinished() is None
+    assert not any(contents(stocked).values())
+
+
 def test_stored_rows_win_a_merge_and_a_rerun_adds_only_what_is_missing(spark, stocked):
     delivery = feeds(spark, [(1, 1, "a", 999), (2, 1, "a", 5), (2, 7, "b", 6), (None, 1, "a", 1)], [(1, 1), (2, 1)])
     with stopped_at(Store, "append", lambda _, table, rows: table == WEATHER):
@@ -169,7 +178,8 @@ def test_a_run_resumes_on_the_same_files_and_starts_over_on_others(store, tmp_pa
 
     assert rows_of(store.report("fleet_findings")) == [(22, 2, 0.5, 100, 100, 50, 1, "off", 0)]
     assert store.report("sample_readings").count() == 2
-    assert rows_of(store.read(QUARANTINE), "file_name", "line_no", "problem") == [("Plant_1_Generation_Data.csv", 4, "bad_time")]
+    rejects = rows_of(store.read(QUARANTINE), "file_name", "line_no", "problem")
+    assert rejects == [("Plant_1_Generation_Data.csv", 4, "bad_time")]
     page = Dashboard.under(store)
     assert rows_of(page.plants()) == [(22, 2, 0.5, 100, 100, 50)]
     assert [row.inverter_id for row in page.inverters(22).collect()] == ["off", "up"]

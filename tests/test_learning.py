@@ -42,7 +42,8 @@ def test_refitting_equals_doing_it_by_hand(spark, data_root, awkward_dir):
     for data_dir in (str(data_root / "sf0.01"), awkward_dir):
         plants = run_sql(sql, data_dir).to_pandas().groupby("plant_id")
         expected = [(plant, *refit_by_hand(readings)) for plant, readings in plants if readings.calibrates.any()]
-        assert rows_of(model.refit_capacity_without_flags(spark, data_dir)) == [pytest.approx(row, rel=1e-12) for row in expected]
+        found = rows_of(model.refit_capacity_without_flags(spark, data_dir))
+        assert found == [pytest.approx(row, rel=1e-12) for row in expected]
         refits |= {row[3] for row in expected}
     assert max(refits) > 1
 
@@ -50,7 +51,8 @@ def test_refitting_equals_doing_it_by_hand(spark, data_root, awkward_dir):
 def test_least_squares_recovers_a_plant_and_gives_up_where_no_single_pair_fits(spark):
     def readings(plant, temperatures, kw_per_sun):
         suns = [0.7 + 0.05 * slot for slot in range(len(temperatures))]
-        return [(at(f"1{slot}:00"), plant, "ok", sun, t, sun * kw_per_sun(t)) for slot, (sun, t) in enumerate(zip(suns, temperatures))]
+        slots = enumerate(zip(suns, temperatures))
+        return [(at(f"1{slot}:00"), plant, "ok", sun, t, sun * kw_per_sun(t)) for slot, (sun, t) in slots]
 
     rows = [
         *readings(1, [30, 45.5, 100], lambda t: 800 * (1 - 0.003 * (t - 25))),
@@ -58,7 +60,8 @@ def test_least_squares_recovers_a_plant_and_gives_up_where_no_single_pair_fits(s
         *readings(2, [41.3, 41.3, 41.3], lambda t: 800),
         *readings(3, [31, 47], lambda t: 3 * (t - 25)),
     ]
-    schema = "reading_time timestamp_ntz, plant_id bigint, status string, irradiation double, module_temp double, ac_power double"
+    measures = "irradiation double, module_temp double, ac_power double"
+    schema = f"reading_time timestamp_ntz, plant_id bigint, status string, {measures}"
     assert rows_of(regression.fit_plant_model(frame(spark, schema, rows))) == [
         pytest.approx((1, 3, 800, -0.003, 0), abs=1e-10),
         (2, 3, None, None, None),
@@ -108,7 +111,8 @@ def test_learned_power_beats_the_physical_model_on_held_out_days(spark, data_roo
 def test_learned_power_ignores_the_test_days_and_covers_newcomers(spark):
     def predictions(test_power):
         history = [(1, "old", at("12:00"), 1, 100), (1, "old", at("12:15"), 1, 0), (2, "big", at("12:00"), 1, 300)]
-        test = [(plant, name, at("12:00", day=2), 0.8, test_power) for plant, name in ((1, "old"), (2, "new"), (3, "unseen"))]
+        inverters = enumerate(["old", "new", "unseen"], start=1)
+        test = [(plant, name, at("12:00", day=2), 0.8, test_power) for plant, name in inverters]
         learned = power.learn_expected_power(fleet_of(spark, history + test).scored, FIRST_DAY + timedelta(1))
         return dict(rows_of(learned, "inverter_id", "predicted_ac"))
 
@@ -134,7 +138,7 @@ def test_flag_risk_does_not_look_ahead(large_fleet):
     first_test_day = daily.selectExpr("max(day) - 4").first()[0]
     future = F.when(F.col("day") > first_test_day, 0.1).otherwise(F.col("performance_ratio"))
     risks = [
-        flag_risk.predict_next_day_flags(days).where(F.col("day") <= first_test_day).select("day", "inverter_id", "risk")
+        flag_risk.predict_next_day_flags(days).where(F.col("day") <= first_test_day).drop("flagged_next_day")
         for days in (daily, daily.withColumn("performance_ratio", future))
     ]
     assert rows_of(risks[0].select("day").distinct()) == [(first_test_day,)]
@@ -142,7 +146,8 @@ def test_flag_risk_does_not_look_ahead(large_fleet):
 
 
 def test_flag_risk_without_history_is_even(spark):
-    daily = fleet_of(spark, [(1, "a", at("12:00", day), 1, kw) for day, kw in ((1, 100), (2, 0), (4, 0))]).daily_performance
+    readings = [(1, "a", at("12:00", day), 1, kw) for day, kw in ((1, 100), (2, 0), (4, 0))]
+    daily = fleet_of(spark, readings).daily_performance
     predictions = flag_risk.predict_next_day_flags(daily).selectExpr("day(day)", "flagged_next_day", "risk")
     assert rows_of(predictions) == [(1, True, 0.5), (2, None, 0.5), (4, None, 0.5)]
 
@@ -183,7 +188,8 @@ def test_planted_odd_curves_are_found_and_nothing_else(spark):
                 kw = faults.get((name, day), lambda _, kw: kw)(hour, 100 * sun * rng.gauss(1, 0.02))
                 readings.append((1, name, at(f"{hour:02}:{slot % 4 * 15:02}", day), sun, kw))
     found = shapes.unusual_power_curves(fleet_of(spark, readings).scored)
-    assert rows_of(found.selectExpr("inverter_id", "day(day)", "worst_hour")) == [("3", 2, 11), ("4", 3, 8), ("5", 4, 12)]
+    worst_hours = found.selectExpr("inverter_id", "day(day)", "worst_hour")
+    assert rows_of(worst_hours) == [("3", 2, 11), ("4", 3, 8), ("5", 4, 12)]
 
 
 def test_the_models_cope_with_the_awkward_fleet(spark, awkward_dir):

@@ -1,10 +1,12 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from heliofleet import Fleet
+from heliofleet.functions.frames import union_all
 from heliofleet.operators import model
 from heliofleet.queries import feeds, gaps, losses, outages, readings, trends
 from heliofleet.scaling.sequences import find_gaps
@@ -48,6 +50,23 @@ def test_no_base_table_is_forced_into_a_broadcast(spark, plan_of):
         assert "Broadcast" not in plan_of(readings.label_readings) + plan_of(readings.check_status_counts)
 
 
+def test_the_join_leaves_spark_free_to_split_a_hot_inverter(spark, awkward_dir, capsys):
+    fleet = Fleet.read(spark, awkward_dir)
+    every_second = "TIMESTAMP_NTZ'2023-01-01' + id * INTERVAL 1 SECOND"
+    flood = spark.range(100_000).selectExpr(f"{every_second} AS reading_time", "'a' AS inverter_id")
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with session_options(spark, options):
+        sums = model.day_sums(replace(fleet, generation=union_all([fleet.generation, flood])).readings)
+        sums.collect()
+        sums.explain()
+    assert re.search(r"Join\(skew=true\) \[inverter_id", capsys.readouterr().out)
+
+
 def test_copies_collapse_before_the_only_shuffle_and_times_are_parsed_once(plan_of):
     plan = plan_of(feeds.dedup_generation)
     assert plan.count("Exchange") == 1 and "partial_min_by" in plan and "Sort" not in plan
@@ -63,7 +82,7 @@ def test_the_sample_is_cut_before_the_shuffle(plan_of):
 )
 def test_readings_are_ordered_by_series_and_day_not_by_series_alone(plan_of, query):
     first_shuffle = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(query))[-1]
-    assert re.search(r"day#|_w0#", first_shuffle)
+    assert "day#" in first_shuffle
 
 
 @pytest.mark.parametrize("query", [readings.check_completeness, trends.flag_threshold_sweep, gaps.unreported_energy])

@@ -1,5 +1,6 @@
 """The thresholds, the order of rounding and the handling of nulls, each at its edge."""
 
+import itertools
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliofleet import Fleet, Settings
-from heliofleet.operators import losses, outages, trends
+from heliofleet.operators import causes, losses, outages, trends
 from heliofleet.operators.readings import label_status
 from tests.compare import assert_same_rows
 from tests.helpers import at, fleet_of, frame, rows_of
@@ -21,7 +22,8 @@ def one_day(spark, *inverters):
 
 def test_ok_is_the_status_of_everything_that_is_not_clearly_wrong(spark):
     cases = [(0.1, 0, "ok"), (0.11, 0, "down"), (0, 1, "suspect"), (-0.1, 1, "ok"), (0.5, None, "ok"), (None, 0, "ok")]
-    labelled = label_status(frame(spark, "irradiation double, ac_power double, wanted string", [*cases, (0.5, -1, "ok")]))
+    cases.append((0.5, -1, "ok"))
+    labelled = label_status(frame(spark, "irradiation double, ac_power double, wanted string", cases))
     assert rows_of(labelled.where("NOT status <=> wanted")) == []
 
 
@@ -41,6 +43,13 @@ def test_flags_test_the_rounded_ratio_and_subtract_rounded_energies(spark):
     ]
 
 
+def test_a_half_goes_up_in_whichever_order_it_was_summed(spark):
+    sums = {a + b + c for a, b, c in itertools.permutations([0.1, 0.3, 4.1])}
+    assert min(sums) < 4.5 <= max(sums)
+    daily = losses.daily_ratios(one_day(spark, *((str(kwh), kwh, 10, 0) for kwh in sums)))
+    assert set(rows_of(daily, "actual_kwh")) == {(5,)}
+
+
 def test_the_plant_average_is_unweighted_but_the_plant_ratio_is_not(spark):
     totals = one_day(spark, ("a", 100, 100, 0), ("b", 150, 300, 0))
     assert rows_of(losses.daily_performance(totals), "plant_avg_ratio") == [(0.75,), (0.75,)]
@@ -74,6 +83,16 @@ def test_plants_without_capacity_keep_their_rows_and_losses_keep_their_sign(spar
     ]
 
 
+def test_clipping_is_told_apart_from_weakness_and_downtime(spark):
+    suns = [0.25, 0.5, *[1] * 8]
+    outputs = {"clips": [0, 40, *[60] * 8], "free": [25, 50, *[100] * 7, 90]}
+    readings = [(1, name, at(f"1{hour}:00"), suns[hour], outputs[name][hour]) for name in outputs for hour in range(10)]
+    fleet = fleet_of(spark, readings)
+    by_inverter = causes.loss_causes(fleet.scored, fleet.generation)
+    assert rows_of(causes.inverter_clipping(by_inverter)) == [(1, "clips", 60, 2, 40)]
+    assert rows_of(causes.plant_loss_waterfall(by_inverter)) == [(1, 437.5, 0, 6.25, 40, 45, 346.25)]
+
+
 def test_settings_reach_every_step(spark):
     powers = [100, 0, 0, 100, 100, 100]
     readings = [(1, "a", at("10:00") + timedelta(hours=hour), 0.5, power) for hour, power in enumerate(powers)]

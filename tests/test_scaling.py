@@ -46,7 +46,8 @@ def test_a_failure_is_raised_only_after_the_other_actions_end(spark):
 def test_attach_equals_a_plain_join(spark, at_any_size, how):
     keys = [1] * 200 + [None] * 30 + [2, 3, 3]
     rows = frame(spark, "key bigint, inverter_id string", [(key, str(number)) for number, key in enumerate(keys)])
-    lookup = frame(spark, "key bigint, label string", [(1, "hot"), (1, "twice"), (3, "cold"), (4, "unused"), (None, "x")])
+    labels = [(1, "hot"), (1, "twice"), (3, "cold"), (4, "unused"), (None, "unmatched")]
+    lookup = frame(spark, "key bigint, label string", labels)
     assert rows_of(attach(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
@@ -191,7 +192,8 @@ def pairs_sharing_two(events):
 
 
 def membership_rows(spark, events):
-    return frame(spark, "member string, event string", [(member, event) for member in events for event in events[member]])
+    pairs = [(member, event) for member in events for event in events[member]]
+    return frame(spark, "member string, event string", pairs)
 
 
 def test_groups_equal_those_from_comparing_all_pairs(spark, memberships):

@@ -80,7 +80,7 @@ def test_appending_ignores_the_finished_tasks_of_a_killed_run(spark, filled):
 def test_day_folders_are_never_mixed_into_a_table_without_them(spark, store):
     write_tables(Path(store.path(COUNTS)), {COUNTS: START})
     assert rows_of(store.read(COUNTS, [MONDAY])) == START[1:]
-    with pytest.raises(ValueError, match="not laid out by day"):
+    with pytest.raises(ValueError, match="not laid out for updates"):
         store.append(COUNTS, frame(spark, COUNTS, [(TUESDAY, "c", 1)]))
     assert rows_of(store.read(COUNTS)) == START
 

@@ -103,7 +103,8 @@ def test_a_late_reading_joins_two_alerts_across_midnight(inbox, store, midnight_
     with stopped_at(Store, "replace_days", lambda _, table, *rest: table == alerts.OUTAGE_ALERTS):
         deliver(job, inbox, GENERATION, [down[4]])
     job().awaitTermination()
-    assert rows_of(store.read(alerts.OUTAGE_ALERTS).drop("day")) == [(1, "a", at("23:00"), at("23:45"), at("01:30", day=2), 2.5)]
+    joined = store.read(alerts.OUTAGE_ALERTS).drop("day")
+    assert rows_of(joined) == [(1, "a", at("23:00"), at("23:45"), at("01:30", day=2), 2.5)]
 
 
 def test_alerts_do_not_depend_on_the_order_of_arrival(spark, inbox, store, awkward_dir):

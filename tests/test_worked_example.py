@@ -25,7 +25,8 @@ SLOTS = [
 
 @pytest.fixture(scope="module")
 def fleet(spark):
-    power = [(clock, name, ac) for clock, _, _, powers in SLOTS for name, ac in zip("ABC", powers)] + [("11:00", "A", 700)]
+    power = [(clock, name, ac) for clock, _, _, powers in SLOTS for name, ac in zip("ABC", powers)]
+    power.append(("11:00", "A", 700))
     return Fleet(
         frame(spark, GENERATION, [(at(clock), name, ac and ac / 0.98, ac) for clock, name, ac in power]),
         frame(spark, INVERTERS, [(name, 1) for name in "ABC"]),
@@ -79,7 +80,8 @@ def test_a_reading_without_power_is_expected_and_available_but_not_lost(fleet):
 def test_plant_figures(fleet):
     assert rows_of(losses.plant_performance(fleet.day_totals)) == [(1, 1142, 2688, 0.425)]
     assert rows_of(losses.loss_by_plant(fleet.inverter_summary)) == [(1, 1322, 868, 65.7)]
-    assert rows_of(losses.fleet_findings(fleet.day_totals)) == [(1, 3, 0.425, 1322, 65.7, pytest.approx(200 / 3), 2, "B", 0)]
+    findings = losses.fleet_findings(fleet.day_totals)
+    assert rows_of(findings) == [(1, 3, 0.425, 1322, 65.7, pytest.approx(200 / 3), 2, "B", 0)]
     kpis = dashboard.plant_kpis(fleet.inverter_summary, plant=1)
     assert rows_of(kpis) == [pytest.approx((1, 3, 1142 / 2688, 1322, 100 * 868 / 1322, 200 / 3))]
 
