@@ -6,11 +6,11 @@ from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
 from heliofleet.learning.balancing import plant_day_factors
 from heliofleet.operators.model import INVERTER_DAY
+from heliofleet.operators.readings import PLANT_AND_DAY
 from heliofleet.scaling import limits
 from heliofleet.scaling.checkpoints import checkpoint, measure
 from heliofleet.scaling.joins import attach
 
-PLANT_DAY = ["plant_id", "day"]
 TOLERANCE = 1e-10
 
 
@@ -39,7 +39,7 @@ def _fit(cells: DataFrame, day_factors: DataFrame) -> DataFrame:
     """Given the day factors, the inverter factors that meet each inverter's total, and the fitted energy."""
     own_days = "OVER (PARTITION BY inverter_id)"
     return (
-        attach(cells, day_factors, PLANT_DAY, "inner")
+        attach(cells, day_factors, PLANT_AND_DAY, "inner")
         .selectExpr("*", f"sum(actual_kwh) {own_days} / sum(expected_kwh * day_factor) {own_days} AS inverter_factor")
         .selectExpr("*", "expected_kwh * inverter_factor * day_factor AS fitted_kwh")
     )
@@ -48,17 +48,17 @@ def _fit(cells: DataFrame, day_factors: DataFrame) -> DataFrame:
 def _scale_alternately(cells: DataFrame) -> DataFrame:
     """Iterative proportional fitting: meet the inverter totals, then the day totals, until nothing moves."""
     cells = checkpoint(cells)
-    day_factors = cells.groupBy(*PLANT_DAY).agg(*named(day_factor="sum(actual_kwh) / sum(expected_kwh)"))
+    day_factors = cells.groupBy(*PLANT_AND_DAY).agg(*named(day_factor="sum(actual_kwh) / sum(expected_kwh)"))
     own_days = "OVER (PARTITION BY plant_id)"
     moving = f"nanvl(imbalance, 0) > {TOLERANCE}D"
     settled = []
     while True:
         step = measure(
             _fit(cells, day_factors)
-            .groupBy(*PLANT_DAY, "day_factor")
+            .groupBy(*PLANT_AND_DAY, "day_factor")
             .agg(*named(correction="sum(actual_kwh) / sum(fitted_kwh)"))
             .selectExpr(
-                *PLANT_DAY,
+                *PLANT_AND_DAY,
                 f"day_factor * correction / max(day_factor * correction) {own_days} AS day_factor",
                 f"max(abs(correction - 1)) {own_days} AS imbalance",
             ),

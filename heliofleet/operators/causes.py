@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
-from heliofleet.scaling.joins import attach
+from heliofleet.scaling.joins import broadcast_if_small
 from heliofleet.settings import DEFAULTS, Settings
 
 # A reading at this share of the inverter's highest power, or more, sits at its ceiling.
@@ -13,31 +13,32 @@ AT_CEILING = 0.995
 MIN_CLIPPED_READINGS = 8
 
 
-def loss_causes(scored: DataFrame, generation: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def with_ceilings(inverters: DataFrame, generation: DataFrame) -> DataFrame:
+    """The inverters with ``ceiling_kw``, their highest power. It reaches the readings through their usual join."""
+    ceilings = generation.groupBy("inverter_id").agg(*named(ceiling_kw="max(ac_power)"))
+    return broadcast_if_small(inverters.join(ceilings, "inverter_id"))
+
+
+def loss_causes(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's unrounded energies by cause, over its readings with power, expected power and a working probe.
 
-    An inverter *clips* if its curve has a flat top. What it would have made there is judged by its own ratio below
-    the ceiling, so a weak inverter's weakness is not taken for clipping.
+    ``scored`` must come from inverters :func:`with_ceilings`. An inverter *clips* if its curve has a flat top. What it
+    would have made there is judged by its own ratio below the ceiling, so mere weakness is not taken for clipping.
     """
-    ceilings = generation.groupBy("inverter_id").agg(*named(ceiling_kw="max(ac_power)"))
     rated = scored.where(f"ac_power IS NOT NULL AND expected_ac > 0 AND {solar.has_plausible_temp(settings)}")
     clipped = f"(ac_power > 0 AND ac_power >= {AT_CEILING}D * ceiling_kw)"
     free = f"(ac_power > 0 AND NOT {clipped})"
     own_ratio = f"sum(if({free}, ac_power, NULL)) / sum(if({free}, expected_ac, NULL))"
     cut_off = f"{own_ratio} * sum(if({clipped}, expected_ac, 0)) - sum(if({clipped}, ac_power, 0))"
     clips = f"count_if({clipped}) >= {MIN_CLIPPED_READINGS}"
-    return (
-        attach(rated, ceilings, ["inverter_id"], spread_by="reading_time")
-        .groupBy("plant_id", "inverter_id", "ceiling_kw")
-        .agg(
-            *named(
-                rated_kwh=solar.kwh(f"sum(expected_ac * irradiation / {solar.unit_output(settings)})", settings),
-                expected_kwh=solar.kwh("sum(expected_ac)", settings),
-                downtime_kwh=solar.kwh("sum(if(status = 'down', expected_ac, 0))", settings),
-                hours_clipped=solar.hours(f"if({clips}, count_if({clipped}), 0)", settings),
-                clipping_kwh=solar.kwh(f"if({clips}, greatest({cut_off}, 0), 0)", settings),
-                actual_kwh=solar.kwh("sum(ac_power)", settings),
-            )
+    return rated.groupBy("plant_id", "inverter_id", "ceiling_kw").agg(
+        *named(
+            rated_kwh=solar.kwh(f"sum(expected_ac * irradiation / {solar.unit_output(settings)})", settings),
+            expected_kwh=solar.kwh("sum(expected_ac)", settings),
+            downtime_kwh=solar.kwh("sum(if(status = 'down', expected_ac, 0))", settings),
+            hours_clipped=solar.hours(f"if({clips}, count_if({clipped}), 0)", settings),
+            clipping_kwh=solar.kwh(f"if({clips}, greatest({cut_off}, 0), 0)", settings),
+            actual_kwh=solar.kwh("sum(ac_power)", settings),
         )
     )
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from heliofleet.functions.columns import named
 from heliofleet.functions.times import DAY
 from heliofleet.operators import losses
-from heliofleet.scaling.joins import attach
 from heliofleet.scaling.running import with_rank
 
 
@@ -76,17 +75,16 @@ def inverter_day_detail(curves: DataFrame, inverter: str, day: date) -> DataFram
     return curves.where((F.col("inverter_id") == inverter) & (F.col("day") == day)).orderBy("reading_time")
 
 
-def opening_curves(totals: DataFrame, curves: DataFrame, plants: DataFrame) -> DataFrame:
-    """What each listed plant's page opens on: the curve of its worst inverter's earliest day."""
+def opening_selection(totals: DataFrame, plants: DataFrame) -> DataFrame:
+    """What each listed plant's page opens on: its worst inverter, and that inverter's earliest day."""
     worst = f"min(struct({', '.join(losses.WORST_RATIO_FIRST)}, first_day))"
-    selection = (
+    return (
         losses.inverter_summary(totals, first_day="min(day)")
         .groupBy("plant_id")
         .agg(*named(inverter_id=f"{worst}.inverter_id", day=f"{worst}.first_day"))
         .join(plants, "plant_id", "left_semi")
         .drop("plant_id")
     )
-    return attach(curves, selection, ["inverter_id", "day"], "left_semi", "reading_time").selectExpr(*curves.columns)
 
 
 def _of_plant(rows: DataFrame, plant: int | None) -> DataFrame:

@@ -13,7 +13,7 @@ from heliofleet.functions.columns import named
 from heliofleet.functions.times import DAY
 from heliofleet.operators.readings import label_readings
 from heliofleet.scaling.checkpoints import Measured, checkpoint
-from heliofleet.scaling.joins import attach
+from heliofleet.scaling.joins import SHARD, attach
 from heliofleet.scaling.quantiles import exact_quantile
 from heliofleet.settings import DEFAULTS, Settings
 
@@ -140,8 +140,10 @@ def _sums(modelled: str, settings: Settings) -> dict[str, str]:
 
 
 def _per_day(readings: DataFrame, sums: dict[str, str]) -> DataFrame:
+    # Readings that are laid out by day already are grouped by that very layout, which saves the shuffle.
+    layout = [name for name in ("day", SHARD) if name in readings.columns] or named(day=DAY)
     # When the aggregate has to sort, it compares a prefix of the first key; the most selective key therefore leads.
-    return readings.groupBy("inverter_id", *named(day=DAY), "plant_id").agg(*named(**sums))
+    return readings.groupBy("inverter_id", *layout, "plant_id").agg(*named(**sums)).drop(SHARD)
 
 
 def _totals(sums: DataFrame, scale: str, settings: Settings) -> DataFrame:

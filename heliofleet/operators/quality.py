@@ -12,7 +12,7 @@ from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
 from heliofleet.functions.rounding import rounded
 from heliofleet.functions.times import seconds_between
-from heliofleet.operators.readings import PLANT_AND_TIME
+from heliofleet.operators.readings import PLANT_AND_TIME, join_weather_by_day
 from heliofleet.scaling.checkpoints import checkpoint
 from heliofleet.settings import DEFAULTS, Settings
 
@@ -45,9 +45,9 @@ def all_tallies(
     generation: DataFrame, inverters: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """:func:`power_tallies`, and each inverter's rows that are down, suspect or without weather."""
+    sun = weather.selectExpr(*PLANT_AND_TIME, "irradiation", "true AS has_weather")
     return (
-        generation.join(inverters, "inverter_id", "left")
-        .join(weather.selectExpr(*PLANT_AND_TIME, "irradiation", "true AS has_weather"), PLANT_AND_TIME, "left")
+        join_weather_by_day(generation, inverters, sun, "left")
         .groupBy("plant_id", "inverter_id")
         .agg(
             *named(

@@ -1,27 +1,61 @@
 """Putting each inverter's power beside its plant's weather."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliofleet.functions import solar
+from heliofleet.functions.columns import named
+from heliofleet.functions.times import DAY
+from heliofleet.scaling import limits
+from heliofleet.scaling.checkpoints import FIELD_BYTES
+from heliofleet.scaling.joins import salted_join
 from heliofleet.settings import DEFAULTS, Settings
 
 PLANT_AND_TIME = ["plant_id", "reading_time"]
+PLANT_AND_DAY = ["plant_id", "day"]
+TYPICAL_DAY_READINGS = 96
 
 
 def join_weather(generation: DataFrame, inverters: DataFrame, weather: DataFrame) -> DataFrame:
-    """The rows of listed inverters whose plant has weather at exactly the same time, with all the weather's columns.
+    """The rows of listed inverters whose plant has weather at exactly the same time, with both tables' columns.
 
     Both joined tables grow with the fleet, so neither is forced into a broadcast: Spark decides by their size. Because
     the time is part of the key, even the largest plant spreads over the cluster.
     """
-    measured = [name for name in weather.columns if name not in PLANT_AND_TIME]
+    keys = ["reading_time", "plant_id", "inverter_id"]
+    joined = [name for name in (*weather.columns, *inverters.columns) if name not in keys]
     return (
         generation.join(inverters, "inverter_id")
         .join(weather, PLANT_AND_TIME)
-        .selectExpr("reading_time", "plant_id", "inverter_id", "dc_power", "ac_power", "daily_yield", *measured)
+        .selectExpr(*keys, "dc_power", "ac_power", "daily_yield", *joined)
     )
 
 
+def join_weather_by_day(
+    generation: DataFrame, inverters: DataFrame, weather: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """The join of :func:`join_weather`, as ``inner`` or ``left``, for results that are then summed per inverter.
+
+    A shuffle by plant and time scatters an inverter's day over as many tasks as it has readings, so the sums would
+    have to shuffle every reading once more. Here, weather that is too large to broadcast is packed into one row per
+    plant and day, and joined by those. Each inverter-day then lies whole in one task, and a large plant is salted.
+    """
+    power = generation.join(inverters, "inverter_id", how)
+    weather_bytes = weather.count() * FIELD_BYTES * (len(weather.columns) + 1)
+    if weather_bytes <= limits.broadcast_bytes(weather.sparkSession):
+        return power.join(F.broadcast(weather), PLANT_AND_TIME, how)
+
+    measures = ", ".join(name for name in weather.columns if name not in PLANT_AND_TIME)
+    by_time = f"map_from_entries(collect_list((reading_time, struct({measures}))))"
+    days = weather.groupBy("plant_id", *named(day=DAY)).agg(*named(by_time=by_time))
+    sizes = inverters.groupBy("plant_id").agg(*named(count=f"count(*) * {TYPICAL_DAY_READINGS}"))
+    joined = salted_join(power.selectExpr("*", f"{DAY} AS day"), days, PLANT_AND_DAY, how, "inverter_id", sizes)
+    looked_up = joined.selectExpr("* EXCEPT (by_time)", "explode_outer(array(by_time[reading_time])) AS found")
+    if how == "inner":
+        looked_up = looked_up.where("found IS NOT NULL")
+    return looked_up.selectExpr("* EXCEPT (found)", "found.*")
+
+
 def label_status(joined: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``status``: ``down`` for no power in sunshine, ``suspect`` for power in the dark, else ``ok``."""
     return joined.selectExpr("*", f"{solar.status(settings)} AS status")
@@ -34,6 +68,14 @@ def label_readings(
     return label_status(join_weather(generation, inverters, weather), settings)
 
 
+def daylight_readings(
+    generation: DataFrame, inverters: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The daylight rows of :func:`label_readings`, laid out by :func:`join_weather_by_day`."""
+    sun = weather.where(solar.IS_DAYLIGHT).selectExpr(*PLANT_AND_TIME, "module_temp", "irradiation")
+    return label_status(join_weather_by_day(generation, inverters, sun), settings)
+
+
 def pair_feeds(generation: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Readings from deduplicated feeds, where each generation row names its own plant."""
     paired = generation.join(weather, PLANT_AND_TIME).selectExpr(

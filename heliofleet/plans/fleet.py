@@ -5,10 +5,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliofleet.operators import cleaning, losses, model
-from heliofleet.operators.readings import label_readings
+from heliofleet.functions.times import DAY
+from heliofleet.operators import causes, cleaning, losses, model
+from heliofleet.operators.readings import daylight_readings, label_readings
 from heliofleet.scaling.checkpoints import Measured, checkpoint, measure
-from heliofleet.scaling.joins import broadcast_if_small
+from heliofleet.scaling.concurrency import together
+from heliofleet.scaling.joins import attach, broadcast_if_small
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
 from heliofleet.tables import GENERATION, INVERTERS, WEATHER
@@ -36,13 +38,14 @@ class Fleet:
     @classmethod
     def from_feeds(cls, generation_feed: DataFrame, weather_feed: DataFrame, settings: Settings = DEFAULTS) -> "Fleet":
         """The fleet that loading the raw feeds would give. DC power, which no loss depends on, is left as logged."""
-        inverters = cleaning.build_inverters(cleaning.inverter_sightings(generation_feed))
-        return cls(
-            cleaning.dedup_generation(generation_feed).selectExpr(*GENERATION.columns),
-            broadcast_if_small(inverters.selectExpr(*INVERTERS.columns)),
-            cleaning.dedup_weather(weather_feed).selectExpr(*WEATHER.columns),
-            settings,
+        listed = cleaning.build_inverters(cleaning.inverter_sightings(generation_feed))
+        inverters, weather = together(
+            generation_feed.sparkSession,
+            lambda: broadcast_if_small(listed.selectExpr(*INVERTERS.columns)),
+            lambda: checkpoint(cleaning.dedup_weather(weather_feed).selectExpr(*WEATHER.columns)),
         )
+        generation = cleaning.dedup_generation(generation_feed).selectExpr(*GENERATION.columns)
+        return cls(generation, inverters, weather, settings)
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -50,7 +53,8 @@ class Fleet:
 
     @cached_property
     def day_sums(self) -> DataFrame:
-        return checkpoint(model.day_sums(self.readings, self.settings, with_calibration=True))
+        daylight = daylight_readings(self.generation, self.inverters, self.weather, self.settings)
+        return checkpoint(model.day_sums(daylight, self.settings, with_calibration=True))
 
     @property
     def capacity(self) -> DataFrame:
@@ -58,7 +62,7 @@ class Fleet:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return model.score_readings(self.generation, self.inverters, self.weather, self._capacity, self.settings)
+        return self._score(self.generation, self.inverters)
 
     @cached_property
     def day_totals(self) -> DataFrame:
@@ -80,6 +84,20 @@ class Fleet:
     def inverter_summary(self) -> DataFrame:
         return losses.inverter_summary(self.day_totals)
 
+    @cached_property
+    def loss_causes(self) -> DataFrame:
+        inverters = causes.with_ceilings(self.inverters, self.generation)
+        return causes.loss_causes(self._score(self.generation, inverters), self.settings)
+
+    def scored_on(self, inverter_days: DataFrame) -> DataFrame:
+        """The scored readings of the given ``inverter_id`` and ``day`` pairs. No other reading is joined to weather."""
+        dated = self.generation.selectExpr("*", f"{DAY} AS day")
+        chosen = attach(dated, inverter_days, ["inverter_id", "day"], "left_semi", spread_by="reading_time")
+        return self._score(chosen, self.inverters)
+
+    def _score(self, generation: DataFrame, inverters: DataFrame) -> DataFrame:
+        return model.score_readings(generation, inverters, self.weather, self._capacity, self.settings)
+
     @cached_property
     def _capacity(self) -> Measured:
         # Day sums that exist already save a pass over the readings; without them, the strong-sun rows are less to read.

@@ -13,7 +13,7 @@ from heliofleet.scaling.concurrency import together
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.exports import Exports
 from heliofleet.sources.journal import NEW_PLANTS, Journal
-from heliofleet.sources.store import Reports, Store
+from heliofleet.sources.store import Reports, Store, scratch_table
 from heliofleet.tables import BASE_TABLES, GENERATION, INVERTERS, PLANTS, QUARANTINE, WEATHER, Table
 
 
@@ -36,10 +36,14 @@ def clean_feeds(
     """
     if strict:
         audits.enforce(audits.audit_feed_constraints(generation_feed, weather_feed))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return scratch_table(rows.drop("arrival_id", "copies"))
+
     generation, weather, inverters = together(
         generation_feed.sparkSession,
-        lambda: checkpoint(cleaning.dedup_generation(cleaning.repair_dc_scale(generation_feed, settings))),
-        lambda: checkpoint(cleaning.dedup_weather(weather_feed)),
+        lambda: keep(cleaning.dedup_generation(cleaning.repair_dc_scale(generation_feed, settings))),
+        lambda: keep(cleaning.dedup_weather(weather_feed)),
         lambda: checkpoint(cleaning.build_inverters(cleaning.inverter_sightings(generation_feed))),
     )
     tables = {PLANTS: cleaning.build_plants(inverters), INVERTERS: inverters, GENERATION: generation, WEATHER: weather}
@@ -71,7 +75,7 @@ def load_feeds(
 def load_exports(folder: str, store: Store, settings: Settings = DEFAULTS, strict: bool = False) -> Reports:
     """:func:`load_feeds` for the CSV exports in ``folder``, with five joined readings to look at."""
     exports = Exports.read(store.spark, folder).in_arrival_order()
-    feeds = together(store.spark, lambda: checkpoint(exports.generation()), lambda: checkpoint(exports.weather()))
+    feeds = together(store.spark, lambda: scratch_table(exports.generation()), lambda: scratch_table(exports.weather()))
     reports = load_feeds(*feeds, store, settings, strict)
     return reports | store.save_reports({"sample_readings": sample_readings(store)})
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliofleet.operators import dashboard, model
+from heliofleet.operators import dashboard
 from heliofleet.plans.dashboard import Dashboard
 from heliofleet.plans.fleet import Fleet
 from heliofleet.queries.losses import (
@@ -77,7 +77,7 @@ PLANT_FLAGS_SQL = f"""
 
 def inverter_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days for which each inverter has a power curve."""
-    return dashboard.inverter_days(model.day_sums(Fleet.read(spark, data_dir).readings))
+    return dashboard.inverter_days(Fleet.read(spark, data_dir).day_sums)
 
 
 INVERTER_DAYS_SQL = f"SELECT inverter_id, day FROM ({DAILY_PERFORMANCE_SQL})"
@@ -87,7 +87,7 @@ def inverter_day_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every listed plant, the actual and expected power curve of its worst inverter's earliest day."""
     store = Store(spark, data_dir)
     fleet = Fleet.of(store)
-    return dashboard.opening_curves(fleet.day_totals, dashboard.power_curves(fleet.scored), store.read(PLANTS))
+    return dashboard.power_curves(fleet.scored_on(dashboard.opening_selection(fleet.day_totals, store.read(PLANTS))))
 
 
 OPENING_CURVES_SQL = f"""

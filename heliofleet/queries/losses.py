@@ -162,8 +162,7 @@ FLEET_FINDINGS_SQL = f"""
 
 def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverters whose power curve has a flat top, with their limit and the energy that it cuts off."""
-    fleet = Fleet.read(spark, data_dir)
-    return causes.inverter_clipping(causes.loss_causes(fleet.scored, fleet.generation))
+    return causes.inverter_clipping(Fleet.read(spark, data_dir).loss_causes)
 
 
 _RATED_READINGS = f"""
@@ -186,8 +185,7 @@ INVERTER_CLIPPING_SQL = f"""
 
 def plant_loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's energy at rated temperature, less heat, downtime, clipping and the rest, down to what it made."""
-    fleet = Fleet.read(spark, data_dir)
-    return causes.plant_loss_waterfall(causes.loss_causes(fleet.scored, fleet.generation))
+    return causes.plant_loss_waterfall(Fleet.read(spark, data_dir).loss_causes)
 
 
 PLANT_LOSS_WATERFALL_SQL = f"""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from heliofleet.scaling import limits
 from heliofleet.scaling.checkpoints import Measured, checkpoint, measure
 
+SHARD = "_shard"
+
 # Any key outside the heaviest MAX_SALTED_KEYS holds less than that fraction of the rows, and is joined unsalted.
 MAX_SALTED_KEYS = 20_000
 MAX_SHARDS = 20_000
@@ -22,8 +24,8 @@ def attach(
 ) -> DataFrame:
     """Join ``lookup``, which has few rows per key, onto ``rows`` without sending a hot key to one task.
 
-    The lookup is measured first. A small one is broadcast, so ``rows`` are not shuffled at all. A large one is joined
-    by shuffle, with the hot keys salted.
+    The lookup is measured first. A small one is broadcast, so ``rows`` are not shuffled at all. For a large one the
+    keys of ``rows`` are counted, and the hot ones salted.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -33,35 +35,44 @@ def attach(
         lookup = measure(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
-    return _salted_join(rows, lookup.rows, list(keys), how, spread_by)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, computed and marked for broadcast if they turn out small. Spark cannot tell that of an aggregate."""
-    measured = measure(rows)
-    return F.broadcast(measured.rows) if _fits_broadcast(measured) else measured.rows
+    return salted_join(rows, lookup.rows, keys, how, spread_by, rows.groupBy(*keys).count()).drop(SHARD)
 
 
-def _fits_broadcast(measured: Measured) -> bool:
-    return measured.n_bytes <= limits.broadcast_bytes(measured.rows.sparkSession)
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str, sizes: DataFrame
+) -> DataFrame:
+    """Deal each hot key's rows into shards in proportion to their number, and copy its lookup rows to each shard.
 
+    The result keeps the ``SHARD`` column, so that an aggregate which groups by it and the keys needs no new shuffle.
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
-    """Deal each hot key's rows into shards in proportion to their number, and copy its lookup rows to each shard."""
+    Args:
+        sizes: Some or all of the keys, with the ``count`` of rows per key. An estimate only affects the balance.
+    """
     per_shard = limits.group_rows(rows.sparkSession)
+    sized_keys = [key for key in keys if key in sizes.columns]
     heaviest = (
-        rows.groupBy(*keys)
-        .count()
-        .where(f"count > {per_shard}")
+        sizes.where(f"count > {per_shard}")
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_KEYS)
-        .selectExpr(*keys, f"CAST(least(ceil(count / {per_shard}), {MAX_SHARDS}) AS INT) AS _shards")
+        .selectExpr(*sized_keys, f"CAST(least(ceil(count / {per_shard}), {MAX_SHARDS}) AS INT) AS _shards")
     )
     hot = F.broadcast(checkpoint(heaviest))
+
+    def with_shard(side: DataFrame, shard: str) -> DataFrame:
+        return side.join(hot, sized_keys, "left").withColumn(SHARD, F.expr(shard)).drop("_shards")
+
     # Rows with a null key match nothing, so they can go to any shard.
     shards = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {MAX_SHARDS}, coalesce(_shards, 1))"
-    dealt = rows.join(hot, keys, "left").withColumn("_shard", F.expr(f"pmod(hash({spread_by}), {shards})"))
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "_shard", F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
-    )
-    return dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how).drop("_shard")
+    dealt = with_shard(rows, f"pmod(hash({spread_by}), {shards})")
+    copied = with_shard(lookup, "explode(sequence(0, coalesce(_shards, 1) - 1))")
+    return dealt.join(copied, [*keys, SHARD], how)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, computed and marked for broadcast if they turn out small. Spark cannot tell that of an aggregate."""
+    measured = measure(rows)
+    return F.broadcast(measured.rows) if _fits_broadcast(measured) else measured.rows
+
+
+def _fits_broadcast(measured: Measured) -> bool:
+    return measured.n_bytes <= limits.broadcast_bytes(measured.rows.sparkSession)

@@ -1,6 +1,5 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 PREFERRED = {
@@ -17,10 +16,6 @@ PREFERRED = {
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
-    """Get or start the session. ``options`` go before the preferred settings."""
-    conf = SparkConf().setAppName("heliofleet").setAll(list((options or {}).items()))
-    for key, value in PREFERRED.items():
-        conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Get or start the session. ``options`` override the preferred settings, which override the cluster's defaults."""
+    builder = SparkSession.builder.appName("heliofleet").config(map=PREFERRED | (options or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -129,6 +129,16 @@ class Store:
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """``rows``, written to the cluster's shared folder and read back.
+
+    For large rows with several readers this beats a checkpoint, because each reader scans only its own columns.
+    """
+    path = f"{filesystem.scratch_folder(rows.sparkSession)}/rows.parquet"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def days_of(rows: DataFrame) -> list[date]:
     """The calendar days that ``rows`` touch: one value per day, however many rows there are."""
     days = rows.selectExpr(f"{_day_of(rows.columns)} AS day").where("day IS NOT NULL").distinct()

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heliofleet.functions import solar
@@ -18,7 +19,8 @@ from heliofleet.sources.store import Store, days_of
 from heliofleet.streaming.runner import start
 from heliofleet.tables import INVERTERS, WEATHER, Table
 
-# Every outage so far, by the day of its start. Short ones are kept too, because a late reading can lengthen them.
+# Every outage so far; short ones too, because a late reading can lengthen them. Both tables go by the day of an
+# outage's last reading, so whatever a batch can touch, however long it has lasted, lies in that batch's days or later.
 OUTAGES = Table(
     "outages",
     "day date, plant_id bigint, inverter_id string, first_time timestamp_ntz, last_time timestamp_ntz, "
@@ -55,13 +57,13 @@ def start_outage_alerts(
         down = readings.where(solar.is_down(settings)).selectExpr("*", "array(reading_time) AS earliest")
         new = measure(
             find_runs(down, INVERTER, max_step_seconds=step, totals={"earliest": earliest}),
-            days="collect_set(CAST(first_time AS DATE))",
-            since=f"CAST({plus_seconds('min(first_time)', -step)} AS STRING)",
-            until=f"CAST({plus_seconds('max(last_time)', step)} AS STRING)",
+            days="collect_set(CAST(last_time AS DATE))",
+            since=f"CAST({plus_seconds('min(first_time)', -step)} AS DATE)",
+            until=f"CAST({plus_seconds('max(last_time)', step)} AS DATE)",
         )
         if not new.n_rows:
             return
-        in_reach = "last_time >= TIMESTAMP_NTZ'{since}' AND first_time <= TIMESTAMP_NTZ'{until}'".format(**new.figures)
+        in_reach = (F.col("day") >= new.figures["since"]) & (F.col("first_time").cast("date") <= new.figures["until"])
         days = sorted({*new.figures["days"], *days_of(store.read_or_empty(OUTAGES).where(in_reach))})
 
         def join_up(stored: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def _merge_outages(outages: DataFrame, step: int, earliest: str) -> DataFrame:
         .groupBy(*INVERTER, "outage_no")
         .agg(
             *named(
-                day="CAST(min(first_time) AS DATE)",
+                day="CAST(max(last_time) AS DATE)",
                 first_time="min(first_time)",
                 last_time="max(last_time)",
                 n_readings="sum(n_readings)",

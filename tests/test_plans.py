@@ -8,9 +8,10 @@ import pytest
 from heliofleet import Fleet
 from heliofleet.functions.frames import union_all
 from heliofleet.operators import model
+from heliofleet.operators.readings import daylight_readings
 from heliofleet.queries import feeds, gaps, losses, outages, readings, trends
 from heliofleet.scaling.sequences import find_gaps
-from tests.helpers import session_options
+from tests.helpers import CLUSTER_SIZED, session_options
 
 
 @pytest.fixture
@@ -24,7 +25,8 @@ def plan_of(spark, awkward_dir, capsys):
 
 
 def day_sums(spark, data_dir):
-    return model.day_sums(Fleet.read(spark, data_dir).readings, with_calibration=True)
+    fleet = Fleet.read(spark, data_dir)
+    return model.day_sums(daylight_readings(fleet.generation, fleet.inverters, fleet.weather), with_calibration=True)
 
 
 def reading_gaps(spark, data_dir):
@@ -39,6 +41,12 @@ def test_daily_figures_read_three_columns_of_generation_once(plan_of):
     assert "generation.parquet" not in plan_of(losses.flagged_days)
 
 
+def test_daily_sums_reuse_the_shuffle_of_a_large_weather_join(spark, plan_of):
+    with session_options(spark, CLUSTER_SIZED):
+        above_the_join, _ = re.split(r"Join \[plant_id\S+ day\S+ _shard", plan_of(day_sums))
+    assert "Aggregate" in above_the_join and "Exchange" not in above_the_join
+
+
 def test_the_outage_rule_reaches_both_scans(plan_of):
     plan = plan_of(readings.check_outages)
     assert "EqualTo(ac_power,0.0)" in plan and "GreaterThan(irradiation,0.1)" in plan
@@ -47,7 +55,11 @@ def test_the_outage_rule_reaches_both_scans(plan_of):
 
 def test_no_base_table_is_forced_into_a_broadcast(spark, plan_of):
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" not in plan_of(readings.label_readings) + plan_of(readings.check_status_counts)
+        assert "Broadcast" not in plan_of(readings.label_readings)
+    with session_options(spark, CLUSTER_SIZED):
+        broadcast_keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan_of(readings.check_status_counts))
+    # All that is broadcast is the bounded list of large plants, to both sides of the salted join.
+    assert [re.sub(r"#\w+", "", keys) for keys in broadcast_keys] == ["plant_id"] * 2
 
 
 def test_the_join_leaves_spark_free_to_split_a_hot_inverter(spark, awkward_dir, capsys):

@@ -9,6 +9,7 @@ import pytest
 from heliofleet.queries import dashboard, files, loads, losses, streams
 from heliofleet.queries.catalog import all_queries
 from tests.compare import assert_same_rows, run_sql
+from tests.helpers import CLUSTER_SIZED, session_options
 
 QUERIES = all_queries()
 
@@ -39,16 +40,33 @@ STATEMENTS = {
     "stream_plant_hourly_energy": streams.PLANT_HOURLY_ENERGY_SQL,
 }
 
+# Between them, these take every path that is meant for huge data.
+AT_CLUSTER_SIZE = [
+    "common_cause_groups",
+    "daily_performance",
+    "inverter_capacity",
+    "inverter_day_detail",
+    "load_plant_files",
+    "plant_inverters",
+    "plant_outage_incidents",
+    "quality_report",
+    "stream_inverter_last_seen",
+]
+CASES = [
+    *((name, "cluster_sized") for name in AT_CLUSTER_SIZE),
+    *((name, tables) for name, sql in STATEMENTS.items() if sql for tables in ("sample", "awkward")),
+]
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_root, awkward_dir) -> Iterator[dict[tuple[str, str], Future]]:
     """Both answers for each selected case. The tables are tiny, so several queries run side by side."""
-    folders = {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir}
 
     def answer(name: str, tables: str) -> tuple:
-        # A session of its own keeps one query's views from another's.
-        session = spark.newSession() if name == "query_views" else spark
-        return QUERIES[name](session, folders[tables]).toArrow(), run_sql(STATEMENTS[name], folders[tables])
+        session = spark.newSession()
+        data_dir = str(data_root / "sf0.001") if tables == "sample" else awkward_dir
+        with session_options(session, CLUSTER_SIZED if tables == "cluster_sized" else {}):
+            return QUERIES[name](session, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
@@ -56,8 +74,7 @@ def results(request, spark, data_root, awkward_dir) -> Iterator[dict[tuple[str,
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-@pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
+@pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_gives_the_rows_of_its_sql(results, name, tables):
     actual, expected = results[name, tables].result()
     assert_same_rows(actual, expected)

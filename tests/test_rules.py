@@ -87,8 +87,7 @@ def test_clipping_is_told_apart_from_weakness_and_downtime(spark):
     suns = [0.25, 0.5, *[1] * 8]
     outputs = {"clips": [0, 40, *[60] * 8], "free": [25, 50, *[100] * 7, 90]}
     readings = [(1, name, at(f"1{hour}:00"), suns[hour], outputs[name][hour]) for name in outputs for hour in range(10)]
-    fleet = fleet_of(spark, readings)
-    by_inverter = causes.loss_causes(fleet.scored, fleet.generation)
+    by_inverter = fleet_of(spark, readings).loss_causes
     assert rows_of(causes.inverter_clipping(by_inverter)) == [(1, "clips", 60, 2, 40)]
     assert rows_of(causes.plant_loss_waterfall(by_inverter)) == [(1, 437.5, 0, 6.25, 40, 45, 346.25)]
 
