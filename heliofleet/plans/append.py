@@ -35,17 +35,14 @@ def append_new_plants(
     if stopped := journal.unfinished():
         _publish(store, journal, stopped, resuming=True)
 
-    delivery, outcomes = together(
-        store.spark,
-        lambda: clean_feeds(generation_feed, weather_feed, settings, strict),
-        lambda: checkpoint(_outcomes(checkpoint(cleaning.inverter_sightings(generation_feed)), store)),
-    )
+    delivery = clean_feeds(generation_feed, weather_feed, settings, strict)
+    outcomes = checkpoint(_outcomes(delivery.sightings, store))
     accepted = measure(outcomes.where("outcome = 'appended'").select("plant_id"))
     additions = {
         table: attach(rows, accepted, ["plant_id"], "left_semi", spread_by=", ".join(table.key))
         for table, rows in delivery.tables.items()
     }
-    days = days_of(additions[GENERATION].select("reading_time").union(additions[WEATHER].select("reading_time")))
+    days = days_of(union_all([additions[GENERATION], additions[WEATHER]]))
     combined = {table: union_all([store.read_or_empty(table, days), additions[table]]) for table in additions}
     audits.enforce(audits.audit_keys(combined))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet.functions.times import DAY
 from heliofleet.operators import causes, cleaning, losses, model
-from heliofleet.operators.readings import daylight_readings, label_readings
+from heliofleet.operators.readings import daylight_readings, join_weather_by_day, label_readings, label_status
 from heliofleet.scaling.checkpoints import Measured, checkpoint, measure
 from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach, broadcast_if_small
@@ -18,7 +18,10 @@ from heliofleet.tables import GENERATION, INVERTERS, WEATHER
 
 @dataclass(frozen=True, eq=False)
 class Fleet:
-    """The base tables and what follows from them. Each step runs when first asked for, and is shared after that."""
+    """The base tables and what follows from them. Each step runs when first asked for, and is shared after that.
+
+    The properties are named after the operators that compute them; those describe the rows.
+    """
 
     generation: DataFrame
     inverters: DataFrame
@@ -62,7 +65,12 @@ class Fleet:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return self._score(self.generation, self.inverters)
+        return model.score_readings(self.generation, self.inverters, self.weather, self._capacity, self.settings)
+
+    @cached_property
+    def scored_by_day(self) -> DataFrame:
+        """The scored readings with each inverter-day in one task, for analyses that sum them per inverter."""
+        return self._score_by_day(self.inverters)
 
     @cached_property
     def day_totals(self) -> DataFrame:
@@ -87,16 +95,17 @@ class Fleet:
     @cached_property
     def loss_causes(self) -> DataFrame:
         inverters = causes.with_ceilings(self.inverters, self.generation)
-        return causes.loss_causes(self._score(self.generation, inverters), self.settings)
+        return causes.loss_causes(self._score_by_day(inverters), self.settings)
 
     def scored_on(self, inverter_days: DataFrame) -> DataFrame:
         """The scored readings of the given ``inverter_id`` and ``day`` pairs. No other reading is joined to weather."""
         dated = self.generation.selectExpr("*", f"{DAY} AS day")
         chosen = attach(dated, inverter_days, ["inverter_id", "day"], "left_semi", spread_by="reading_time")
-        return self._score(chosen, self.inverters)
+        return model.score_readings(chosen, self.inverters, self.weather, self._capacity, self.settings)
 
-    def _score(self, generation: DataFrame, inverters: DataFrame) -> DataFrame:
-        return model.score_readings(generation, inverters, self.weather, self._capacity, self.settings)
+    def _score_by_day(self, inverters: DataFrame) -> DataFrame:
+        expected = model.expected_power(self.weather, self._capacity, self.settings)
+        return label_status(join_weather_by_day(self.generation, inverters, expected), self.settings)
 
     @cached_property
     def _capacity(self) -> Measured:

@@ -19,9 +19,16 @@ from heliofleet.tables import BASE_TABLES, GENERATION, INVERTERS, PLANTS, QUARAN
 
 @dataclass(frozen=True)
 class Delivery:
-    """What a pair of raw feeds amounts to: the rows for each base table, and the rows that had to be set aside."""
+    """What a pair of raw feeds amounts to.
+
+    Attributes:
+        tables: The rows for each base table.
+        sightings: Every pair of inverter and plant that a usable row names, including those that lost a conflict.
+        rejects: The rows that had to be set aside.
+    """
 
     tables: dict[Table, DataFrame]
+    sightings: DataFrame
     rejects: DataFrame
 
 
@@ -40,14 +47,15 @@ def clean_feeds(
     def keep(rows: DataFrame) -> DataFrame:
         return scratch_table(rows.drop("arrival_id", "copies"))
 
-    generation, weather, inverters = together(
+    generation, weather, sightings = together(
         generation_feed.sparkSession,
         lambda: keep(cleaning.dedup_generation(cleaning.repair_dc_scale(generation_feed, settings))),
         lambda: keep(cleaning.dedup_weather(weather_feed)),
-        lambda: checkpoint(cleaning.build_inverters(cleaning.inverter_sightings(generation_feed))),
+        lambda: checkpoint(cleaning.inverter_sightings(generation_feed)),
     )
+    inverters = cleaning.build_inverters(sightings)
     tables = {PLANTS: cleaning.build_plants(inverters), INVERTERS: inverters, GENERATION: generation, WEATHER: weather}
-    return Delivery(tables, cleaning.rejected_rows(generation=generation_feed, weather=weather_feed))
+    return Delivery(tables, sightings, cleaning.rejected_rows(generation=generation_feed, weather=weather_feed))
 
 
 def load_feeds(

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 
 from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
+from heliofleet.functions.times import DAY
 from heliofleet.operators import audits
+from heliofleet.operators.cleaning import dedup_generation
+from heliofleet.operators.reconciliation import reconcile_feed_with_store
 from heliofleet.plans.fleet import Fleet
 from heliofleet.plans.load import Delivery, clean_feeds, loaded_generation
 from heliofleet.scaling.checkpoints import checkpoint, measure
@@ -18,6 +21,13 @@ from heliofleet.sources.store import Reports, Store
 from heliofleet.tables import DAILY_PERFORMANCE, GENERATION, INVERTERS, QUARANTINE, WEATHER, Table
 
 
+def compare_with_store(generation_feed: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
+    """A dry run before a merge: how the re-sent readings compare with the stored ones. Only their days are opened."""
+    firsts = dedup_generation(generation_feed).select(*GENERATION.key, "ac_power")
+    delivered = measure(firsts, days=f"collect_set({DAY})")
+    return reconcile_feed_with_store(delivered.rows, store.read(GENERATION, delivered.figures["days"]), settings)
+
+
 def merge_late_readings(
     generation_feed: DataFrame,
     weather_feed: DataFrame,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet.functions.frames import union_all
-from heliofleet.operators import audits, cleaning, profiling, reconciliation, sketches
+from heliofleet.operators import audits, cleaning, profiling, sketches
+from heliofleet.plans.merge import compare_with_store
 from heliofleet.sources.store import Store
-from heliofleet.tables import GENERATION, GENERATION_FEED, WEATHER_FEED
+from heliofleet.tables import GENERATION_FEED, WEATHER_FEED
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -203,8 +204,8 @@ AUDIT_FEED_CONSTRAINTS_SQL = f"""
 
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sent readings against the stored ones: what agrees, what differs and what only one side has."""
-    stored = Store(spark, data_dir).read(GENERATION)
-    return reconciliation.reconcile_feed_with_store(dedup_generation(spark, data_dir), stored)
+    store = Store(spark, data_dir)
+    return compare_with_store(store.read(GENERATION_FEED), store)
 
 
 RECONCILE_FEED_WITH_STORE_SQL = f"""

@@ -68,7 +68,7 @@ ENERGY_ROLLUP_SQL = f"""
 
 def hourly_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's loss by hour of day and cause."""
-    return trends.hourly_loss_profile(Fleet.read(spark, data_dir).scored)
+    return trends.hourly_loss_profile(Fleet.read(spark, data_dir).scored_by_day)
 
 
 HOURLY_LOSS_PROFILE_SQL = f"""

@@ -48,6 +48,7 @@ AT_CLUSTER_SIZE = [
     "inverter_day_detail",
     "load_plant_files",
     "plant_inverters",
+    "plant_loss_waterfall",
     "plant_outage_incidents",
     "quality_report",
     "stream_inverter_last_seen",
