@@ -169,6 +169,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> Reports:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands. A command is named after its function, and described by its docstring."""
     parser = argparse.ArgumentParser(prog="heliofleet", description="Performance analytics for solar fleets.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -204,7 +205,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--bind", action="append", default=[], metavar="NAME=VALUE", help="value for a :NAME marker")
 
     sub = add(query, "store", "output", tunable=False)
-    sub.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    sub.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    sub.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in all_queries().items())
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
 
     sub = add(stream, "inbox", "output")
     sub.add_argument("job", choices=STREAMS)

@@ -1,52 +1,68 @@
-"""Scaling one small plant's table of expected energy to its actual totals. This runs inside a task."""
+"""Scaling one small plant's expected energies to its actual totals per inverter and per day. Runs inside a task."""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-MAX_STEPS = 500
+# The largest relative difference between a day's fitted and actual total that counts as balanced.
+TOLERANCE = 1e-12
+MAX_STEPS = 1000
 
 
 def plant_day_factors(cells: pd.DataFrame) -> pd.DataFrame:
-    """The ``day_factor`` of each day in one plant's inverter-days, the largest being 1."""
-    inverter_no, _ = pd.factorize(cells["inverter_id"])
-    day_no, days = pd.factorize(cells["day"])
-    expected = np.zeros((inverter_no.max() + 1, len(days)))
-    expected[inverter_no, day_no] = cells["expected_kwh"]
-    by_inverter, by_day = (np.bincount(number, cells["actual_kwh"]) for number in (inverter_no, day_no))
-    if len(by_day) <= len(by_inverter):
-        factors = _column_factors(expected, by_inverter, by_day)
-    else:
-        factors = by_day / (_column_factors(expected.T, by_day, by_inverter) @ expected)
-    return pd.DataFrame({"plant_id": cells["plant_id"].iloc[0], "day": days, "day_factor": factors / factors.max()})
-
-
-def _column_factors(table: np.ndarray, row_totals: np.ndarray, column_totals: np.ndarray) -> np.ndarray:
-    """Column factors with which ``table``, once its rows are scaled to their totals, meets the column totals too.
-
-    Newton's method on the factors' logarithms. Unlike alternate scaling, it needs only a few steps even where
-    inverters are joined by nothing but a chain of single days.
+    """The ``day_factor`` of each day in one plant's inverter-days, the largest being 1.
+
+    Newton's method on the factors' logarithms, with every inverter's total met throughout. It needs only a few steps,
+    even where inverters are joined by nothing but a chain of single days.
     """
-    factors = column_totals / table.sum(axis=0)
+    inverter, _ = pd.factorize(cells["inverter_id"])
+    day, days = pd.factorize(cells["day"])
+    actual, expected = cells["actual_kwh"].to_numpy(), cells["expected_kwh"].to_numpy()
+    inverter_totals, day_totals = np.bincount(inverter, actual), np.bincount(day, actual)
+
+    def fit(factors: np.ndarray) -> np.ndarray:
+        scaled = expected * factors[day]
+        return scaled * (inverter_totals / np.bincount(inverter, scaled))[inverter]
+
+    def response(change: np.ndarray) -> np.ndarray:
+        """How the fitted day totals answer a small change of the log factors."""
+        offset = np.bincount(inverter, fitted * change[day]) / inverter_totals
+        return np.bincount(day, fitted * (change[day] - offset[inverter]))
+
+    factors = np.ones(len(days))
     for _ in range(MAX_STEPS):
-        shares = table * factors / (table @ factors)[:, None]
-        fitted = row_totals @ shares
-        scale = np.sqrt(fitted)
-        curvature = np.eye(len(fitted)) - (shares.T * row_totals) @ shares / np.outer(scale, scale)
-        if not np.isfinite(curvature).all():
-            return np.full(len(factors), np.nan)
-        strengths, axes = np.linalg.eigh(curvature)
-        # Each connected set of columns can be rescaled freely, which shows as a direction without curvature.
-        fixed = strengths > 1e-13
-        step = axes[:, fixed] @ (axes[:, fixed].T @ ((column_totals - fitted) / scale) / strengths[fixed]) / scale
-        reach = np.ptp(step)
-        if reach < 1e-11 or np.abs(fitted / column_totals - 1).max() < 1e-14:
-            return factors
+        factors *= day_totals / np.bincount(day, fit(factors))
+        factors /= factors.max()
+        fitted = fit(factors)
+        fitted_totals = np.bincount(day, fitted)
+        if not np.abs(fitted_totals / day_totals - 1).max() > TOLERANCE:
+            return pd.DataFrame({"plant_id": cells["plant_id"].iloc[0], "day": days, "day_factor": factors})
+        step = _conjugate_gradients(response, day_totals - fitted_totals, fitted_totals)
         # This damping lowers the convex objective at every step, so no line search is needed.
-        factors = factors * np.exp((step - step.mean()) * np.log1p(reach) / reach)
-    raise ArithmeticError("The day factors did not converge.")
+        if reach := np.ptp(step):
+            factors *= np.exp((step - step.mean()) * np.log1p(reach) / reach)
+    raise ArithmeticError(f"The day factors of plant {cells['plant_id'].iloc[0]} did not converge.")
+
+
+def _conjugate_gradients(apply: Callable, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Roughly solve ``apply(x) = target`` for a positive semi-definite map whose diagonal is about ``scale``."""
+    solution, residual, direction = np.zeros_like(target), target, target / scale
+    error = residual @ direction
+    good_enough = max(1e-6 * error, 1e-29 * scale.sum())
+    for _ in range(20 * len(target)):
+        if error <= good_enough:
+            break
+        # Days that share no inverter with the rest, or hardly any energy, have no curvature; a tiny ridge lends some.
+        applied = apply(direction) + 1e-14 * scale * direction
+        curvature = direction @ applied
+        solution = solution + direction * error / curvature
+        residual = residual - applied * error / curvature
+        error, previous_error = residual @ (residual / scale), error
+        direction = residual / scale + direction * error / previous_error
+    return solution
 
 
 # The functions travel with their tasks, so executors do not need the package installed.

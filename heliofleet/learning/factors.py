@@ -1,18 +1,18 @@
 """Splitting a plant's shortfall into a lasting factor per inverter and a shared factor per day."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
-from heliofleet.learning.balancing import plant_day_factors
+from heliofleet.learning.balancing import TOLERANCE, plant_day_factors
 from heliofleet.operators.model import INVERTER_DAY
 from heliofleet.operators.readings import PLANT_AND_DAY
 from heliofleet.scaling import limits
 from heliofleet.scaling.checkpoints import checkpoint, measure
 from heliofleet.scaling.joins import attach
 
-TOLERANCE = 1e-10
-
 
 def inverter_day_factors(totals: DataFrame) -> DataFrame:
     """Fit ``actual = expected * inverter_factor * day_factor`` so that each inverter's and each day's total is met.
@@ -22,9 +22,7 @@ def inverter_day_factors(totals: DataFrame) -> DataFrame:
     are spread over the cluster.
     """
     cells = totals.where("actual_kwh > 0 AND expected_kwh > 0").select(*INVERTER_DAY, "actual_kwh", "expected_kwh")
-    grid_size = "count(DISTINCT inverter_id) * (datediff(max(day), min(day)) + 1)"
-    sizes = cells.groupBy("plant_id").agg(*named(size=grid_size))
-    large = measure(sizes.where(f"size > {limits.group_rows(totals.sparkSession)}"))
+    large = measure(cells.groupBy("plant_id").count().where(f"count > {limits.group_rows(totals.sparkSession)}"))
     day_factors = (
         attach(cells, large, ["plant_id"], "left_anti")
         .groupBy("plant_id")
@@ -46,25 +44,44 @@ def _fit(cells: DataFrame, day_factors: DataFrame) -> DataFrame:
 
 
 def _scale_alternately(cells: DataFrame) -> DataFrame:
-    """Iterative proportional fitting: meet the inverter totals, then the day totals, until nothing moves."""
+    """Iterative proportional fitting: meet the inverter totals, then the day totals, until they balance."""
     cells = checkpoint(cells)
-    day_factors = cells.groupBy(*PLANT_AND_DAY).agg(*named(day_factor="sum(actual_kwh) / sum(expected_kwh)"))
-    own_days = "OVER (PARTITION BY plant_id)"
-    moving = f"nanvl(imbalance, 0) > {TOLERANCE}D"
+    days = cells.groupBy(*PLANT_AND_DAY).agg(
+        *named(day_factor="sum(actual_kwh) / sum(expected_kwh)", last_pull="0D", last_move="0D")
+    )
     settled = []
-    while True:
-        step = measure(
-            _fit(cells, day_factors)
-            .groupBy(*PLANT_AND_DAY, "day_factor")
-            .agg(*named(correction="sum(actual_kwh) / sum(fitted_kwh)"))
-            .selectExpr(
-                *PLANT_AND_DAY,
-                f"day_factor * correction / max(day_factor * correction) {own_days} AS day_factor",
-                f"max(abs(correction - 1)) {own_days} AS imbalance",
-            ),
-            n_moving=f"count_if({moving})",
-        )
-        settled.append(step.rows.where(f"NOT {moving}").drop("imbalance"))
-        if not step.figures["n_moving"]:
+    for n_passes in itertools.count():
+        step = measure(_next_factors(cells, days, n_passes), n_unbalanced="count_if(unbalanced)")
+        if step.figures["n_unbalanced"] < step.n_rows:
+            settled.append(step.rows.where("NOT unbalanced").select(*PLANT_AND_DAY, "day_factor"))
+        if not step.figures["n_unbalanced"]:
             return union_all(settled)
-        day_factors = step.rows.where(moving).drop("imbalance")
+        days = step.rows.where("unbalanced").drop("unbalanced")
+
+
+def _next_factors(cells: DataFrame, days: DataFrame, n_passes: int) -> DataFrame:
+    """One pass. A day's ``pull`` is the log of the correction that would meet its total if nothing else moved.
+
+    Following the pull alone takes hundreds of passes where, say, a plant's inverters were replaced overnight. So it is
+    boosted by how little the last move relieved it (Barzilai and Borwein, 1988). The limit on a boosted move shrinks
+    fast enough for the plain iteration, which always converges, to prevail in the end.
+    """
+    plant = "OVER (PARTITION BY plant_id)"
+    relief = "(last_pull - pull)"
+    boost = f"try_divide(sum(weight * last_move * {relief}) {plant}, sum(weight * {relief} * {relief}) {plant})"
+    imbalance = f"nanvl(max(abs(pull)) {plant}, 0)"
+    limited = f"greatest(least(coalesce({boost}, 1), {0.5 / (1 + n_passes / 50) ** 2}D / {imbalance}), 1)"
+    unbalanced = f"{imbalance} > {TOLERANCE}D"
+    return (
+        _fit(cells, days)
+        .groupBy(*days.columns)
+        .agg(*named(pull="log1p(sum(actual_kwh - fitted_kwh) / sum(fitted_kwh))", weight="sum(actual_kwh)"))
+        .selectExpr("*", f"{unbalanced} AS unbalanced", f"pull * if({unbalanced}, {limited}, 1) AS move")
+        .selectExpr(
+            *PLANT_AND_DAY,
+            f"day_factor * exp(move) / max(day_factor * exp(move)) {plant} AS day_factor",
+            "pull AS last_pull",
+            "move AS last_move",
+            "unbalanced",
+        )
+    )

@@ -63,32 +63,38 @@ def detect_dc_scale(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def repair_dc_scale(feed: DataFrame, settings: Settings = DEFAULTS, within: Sequence[str] = ()) -> DataFrame:
-    """Scale down all DC power of the plants that :func:`detect_dc_scale` finds, and mark their rows ``repaired``.
+def misscaled_plants(feed: DataFrame, settings: Settings = DEFAULTS, within: Sequence[str] = ()) -> DataFrame:
+    """The plants that :func:`detect_dc_scale` says need a fix, found in a single additive pass.
 
     The verdict does not need the median itself. It is enough to count the ratios on either side of the floor and,
-    for an even split, to average the two next to it; that is a single additive pass. NaN measures become null.
+    for an even split, to average the two next to it.
 
     Args:
         within: Further columns that divide the feed into parts to be judged on their own, such as files.
     """
     keys = [*within, "plant_id"]
     floor = f"{settings.dc_ratio_floor}D"
-    faulty = (
-        feed.selectExpr(*keys, f"{AC_DC_RATIO} AS ratio")
+    return (
+        feed.where("plant_id IS NOT NULL")
+        .selectExpr(*keys, f"{AC_DC_RATIO} AS ratio")
         .groupBy(*keys)
         .agg(
             *named(
-                lead=f"count_if(ratio < {floor}) - count_if(ratio >= {floor})",
+                surplus_below=f"count_if(ratio < {floor}) - count_if(ratio >= {floor})",
                 middle=f"max(if(ratio < {floor}, ratio, NULL)) / 2 + min(if(ratio >= {floor}, ratio, NULL)) / 2",
             )
         )
-        .where(f"lead > 0 OR (lead = 0 AND middle < {floor})")
-        .selectExpr(*keys, "true AS repaired")
+        .where(f"surplus_below > 0 OR (surplus_below = 0 AND middle < {floor})")
+        .selectExpr(*keys)
     )
+
+
+def repair_dc_scale(feed: DataFrame, misscaled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Scale down all DC power of the :func:`misscaled_plants`, and mark their rows ``repaired``. NaN becomes null."""
     values = {name: f"nanvl({name}, NULL)" for name in POWER_MEASURES}
     values["dc_power"] += f" / if(repaired, {settings.dc_divisor}D, 1)"
-    return attach(feed, faulty, keys, spread_by="arrival_id").selectExpr(
+    marked = attach(feed, misscaled.selectExpr("*", "true AS repaired"), misscaled.columns, spread_by="arrival_id")
+    return marked.selectExpr(
         *(f"{values.get(name, name)} AS {name}" for name in feed.columns), "repaired IS NOT NULL AS repaired"
     )
 

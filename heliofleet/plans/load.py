@@ -24,11 +24,13 @@ class Delivery:
     Attributes:
         tables: The rows for each base table.
         sightings: Every pair of inverter and plant that a usable row names, including those that lost a conflict.
+        repaired_plants: The plants whose DC power was scaled down.
         rejects: The rows that had to be set aside.
     """
 
     tables: dict[Table, DataFrame]
     sightings: DataFrame
+    repaired_plants: DataFrame
     rejects: DataFrame
 
 
@@ -43,19 +45,22 @@ def clean_feeds(
     """
     if strict:
         audits.enforce(audits.audit_feed_constraints(generation_feed, weather_feed))
+    misscaled = checkpoint(cleaning.misscaled_plants(generation_feed, settings))
+    repaired_feed = cleaning.repair_dc_scale(generation_feed, misscaled, settings)
 
     def keep(rows: DataFrame) -> DataFrame:
         return scratch_table(rows.drop("arrival_id", "copies"))
 
     generation, weather, sightings = together(
         generation_feed.sparkSession,
-        lambda: keep(cleaning.dedup_generation(cleaning.repair_dc_scale(generation_feed, settings))),
+        lambda: keep(cleaning.dedup_generation(repaired_feed)),
         lambda: keep(cleaning.dedup_weather(weather_feed)),
         lambda: checkpoint(cleaning.inverter_sightings(generation_feed)),
     )
     inverters = cleaning.build_inverters(sightings)
     tables = {PLANTS: cleaning.build_plants(inverters), INVERTERS: inverters, GENERATION: generation, WEATHER: weather}
-    return Delivery(tables, sightings, cleaning.rejected_rows(generation=generation_feed, weather=weather_feed))
+    rejects = cleaning.rejected_rows(generation=generation_feed, weather=weather_feed)
+    return Delivery(tables, sightings, misscaled, rejects)
 
 
 def load_feeds(
@@ -74,6 +79,7 @@ def load_feeds(
     return store.save_reports(
         {
             "table_counts": base_table_counts(store),
+            "repaired_plants": delivery.repaired_plants,
             "inverters_in_two_plants": delivery.tables[INVERTERS].where("n_plants > 1"),
             "weather_of_unknown_plants": stations.join(store.read(PLANTS), "plant_id", "left_anti"),
         }
@@ -82,8 +88,11 @@ def load_feeds(
 
 def load_exports(folder: str, store: Store, settings: Settings = DEFAULTS, strict: bool = False) -> Reports:
     """:func:`load_feeds` for the CSV exports in ``folder``, with five joined readings to look at."""
-    exports = Exports.read(store.spark, folder).in_arrival_order()
-    feeds = together(store.spark, lambda: scratch_table(exports.generation()), lambda: scratch_table(exports.weather()))
+
+    def read(feed: str) -> DataFrame:
+        return scratch_table(Exports.read(store.spark, folder, [feed]).in_arrival_order().feed(feed))
+
+    feeds = together(store.spark, lambda: read("generation"), lambda: read("weather"))
     reports = load_feeds(*feeds, store, settings, strict)
     return reports | store.save_reports({"sample_readings": sample_readings(store)})
 

@@ -89,7 +89,8 @@ DETECT_DC_SCALE_SQL = f"""
 
 def repair_dc_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generation feed with the DC power of every faulty plant corrected."""
-    return cleaning.repair_dc_scale(Store(spark, data_dir).read(GENERATION_FEED))
+    feed = Store(spark, data_dir).read(GENERATION_FEED)
+    return cleaning.repair_dc_scale(feed, cleaning.misscaled_plants(feed))
 
 
 REPAIR_DC_SCALE_SQL = f"""

@@ -80,7 +80,7 @@ def over_files(sql: str) -> str:
 def read_generation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plants' generation files as one typed table, with columns bound by header name."""
     exports = Exports.read(spark, restore_exports(spark, data_dir), ["generation"])
-    return exports.generation().drop("line_no", "arrival_id")
+    return exports.feed("generation").drop("line_no", "arrival_id")
 
 
 GENERATION_FILE_ROWS_SQL = f"SELECT * EXCLUDE (arrival_id) FROM ({_GENERATION_FILES})"
@@ -89,7 +89,7 @@ GENERATION_FILE_ROWS_SQL = f"SELECT * EXCLUDE (arrival_id) FROM ({_GENERATION_FI
 def read_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plants' weather files as one typed table, with columns bound by header name."""
     exports = Exports.read(spark, restore_exports(spark, data_dir), ["weather"])
-    return exports.weather().drop("line_no", "arrival_id")
+    return exports.feed("weather").drop("line_no", "arrival_id")
 
 
 WEATHER_FILE_ROWS_SQL = f"SELECT * EXCLUDE (arrival_id) FROM ({_WEATHER_FILES})"

@@ -16,11 +16,12 @@ from heliofleet.functions.columns import named
 from heliofleet.scaling.checkpoints import checkpoint, measure
 from heliofleet.scaling.joins import attach
 from heliofleet.scaling.running import with_earlier_sum
-from heliofleet.tables import GENERATION_FEED, WEATHER_FEED, Table
+from heliofleet.tables import GENERATION_FEED, WEATHER_FEED
 
 # An export is called Plant_<number>_ followed by its feed's suffix.
 FILE_SUFFIXES = {"generation": "Generation_Data", "weather": "Weather_Sensor_Data"}
-FEEDS = tuple(FILE_SUFFIXES)
+FEED_TABLES = {"generation": GENERATION_FEED, "weather": WEATHER_FEED}
+FEEDS = tuple(FEED_TABLES)
 FEED_OF_FILE = f"if(endswith(file_name, '{FILE_SUFFIXES['generation']}.csv'), 'generation', 'weather')"
 
 
@@ -113,16 +114,9 @@ class Exports:
             *(f"get(cells, {name}_at) AS {name}" for name in column_names),
         )
 
-    def generation(self) -> DataFrame:
-        """The generation files' rows in the shape of the generation feed, with ``file_name`` and ``line_no``."""
-        return self._typed("generation", GENERATION_FEED)
-
-    def weather(self) -> DataFrame:
-        """The weather files' rows in the shape of the weather feed, with ``file_name`` and ``line_no``."""
-        return self._typed("weather", WEATHER_FEED)
-
-    def _typed(self, feed: str, table: Table) -> DataFrame:
-        types = {name: data_type for name, data_type in table.types.items() if name != "arrival_id"}
+    def feed(self, feed: str) -> DataFrame:
+        """The ``generation`` or ``weather`` files' rows, typed like that feed, with ``file_name`` and ``line_no``."""
+        types = {name: data_type for name, data_type in FEED_TABLES[feed].types.items() if name != "arrival_id"}
         return self.rows(*(name.upper() for name in types), feeds=[feed]).selectExpr(
             "file_name",
             "line_no",

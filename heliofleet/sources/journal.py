@@ -32,9 +32,11 @@ class Journal:
         self.staging.replace_all({Table(table.name, table.schema): rows for table, rows in contents.items()})
 
     def staged(self, table: Table) -> DataFrame:
+        """The rows that were written aside for the table."""
         return self.staging.read(table)
 
     def last_staged(self) -> Entry | None:
+        """The latest change, published or not."""
         return self._read("staged")
 
     def unfinished(self) -> Entry | None:
@@ -43,12 +45,14 @@ class Journal:
         return staged if staged != self._read("published") else None
 
     def mark_staged(self, days: Sequence[date] | None, batch_id: int | None = None) -> Entry:
+        """Record that the rows are complete. From here on the change will be published, by this run or the next."""
         written = None if days is None else [day.isoformat() for day in days]
         entry = {"id": uuid.uuid4().hex, "days": written, "batch_id": batch_id}
         self._write("staged", entry)
         return entry
 
     def mark_published(self, entry: Entry) -> None:
+        """Record that the tables hold the change."""
         self._write("published", entry)
 
     def abandon(self) -> None:

@@ -34,11 +34,9 @@ class Store:
         return Store(self.spark, f"{self.root}/{folder}")
 
     def path(self, table: Table) -> str:
+        """Where the table lies."""
         return f"{self.root}/{table.name}.parquet"
 
-    def has(self, table: Table) -> bool:
-        return filesystem.exists(self.spark, self.path(table))
-
     def read(self, table: Table, days: Sequence[date] | None = None) -> DataFrame:
         """The table with its declared schema. Of a table kept by day, ``days`` opens only those days' folders."""
         path = self.path(table)
@@ -54,7 +52,7 @@ class Store:
 
     def read_or_empty(self, table: Table, days: Sequence[date] | None = None) -> DataFrame:
         """As :meth:`read`, for a table that an incremental job may not have written yet."""
-        return self.read(table, days) if self.has(table) else self._empty(table)
+        return self.read(table, days) if filesystem.exists(self.spark, self.path(table)) else self._empty(table)
 
     def require_updatable(self, *tables: Table) -> None:
         """Refuse a table that is a single file, or whose files Spark would no longer read once it had day folders."""
@@ -62,7 +60,7 @@ class Store:
             path = self.path(table)
             has_loose_files = table.by_day and filesystem.exists(self.spark, f"{path}/[!._]*.parquet")
             if has_loose_files or filesystem.is_file(self.spark, path):
-                raise ValueError(f"{path} is not laid out for updates; make a copy that is with Store.copy_to.")
+                raise ValueError(f"{path} is not laid out for updates; Store.copy_to makes a copy that is.")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

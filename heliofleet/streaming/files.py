@@ -41,9 +41,10 @@ def start_file_loader(
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         exports = Exports.of(lines)
         raw_generation, raw_weather = together(
-            store.spark, lambda: checkpoint(exports.generation()), lambda: checkpoint(exports.weather())
+            store.spark, lambda: checkpoint(exports.feed("generation")), lambda: checkpoint(exports.feed("weather"))
         )
-        repaired = cleaning.repair_dc_scale(raw_generation, settings, PER_FILE)
+        misscaled = cleaning.misscaled_plants(raw_generation, settings, PER_FILE)
+        repaired = cleaning.repair_dc_scale(raw_generation, misscaled, settings)
         generation, weather, rejects = together(
             store.spark,
             lambda: checkpoint(cleaning.dedup_generation(repaired, PER_FILE)),

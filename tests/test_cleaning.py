@@ -92,7 +92,7 @@ def test_repair_agrees_with_the_median_around_the_floor(spark, at_any_size):
     feed = frame(spark, GENERATION_FEED, [(number, *row) for number, row in enumerate(rows)])
 
     assert rows_of(cleaning.detect_dc_scale(feed).where("needs_fix"), "plant_id") == [(1,), (4,), (7,)]
-    repaired = cleaning.repair_dc_scale(feed)
+    repaired = cleaning.repair_dc_scale(feed, cleaning.misscaled_plants(feed))
     scaled = set(rows_of(repaired.where("repaired"), "plant_id", "dc_power"))
     assert scaled == {(1, 10), (1, -0.5), (1, None), (4, 10), (7, 10)}
     assert set(rows_of(repaired.where("NOT repaired"), "dc_power")) == {(100,), (0,)}

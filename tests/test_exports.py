@@ -24,7 +24,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         "Plant_3_Generation_Data.csv.tmp": "SOURCE_KEY\nleft over",
         "Plant_4b_Generation_Data.csv": "SOURCE_KEY\nmisnamed",
     }
-    rows = exports_of(spark, tmp_path, files).generation().selectExpr("int(substr(file_name, 7, 1)) AS file", "*")
+    rows = exports_of(spark, tmp_path, files).feed("generation")
+    rows = rows.selectExpr("int(substr(file_name, 7, 1)) AS file", "*")
     assert rows_of(rows, "file", "line_no", "source_key", "ac_power", "plant_id") == [
         (1, 2, "a ", 10, 7),
         (1, 4, None, None, None),
@@ -44,7 +45,7 @@ def test_order_and_header_survive_when_a_file_spans_many_tasks(spark, at_any_siz
         exports = exports_of(spark, tmp_path, files)
     assert exports.blocks.count() > 20
 
-    rows = rows_of(exports.in_arrival_order().weather(), "arrival_id", "plant_id", "line_no")
+    rows = rows_of(exports.in_arrival_order().feed("weather"), "arrival_id", "plant_id", "line_no")
     assert [row[1:] for row in rows] == [(number, 1502 + number % 1000) for number in range(4000)]
     preview = profiling.preview_exports(exports).where("file_name LIKE 'Plant_010%'")
     assert rows_of(preview, "row_no", "cell") == [(row, str(999 + row)) for row in range(1, 6)]

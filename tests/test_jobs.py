@@ -60,6 +60,7 @@ def test_a_load_replaces_everything_and_reports_what_is_odd(spark, stocked):
     reports = load.load_feeds(*delivery, stocked)
     assert {name: rows_of(rows) for name, rows in reports.items()} == {
         "table_counts": [("generation", 1), ("inverters", 1), ("plants", 1), ("weather", 2)],
+        "repaired_plants": [],
         "inverters_in_two_plants": [("c", 3, 2)],
         "weather_of_unknown_plants": [(9, 1)],
     }
@@ -145,6 +146,7 @@ def test_views_are_replaced_and_bound_values_are_only_data(spark, stocked, awkwa
     assert len(names) == 9
     question = "SELECT plant_id FROM inverter_summary WHERE inverter_id = ?"
     assert rows_of(views.ask(spark, question, ["a"])) == [(1,)]
+    # A made-up injection attempt.
     assert rows_of(views.ask(spark, question, ["a' OR '1' = '1"])) == []
 
 

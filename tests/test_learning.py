@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -103,6 +104,20 @@ def test_large_and_small_plants_get_the_same_factors(spark, awkward_dir):
     assert_same_rows(spread_out, within_tasks)
 
 
+def test_a_large_plant_whose_inverters_were_replaced_needs_few_passes(spark, monkeypatch):
+    rng = random.Random(3)
+    cells = [
+        (FIRST_DAY + timedelta(day), 1, str(number), rng.uniform(500, 1000), rng.uniform(900, 1100))
+        for number in range(40)
+        for day in (range(31) if number % 2 else range(30, 60))
+    ]
+    passes = Mock(wraps=factors._next_factors)
+    monkeypatch.setattr(factors, "_next_factors", passes)
+    with session_options(spark, {limits.GROUP_ROWS: "100"}):
+        assert_factors_balance(factors.inverter_day_factors(frame(spark, DAY_TOTALS, cells)))
+    assert 0 < passes.call_count < 20
+
+
 def test_learned_power_beats_the_physical_model_on_held_out_days(spark, data_root):
     errors = power.prediction_errors(learning.learn_expected_power(spark, str(data_root / "sf0.01"))).first()
     assert errors.n_readings > 1000 and errors.learned_mae_kw < 0.6 * errors.physical_mae_kw
