@@ -7,7 +7,7 @@ from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
 from heliofleet.operators.losses import DAY_RATIO
 from heliofleet.operators.model import capacity_of_days, day_totals
-from heliofleet.scaling.checkpoints import checkpoint, measure
+from heliofleet.scaling.checkpoints import measure, scratch_table
 from heliofleet.settings import DEFAULTS, Settings
 
 GOES_ON = "n_on_flagged_days > 0 AND n_on_flagged_days < n_readings"
@@ -44,7 +44,7 @@ def refit_capacity_without_flags(sums: DataFrame, settings: Settings = DEFAULTS)
         settled.append(verdicts.rows.where(f"NOT ({GOES_ON})"))
         if not verdicts.figures["n_changing"]:
             return union_all(settled).drop("n_on_flagged_days")
-        days = checkpoint(
+        days = scratch_table(
             day_totals(days, verdicts, settings)
             .where(GOES_ON)
             .selectExpr(*carried, f"{remaining} AS implied_kw", "first_capacity_kw AS first_kw")

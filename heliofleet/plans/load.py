@@ -8,12 +8,12 @@ from heliofleet.functions import solar
 from heliofleet.functions.columns import named
 from heliofleet.operators import audits, cleaning, profiling
 from heliofleet.operators.readings import PLANT_AND_TIME, join_weather
-from heliofleet.scaling.checkpoints import checkpoint
+from heliofleet.scaling.checkpoints import checkpoint, scratch_table
 from heliofleet.scaling.concurrency import together
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.exports import Exports
 from heliofleet.sources.journal import NEW_PLANTS, Journal
-from heliofleet.sources.store import Reports, Store, scratch_table
+from heliofleet.sources.store import Reports, Store
 from heliofleet.tables import BASE_TABLES, GENERATION, INVERTERS, PLANTS, QUARANTINE, WEATHER, Table
 
 

@@ -7,9 +7,9 @@ from heliofleet.plans import load
 from heliofleet.plans.run_all import run_all
 from heliofleet.queries.loads import over_loaded_feeds
 from heliofleet.queries.losses import FLEET_FINDINGS_SQL
+from heliofleet.scaling.checkpoints import scratch_folder
 from heliofleet.sources.archive import unpack_files
 from heliofleet.sources.exports import Exports
-from heliofleet.sources.filesystem import scratch_folder
 from heliofleet.sources.store import Store
 from heliofleet.tables import PLANT_FILES
 

@@ -16,8 +16,8 @@ from heliofleet.queries.feeds import (
 from heliofleet.queries.files import over_files
 from heliofleet.queries.outages import NUMBERED_DOWN_READINGS_SQL
 from heliofleet.queries.readings import STATUS_SQL
+from heliofleet.scaling.checkpoints import scratch_folder
 from heliofleet.sources.archive import unpack_files
-from heliofleet.sources.filesystem import scratch_folder
 from heliofleet.sources.store import Store
 from heliofleet.streaming import alerts, feeds, files, flags, last_seen
 from heliofleet.streaming.runner import BACKFILL_PARTS, backfill

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from heliofleet.functions.columns import named
+from heliofleet.sources.filesystem import temporary_folder
 
 FIELD_BYTES = 8
 
@@ -32,6 +33,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one, which lasts as long as the application."""
+    return temporary_folder(spark, shared_folder(spark))
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """``rows``, written to the shared folder as Parquet and read back.
+
+    This beats a checkpoint for large rows with several readers, as each scans only its own columns. It is a must for
+    the state of a loop that joins that state to itself: a checkpoint inherits Spark's size estimate, each join
+    multiplies it, and after a dozen passes planning stalls on a number with millions of digits.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows.parquet"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows, with their number, their uncompressed size and any further figures asked for."""

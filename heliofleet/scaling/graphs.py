@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from heliofleet.functions.columns import named
-from heliofleet.scaling.checkpoints import checkpoint, measure
+from heliofleet.scaling.checkpoints import checkpoint, measure, scratch_table
 from heliofleet.scaling.joins import attach
 
 
@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     while True:
-        arcs = checkpoint(edges.distinct()).selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        arcs = scratch_table(edges.distinct()).selectExpr("stack(2, node, other, other, node) AS (node, other)")
         nodes = measure(
             arcs.groupBy("node").agg(*named(component="least(node, min(other))", degree="count(*)")),
             unsettled="count_if(component < node AND degree > 1)",

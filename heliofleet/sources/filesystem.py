@@ -6,8 +6,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from heliofleet.scaling.checkpoints import shared_folder
-
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches the path or glob pattern."""
@@ -45,9 +43,9 @@ def read_record(spark: SparkSession, location: str) -> dict[str, Any] | None:
         stream.close()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the cluster's shared folder. It is removed when the application ends."""
-    location = f"{shared_folder(spark).rstrip('/')}/heliofleet-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """A new, empty folder inside ``parent``. It, and nothing else, is removed when the application ends."""
+    location = f"{parent.rstrip('/')}/heliofleet-{uuid.uuid4().hex}"
     filesystem, path = _locate(spark, location)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.functions.times import DAY
+from heliofleet.scaling.checkpoints import scratch_folder
 from heliofleet.scaling.concurrency import together
 from heliofleet.sources import filesystem
 from heliofleet.tables import Table
@@ -27,7 +28,7 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
         """An empty store in the cluster's shared folder that lasts as long as the application."""
-        return cls(spark, filesystem.scratch_folder(spark))
+        return cls(spark, scratch_folder(spark))
 
     def within(self, folder: str) -> "Store":
         """The store in a subfolder of this one."""
@@ -127,16 +128,6 @@ class Store:
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """``rows``, written to the cluster's shared folder and read back.
-
-    For large rows with several readers this beats a checkpoint, because each reader scans only its own columns.
-    """
-    path = f"{filesystem.scratch_folder(rows.sparkSession)}/rows.parquet"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def days_of(rows: DataFrame) -> list[date]:
     """The calendar days that ``rows`` touch: one value per day, however many rows there are."""
     days = rows.selectExpr(f"{_day_of(rows.columns)} AS day").where("day IS NOT NULL").distinct()

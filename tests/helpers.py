@@ -72,6 +72,11 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_size_estimate_is_sane(rows: DataFrame) -> None:
+    """A loop must not compound Spark's size estimate from pass to pass, or planning stalls on long inputs."""
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**200
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in options}

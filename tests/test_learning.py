@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from heliofleet import Fleet
 from heliofleet.learning import factors, flag_risk, power, regression, shapes
+from heliofleet.operators.recalibration import refit_capacity_without_flags
 from heliofleet.queries import learning, model
 from heliofleet.queries.readings import LABEL_READINGS_SQL
 from heliofleet.scaling import limits
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import at, fleet_of, frame, rows_of, session_options
+from tests.helpers import assert_size_estimate_is_sane, at, fleet_of, frame, rows_of, session_options
 
 DAY_TOTALS = "day date, plant_id bigint, inverter_id string, actual_kwh double, expected_kwh double"
 FIRST_DAY = date(2024, 5, 1)
@@ -49,6 +50,19 @@ def test_refitting_equals_doing_it_by_hand(spark, data_root, awkward_dir):
     assert max(refits) > 1
 
 
+def test_refitting_goes_on_for_as_long_as_each_capacity_flags_one_more_day(spark):
+    # Day n has one weak calibration reading, and a ratio that falls under the threshold once n readings are gone.
+    strong = [1000 * (2 + step) for step in range(30)]
+    capacities = [np.quantile([1] * (8 - gone) + strong, 0.9) for gone in range(9)]
+    readings = [(1, "strong", at("00:00") + timedelta(minutes=step), 1, kw) for step, kw in enumerate(strong)]
+    readings.append((1, "strong", at("12:00"), 0.5, 1e6))
+    for day, capacity in enumerate(capacities[:8], start=2):
+        readings += [(1, "weak", at("12:00", day), 1, 1), (1, "weak", at("13:00", day), 0.5, 0.749 * 1.5 * capacity)]
+    refitted = refit_capacity_without_flags(fleet_of(spark, readings).day_sums)
+    assert rows_of(refitted) == [pytest.approx((1, capacities[0], capacities[8], 8, 30, 8))]
+    assert_size_estimate_is_sane(refitted)
+
+
 def test_least_squares_recovers_a_plant_and_gives_up_where_no_single_pair_fits(spark):
     def readings(plant, temperatures, kw_per_sun):
         suns = [0.7 + 0.05 * slot for slot in range(len(temperatures))]

@@ -16,7 +16,7 @@ from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach
 from heliofleet.scaling.running import with_earlier_max, with_earlier_sum, with_rank
 from heliofleet.scaling.sequences import find_gaps, find_runs, with_neighbours
-from tests.helpers import CLUSTER_SIZED, at, frame, rows_of, session_options
+from tests.helpers import CLUSTER_SIZED, assert_size_estimate_is_sane, at, frame, rows_of, session_options
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -173,7 +173,9 @@ def components_of(edges):
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = [f"n{number}" for number in random.Random(4).sample(range(120), 120)]
     edges = [*itertools.pairwise(chain), *(("z", f"leaf{number}") for number in range(50)), ("self", "self")]
-    assert rows_of(graphs.connected_components(frame(spark, "a string, b string", edges))) == components_of(edges)
+    found = graphs.connected_components(frame(spark, "a string, b string", edges))
+    assert rows_of(found) == components_of(edges)
+    assert_size_estimate_is_sane(found)
 
 
 @pytest.fixture(scope="module")
