@@ -72,7 +72,8 @@ def power_curves(scored: DataFrame) -> DataFrame:
 
 def inverter_day_detail(curves: DataFrame, inverter: str, day: date) -> DataFrame:
     """One inverter's :func:`power_curves` on one day, in time order."""
-    return curves.where((F.col("inverter_id") == inverter) & (F.col("day") == day)).orderBy("reading_time")
+    on_day = curves.where(f"day = DATE'{day.isoformat()}'")
+    return on_day.where(F.col("inverter_id") == inverter).orderBy("reading_time")
 
 
 def opening_selection(totals: DataFrame, plants: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
-from heliofleet.functions.times import DAY
 from heliofleet.operators import audits
 from heliofleet.operators.cleaning import dedup_generation
 from heliofleet.operators.reconciliation import reconcile_feed_with_store
@@ -17,15 +16,14 @@ from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.journal import finish_rewrite, upsert
-from heliofleet.sources.store import Reports, Store
+from heliofleet.sources.store import Reports, Store, checkpoint_with_days
 from heliofleet.tables import DAILY_PERFORMANCE, GENERATION, INVERTERS, QUARANTINE, WEATHER, Table
 
 
 def compare_with_store(generation_feed: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """A dry run before a merge: how the re-sent readings compare with the stored ones. Only their days are opened."""
-    firsts = dedup_generation(generation_feed).select(*GENERATION.key, "ac_power")
-    delivered = measure(firsts, days=f"collect_set({DAY})")
-    return reconcile_feed_with_store(delivered.rows, store.read(GENERATION, delivered.figures["days"]), settings)
+    delivered, days = checkpoint_with_days(dedup_generation(generation_feed).select(*GENERATION.key, "ac_power"))
+    return reconcile_feed_with_store(delivered, store.read(GENERATION, days), settings)
 
 
 def merge_late_readings(
@@ -103,18 +101,17 @@ def restate_daily_performance(
     key = list(DAILY_PERFORMANCE.key)
     values = f"struct({', '.join(name for name in DAILY_PERFORMANCE.columns if name not in key)})"
     published = output.read_or_empty(DAILY_PERFORMANCE).selectExpr(*key, f"{values} AS published")
-    changes = measure(
+    changes, days = checkpoint_with_days(
         _delivered_plants(delivery, store, settings)
         .daily_performance.join(published, key, "left")
         .where(f"NOT published <=> {values}")
-        .selectExpr(*DAILY_PERFORMANCE.columns, "if(published IS NULL, 'inserted', 'updated') AS change"),
-        days="collect_set(day)",
+        .selectExpr(*DAILY_PERFORMANCE.columns, "if(published IS NULL, 'inserted', 'updated') AS change")
     )
-    if changes.n_rows:
-        upsert(output, DAILY_PERFORMANCE, changes.rows.drop("change"), changes.figures["days"])
+    if days:
+        upsert(output, DAILY_PERFORMANCE, changes.drop("change"), days)
     return (
         output.read_or_empty(DAILY_PERFORMANCE)
-        .join(changes.rows.select(*key, "change"), key, "left")
+        .join(changes.select(*key, "change"), key, "left")
         .selectExpr(*DAILY_PERFORMANCE.columns, "coalesce(change, 'unchanged') AS change")
     )
 

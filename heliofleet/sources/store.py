@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.functions.times import DAY
-from heliofleet.scaling.checkpoints import scratch_folder
+from heliofleet.scaling.checkpoints import measure, scratch_folder
 from heliofleet.scaling.concurrency import together
 from heliofleet.sources import filesystem
 from heliofleet.tables import Table
@@ -44,9 +44,11 @@ class Store:
         reader = self.spark.read.schema(table.schema)
         if days is None or not table.by_day:
             return reader.parquet(path).selectExpr(*table.columns)
+        names = [day.isoformat() for day in days]
         if not filesystem.exists(self.spark, f"{path}/day=*"):
-            return self.read(table).where(F.expr(_day_of(table.columns)).isin(list(days)))
-        folders = f"{path}/day={{{','.join(day.isoformat() for day in days)}}}"
+            wanted = ", ".join(f"DATE'{name}'" for name in names) or "NULL"
+            return self.read(table).where(f"{_day_of(table.columns)} IN ({wanted})")
+        folders = f"{path}/day={{{','.join(names)}}}"
         if not days or not filesystem.exists(self.spark, folders):
             return self._empty(table)
         return reader.option("basePath", path).parquet(folders).selectExpr(*table.columns)
@@ -134,6 +136,13 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(row.day for row in days.collect())
 
 
+def checkpoint_with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The checkpointed ``rows`` and their :func:`days_of`, from a single pass."""
+    # Observed dates pass through Java's old calendar, which shifts those before 1583, so they travel as text.
+    measured = measure(rows, days=f"CAST(collect_set({_day_of(rows.columns)}) AS ARRAY<STRING>)")
+    return measured.rows, sorted(map(date.fromisoformat, measured.figures["days"]))
+
+
 def _day_of(columns: Sequence[str]) -> str:
     return "day" if "day" in columns else DAY
 

@@ -1,9 +1,9 @@
 """One alert for each lasting outage, kept current while readings stream in."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heliofleet.functions import solar
@@ -11,11 +11,10 @@ from heliofleet.functions.columns import named
 from heliofleet.functions.times import plus_seconds
 from heliofleet.operators.outages import INVERTER
 from heliofleet.operators.readings import join_weather
-from heliofleet.scaling.checkpoints import measure
 from heliofleet.scaling.sequences import BEFORE, SO_FAR, find_runs
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.journal import rewrite
-from heliofleet.sources.store import Store, days_of
+from heliofleet.sources.store import Store, checkpoint_with_days, days_of
 from heliofleet.streaming.runner import start
 from heliofleet.tables import INVERTERS, WEATHER, Table
 
@@ -53,21 +52,17 @@ def start_outage_alerts(
     earliest = f"slice(sort_array(flatten(collect_list(earliest))), 1, {n_alert})"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        readings = join_weather(batch, base.read(INVERTERS), base.read(WEATHER, days_of(batch)))
+        batch_days = days_of(batch)
+        readings = join_weather(batch, base.read(INVERTERS), base.read(WEATHER, batch_days))
         down = readings.where(solar.is_down(settings)).selectExpr("*", "array(reading_time) AS earliest")
-        new = measure(
-            find_runs(down, INVERTER, max_step_seconds=step, totals={"earliest": earliest}),
-            days="collect_set(CAST(last_time AS DATE))",
-            since=f"CAST({plus_seconds('min(first_time)', -step)} AS DATE)",
-            until=f"CAST({plus_seconds('max(last_time)', step)} AS DATE)",
-        )
-        if not new.n_rows:
+        runs = find_runs(down, INVERTER, max_step_seconds=step, totals={"earliest": earliest})
+        new, new_days = checkpoint_with_days(runs.selectExpr("*", "CAST(last_time AS DATE) AS day"))
+        if not new_days:
             return
-        in_reach = (F.col("day") >= new.figures["since"]) & (F.col("first_time").cast("date") <= new.figures["until"])
-        days = sorted({*new.figures["days"], *days_of(store.read_or_empty(OUTAGES).where(in_reach))})
+        days = sorted({*new_days, *days_of(_within_reach(store.read_or_empty(OUTAGES), batch_days, step))})
 
         def join_up(stored: DataFrame) -> DataFrame:
-            return _merge_outages(stored.drop("day").unionByName(new.rows), step, earliest)
+            return _merge_outages(stored.unionByName(new), step, earliest)
 
         days = rewrite(store, OUTAGES, join_up, days, batch_id)
         alerts = (
@@ -87,6 +82,13 @@ def start_outage_alerts(
     return start(generation, store, OUTAGE_ALERTS.name, apply_batch, every)
 
 
+def _within_reach(outages: DataFrame, days: list[date], step: int) -> DataFrame:
+    """The outages that a reading from the first to the last of ``days`` could touch."""
+    since = plus_seconds(f"TIMESTAMP_NTZ'{min(days)}'", -step)
+    until = plus_seconds(f"TIMESTAMP_NTZ'{max(days)} 23:59:59'", step)
+    return outages.where(f"day >= CAST({since} AS DATE) AND first_time <= {until}")
+
+
 def _merge_outages(outages: DataFrame, step: int, earliest: str) -> DataFrame:
     """Merge an inverter's outages that overlap or lie within ``step`` seconds of each other."""
     in_order = "PARTITION BY inverter_id ORDER BY first_time"

@@ -15,12 +15,12 @@ from heliofleet.functions.frames import union_all
 from heliofleet.functions.times import DAY, hour_start
 from heliofleet.operators import cleaning
 from heliofleet.operators.readings import PLANT_AND_TIME, pair_feeds
-from heliofleet.scaling.checkpoints import checkpoint, measure
+from heliofleet.scaling.checkpoints import checkpoint
 from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.journal import upsert
-from heliofleet.sources.store import Store
+from heliofleet.sources.store import Store, checkpoint_with_days
 from heliofleet.streaming.runner import start
 from heliofleet.tables import GENERATION, POWER_MEASURES, QUARANTINE, WEATHER, WEATHER_MEASURES, Table
 
@@ -128,9 +128,9 @@ def _ingest(store: Store, batch_id: int, **feeds: DataFrame) -> tuple[DataFrame,
 
     def keep_new(name: str, feed: DataFrame) -> tuple[DataFrame, list[date]]:
         dedup, table = CLEANERS[name]
-        firsts = measure(dedup(feed).drop("copies"), days=f"collect_set({DAY})")
-        store.append(table, store.absent(table, firsts.rows, firsts.figures["days"]))
-        return firsts.rows.select(*PLANT_AND_TIME), firsts.figures["days"]
+        firsts, days = checkpoint_with_days(dedup(feed).drop("copies"))
+        store.append(table, store.absent(table, firsts, days))
+        return firsts.select(*PLANT_AND_TIME), days
 
     set_aside = partial(store.replace_batch, QUARANTINE, cleaning.rejected_rows(**feeds), batch_id)
     _, *kept = together(store.spark, set_aside, *(partial(keep_new, name, feed) for name, feed in feeds.items()))

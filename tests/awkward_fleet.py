@@ -37,6 +37,12 @@ def write_awkward_fleet(folder: Path, seed: int = 7) -> str:
     generation_feed = _deliver(rng, new_generation + [row for row in generation if row[2] == "c"][-40:])
     weather_feed = _deliver(rng, new_weather)
     generation_feed.append((10**9, "9-3-2024 12:00", CLASHING, "m", 1.0, 1.0, 1.0, 1.0))
+    # Loggers whose clock was reset.
+    for minute in range(0, 60, 15):
+        generation.append((datetime(1, 1, 1, 0, minute), SMALL, "d", 0.0, 0.0, 0.0, 0.0))
+        weather.append((datetime(1, 1, 1, 0, minute), SMALL, 10.0, 20.0, 0.37))
+    generation_feed.append((10**9 + 1, "10-10-1582 12:00", NEW, "j", 31.0, 3.0, 1.0, 1.0))
+    weather_feed.append((10**9, "1582-10-10 12:00:00", NEW, 10.0, 20.0, 0.37))
     files = [
         *_export(rng, generation_feed, GENERATION_FEED, "Generation_Data"),
         *_export(rng, weather_feed, WEATHER_FEED, "Weather_Sensor_Data"),
