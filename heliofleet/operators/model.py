@@ -91,7 +91,11 @@ def capacity_of_days(sums: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def day_totals(sums: DataFrame, capacity: DataFrame | Measured, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each inverter's unrounded energies, losses and downtime per day, with the columns of ``capacity`` beside them."""
+    """The *day totals* that the loss and trend operators start from: the sums, scaled by the plant's capacity.
+
+    Adds the columns of ``capacity`` and, all unrounded, ``actual_kwh``, ``expected_kwh``, ``hours_down``, ``lost_kwh``
+    and ``lost_to_downtime_kwh``.
+    """
     return _totals(attach(sums, capacity, ["plant_id"]), "capacity_kw", settings)
 
 

@@ -16,6 +16,10 @@ def test_a_ready_made_query_is_stored_as_a_report(store, awkward_dir):
     assert store.report("table_counts").count() == 4
 
 
+def test_a_stream_with_nothing_to_read_just_ends(store, tmp_path):
+    assert main(["stream", str(tmp_path / "inbox"), store.root, "readings"]) == 0
+
+
 def test_a_refused_load_says_why_and_fails(store, awkward_dir, capsys):
     assert main(["load-feeds", awkward_dir, store.root, "--strict"]) == 1
     assert "bad_time" in capsys.readouterr().err
