@@ -1,7 +1,8 @@
 """Cutting lineage in the cluster's shared folder, so that intermediate results outlive any executor."""
 
 import tempfile
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,14 +15,17 @@ FIELD_BYTES = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may do without the setting. It gets a new folder, which goes when Spark ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="heliofleet-"))
+    context.setCheckpointDir(temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
@@ -59,12 +63,25 @@ class Measured:
     n_bytes: int
     figures: dict[str, Any]
 
+    def narrowed(self, rows: DataFrame) -> "Measured":
+        """Some of these rows or columns, for which the measured size is an upper bound."""
+        return replace(self, rows=rows)
+
 
 def measure(rows: DataFrame, **figures: str) -> Measured:
     """Checkpoint ``rows`` and take their size, and the aggregates in ``figures``, in the same pass."""
+    return _measure(rows, figures, checkpoint)
+
+
+def measure_table(rows: DataFrame, **figures: str) -> Measured:
+    """As :func:`measure`, but keeping the rows as a :func:`scratch_table`."""
+    return _measure(rows, figures, scratch_table)
+
+
+def _measure(rows: DataFrame, figures: dict[str, str], keep: Callable[[DataFrame], DataFrame]) -> Measured:
     observation = Observation()
     metrics = named(n_rows="count(*)", n_bytes=f"coalesce(sum({_row_bytes(rows.schema)}), 0)", **figures)
-    kept = checkpoint(rows.observe(observation, *metrics))
+    kept = keep(rows.observe(observation, *metrics))
     seen = observation.get
     return Measured(kept, seen["n_rows"], seen["n_bytes"], {name: seen[name] for name in figures})
 
