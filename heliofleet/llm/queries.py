@@ -9,10 +9,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofleet.llm import language, near_duplicates, packing, toxicity
+from heliofleet.llm import embeddings, language, near_duplicates, packing, toxicity, warc
+from heliofleet.llm.maintext import extraction
+from heliofleet.llm.pieces import coding
+from heliofleet.llm.pieces.vocabulary import read_vocabulary
+from heliofleet.scaling.checkpoints import scratch_folder
 
 TOXIC_FROM = 0.3
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +33,36 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder, file_name)
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+ranked AS (SELECT *, sha1(payload) AS hex, min(page_id) OVER (PARTITION BY payload) AS original FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + (CAST('0x' || substr(hex, 1 + place // 4 * 5, 5) AS BIGINT) >> (15 - place % 4 * 5)) % 32]
+        FOR place IN range(32)], '') AS payload_digest,
+    if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to,
+    CAST(NULL AS VARCHAR) AS error
+FROM ranked
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC archives, storing equal payloads once, and report each record as it is read back."""
+    folder = scratch_folder(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error"
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    model = extraction.train_extractor(extraction.composed_pages(spark))
+    pages = extraction.extract_main_text(read_table(spark, data_dir, "pages"), model)
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of them are held out of training, to measure accuracy on."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, of=3))
@@ -72,6 +107,35 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), rule)
 
 
+SIMILAR_EMBEDDINGS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0),
+links AS (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y ON x.vec_id != y.vec_id
+    WHERE CASE WHEN len(x.v) = len(y.v) THEN list_cosine_similarity(x.v, y.v) >= 0.95 END),
+reach(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reach JOIN links ON a = other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+    vec_id = min(other) AS kept
+FROM reach GROUP BY vec_id
+"""
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95 or more, its group, and whether it represents that group."""
+    return embeddings.embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def document_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives back its text."""
+    vocabulary = read_vocabulary(tokenizer_path(SENTENCEPIECE_MODEL, tokenizer_dir))
+    encoded = coding.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    return coding.decode_ids(encoded, vocabulary, into="decoded").selectExpr(
+        "doc_id", "CAST(size(ids) AS BIGINT) AS n_tokens", "ids", "decoded = nvl(text, '') AS round_trip"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     documents = read_table(spark, data_dir, "documents")
