@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.columns import named
-from heliofleet.llm.batches import offsets_of, per_text, share, struct_array, text_chunks, text_of, with_fields
+from heliofleet.llm.batches import mix, offsets_of, per_text, share, struct_array, text_chunks, text_of, with_fields
 from heliofleet.llm.blockmax import BlockMaxIndex, SparseRows
 from heliofleet.llm.words import count_pairs, fold, split_words
 from heliofleet.scaling.checkpoints import checkpoint
 
 # The beginnings of a word are terms too, so that an unseen inflection still meets its relatives.
-STEM_LENGTHS = (4, 5, 7)
-TERMS_PER_EXAMPLE = 12
+STEM_LENGTHS = (4, 5, 6, 7)
+TERMS_PER_EXAMPLE = 3
+# Every text also holds a constant term, which weighs as much as one rare word. It makes all harmless texts alike, and
+# lets a cosine tell a single mention of a word from a tirade.
+BACKGROUND_WEIGHT = 6.0
 CALIBRATION_FOLDS = 5
 EVIDENCE_EXAMPLES = 3
 
@@ -56,12 +59,12 @@ class Voters:
         self.doc_ids = examples.doc_ids[np.unique(places, return_index=True)[1]]
 
     def vectors(self, counts: SparseRows) -> SparseRows:
-        """Unit vectors of ``(1 + ln tf) * idf``. Every text also has one constant term, so harmless texts are alike."""
+        """Unit vectors of ``(1 + ln tf) * idf``, with the constant term last."""
         used = self.idf[counts.terms] > 0
         weights = (1 + np.log(counts.values[used])) * self.idf[counts.terms[used]]
         rows = np.concatenate([counts.rows[used], np.arange(counts.n_rows)])
         terms = np.concatenate([counts.terms[used], np.full(counts.n_rows, len(self.idf))])
-        weights = np.concatenate([weights, np.ones(counts.n_rows)])
+        weights = np.concatenate([weights, np.full(counts.n_rows, BACKGROUND_WEIGHT)])
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
         order = np.argsort(rows, kind="stable")
         return SparseRows(counts.n_rows, rows[order], terms[order], weights[order])
@@ -209,7 +212,7 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     return pa.array(sorted(row.term for row in best.collect()), pa.string())
 
 
-def _sure_share(n_toxic: np.ndarray | Column, n: np.ndarray | Column, z: float = 3.0) -> np.ndarray | Column:
+def _sure_share(n_toxic: np.ndarray | Column, n: np.ndarray | Column, z: float = 2.5) -> np.ndarray | Column:
     """Wilson's lower confidence bound for the toxic share of the ``n`` examples that hold a term."""
     return (n_toxic + z * z / 2 - z * (n_toxic * (n - n_toxic) / n + z * z / 4) ** 0.5) / (n + z * z)
 
@@ -217,16 +220,20 @@ def _sure_share(n_toxic: np.ndarray | Column, n: np.ndarray | Column, z: float =
 def _telling_terms(examples: Examples, n_terms: int, base_rate: float) -> np.ndarray:
     """Which terms are surely tied to toxicity, and among the strongest of some toxic example.
 
-    The second test keeps the many near copies of one toxic text from incriminating all of its harmless words.
+    The second test keeps the many near copies of one toxic text from incriminating all of its harmless words. Of terms
+    that occur in the very same examples, such as a word and its stem, only the first in sorted order counts.
     """
     counts = examples.counts
     rows, terms = counts.rows[examples.toxic[counts.rows]], counts.terms[examples.toxic[counts.rows]]
     n_toxic, n = np.bincount(terms, minlength=n_terms), np.bincount(counts.terms, minlength=n_terms)
-    # The more terms are tried, the surer each must be; a handful of examples can then still teach something.
-    strength = _sure_share(n_toxic, np.maximum(n, 1), z=min(3.0, np.log1p(n_terms) / 2.8))
-    order = np.lexsort((-strength[terms], rows))
+    holders, strength = np.zeros(n_terms, np.uint64), np.zeros(n_terms)
+    np.add.at(holders, counts.terms, mix((counts.rows + 1).astype(np.uint64)))
+    firsts = np.unique(holders, return_index=True)[1]
+    strength[firsts] = _sure_share(n_toxic, np.maximum(n, 1))[firsts]
+
+    strongest_first = terms[np.lexsort((-strength[terms], rows))]
     nominated = np.zeros(n_terms, bool)
-    nominated[terms[order][np.arange(len(rows)) - np.searchsorted(rows, rows) < TERMS_PER_EXAMPLE]] = True
+    nominated[strongest_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < TERMS_PER_EXAMPLE]] = True
     return nominated & (strength > base_rate + (1 - base_rate) / 4)
 
 
