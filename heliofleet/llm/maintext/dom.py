@@ -145,6 +145,8 @@ class _Builder:
                     self._start(tag, _KIND_OF_TAG[tag], flags, style, label)
                 elif tag == "a":
                     in_link = "href" in attributes.lower()
+                elif tag == "body" and label:
+                    self.nodes[self.open[0][1]][_LABEL] = label
         self._end("")
 
     def _read_tag(self, tag: str, attributes: str) -> tuple[int, int, int | None]:

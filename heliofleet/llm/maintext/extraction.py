@@ -28,7 +28,8 @@ def train_extractor(
 ) -> TreeModel:
     """Fit the potentials to pages whose ``html`` marks the article with ``data-label="content"``.
 
-    Any other ``data-label`` takes a part out again. Null pages teach nothing, and no pages raise ``ValueError``.
+    Any other ``data-label`` takes a part out again, and an element counts as content if it holds some. Null pages teach
+    nothing, and no pages raise ``ValueError``.
 
     Args:
         max_pages: The most pages to learn from, chosen by a hash of their markup.
@@ -44,7 +45,7 @@ def train_extractor(
                     "features": binary_rows(node_features(trees)),
                     "up": np.where(trees.parent < 0, 0, nodes - trees.parent),
                     "depth": trees.depth,
-                    "state": trees.label * (content_before[trees.end] > content_before[nodes]),
+                    "state": np.sign(content_before[trees.end] - content_before[nodes]),
                 }
             )
 

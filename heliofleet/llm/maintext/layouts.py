@@ -25,7 +25,6 @@ PARTS = {
     "thread": ("section", "comments discussion responses post-comments"),
     "comment": ("article", "comment comment-body reply item"),
 }
-LABEL_CONTENT, LABEL_BOILERPLATE = ' data-label="content"', ' data-label="boilerplate"'
 
 
 def labelled_page(seed: int) -> str:
@@ -43,36 +42,40 @@ class _Composer:
 
     def page(self) -> str:
         title = self.words(2, 10)
-        if self.chance(0.04):
-            return f"<div{LABEL_CONTENT}>{self.maybe(0.5, f'<h1>{title}</h1>')}{self.blocks()}</div>"
+        body = self.article(title) if self.chance(0.06) else self.sentence() if self.chance(0.01) else self.site(title)
+        head = self.maybe(0.9, f"<title>{title if self.chance(0.7) else self.words(2, 5)}</title>")
+        return f'{head}<body data-label="content">{body}</body>'
+
+    def site(self, title: str) -> str:
         after = self.some((0.45, self.thread()), (0.3, self.links()), (0.15, self.form()), (0.2, self.advert()))
         column = self.maybe(0.3, self.advert()) + self.maybe(0.2, self.menu()) + self.article(title) + after
         column = self.part("main", column) if self.chance(0.5) else column
         columns = self.random.sample([column, self.maybe(0.55, self.sidebar())], 2)
         middle = "".join(columns)
         if self.chance(0.12):
-            middle = f"<table><tr><td>{columns[0]}</td><td>{columns[1]}</td></tr></table>"
+            rim = '<tr data-label="boilerplate"><td>{}</td></tr>'
+            above, below = (self.maybe(0.5, rim.format(self.line(cue))) for cue in ("", "Copyright "))
+            middle = f"<table>{above}<tr><td>{columns[0]}</td><td>{columns[1]}</td></tr>{below}</table>"
         elif self.chance(0.4):
             middle = self.part("wrapper", middle)
         top = self.some((0.3, self.notice()), (0.6, self.masthead()), (0.8, self.menu()), (0.2, self.advert()))
         body = top + middle + self.maybe(0.85, self.footer()) + self.maybe(0.15, self.notice())
-        body = self.part("wrapper", body) if self.chance(0.3) else f"<form>{body}</form>" if self.chance(0.05) else body
-        return f"<title>{title if self.chance(0.7) else self.words(2, 5)}</title><body>{body}</body>"
+        return self.part("wrapper", body) if self.chance(0.3) else f"<form>{body}</form>" if self.chance(0.05) else body
 
     def article(self, title: str) -> str:
         tag = self.random.choice(["h1"] * 6 + ["h2"])
-        headline = self.maybe(0.85, f"<{tag}{LABEL_CONTENT}>{title}</{tag}>")
+        headline = self.maybe(0.85, f"<{tag}>{title}</{tag}>")
         if headline and self.chance(0.25):
-            headline = self.part("title", headline + self.maybe(0.3, f"<p>{self.sentence()}</p>"), LABEL_CONTENT)
+            headline = self.part("title", headline + self.maybe(0.3, f"<p>{self.sentence()}</p>"))
         body = self.blocks()
         if self.chance(0.4):
             sections = [self.maybe(0.6, f"<h2>{self.words(1, 6)}</h2>") + self.blocks() for _ in self.times(0, 2)]
             between = self.maybe(0.3, self.advert())
             body = between.join(self.part("body", section) for section in [body, *sections])
         closing = self.some((0.15, self.links()), (0.12, self.thread()), (0.06, self.footer()))
-        if self.chance(0.08):
-            return headline + self.part("article", body + closing, LABEL_CONTENT)
-        return self.part("article", headline + self.maybe(0.1, self.links()) + body + closing, LABEL_CONTENT)
+        if self.chance(0.2):
+            return headline + self.random.choice([body, self.part("article", body + closing)])
+        return self.part("article", headline + self.maybe(0.1, self.links()) + body + closing)
 
     def blocks(self) -> str:
         shape = self.random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
@@ -109,12 +112,14 @@ class _Composer:
         return self.boilerplate("sidebar", self.some((0.5, self.link_list(6)), (0.3, teasers), (0.4, about)) or about)
 
     def footer(self) -> str:
-        line = self.random.choice(["{}", "<p>{}</p>"]).format(self.maybe(0.7, "&copy; ") + self.sentence(30))
-        return self.boilerplate("footer", self.maybe(0.4, self.link_list(2)) + line)
+        return self.boilerplate("footer", self.maybe(0.4, self.link_list(2)) + self.line("&copy; "))
 
     def notice(self) -> str:
-        line = self.random.choice(["{}", "<p>{}</p>"]).format(self.maybe(0.5, "Cookies ") + self.sentence(30))
-        return self.boilerplate("notice", line + self.maybe(0.5, "<button>OK</button>"))
+        return self.boilerplate("notice", self.line("Cookies ") + self.maybe(0.5, "<button>OK</button>"))
+
+    def line(self, cue: str) -> str:
+        text = self.maybe(0.6, cue) + self.sentence(self.random.choice([4, 30]))
+        return self.random.choice([text, f"<p>{text}</p>"])
 
     def advert(self) -> str:
         pitch = self.random.choice([self.sentence(40), self.link(12), f"<p>{self.sentence(25)}</p>{self.link(3)}"])
@@ -135,7 +140,7 @@ class _Composer:
         return self.boilerplate("thread", heading + comments + self.maybe(0.3, self.form()))
 
     def boilerplate(self, part: str, inner: str) -> str:
-        return self.part(part, inner, LABEL_BOILERPLATE)
+        return self.part(part, inner, ' data-label="boilerplate"')
 
     def part(self, part: str, inner: str, label: str = "") -> str:
         (tag, names), markup = PARTS[part], self.markup
