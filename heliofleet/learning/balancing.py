@@ -1,62 +1,69 @@
-"""Scaling one small plant's expected energies to its actual totals per inverter and per day. Runs inside a task."""
+"""The arithmetic of one Newton step for a plant's day factors. It runs inside tasks.
+
+With every inverter's total met, the fitted day totals ``F`` answer a change of the log factors by the matrix
+``diag(F) - RᵀR``, where ``R`` has a row per inverter. A *summary* of some inverters is their ``F`` on top of their
+``R``. Summaries merge without loss, and a QR decomposition keeps ``R`` to at most one row per day.
+"""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 
-# The largest relative difference between a day's fitted and actual total that counts as balanced.
+# The largest relative difference between a day's fitted and actual total that counts as balanced, and the one that
+# does once rounding keeps further steps from lowering it.
 TOLERANCE = 1e-12
-MAX_STEPS = 1000
+ROUNDING_TOLERANCE = 1e-10
 
 
-def plant_day_factors(cells: pd.DataFrame) -> pd.DataFrame:
-    """The ``day_factor`` of each day in one plant's inverter-days, the largest being 1.
+def summarise(
+    inverters: np.ndarray, days: np.ndarray, actual: np.ndarray, expected: np.ndarray, log_factors: np.ndarray
+) -> np.ndarray:
+    """The summary of all the cells of some inverters. ``days`` are positions in ``log_factors``."""
+    rows = np.unique(inverters, return_inverse=True)[1]
+    logs = np.full((rows.max() + 1, len(log_factors)), -np.inf)
+    logs[rows, days] = np.log(expected) + log_factors[days]
+    shares = np.exp(logs - logs.max(axis=1, keepdims=True))
+    shares /= shares.sum(axis=1, keepdims=True)
+    totals = np.bincount(rows, actual)
+    return merge([np.vstack([totals @ shares, shares * np.sqrt(totals)[:, None]])])
 
-    Newton's method on the factors' logarithms, with every inverter's total met throughout. It needs only a few steps,
-    even where inverters are joined by nothing but a chain of single days.
-    """
-    inverter, _ = pd.factorize(cells["inverter_id"])
-    day, days = pd.factorize(cells["day"])
-    actual, expected = cells["actual_kwh"].to_numpy(), cells["expected_kwh"].to_numpy()
-    inverter_totals, day_totals = np.bincount(inverter, actual), np.bincount(day, actual)
 
-    def fit(factors: np.ndarray) -> np.ndarray:
-        scaled = expected * factors[day]
-        return scaled * (inverter_totals / np.bincount(inverter, scaled))[inverter]
+def merge(summaries: Iterable[np.ndarray]) -> np.ndarray:
+    """One summary for the inverters of several."""
+    fitted, roots = zip(*((summary[0], summary[1:]) for summary in summaries))
+    root = np.vstack(roots)
+    return np.vstack([sum(fitted), np.linalg.qr(root, "r") if len(root) > root.shape[1] else root])
 
-    def response(change: np.ndarray) -> np.ndarray:
-        """How the fitted day totals answer a small change of the log factors."""
-        offset = np.bincount(inverter, fitted * change[day]) / inverter_totals
-        return np.bincount(day, fitted * (change[day] - offset[inverter]))
 
-    factors = np.ones(len(days))
-    for _ in range(MAX_STEPS):
-        factors *= day_totals / np.bincount(day, fit(factors))
-        factors /= factors.max()
-        fitted = fit(factors)
-        fitted_totals = np.bincount(day, fitted)
-        if not np.abs(fitted_totals / day_totals - 1).max() > TOLERANCE:
-            return pd.DataFrame({"plant_id": cells["plant_id"].iloc[0], "day": days, "day_factor": factors})
-        step = _conjugate_gradients(response, day_totals - fitted_totals, fitted_totals)
-        # This damping lowers the convex objective at every step, so no line search is needed.
-        if reach := np.ptp(step):
-            factors *= np.exp((step - step.mean()) * np.log1p(reach) / reach)
-    raise ArithmeticError(f"The day factors of plant {cells['plant_id'].iloc[0]} did not converge.")
+def improve(
+    summary: np.ndarray, actual: np.ndarray, log_factors: np.ndarray, last_imbalance: float, n_passes: int
+) -> tuple[np.ndarray, float]:
+    """Better log factors and the imbalance of the given ones; or the given ones and 0, if they balance."""
+    fitted, root = summary[0], summary[1:]
+    pull = np.log(actual / fitted)
+    imbalance = np.abs(pull).max()
+    if not TOLERANCE < imbalance < np.inf or last_imbalance <= imbalance <= ROUNDING_TOLERANCE:
+        return log_factors, 0.0
+    # Far from balance, simply scaling each day to its total gains more than a damped Newton step can.
+    if imbalance > 1 and n_passes % 2 == 0:
+        return log_factors + pull, imbalance
+    step = _conjugate_gradients(lambda change: fitted * change - (root @ change) @ root, actual - fitted, fitted)
+    # This damping lowers the convex objective at every step, so no line search is needed.
+    reach = np.ptp(step)
+    return log_factors + (step - step.mean()) * (np.log1p(reach) / reach if reach else 1), imbalance
 
 
 def _conjugate_gradients(apply: Callable, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Roughly solve ``apply(x) = target`` for a positive semi-definite map whose diagonal is about ``scale``."""
     solution, residual, direction = np.zeros_like(target), target, target / scale
-    error = residual @ direction
-    good_enough = max(1e-6 * error, 1e-29 * scale.sum())
+    error, good_enough = residual @ direction, max(1e-6 * np.abs(direction).max(), TOLERANCE / 10)
     for _ in range(20 * len(target)):
-        if error <= good_enough:
+        if np.abs(residual / scale).max() <= good_enough:
             break
         # Days that share no inverter with the rest, or hardly any energy, have no curvature; a tiny ridge lends some.
-        applied = apply(direction) + 1e-14 * scale * direction
+        applied = apply(direction) + 1e-13 * scale * direction
         curvature = direction @ applied
         solution = solution + direction * error / curvature
         residual = residual - applied * error / curvature

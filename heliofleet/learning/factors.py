@@ -1,87 +1,115 @@
 """Splitting a plant's shortfall into a lasting factor per inverter and a shared factor per day."""
 
 import itertools
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
-from heliofleet.learning.balancing import TOLERANCE, plant_day_factors
+from heliofleet.learning.balancing import improve, merge, summarise
 from heliofleet.operators.model import INVERTER_DAY
 from heliofleet.operators.readings import PLANT_AND_DAY
 from heliofleet.scaling import limits
-from heliofleet.scaling.checkpoints import checkpoint, measure
+from heliofleet.scaling.checkpoints import Measured, measure_table, scratch_table
 from heliofleet.scaling.joins import attach
 
+# The most summaries that one task merges.
+FAN_IN = 8
+
+_STATE = "plant_id bigint, days array<int>, actual array<double>, log_factors array<double>, imbalance double"
+_SUMMARIES = f"{_STATE}, shard bigint, summary binary"
+
 
 def inverter_day_factors(totals: DataFrame) -> DataFrame:
     """Fit ``actual = expected * inverter_factor * day_factor`` so that each inverter's and each day's total is met.
 
     A weak inverter shows in its own factor; dust, curtailment or a bad sensor show in the day's, of which each
-    plant's largest is 1. A plant that is checked to be small is solved within one task, a large one by passes that
-    are spread over the cluster.
+    plant's largest is 1. Every plant is solved by Newton's method, which takes a handful of passes even where
+    inverters are joined by nothing but a chain of single days. In a pass, shards of whole inverters are summarised and
+    the summaries merged in a tree, so a task holds one shard or a few systems the size of the calendar.
     """
     cells = totals.where("actual_kwh > 0 AND expected_kwh > 0").select(*INVERTER_DAY, "actual_kwh", "expected_kwh")
-    large = measure(cells.groupBy("plant_id").count().where(f"count > {limits.group_rows(totals.sparkSession)}"))
+    plants = measure_table(_first_guess(cells), most_shards="nvl(max(shards), 1)")
+    most_shards = plants.figures["most_shards"]
+    shards = scratch_table(
+        attach(cells, plants.narrowed(plants.rows.select("plant_id", "shards")), ["plant_id"], "inner")
+        .groupBy("plant_id", *named(shard="pmod(xxhash64(inverter_id), shards)"))
+        .agg(*named(cells="collect_list(struct(inverter_id, unix_date(day) AS day, actual_kwh, expected_kwh))"))
+        .select("plant_id", "shard", *(f"cells.{name}" for name in cells.columns if name != "plant_id"))
+    )
+    balanced = []
+    for n_passes in itertools.count():
+        plants = measure_table(_next_factors(shards, plants, most_shards, n_passes), n_open="count_if(imbalance > 0)")
+        balanced.append(plants.rows.where("imbalance = 0"))
+        if not plants.figures["n_open"]:
+            break
     day_factors = (
-        attach(cells, large, ["plant_id"], "left_anti")
-        .groupBy("plant_id")
-        .applyInPandas(plant_day_factors, "plant_id bigint, day date, day_factor double")
+        union_all(balanced)
+        .selectExpr("plant_id", "array_max(log_factors) AS top", "days", "log_factors")
+        .selectExpr("plant_id", "top", "inline(arrays_zip(days, log_factors)) AS (day, log_factor)")
+        .selectExpr("plant_id", "date_from_unix_date(day) AS day", "exp(log_factor - top) AS day_factor")
     )
-    if large.n_rows:
-        day_factors = day_factors.unionByName(_scale_alternately(attach(cells, large, ["plant_id"], "left_semi")))
-    return _fit(cells, day_factors).select(*cells.columns, "fitted_kwh", "inverter_factor", "day_factor")
-
-
-def _fit(cells: DataFrame, day_factors: DataFrame) -> DataFrame:
-    """Given the day factors, the inverter factors that meet each inverter's total, and the fitted energy."""
     own_days = "OVER (PARTITION BY inverter_id)"
     return (
         attach(cells, day_factors, PLANT_AND_DAY, "inner")
         .selectExpr("*", f"sum(actual_kwh) {own_days} / sum(expected_kwh * day_factor) {own_days} AS inverter_factor")
         .selectExpr("*", "expected_kwh * inverter_factor * day_factor AS fitted_kwh")
+        .select(*cells.columns, "fitted_kwh", "inverter_factor", "day_factor")
     )
 
 
-def _scale_alternately(cells: DataFrame) -> DataFrame:
-    """Iterative proportional fitting: meet the inverter totals, then the day totals, until they balance."""
-    cells = checkpoint(cells)
-    days = cells.groupBy(*PLANT_AND_DAY).agg(
-        *named(day_factor="sum(actual_kwh) / sum(expected_kwh)", last_pull="0D", last_move="0D")
+def _first_guess(cells: DataFrame) -> DataFrame:
+    """One row per plant, with its days' plain ratios as their factors and its number of ``shards``."""
+    per_shard = limits.group_rows(cells.sparkSession)
+    return (
+        cells.groupBy(*PLANT_AND_DAY)
+        .agg(*named(actual="sum(actual_kwh)", guess="ln(sum(actual_kwh)) - ln(sum(expected_kwh))", n="count(*)"))
+        .groupBy("plant_id")
+        .agg(
+            *named(
+                calendar="sort_array(collect_list(struct(unix_date(day) AS day, actual, guess)))",
+                shards=f"ceil(sum(n) / {per_shard})",
+            )
+        )
+        .select(
+            "plant_id",
+            "shards",
+            *named(days="calendar.day", actual="calendar.actual", log_factors="calendar.guess", imbalance="1D"),
+        )
     )
-    settled = []
-    for n_passes in itertools.count():
-        step = measure(_next_factors(cells, days, n_passes), n_unbalanced="count_if(unbalanced)")
-        if step.figures["n_unbalanced"] < step.n_rows:
-            settled.append(step.rows.where("NOT unbalanced").select(*PLANT_AND_DAY, "day_factor"))
-        if not step.figures["n_unbalanced"]:
-            return union_all(settled)
-        days = step.rows.where("unbalanced").drop("unbalanced")
 
 
-def _next_factors(cells: DataFrame, days: DataFrame, n_passes: int) -> DataFrame:
-    """One pass. A day's ``pull`` is the log of the correction that would meet its total if nothing else moved.
+def _next_factors(shards: DataFrame, plants: Measured, most_shards: int, n_passes: int) -> DataFrame:
+    """One pass over the plants that are not balanced yet."""
 
-    Following the pull alone takes hundreds of passes where, say, a plant's inverters were replaced overnight. So it is
-    boosted by how little the last move relieved it (Barzilai and Borwein, 1988). The limit on a boosted move shrinks
-    fast enough for the plain iteration, which always converges, to prevail in the end.
-    """
-    plant = "OVER (PARTITION BY plant_id)"
-    relief = "(last_pull - pull)"
-    boost = f"try_divide(sum(weight * last_move * {relief}) {plant}, sum(weight * {relief} * {relief}) {plant})"
-    imbalance = f"nanvl(max(abs(pull)) {plant}, 0)"
-    limited = f"greatest(least(coalesce({boost}, 1), {0.5 / (1 + n_passes / 50) ** 2}D / {imbalance}), 1)"
-    unbalanced = f"{imbalance} > {TOLERANCE}D"
-    return (
-        _fit(cells, days)
-        .groupBy(*days.columns)
-        .agg(*named(pull="log1p(sum(actual_kwh - fitted_kwh) / sum(fitted_kwh))", weight="sum(actual_kwh)"))
-        .selectExpr("*", f"{unbalanced} AS unbalanced", f"pull * if({unbalanced}, {limited}, 1) AS move")
-        .selectExpr(
-            *PLANT_AND_DAY,
-            f"day_factor * exp(move) / max(day_factor * exp(move)) {plant} AS day_factor",
-            "pull AS last_pull",
-            "move AS last_move",
-            "unbalanced",
-        )
-    )
+    def summarise_shards(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            frame["summary"] = [
+                summarise(
+                    row.inverter_id, row.days.searchsorted(row.day), row.actual_kwh, row.expected_kwh, row.log_factors
+                ).tobytes()
+                for row in frame.itertuples()
+            ]
+            yield frame.drop(columns=["inverter_id", "day", "actual_kwh", "expected_kwh"])
+
+    def merged(frame: pd.DataFrame) -> np.ndarray:
+        return merge(np.frombuffer(summary).reshape(-1, len(frame.days[0])) for summary in frame.summary)
+
+    def merge_shards(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame[:1].assign(summary=[merged(frame).tobytes()])
+
+    def step(frame: pd.DataFrame) -> pd.DataFrame:
+        plant = frame.iloc[0]
+        log_factors, imbalance = improve(merged(frame), plant.actual, plant.log_factors, plant.imbalance, n_passes)
+        return frame[:1].drop(columns=["shard", "summary"]).assign(log_factors=[log_factors], imbalance=imbalance)
+
+    unbalanced = plants.narrowed(plants.rows.where("imbalance > 0").drop("shards"))
+    summaries = attach(shards, unbalanced, ["plant_id"], "inner", "shard").mapInPandas(summarise_shards, _SUMMARIES)
+    while most_shards > FAN_IN:
+        fewer = summaries.selectExpr("* EXCEPT (shard)", f"shard DIV {FAN_IN} AS shard")
+        summaries = fewer.groupBy("plant_id", "shard").applyInPandas(merge_shards, _SUMMARIES)
+        most_shards /= FAN_IN
+    return summaries.groupBy("plant_id").applyInPandas(step, _STATE)
