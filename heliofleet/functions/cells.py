@@ -1,10 +1,23 @@
-"""Reading the text of a CSV cell as a value."""
+"""Cutting a CSV line into cells, and reading the text of a cell as a value."""
 
 # What loggers and spreadsheets write for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 INTEGER = r"^ *[+-]?\d+ *\z"
 DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+
+
+def split(line: str) -> str:
+    """The line's cells with their quotes, however many they are. A line without quotes takes the far cheaper way."""
+    quoted = f"""regexp_extract_all(',' || {line}, r',((?:"{QUOTED_TEXT})?+[^,]*+)')"""
+    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
+
+
+def unquoted(cell: str) -> str:
+    """The text of one of the cells of :func:`split`."""
+    inner = f"""regexp_extract({cell}, r'^"({QUOTED_TEXT})')"""
+    return f"""if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""
 
 
 def is_missing(cell: str) -> str:

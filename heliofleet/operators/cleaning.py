@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
 from heliofleet.functions.times import parse_time
+from heliofleet.scaling.checkpoints import scratch_table
 from heliofleet.scaling.joins import attach
 from heliofleet.scaling.quantiles import exact_quantile
 from heliofleet.settings import DEFAULTS, Settings
@@ -26,6 +27,8 @@ AC_DC_RATIO = "CASE WHEN nanvl(dc_power, NULL) > 0 THEN nanvl(ac_power / dc_powe
 
 def normalize_times(feed: DataFrame) -> DataFrame:
     """Add ``reading_time`` to either feed, and the ``problem`` that keeps a row from being loaded, if any."""
+    if _is_parsed(feed):
+        return feed
     rules = {"bad_time": "reading_time", "no_plant": "plant_id", "no_inverter": "source_key"}
     present = {*feed.columns, "reading_time"}
     problem = " ".join(f"WHEN {column} IS NULL THEN '{name}'" for name, column in rules.items() if column in present)
@@ -34,6 +37,15 @@ def normalize_times(feed: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", f"CASE {problem} END AS problem")
 
 
+def stage_feed(feed: DataFrame) -> DataFrame:
+    """The feed after :func:`normalize_times`, stored so that any number of steps can read it without parsing again."""
+    return feed if _is_parsed(feed) else scratch_table(normalize_times(feed))
+
+
+def _is_parsed(feed: DataFrame) -> bool:
+    return {"reading_time", "problem"} <= set(feed.columns)
+
+
 def usable_rows(feed: DataFrame) -> DataFrame:
     """The feed's rows that have a readable time and their ids, with ``reading_time``."""
     return normalize_times(feed).where("problem IS NULL").drop("problem")

@@ -7,12 +7,14 @@ calibration and all daily analyses from a single pass over the readings.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
-from heliofleet.functions.times import DAY
-from heliofleet.operators.readings import label_readings
-from heliofleet.scaling.checkpoints import Measured, checkpoint
+from heliofleet.functions.frames import union_all
+from heliofleet.operators.readings import by_inverter_day, daylight_readings, label_readings
+from heliofleet.scaling import limits
+from heliofleet.scaling.checkpoints import Measured, checkpoint, scratch_table
 from heliofleet.scaling.joins import SHARD, attach
 from heliofleet.scaling.quantiles import exact_quantile
 from heliofleet.settings import DEFAULTS, Settings
@@ -72,6 +74,32 @@ def score_readings(
     return label_readings(generation, inverters, expected_power(weather, capacity, settings), settings)
 
 
+def pair_with_expected_power(
+    generation: DataFrame,
+    inverters: DataFrame,
+    weather: DataFrame,
+    performance: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Every daylight reading with the ``expected_ac`` that ``performance`` holds for it, and whether it is ``scored``.
+
+    Unless ``performance`` is small enough to broadcast, the two tables are stacked and go through the joins together.
+    The layout that brings a reading to its weather then also brings it to its expected power and to its day's sums.
+    """
+    if limits.is_broadcast_by_spark(performance):
+        marked = F.broadcast(performance.selectExpr("*", "true AS scored"))
+        readings = daylight_readings(generation, inverters, weather, settings)
+        return readings.join(marked, ["reading_time", "inverter_id"], "left").fillna({"scored": False})
+    stacked = [
+        generation.selectExpr("reading_time", "inverter_id", "ac_power", "true AS measured"),
+        performance.selectExpr("reading_time", "inverter_id", "expected_ac AS stored_ac", "false AS measured"),
+    ]
+    both, day = by_inverter_day(daylight_readings(union_all(stacked), inverters, weather, settings))
+    same_reading = f"OVER (PARTITION BY reading_time, {', '.join(day)})"
+    paired = named(expected_ac=f"max(stored_ac) {same_reading}", scored=f"NOT min(measured) {same_reading}")
+    return both.select("*", *paired).where("measured").drop("measured", "stored_ac")
+
+
 def day_sums(readings: DataFrame, settings: Settings = DEFAULTS, with_calibration: bool = False) -> DataFrame:
     """Additive sums of the daylight readings per inverter and day, with the model's share given per kW of capacity.
 
@@ -86,7 +114,7 @@ def day_sums(readings: DataFrame, settings: Settings = DEFAULTS, with_calibratio
 
 
 def capacity_of_days(sums: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """:func:`plant_capacity` from checkpointed :func:`day_sums` that carry their calibration readings."""
+    """:func:`plant_capacity` from stored :func:`day_sums` that carry their calibration readings."""
     return fit_capacity(sums.selectExpr("plant_id", "explode(implied_kw) AS implied_kw"), settings)
 
 
@@ -109,7 +137,7 @@ def score_with_stored_capacity(readings: DataFrame, stored: DataFrame, settings:
 
     Only a plant without a stored capacity is calibrated on the new readings.
     """
-    sums = checkpoint(day_sums(readings, settings, with_calibration=True))
+    sums = scratch_table(day_sums(readings, settings, with_calibration=True))
     capacity = (
         stored.selectExpr("plant_id", "capacity_kw AS stored_kw")
         .join(capacity_of_days(sums, settings), "plant_id", "full")
@@ -144,10 +172,8 @@ def _sums(modelled: str, settings: Settings) -> dict[str, str]:
 
 
 def _per_day(readings: DataFrame, sums: dict[str, str]) -> DataFrame:
-    # Readings that are laid out by day already are grouped by that very layout, which saves the shuffle.
-    layout = [name for name in ("day", SHARD) if name in readings.columns] or named(day=DAY)
-    # When the aggregate has to sort, it compares a prefix of the first key; the most selective key therefore leads.
-    return readings.groupBy("inverter_id", *layout, "plant_id").agg(*named(**sums)).drop(SHARD)
+    dated, day = by_inverter_day(readings)
+    return dated.groupBy(*day).agg(*named(**sums)).drop(SHARD)
 
 
 def _totals(sums: DataFrame, scale: str, settings: Settings) -> DataFrame:

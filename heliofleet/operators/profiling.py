@@ -50,7 +50,8 @@ def profile_exports(exports: Exports) -> DataFrame:
     # Tallying by inverter first gives the exact inverter count from the same pass, and splits up a large file.
     tallies = (
         exports.rows("SOURCE_KEY")
-        .selectExpr("file_name", f"{cells.typed('SOURCE_KEY', 'string')} AS sender", "posexplode(cells) AS (at, cell)")
+        .selectExpr("file_name", f"{cells.typed('SOURCE_KEY', 'string')} AS sender", "posexplode(cells) AS (at, raw)")
+        .selectExpr("*", f"{cells.unquoted('raw')} AS cell")
         .groupBy("file_name", "at", "sender")
         .agg(
             *named(
@@ -96,23 +97,16 @@ def profile_exports(exports: Exports) -> DataFrame:
 
 
 def preview_exports(exports: Exports, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of every file in file order, one output row per cell.
-
-    Spark applies the limit in each task before the shuffle, so a large file sends only a few rows.
-    """
-    first_rows = (
-        exports.rows()
-        .selectExpr("*", "row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS row_no")
-        .where(f"row_no <= {n}")
-    )
+    """The first ``n`` rows of every file in file order, one output row per cell."""
     return (
-        first_rows.join(exports.headers(), "file_name")
+        exports.first_rows(n)
+        .join(exports.headers(), "file_name")
         .selectExpr("file_name", "row_no", "cells", "posexplode(column_names) AS (at, column_name)")
         .selectExpr(
             "file_name",
             "row_no",
             "at + 1 AS column_no",
             "column_name",
-            f"{cells.typed('get(cells, at)', 'string')} AS cell",
+            f"{cells.typed(cells.unquoted('get(cells, at)'), 'string')} AS cell",
         )
     )

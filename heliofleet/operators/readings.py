@@ -7,13 +7,30 @@ from heliofleet.functions import solar
 from heliofleet.functions.columns import named
 from heliofleet.functions.times import DAY
 from heliofleet.scaling import limits
-from heliofleet.scaling.checkpoints import FIELD_BYTES
-from heliofleet.scaling.joins import salted_join
+from heliofleet.scaling.checkpoints import FIELD_BYTES, scratch_table
+from heliofleet.scaling.joins import SHARD, salted_join
 from heliofleet.settings import DEFAULTS, Settings
 
 PLANT_AND_TIME = ["plant_id", "reading_time"]
 PLANT_AND_DAY = ["plant_id", "day"]
-TYPICAL_DAY_READINGS = 96
+
+
+def with_plants(
+    rows: DataFrame,
+    inverters: DataFrame,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    time: str = "reading_time",
+) -> DataFrame:
+    """Join the inverters onto rows with an ``inverter_id`` and a ``time``, without sending one inverter to one task.
+
+    If the inverters are too many to broadcast, each one's rows are counted, unless ``sizes`` holds that ``count``
+    already, and the busy ones are salted.
+    """
+    if limits.is_broadcast_by_spark(inverters):
+        return rows.join(inverters, "inverter_id", how)
+    sizes = rows.groupBy("inverter_id").count() if sizes is None else sizes
+    return salted_join(rows, inverters, ["inverter_id"], how, time, sizes).drop(SHARD)
 
 
 def join_weather(generation: DataFrame, inverters: DataFrame, weather: DataFrame) -> DataFrame:
@@ -25,7 +42,7 @@ def join_weather(generation: DataFrame, inverters: DataFrame, weather: DataFrame
     keys = ["reading_time", "plant_id", "inverter_id"]
     joined = [name for name in (*weather.columns, *inverters.columns) if name not in keys]
     return (
-        generation.join(inverters, "inverter_id")
+        with_plants(generation, inverters)
         .join(weather, PLANT_AND_TIME)
         .selectExpr(*keys, "dc_power", "ac_power", "daily_yield", *joined)
     )
@@ -38,24 +55,38 @@ def join_weather_by_day(
 
     A shuffle by plant and time scatters an inverter's day over as many tasks as it has readings, so the sums would
     have to shuffle every reading once more. Here, weather that is too large to broadcast is packed into one row per
-    plant and day, and joined by those. Each inverter-day then lies whole in one task, and a large plant is salted.
+    plant and day, and joined by those. Each inverter-day then lies whole in one task, and a plant's day is salted by
+    its counted rows.
     """
-    power = generation.join(inverters, "inverter_id", how)
-    weather_bytes = weather.count() * FIELD_BYTES * (len(weather.columns) + 1)
-    if weather_bytes <= limits.broadcast_bytes(weather.sparkSession):
-        return power.join(F.broadcast(weather), PLANT_AND_TIME, how)
+    spark, row_bytes = weather.sparkSession, FIELD_BYTES * (len(weather.columns) + 1)
+    if weather.count() * row_bytes <= limits.broadcast_bytes(spark):
+        return with_plants(generation, inverters, how).join(F.broadcast(weather), PLANT_AND_TIME, how)
+
+    dated = generation.selectExpr("*", f"{DAY} AS day")
+    counts, total = scratch_table(dated.groupBy("inverter_id", "day").count()), named(count="sum(count)")
+    power = with_plants(dated, inverters, how, counts.groupBy("inverter_id").agg(*total))
+    sizes = counts.join(inverters, "inverter_id").groupBy(*PLANT_AND_DAY).agg(*total)
 
     measures = ", ".join(name for name in weather.columns if name not in PLANT_AND_TIME)
     by_time = f"map_from_entries(collect_list((reading_time, struct({measures}))))"
     days = weather.groupBy("plant_id", *named(day=DAY)).agg(*named(by_time=by_time))
-    sizes = inverters.groupBy("plant_id").agg(*named(count=f"count(*) * {TYPICAL_DAY_READINGS}"))
-    joined = salted_join(power.selectExpr("*", f"{DAY} AS day"), days, PLANT_AND_DAY, how, "inverter_id", sizes)
+    joined = salted_join(power, days, PLANT_AND_DAY, how, "inverter_id", sizes)
     looked_up = joined.selectExpr("* EXCEPT (by_time)", "explode_outer(array(by_time[reading_time])) AS found")
     if how == "inner":
         looked_up = looked_up.where("found IS NOT NULL")
     return looked_up.selectExpr("* EXCEPT (found)", "found.*")
 
 
+def by_inverter_day(readings: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The readings with their ``day``, and the columns that group them by inverter and day.
+
+    For readings from :func:`join_weather_by_day`, these include the ones of its layout, which saves a shuffle.
+    """
+    dated = readings if "day" in readings.columns else readings.selectExpr("*", f"{DAY} AS day")
+    # When an aggregate has to sort, it compares a prefix of the first key; the most selective key therefore leads.
+    return dated, [name for name in ("inverter_id", "day", SHARD, "plant_id") if name in dated.columns]
+
+
 def label_status(joined: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``status``: ``down`` for no power in sunshine, ``suspect`` for power in the dark, else ``ok``."""
     return joined.selectExpr("*", f"{solar.status(settings)} AS status")

@@ -13,7 +13,7 @@ from heliofleet.scaling.checkpoints import checkpoint, measure
 from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach
 from heliofleet.settings import DEFAULTS, Settings
-from heliofleet.sources.journal import NEW_PLANTS, Entry, Journal, days_in
+from heliofleet.sources.journal import NEW_PLANTS, Entry, Journal
 from heliofleet.sources.store import Reports, Store, days_of
 from heliofleet.tables import BASE_TABLES, GENERATION, INVERTERS, PLANTS, WEATHER, Table
 
@@ -75,7 +75,7 @@ def _outcomes(sightings: DataFrame, store: Store) -> DataFrame:
 def _publish(store: Store, journal: Journal, entry: Entry, resuming: bool) -> None:
     def append(table: Table) -> None:
         rows = journal.staged(table)
-        store.append(table, store.absent(table, rows, days_in(entry)) if resuming else rows)
+        store.append(table, store.absent(table, rows) if resuming else rows)
 
     together(store.spark, *(partial(append, table) for table in BASE_TABLES))
     journal.mark_published(entry)

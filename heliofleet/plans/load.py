@@ -1,14 +1,15 @@
 """Full loads: from raw feeds or CSV exports to the four base tables."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
 from heliofleet.operators import audits, cleaning, profiling
-from heliofleet.operators.readings import PLANT_AND_TIME, join_weather
-from heliofleet.scaling.checkpoints import checkpoint, scratch_table
+from heliofleet.operators.readings import PLANT_AND_TIME, join_weather, with_plants
+from heliofleet.scaling.checkpoints import checkpoint
 from heliofleet.scaling.concurrency import together
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.exports import Exports
@@ -39,24 +40,26 @@ def clean_feeds(
 ) -> Delivery:
     """Repair, conform and deduplicate the feeds, and derive the two dimensions from them.
 
+    Each feed is read and parsed once, into the only copy that is staged.
+
     Args:
         strict: Raise ``ConstraintError`` over an unusable row or an inverter under two plants, instead of setting the
             row aside and taking the plant that came first.
     """
+    spark = generation_feed.sparkSession
+    generation_feed, weather_feed = together(
+        spark, partial(cleaning.stage_feed, generation_feed), partial(cleaning.stage_feed, weather_feed)
+    )
     if strict:
         audits.enforce(audits.audit_feed_constraints(generation_feed, weather_feed))
-    misscaled = checkpoint(cleaning.misscaled_plants(generation_feed, settings))
-    repaired_feed = cleaning.repair_dc_scale(generation_feed, misscaled, settings)
-
-    def keep(rows: DataFrame) -> DataFrame:
-        return scratch_table(rows.drop("arrival_id", "copies"))
-
-    generation, weather, sightings = together(
-        generation_feed.sparkSession,
-        lambda: keep(cleaning.dedup_generation(repaired_feed)),
-        lambda: keep(cleaning.dedup_weather(weather_feed)),
+    misscaled, sightings = together(
+        spark,
+        lambda: checkpoint(cleaning.misscaled_plants(generation_feed, settings)),
         lambda: checkpoint(cleaning.inverter_sightings(generation_feed)),
     )
+    repaired_feed = cleaning.repair_dc_scale(generation_feed, misscaled, settings)
+    generation = cleaning.dedup_generation(repaired_feed).drop("arrival_id", "copies")
+    weather = cleaning.dedup_weather(weather_feed).drop("arrival_id", "copies")
     inverters = cleaning.build_inverters(sightings)
     tables = {PLANTS: cleaning.build_plants(inverters), INVERTERS: inverters, GENERATION: generation, WEATHER: weather}
     rejects = cleaning.rejected_rows(generation=generation_feed, weather=weather_feed)
@@ -90,7 +93,7 @@ def load_exports(folder: str, store: Store, settings: Settings = DEFAULTS, stric
     """:func:`load_feeds` for the CSV exports in ``folder``, with five joined readings to look at."""
 
     def read(feed: str) -> DataFrame:
-        return scratch_table(Exports.read(store.spark, folder, [feed]).in_arrival_order().feed(feed))
+        return Exports.read(store.spark, folder, [feed]).numbered_feed(feed, cleaning.stage_feed)
 
     feeds = together(store.spark, lambda: read("generation"), lambda: read("weather"))
     reports = load_feeds(*feeds, store, settings, strict)
@@ -177,8 +180,7 @@ def control_totals(store: Store) -> DataFrame:
 def loaded_generation(store: Store) -> DataFrame:
     """The store's generation rows with their plant, and whether that plant has weather for their time."""
     return (
-        store.read(GENERATION)
-        .join(store.read(INVERTERS), "inverter_id", "left")
+        with_plants(store.read(GENERATION), store.read(INVERTERS), "left")
         .join(store.read(WEATHER).selectExpr(*PLANT_AND_TIME, "true AS has_weather"), PLANT_AND_TIME, "left")
         .selectExpr(*GENERATION.key, "plant_id", *cleaning.POWER_MEASURES, "has_weather IS NOT NULL AS has_weather")
     )

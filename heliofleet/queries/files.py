@@ -8,6 +8,7 @@ from heliofleet.plans.run_all import run_all
 from heliofleet.queries.loads import over_loaded_feeds
 from heliofleet.queries.losses import FLEET_FINDINGS_SQL
 from heliofleet.scaling.checkpoints import scratch_folder
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.archive import unpack_files
 from heliofleet.sources.exports import Exports
 from heliofleet.sources.store import Store
@@ -80,7 +81,7 @@ def over_files(sql: str) -> str:
 def read_generation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plants' generation files as one typed table, with columns bound by header name."""
     exports = Exports.read(spark, restore_exports(spark, data_dir), ["generation"])
-    return exports.feed("generation").drop("line_no", "arrival_id")
+    return exports.feed("generation")
 
 
 GENERATION_FILE_ROWS_SQL = f"SELECT * EXCLUDE (arrival_id) FROM ({_GENERATION_FILES})"
@@ -89,7 +90,7 @@ GENERATION_FILE_ROWS_SQL = f"SELECT * EXCLUDE (arrival_id) FROM ({_GENERATION_FI
 def read_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plants' weather files as one typed table, with columns bound by header name."""
     exports = Exports.read(spark, restore_exports(spark, data_dir), ["weather"])
-    return exports.feed("weather").drop("line_no", "arrival_id")
+    return exports.feed("weather")
 
 
 WEATHER_FILE_ROWS_SQL = f"SELECT * EXCLUDE (arrival_id) FROM ({_WEATHER_FILES})"
@@ -131,10 +132,10 @@ def preview_plant_files(spark: SparkSession, data_dir: str) -> DataFrame:
 FILE_PREVIEWS_SQL = f"SELECT * FROM ({_CELLS}) WHERE row_no BETWEEN 1 AND 5"
 
 
-def load_plant_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_plant_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the load job on the files, and return the written generation rows with their plant and weather cover."""
     store = Store.scratch(spark)
-    load.load_exports(restore_exports(spark, data_dir), store)
+    load.load_exports(restore_exports(spark, data_dir), store, settings)
     return load.loaded_generation(store)
 
 
@@ -148,9 +149,9 @@ LOADED_GENERATION_SQL = over_files(
 )
 
 
-def run_all_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_from_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the whole chain on the files, and return the key findings per plant."""
-    return run_all(restore_exports(spark, data_dir), Store.scratch(spark))
+    return run_all(restore_exports(spark, data_dir), Store.scratch(spark), settings)
 
 
 FINDINGS_FROM_FILES_SQL = over_files(over_loaded_feeds(FLEET_FINDINGS_SQL))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.scaling import limits
-from heliofleet.scaling.checkpoints import Measured, checkpoint, measure
+from heliofleet.scaling.checkpoints import Measured, measure
 
 SHARD = "_shard"
 
@@ -56,10 +56,12 @@ def salted_join(
         .limit(MAX_SALTED_KEYS)
         .selectExpr(*sized_keys, f"CAST(least(ceil(count / {per_shard}), {MAX_SHARDS}) AS INT) AS _shards")
     )
-    hot = F.broadcast(checkpoint(heaviest))
+    hot = measure(heaviest)
 
     def with_shard(side: DataFrame, shard: str) -> DataFrame:
-        return side.join(hot, sized_keys, "left").withColumn(SHARD, F.expr(shard)).drop("_shards")
+        if hot.n_rows:
+            return side.join(F.broadcast(hot.rows), sized_keys, "left").withColumn(SHARD, F.expr(shard)).drop("_shards")
+        return side.withColumn("_shards", F.lit(1)).withColumn(SHARD, F.expr(shard)).drop("_shards")
 
     # Rows with a null key match nothing, so they can go to any shard.
     shards = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {MAX_SHARDS}, coalesce(_shards, 1))"
@@ -68,9 +70,9 @@ def salted_join(
     return dealt.join(copied, [*keys, SHARD], how)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame | Measured) -> DataFrame:
     """``rows``, computed and marked for broadcast if they turn out small. Spark cannot tell that of an aggregate."""
-    measured = measure(rows)
+    measured = rows if isinstance(rows, Measured) else measure(rows)
     return F.broadcast(measured.rows) if _fits_broadcast(measured) else measured.rows
 
 

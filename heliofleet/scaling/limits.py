@@ -1,6 +1,6 @@
 """Size limits, read from the session. They choose how a result is computed and never change the result."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.heliofleet.broadcastBytes"
 GROUP_ROWS = "spark.heliofleet.groupRows"
@@ -14,3 +14,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def group_rows(spark: SparkSession) -> int:
     """The number of rows beyond which one key's work is split over several tasks."""
     return int(spark.conf.get(GROUP_ROWS, "200000"))
+
+
+def is_broadcast_by_spark(table: DataFrame) -> bool:
+    """Whether Spark, going by the size of the table's files, will broadcast it unasked. This runs no job."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

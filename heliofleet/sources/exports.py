@@ -4,7 +4,7 @@ Spark's CSV source applies a single header to all files of a scan, and plants or
 files are scanned as lines, which keeps large files splittable, and each line is joined to its own file's header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from heliofleet.functions import cells
 from heliofleet.functions.columns import named
-from heliofleet.scaling.checkpoints import checkpoint, measure
+from heliofleet.scaling.checkpoints import Measured, measure, scratch_table
 from heliofleet.scaling.joins import attach
 from heliofleet.scaling.running import with_earlier_sum
 from heliofleet.tables import GENERATION_FEED, WEATHER_FEED
@@ -24,6 +24,8 @@ FEED_TABLES = {"generation": GENERATION_FEED, "weather": WEATHER_FEED}
 FEEDS = tuple(FEED_TABLES)
 FEED_OF_FILE = f"if(endswith(file_name, '{FILE_SUFFIXES['generation']}.csv'), 'generation', 'weather')"
 
+_COLUMN_NAMES = f"transform({cells.split('header')}, cell -> {cells.unquoted('cell')})"
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """The lines of the folder's exports, as a batch or a stream. Files with other names are not opened."""
@@ -41,15 +43,14 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, feeds: S
 
 @dataclass(frozen=True)
 class Exports:
-    """The lines of a set of exports, and for each block of a file its header and its place in the file.
+    """The lines of a set of exports, which are scanned anew for each use and never copied.
 
     Attributes:
-        width: The number of columns of the widest header.
+        first_lines: For each file that is not empty, its ``header`` line and how often that occurs, as ``n_headers``.
     """
 
     lines: DataFrame
-    blocks: DataFrame
-    width: int
+    first_lines: Measured
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS) -> "Exports":
@@ -57,85 +58,121 @@ class Exports:
         return cls.of(scan_lines(spark.read, folder, feeds))
 
     @classmethod
-    def of(cls, scanned: DataFrame) -> "Exports":
-        """The exports behind :func:`scan_lines`. The files are read once, which also pins the order of their lines."""
-        lines = checkpoint(scanned.withColumn("position", F.monotonically_increasing_id()))
-        in_file = "PARTITION BY file_name"
-        blocks = measure(
-            lines.groupBy("file_name", "block_start")
-            .agg(*named(start="min(position)", n_lines="count(*)", top="min(if(line != '', (position, line), NULL))"))
-            .selectExpr(
-                "*",
-                f"sum(n_lines) OVER ({in_file} ORDER BY block_start) - n_lines AS lines_before",
-                f"min_by(top, if(top IS NULL, NULL, block_start)) OVER ({in_file}) AS header",
-            )
-            .selectExpr("* EXCEPT (top)", "lines_before AS arrivals_before"),
-            width=f"max({_cell_count('header.line')})",
-        )
-        return cls(lines, blocks.rows, max(blocks.figures["width"] or 0, 1))
-
-    def in_arrival_order(self) -> "Exports":
-        """The same exports, with each feed's ``arrival_id`` running on by file number, file name and line.
-
-        Without this step, ``arrival_id`` orders the rows within their file only.
-        """
-        digits = r"regexp_extract(file_name, r'^Plant_0*(\d+)_')"
-        numbered = self.blocks.selectExpr(
-            "* EXCEPT (arrivals_before)", f"{FEED_OF_FILE} AS feed", f"{digits} AS file_no"
-        )
-        order = [F.length("file_no"), "file_no", "file_name", "block_start"]
-        blocks = with_earlier_sum(numbered, ["feed"], order, "n_lines", "arrivals_before")
-        return Exports(self.lines, blocks.drop("feed", "file_no"), self.width)
+    def of(cls, lines: DataFrame) -> "Exports":
+        """The exports behind :func:`scan_lines`. Their headers are found now."""
+        # A reading has a colon in its time and a header hardly ever has one, so nearly all lines need only be counted.
+        found = measure(_first_lines(lines, "NOT contains(line, ':')"), n_missed="count_if(header IS NULL)")
+        if found.figures["n_missed"]:
+            unusual = attach(lines, found.rows.where("header IS NULL"), ["file_name"], "left_semi", spread_by="line")
+            found = measure(found.rows.where("header IS NOT NULL").union(_first_lines(unusual, "true")))
+        return cls(lines, found)
 
     def headers(self) -> DataFrame:
         """One row per file that is not empty: ``file_name`` and its ``column_names`` as written."""
-        headers = self.blocks.where("header IS NOT NULL").selectExpr("file_name", "header.line").distinct()
-        return self._split(headers, "line").selectExpr(
-            "file_name", f"slice(cells, 1, {_cell_count('line')}) AS column_names"
-        )
+        return self.first_lines.rows.selectExpr("file_name", f"{_COLUMN_NAMES} AS column_names")
 
     def rows(self, *column_names: str, feeds: Sequence[str] = FEEDS) -> DataFrame:
-        """Every non-empty line after a header: ``file_name``, ``line_no``, ``arrival_id`` and its ``cells`` as text.
+        """Every non-empty line after a header, in no order: ``file_name`` and its ``cells``, with their quotes.
 
-        Each of ``column_names`` becomes a column with the cell under that header, null if the file or line has none.
+        Each of ``column_names`` becomes a column with the text under that header, null if the file or line has none.
         """
-        is_wanted = F.expr(FEED_OF_FILE).isin(*feeds)
-        blocks = self._split(self.blocks.where(is_wanted), "header.line").selectExpr(
-            *self.blocks.columns,
-            *(f"CAST(array_position(cells, '{name}') - 1 AS INT) AS {name}_at" for name in column_names),
-        )
-        lines = self.lines.where(is_wanted).where("line != ''")
-        placed = attach(lines, blocks, ["file_name", "block_start"], "inner", spread_by="position")
-        return self._split(placed.where("position != header.position"), "line").selectExpr(
-            "file_name",
-            "lines_before + position - start + 1 AS line_no",
-            "arrivals_before + position - start + 1 AS arrival_id",
-            "cells",
-            *(f"get(cells, {name}_at) AS {name}" for name in column_names),
+        is_wanted, places = F.expr(FEED_OF_FILE).isin(*feeds), self._places(column_names)
+        placed = attach(self.lines.where(is_wanted), places, ["file_name"], "inner", spread_by="line")
+        # A header that recurs is a row like any other. Without line numbers, all are dropped and the repeats put back.
+        repeats = places.rows.where(is_wanted).selectExpr("*", "explode(array_repeat(header, int(n_headers - 1))) line")
+        data = placed.where("line != '' AND line != header").drop("block_start").unionByName(repeats)
+        return _with_cells(data, column_names, "file_name", "cells")
+
+    def first_rows(self, n: int) -> DataFrame:
+        """``file_name``, ``row_no`` and ``cells`` of each file's first ``n`` rows. Tasks cut before the shuffle."""
+        in_order = "PARTITION BY file_name ORDER BY block_start, position"
+        return (
+            _with_position(self.lines.where("line != ''"))
+            .selectExpr("*", f"row_number() OVER ({in_order}) AS line_rank")
+            .where(f"line_rank > 1 AND line_rank <= {n + 1}")
+            .selectExpr("file_name", "line_rank - 1 AS row_no", f"{cells.split('line')} AS cells")
         )
 
     def feed(self, feed: str) -> DataFrame:
-        """The ``generation`` or ``weather`` files' rows, typed like that feed, with ``file_name`` and ``line_no``."""
-        types = {name: data_type for name, data_type in FEED_TABLES[feed].types.items() if name != "arrival_id"}
-        return self.rows(*(name.upper() for name in types), feeds=[feed]).selectExpr(
-            "file_name",
-            "line_no",
-            "arrival_id",
-            *(f"{cells.typed(name.upper(), data_type)} AS {name}" for name, data_type in types.items()),
-        )
+        """The ``generation`` or ``weather`` files' rows, with ``file_name`` and the typed columns of that feed."""
+        return self.rows(*_column_names(feed), feeds=[feed]).selectExpr("file_name", *_typed_columns(feed))
+
+    def numbered_feed(self, feed: str, stage: Callable[[DataFrame], DataFrame] = scratch_table) -> DataFrame:
+        """:meth:`feed` with ``line_no``, and with an ``arrival_id`` that runs by file number, file name and line.
 
-    def _split(self, rows: DataFrame, line: str) -> DataFrame:
-        """Add the line's ``cells``. Lines without quotes skip the CSV parser, which is far slower than a split."""
-        fields = [f"c{number}" for number in range(self.width)]
-        schema = ", ".join(f"{field} STRING" for field in fields)
-        parsed = f"""CASE WHEN contains({line}, '"') THEN from_csv({line}, '{schema}', map('escape', '"')) END"""
-        quoted_cells = ", ".join(f"coalesce(parsed.{field}, '')" for field in fields)
+        Only a stored copy pins the order of lines, so the typed rows are staged once, and numbered from that copy.
+
+        Args:
+            stage: Stores rows and returns them as stored. It may add columns.
+        """
+        names, lines = _column_names(feed), _with_position(self.lines.where(F.expr(FEED_OF_FILE) == feed))
+        placed = attach(lines, self._places(names), ["file_name"], "inner", spread_by="position")
+        origin = ["file_name", "block_start", "position"]
+        cut = _with_cells(placed, names, *origin, "line = '' AS is_empty")
+        staged = stage(cut.selectExpr(*origin, "is_empty", *_typed_columns(feed)))
         return (
-            rows.selectExpr("*", f"{parsed} AS parsed")
-            .selectExpr("*", f"if(parsed IS NULL, split({line}, ','), array({quoted_cells})) AS cells")
-            .drop("parsed")
+            attach(staged.where("NOT is_empty"), _blocks(staged), origin[:2], "inner", spread_by="position")
+            .where("position != header_position")
+            .selectExpr(
+                "file_name",
+                "lines_before + position - start + 1 AS line_no",
+                "arrivals_before + position - start + 1 AS arrival_id",
+                *staged.drop(*origin, "is_empty").columns,
+            )
         )
 
+    def _places(self, column_names: Sequence[str]) -> Measured:
+        """The first lines, with the position in each of the wanted columns."""
+        places = (f"CAST(array_position(column_names, '{name}') - 1 AS INT) AS {name}_at" for name in column_names)
+        parsed = self.first_lines.rows.selectExpr("*", f"{_COLUMN_NAMES} AS column_names")
+        return self.first_lines.narrowed(parsed.selectExpr("* EXCEPT (column_names)", *places))
+
+
+def _with_position(lines: DataFrame) -> DataFrame:
+    """Number the lines of each block in their order. The numbers hold for one scan only."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def _first_lines(lines: DataFrame, may_be_header: str) -> DataFrame:
+    """Each file's ``header`` and ``n_headers``. The header is null where it fails the condition."""
+    return (
+        _with_position(lines.where("line != ''"))
+        .groupBy("file_name", "block_start", *named(text=f"if({may_be_header}, line, NULL)"))
+        .agg(*named(position="min(position)", n="count(*)"))
+        .groupBy("file_name", "text")
+        .agg(*named(first="min((block_start, position))", n="sum(n)"))
+        .groupBy("file_name")
+        .agg(*named(header="min_by(text, first)", n_headers="min_by(n, first)"))
+    )
+
+
+def _blocks(staged: DataFrame) -> DataFrame:
+    """For each block of a file: its first position, that of the file's header, and the lines that come before it."""
+    in_file = "PARTITION BY file_name"
+    blocks = (
+        staged.groupBy("file_name", "block_start")
+        .agg(*named(start="min(position)", n_lines="count(*)", top="min(if(is_empty, NULL, position))"))
+        .selectExpr(
+            "*",
+            f"sum(n_lines) OVER ({in_file} ORDER BY block_start) - n_lines AS lines_before",
+            f"min_by(top, if(top IS NULL, NULL, block_start)) OVER ({in_file}) AS header_position",
+            r"regexp_extract(file_name, r'^Plant_0*(\d+)_') AS file_no",
+            f"{FEED_OF_FILE} AS feed",
+        )
+    )
+    order = [F.length("file_no"), "file_no", "file_name", "block_start"]
+    return with_earlier_sum(blocks, ["feed"], order, "n_lines", "arrivals_before").drop("feed", "file_no")
+
+
+def _with_cells(placed: DataFrame, column_names: Sequence[str], *kept: str) -> DataFrame:
+    wanted = (f"{cells.unquoted(f'get(cells, {name}_at)')} AS {name}" for name in column_names)
+    return placed.selectExpr("*", f"{cells.split('line')} AS cells").selectExpr(*kept, *wanted)
+
+
+def _column_names(feed: str) -> list[str]:
+    return [name.upper() for name in FEED_TABLES[feed].columns if name != "arrival_id"]
+
 
-def _cell_count(line: str) -> str:
-    return f"""size(split(regexp_replace({line}, '"[^"]*"', ''), ','))"""
+def _typed_columns(feed: str) -> list[str]:
+    types = FEED_TABLES[feed].types
+    return [f"{cells.typed(name, types[name.lower()])} AS {name.lower()}" for name in _column_names(feed)]

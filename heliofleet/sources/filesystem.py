@@ -19,6 +19,15 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path) and filesystem.getFileStatus(path).isFile()
 
 
+def size_of(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files in a folder, if it exists, and their bytes."""
+    filesystem, path = _locate(spark, location)
+    if not filesystem.exists(path):
+        return 0, 0
+    summary = filesystem.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def write_record(spark: SparkSession, location: str, record: dict[str, Any]) -> None:
     """Store a small JSON record, in place of any earlier one."""
     filesystem, path = _locate(spark, location)

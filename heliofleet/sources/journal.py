@@ -20,6 +20,9 @@ Entry = dict[str, Any]
 # The journal for appending whole plants to the base tables. A single table's journal has that table's name.
 NEW_PLANTS = "new_plants"
 
+SPARE_FILES = 64
+SMALL_FILE_BYTES = 2**22
+
 
 class Journal:
     """The staging area and the two progress records of one kind of change to a store."""
@@ -95,6 +98,19 @@ def upsert(store: Store, table: Table, rows: DataFrame, days: Sequence[date]) ->
     rewrite(store, table, lambda stored: stored.join(rows, list(table.key), "left_anti").unionByName(rows), days)
 
 
+def insert_new(store: Store, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
+    """Append the ``rows``, all on ``days``, whose key the table lacks, and compact the days that have many small files.
+
+    A day may have the more files the larger it is, so rewriting it costs a bounded amount per append.
+    """
+    finish_rewrite(store, table)
+    store.append(table, store.absent(table, rows))
+    sizes = {day: filesystem.size_of(store.spark, f"{store.path(table)}/day={day}") for day in days}
+    crowded = [day for day, (n_files, n_bytes) in sizes.items() if n_files > SPARE_FILES + n_bytes / SMALL_FILE_BYTES]
+    if crowded:
+        rewrite(store, table, lambda stored: stored, crowded)
+
+
 def finish_rewrite(store: Store, table: Table) -> None:
     """Publish the table's staged change, unless that has been done. Until then the table may lack rows."""
     journal = Journal(store, table.name)

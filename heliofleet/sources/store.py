@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.functions.times import DAY
-from heliofleet.scaling.checkpoints import measure, scratch_folder
+from heliofleet.scaling.checkpoints import Measured, measure, scratch_folder
 from heliofleet.scaling.concurrency import together
+from heliofleet.scaling.joins import broadcast_if_small
 from heliofleet.sources import filesystem
 from heliofleet.tables import Table
 
 Reports = dict[str, DataFrame]
 
+# Up to this many days are opened by name, which spares listing the others.
+MAX_NAMED_DAYS = 400
+
 
 @dataclass(frozen=True)
 class Store:
@@ -38,24 +42,37 @@ class Store:
         """Where the table lies."""
         return f"{self.root}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been written."""
+        return filesystem.exists(self.spark, self.path(table))
+
     def read(self, table: Table, days: Sequence[date] | None = None) -> DataFrame:
         """The table with its declared schema. Of a table kept by day, ``days`` opens only those days' folders."""
-        path = self.path(table)
-        reader = self.spark.read.schema(table.schema)
         if days is None or not table.by_day:
-            return reader.parquet(path).selectExpr(*table.columns)
-        names = [day.isoformat() for day in days]
+            return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
+        return self.read_dated(table, days).selectExpr(*table.columns)
+
+    def read_dated(self, table: Table, days: Sequence[date] | None = None) -> DataFrame:
+        """A table kept by day, or some of its ``days``, with a ``day`` column by which filters skip folders."""
+        path, day = self.path(table), _day_of(table.columns)
+        reader = self.spark.read.schema(table.schema if "day" in table.columns else f"{table.schema}, day date")
         if not filesystem.exists(self.spark, f"{path}/day=*"):
-            wanted = ", ".join(f"DATE'{name}'" for name in names) or "NULL"
-            return self.read(table).where(f"{_day_of(table.columns)} IN ({wanted})")
-        folders = f"{path}/day={{{','.join(names)}}}"
-        if not days or not filesystem.exists(self.spark, folders):
-            return self._empty(table)
-        return reader.option("basePath", path).parquet(folders).selectExpr(*table.columns)
+            rows = self.read(table).withColumn("day", F.expr(day))
+        elif days is None or len(days) > MAX_NAMED_DAYS:
+            rows = reader.parquet(path)
+        elif days and filesystem.exists(self.spark, folders := f"{path}/day={{{','.join(map(str, days))}}}"):
+            rows = reader.option("basePath", path).parquet(folders)
+        else:
+            rows = self._empty(table).withColumn("day", F.expr(day))
+        if days is None:
+            return rows
+        # Parquet files can be skipped by the range even where the days have no folders.
+        wanted = [f"DATE'{wanted_day}'" for wanted_day in sorted(days)] or ["NULL"]
+        return rows.where(f"day >= {wanted[0]} AND day <= {wanted[-1]} AND day IN ({', '.join(wanted)})")
 
     def read_or_empty(self, table: Table, days: Sequence[date] | None = None) -> DataFrame:
         """As :meth:`read`, for a table that an incremental job may not have written yet."""
-        return self.read(table, days) if filesystem.exists(self.spark, self.path(table)) else self._empty(table)
+        return self.read(table, days) if self.has(table) else self._empty(table)
 
     def require_updatable(self, *tables: Table) -> None:
         """Refuse a table that is a single file, or whose files Spark would no longer read once it had day folders."""
@@ -83,9 +100,11 @@ class Store:
             if filesystem.exists(self.spark, folder):
                 self._empty(table).drop("day").write.parquet(folder, mode="overwrite")
 
-    def replace_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        """Store what one micro-batch adds to the table. Replaying the batch replaces these rows and no others."""
-        rows.selectExpr(*table.columns).write.parquet(f"{self.path(table)}/batch_id={batch_id}", mode="overwrite")
+    def replace_batch(self, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store what one micro-batch adds to the table, and return it as stored. A replay replaces just these rows."""
+        path = f"{self.path(table)}/batch_id={batch_id}"
+        rows.selectExpr(*table.columns).write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(table.schema).parquet(path)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -95,14 +114,23 @@ class Store:
         writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.parquet(self.path(table), mode="append")
 
-    def absent(self, table: Table, rows: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
-        """The ``rows`` whose key the table does not hold. Appending just these is safe to repeat after a stop.
+    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows, if any, that agree with some row of ``keys`` on all of its columns.
 
-        Only the days that ``rows`` touch are opened; pass them as ``days`` if they are known already.
+        The keys are measured first. Only their days are opened, files outside their range are skipped, and unless the
+        keys are too many to broadcast, the stored rows are filtered where they lie rather than shuffled.
         """
-        if days is None and table.by_day:
-            days = days_of(rows)
-        return rows.join(self.read_or_empty(table, days), list(table.key), "left_anti")
+        ends = {f"{end}_{name}": f"CAST({end}({name}) AS STRING)" for name in keys.columns for end in ("min", "max")}
+        wanted = measure(keys, **ends, days=_days_as_text(keys) if table.by_day else "array('')")
+        stored = self.read_or_empty(table, _parse_days(wanted) if table.by_day else None)
+        for name in keys.columns:
+            low, high = (F.lit(wanted.figures[f"{end}_{name}"]).cast(table.types[name]) for end in ("min", "max"))
+            stored = stored.where(F.col(name).between(low, high))
+        return stored.join(broadcast_if_small(wanted), keys.columns, "left_semi")
+
+    def absent(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key the table does not hold. Appending just these is safe to repeat after a stop."""
+        return rows.join(self.matching(table, rows.select(*table.key)), list(table.key), "left_anti")
 
     def copy_to(self, target: "Store", tables: Iterable[Table]) -> "Store":
         """Copy tables into another store, and return that store."""
@@ -138,9 +166,17 @@ def days_of(rows: DataFrame) -> list[date]:
 
 def checkpoint_with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
     """The checkpointed ``rows`` and their :func:`days_of`, from a single pass."""
+    measured = measure(rows, days=_days_as_text(rows))
+    return measured.rows, _parse_days(measured)
+
+
+def _days_as_text(rows: DataFrame) -> str:
     # Observed dates pass through Java's old calendar, which shifts those before 1583, so they travel as text.
-    measured = measure(rows, days=f"CAST(collect_set({_day_of(rows.columns)}) AS ARRAY<STRING>)")
-    return measured.rows, sorted(map(date.fromisoformat, measured.figures["days"]))
+    return f"CAST(collect_set({_day_of(rows.columns)}) AS ARRAY<STRING>)"
+
+
+def _parse_days(measured: Measured) -> list[date]:
+    return sorted(map(date.fromisoformat, measured.figures["days"]))
 
 
 def _day_of(columns: Sequence[str]) -> str:
@@ -154,4 +190,4 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     rows = rows.withColumn("day", F.expr(_day_of(table.columns)))
     # Both layouts gather each day into few files, and split a large day over as many tasks as it needs.
     rows = rows.orderBy("day", *table.lookup_by) if table.lookup_by else rows.hint("rebalance", "day")
-    return rows.write.partitionBy("day")
+    return (rows.sortWithinPartitions("day", table.ordered_by) if table.ordered_by else rows).write.partitionBy("day")

@@ -19,7 +19,7 @@ from heliofleet.scaling.checkpoints import checkpoint
 from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach
 from heliofleet.settings import DEFAULTS, Settings
-from heliofleet.sources.journal import upsert
+from heliofleet.sources.journal import insert_new, upsert
 from heliofleet.sources.store import Store, checkpoint_with_days
 from heliofleet.streaming.runner import start
 from heliofleet.tables import GENERATION, POWER_MEASURES, QUARANTINE, WEATHER, WEATHER_MEASURES, Table
@@ -29,12 +29,14 @@ CLEAN_GENERATION = Table(
     f"reading_time timestamp_ntz, inverter_id string, arrival_id bigint, plant_id bigint, {POWER_MEASURES}",
     key=GENERATION.key,
     by_day=True,
+    ordered_by="inverter_id",
 )
 CLEAN_WEATHER = Table(
     "clean_weather",
     f"reading_time timestamp_ntz, plant_id bigint, arrival_id bigint, {WEATHER_MEASURES}",
     key=WEATHER.key,
     by_day=True,
+    ordered_by="plant_id",
 )
 LABELLED_READINGS = Table(
     "labelled_readings",
@@ -42,6 +44,7 @@ LABELLED_READINGS = Table(
     "irradiation double, status string",
     key=GENERATION.key,
     by_day=True,
+    ordered_by="inverter_id",
 )
 HOURLY_ENERGY = Table(
     "plant_hourly_energy",
@@ -81,9 +84,9 @@ def start_labelled_readings(
             generation=batch.where("is_generation").select(*generation_feed.columns),
             weather=batch.where("NOT is_generation").select(*weather_feed.columns),
         )
-        weather = store.read(CLEAN_WEATHER, days).join(arrived.distinct(), PLANT_AND_TIME, "left_semi")
-        readings = pair_feeds(store.read(CLEAN_GENERATION, days), weather, settings)
-        store.append(LABELLED_READINGS, store.absent(LABELLED_READINGS, readings, days))
+        times = checkpoint(arrived.distinct())
+        sides = together(store.spark, *(partial(store.matching, table, times) for _, table in CLEANERS.values()))
+        insert_new(store, LABELLED_READINGS, checkpoint(pair_feeds(*sides, settings)), days)
 
     tagged = [
         generation_feed.selectExpr("*", "true AS is_generation"),
@@ -129,7 +132,7 @@ def _ingest(store: Store, batch_id: int, **feeds: DataFrame) -> tuple[DataFrame,
     def keep_new(name: str, feed: DataFrame) -> tuple[DataFrame, list[date]]:
         dedup, table = CLEANERS[name]
         firsts, days = checkpoint_with_days(dedup(feed).drop("copies"))
-        store.append(table, store.absent(table, firsts, days))
+        insert_new(store, table, firsts, days)
         return firsts.select(*PLANT_AND_TIME), days
 
     set_aside = partial(store.replace_batch, QUARANTINE, cleaning.rejected_rows(**feeds), batch_id)

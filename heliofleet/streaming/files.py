@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
 from heliofleet.operators import cleaning
-from heliofleet.scaling.checkpoints import checkpoint
 from heliofleet.scaling.concurrency import together
 from heliofleet.settings import DEFAULTS, Settings
-from heliofleet.sources.exports import Exports, scan_lines
+from heliofleet.sources.exports import FEED_OF_FILE, FEEDS, Exports, scan_lines
 from heliofleet.sources.store import Store
 from heliofleet.streaming.runner import start
 from heliofleet.tables import GENERATION, QUARANTINE, WEATHER, Table
@@ -41,23 +40,19 @@ def start_file_loader(
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         exports = Exports.of(lines)
         raw_generation, raw_weather = together(
-            store.spark, lambda: checkpoint(exports.feed("generation")), lambda: checkpoint(exports.feed("weather"))
+            store.spark, *(partial(exports.numbered_feed, feed, cleaning.stage_feed) for feed in FEEDS)
         )
         misscaled = cleaning.misscaled_plants(raw_generation, settings, PER_FILE)
         repaired = cleaning.repair_dc_scale(raw_generation, misscaled, settings)
-        generation, weather, rejects = together(
-            store.spark,
-            lambda: checkpoint(cleaning.dedup_generation(repaired, PER_FILE)),
-            lambda: checkpoint(cleaning.dedup_weather(raw_weather, PER_FILE)),
-            lambda: checkpoint(cleaning.rejected_rows(generation=raw_generation, weather=raw_weather)),
-        )
         outputs = {
-            FILE_GENERATION: generation,
-            FILE_WEATHER: weather,
-            QUARANTINE: rejects,
-            FILE_LEDGER: _ledger(generation, weather, rejects),
+            FILE_GENERATION: cleaning.dedup_generation(repaired, PER_FILE),
+            FILE_WEATHER: cleaning.dedup_weather(raw_weather, PER_FILE),
+            QUARANTINE: cleaning.rejected_rows(generation=raw_generation, weather=raw_weather),
         }
-        together(store.spark, *(partial(store.replace_batch, table, rows, batch_id) for table, rows in outputs.items()))
+        writes = (partial(store.replace_batch, table, rows, batch_id) for table, rows in outputs.items())
+        generation, weather, _ = together(store.spark, *writes)
+        ledger = _ledger(union_all([raw_generation, raw_weather]), generation, weather)
+        store.replace_batch(FILE_LEDGER, ledger, batch_id)
 
     reader = store.spark.readStream
     if max_files:
@@ -66,20 +61,21 @@ def start_file_loader(
     return start(scan_lines(reader.option("maxFileAge", "36500d"), folder), store, FILE_LEDGER.name, apply_batch, every)
 
 
-def _ledger(generation: DataFrame, weather: DataFrame, rejects: DataFrame) -> DataFrame:
+def _ledger(raw: DataFrame, generation: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per file, its ``raw`` rows against those that were written."""
     parts = [
-        generation.selectExpr("file_name", "'generation' AS feed", "copies", "reading_time", "dc_power AS measure"),
-        weather.selectExpr("file_name", "'weather' AS feed", "copies", "reading_time", "irradiation AS measure"),
-        rejects.selectExpr("file_name", "feed", "1L AS copies"),
+        raw.selectExpr("file_name", "line_no", "problem"),
+        generation.selectExpr("file_name", "reading_time", "dc_power AS measure"),
+        weather.selectExpr("file_name", "reading_time", "irradiation AS measure"),
     ]
     return (
         union_all(parts)
-        .groupBy("file_name", "feed")
+        .groupBy("file_name", *named(feed=FEED_OF_FILE))
         .agg(
             *named(
-                n_rows="sum(copies)",
-                rejected_rows="count_if(reading_time IS NULL)",
-                repeated_rows="sum(copies - 1)",
+                n_rows="count(line_no)",
+                rejected_rows="count(problem)",
+                repeated_rows="count(line_no) - count(problem) - count(reading_time)",
                 loaded_rows="count(reading_time)",
                 first_time="min(reading_time)",
                 last_time="max(reading_time)",

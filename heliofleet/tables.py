@@ -12,6 +12,7 @@ class Table:
         key: Columns that identify a row.
         by_day: Whether it is kept in one folder per calendar day: its ``day`` column, or else that of ``reading_time``.
         lookup_by: Columns by which the files are sorted, so that a lookup can skip nearly all of them.
+        ordered_by: For a table that is appended to instead, the column by which each single file is sorted.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     key: tuple[str, ...] = ()
     by_day: bool = False
     lookup_by: tuple[str, ...] = ()
+    ordered_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -54,12 +56,14 @@ GENERATION = Table(
     f"reading_time timestamp_ntz, inverter_id string, {POWER_MEASURES}",
     key=("reading_time", "inverter_id"),
     by_day=True,
+    ordered_by="inverter_id",
 )
 WEATHER = Table(
     "weather",
     f"reading_time timestamp_ntz, plant_id bigint, {WEATHER_MEASURES}",
     key=("reading_time", "plant_id"),
     by_day=True,
+    ordered_by="plant_id",
 )
 BASE_TABLES = (PLANTS, INVERTERS, GENERATION, WEATHER)
 

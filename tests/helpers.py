@@ -1,5 +1,6 @@
 """Building small tables, and stopping jobs halfway."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -72,6 +73,32 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_text(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    return rows._jdf.queryExecution().simpleString().strip()
+
+
+def scans_of(rows: DataFrame, table: Table) -> list[str]:
+    """The lines of the plan that scan the table."""
+    return [line for line in plan_text(rows).splitlines() if "FileScan" in line and f"/{table.name}.parquet" in line]
+
+
+def exchanges_above(rows: DataFrame, table: Table) -> list[list[str]]:
+    """The keys of each shuffle that the rows of the table's only scan go through, in order."""
+    return [re.findall(r"(\w+)#", step) for step in steps_above(rows, table) if step.startswith("Exchange")]
+
+
+def steps_above(rows: DataFrame, table: Table) -> list[str]:
+    """The steps of the plan from the table's only scan to the result."""
+    (scan,), lines, steps = scans_of(rows, table), plan_text(rows).splitlines(), []
+    depth = re.search("[A-Z]", scan).start()
+    for line in reversed(lines[1 : lines.index(scan)]):
+        if (start := re.search("[A-Z]", line).start()) < depth:
+            depth = start
+            steps.append(line[start:])
+    return steps
+
+
 def assert_size_estimate_is_sane(rows: DataFrame) -> None:
     """A loop must not compound Spark's size estimate from pass to pass, or planning stalls on long inputs."""
     assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**200

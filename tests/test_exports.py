@@ -1,10 +1,12 @@
 """Reading CSV exports. The damaged lines in these tests are made up."""
 
+import pytest
+
 from heliofleet.operators import profiling
 from heliofleet.sources.archive import unpack_files
 from heliofleet.sources.exports import Exports
 from heliofleet.tables import PLANT_FILES
-from tests.helpers import frame, rows_of, session_options
+from tests.helpers import frame, plan_text, rows_of, session_options
 
 
 def exports_of(spark, folder, files):
@@ -24,7 +26,9 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         "Plant_3_Generation_Data.csv.tmp": "SOURCE_KEY\nleft over",
         "Plant_4b_Generation_Data.csv": "SOURCE_KEY\nmisnamed",
     }
-    rows = exports_of(spark, tmp_path, files).feed("generation")
+    exports = exports_of(spark, tmp_path, files)
+    rows = exports.numbered_feed("generation")
+    assert rows_of(exports.feed("generation")) == rows_of(rows.drop("line_no", "arrival_id"))
     rows = rows.selectExpr("int(substr(file_name, 7, 1)) AS file", "*")
     assert rows_of(rows, "file", "line_no", "source_key", "ac_power", "plant_id") == [
         (1, 2, "a ", 10, 7),
@@ -43,12 +47,31 @@ def test_order_and_header_survive_when_a_file_spans_many_tasks(spark, at_any_siz
     files = {f"Plant_{number}_Weather_Sensor_Data.csv": export(1000 * place) for place, number in enumerate(numbers)}
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         exports = exports_of(spark, tmp_path, files)
-    assert exports.blocks.count() > 20
+        assert exports.lines.select("file_name", "block_start").distinct().count() > 20
+
+        rows = rows_of(exports.numbered_feed("weather"), "arrival_id", "plant_id", "line_no")
+        assert [row[1:] for row in rows] == [(number, 1502 + number % 1000) for number in range(4000)]
+        preview = profiling.preview_exports(exports).where("file_name LIKE 'Plant_010%'")
+        assert rows_of(preview, "row_no", "cell") == [(row, str(999 + row)) for row in range(1, 6)]
+    assert rows_of(exports.feed("weather"), "plant_id") == [(number,) for number in range(4000)]
+
+
+def test_a_very_wide_file_changes_neither_other_files_nor_the_plan_and_no_line_is_copied(spark, tmp_path):
+    narrow = {"Plant_1_Weather_Sensor_Data.csv": '"PLANT_ID","IRRADIATION"\n' + '"1","0.5"\n' * 2000}
+    before = exports_of(spark, tmp_path, narrow).feed("weather")
+    extras = ",".join(f'"EXTRA {number}"' for number in range(3000))
+    wide = {"Plant_2_Weather_Sensor_Data.csv": f"{extras},PLANT_ID\n{extras},2\n"}
+    after = exports_of(spark, tmp_path, wide).feed("weather")
+
+    plan = plan_text(after)
+    assert len(plan) < 1.1 * len(plan_text(before)) and "FileScan text" in plan
+    assert rows_of(after, "plant_id", "irradiation") == [(1, 0.5)] * 2000 + [(2, None)]
+
 
-    rows = rows_of(exports.in_arrival_order().feed("weather"), "arrival_id", "plant_id", "line_no")
-    assert [row[1:] for row in rows] == [(number, 1502 + number % 1000) for number in range(4000)]
-    preview = profiling.preview_exports(exports).where("file_name LIKE 'Plant_010%'")
-    assert rows_of(preview, "row_no", "cell") == [(row, str(999 + row)) for row in range(1, 6)]
+@pytest.mark.parametrize("header", ["PLANT_ID,NOTE", "PLANT_ID,AS OF 12:00"])
+def test_a_recurring_header_is_a_row_each_time(spark, tmp_path, header):
+    files = {"Plant_1_Weather_Sensor_Data.csv": f"{header}\n1,9:30\n{header}\n{header}\n2,\n"}
+    assert rows_of(exports_of(spark, tmp_path, files).feed("weather"), "plant_id") == [(None,), (None,), (1,), (2,)]
 
 
 def test_profile_tells_missing_from_unreadable_cells(spark, tmp_path):

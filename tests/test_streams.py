@@ -1,19 +1,22 @@
 """The streaming jobs under late rows, repeats, and stops in the middle of a micro-batch."""
 
 import random
+import re
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from heliofleet import Store
+from heliofleet.functions.frames import union_all
 from heliofleet.queries.streams import OUTAGE_ALERTS_SQL
+from heliofleet.sources import journal
 from heliofleet.sources.journal import Journal
 from heliofleet.streaming import alerts, feeds, files, flags, last_seen
 from heliofleet.streaming.runner import watch
 from heliofleet.tables import FLAGGED_DAYS, GENERATION, GENERATION_FEED, INVERTERS, QUARANTINE, WEATHER, WEATHER_FEED
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import at, frame, rows_of, stopped_at, write_tables
+from tests.helpers import at, frame, rows_of, scans_of, session_options, steps_above, stopped_at, write_tables
 
 NOON, ONE, NEXT_WEEK = (str(time) for time in (at("12:00"), at("13:00"), at("12:00", day=8)))
 AROUND_MIDNIGHT = [at(f"23:{minute:02}") for minute in range(0, 60, 15)] + [
@@ -47,6 +50,30 @@ def test_a_repeat_is_dropped_however_late_and_a_replay_doubles_nothing(inbox, st
     assert rows_of(store.read(QUARANTINE), "arrival_id", "problem") == [(6, "no_plant")]
 
 
+def test_a_few_late_rows_are_checked_against_a_large_day_without_shuffling_it(spark, store):
+    every_second = "TIMESTAMP_NTZ'2024-05-01' + id * INTERVAL 1 SECOND AS reading_time"
+    two_days = spark.range(172_800).selectExpr(every_second, "'a' AS inverter_id")
+    store.replace(GENERATION, union_all([frame(spark, GENERATION, []), two_days]))
+    late = frame(spark, GENERATION, [(at("12:00"), "a"), (at("12:00"), "b")])
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new = store.absent(GENERATION, late)
+        steps = [step for step in steps_above(new, GENERATION) if "Join" in step or "Exchange" in step]
+        assert re.match("BroadcastHashJoin.*LeftSemi", steps[0])
+        assert re.search(r"day=2024-05-01\].*GreaterThanOrEqual\(reading_time", scans_of(new, GENERATION)[0])
+        assert rows_of(new, "inverter_id") == [("b",)]
+
+
+def test_small_files_are_compacted_and_a_stop_meanwhile_loses_nothing(inbox, store, monkeypatch):
+    monkeypatch.setattr(journal, "SPARE_FILES", 1)
+    job = partial(feeds.start_clean_generation, watch(inbox, GENERATION_FEED), store)
+    deliver(job, inbox, GENERATION_FEED, [(1, NOON, 1, "a", 1)])
+    with stopped_at(Journal, "mark_published"):
+        deliver(job, inbox, GENERATION_FEED, [(2, NOON, 1, "a", 2), (3, ONE, 1, "a", 3)])
+    job().awaitTermination()
+    stored = store.read(feeds.CLEAN_GENERATION)
+    assert rows_of(stored, "arrival_id") == [(1,), (3,)] and len(stored.inputFiles()) == 1
+
+
 def test_a_reading_is_labelled_once_whichever_side_comes_first(inbox, store):
     job = partial(feeds.start_labelled_readings, watch(inbox, GENERATION_FEED), watch(inbox, WEATHER_FEED), store)
     deliver(job, inbox, GENERATION_FEED, [(1, NOON, 1, "a", 0, 0), (2, NOON, 2, "never paired", 0, 0)])
