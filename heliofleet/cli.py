@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -17,6 +18,7 @@ from heliofleet.queries.catalog import all_queries
 from heliofleet.queries.feeds import read_feeds
 from heliofleet.session import build_session
 from heliofleet.settings import Settings
+from heliofleet.sources.stamps import StaleOutputError
 from heliofleet.sources.store import Reports, Store
 from heliofleet.streaming import alerts, feeds, files, flags, last_seen
 from heliofleet.streaming.runner import watch
@@ -37,7 +39,7 @@ STREAMS = ("files", "clean-generation", "readings", "hourly-energy", "last-seen"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and print the first rows of its reports. Returns 1 if the data broke a constraint."""
+    """Run one job and print the first rows of its reports. Returns 1 if its input broke a constraint or was stale."""
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.command is stream and args.job in ("flags", "alerts") and not args.store:
@@ -51,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             setattr(args, name, Store(spark, getattr(args, name)))
     try:
         reports = args.command(spark, args)
-    except ConstraintError as error:
+    except (ConstraintError, StaleOutputError) as error:
         print(f"Refused before any write: {error}", file=sys.stderr)
         return 1
     for name, rows in reports.items():
@@ -135,13 +137,16 @@ def run(spark: SparkSession, args: argparse.Namespace) -> Reports:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Answer a SQL statement over the named views."""
-    views.register_views(args.store, args.settings)
+    views.register_views(args.store, args.settings, args.output)
     return {"result": views.ask(spark, args.statement, dict(pair.split("=", 1) for pair in args.bind))}
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Run a ready-made query and store its result as a report."""
-    return args.output.save_reports({args.name: all_queries()[args.name](spark, args.store.root)})
+    function = all_queries()[args.name]
+    accepted = inspect.signature(function).parameters
+    options = {name: getattr(args, name) for name in ("settings", "output") if name in accepted}
+    return args.output.save_reports({args.name: function(spark, args.store.root, **options)})
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> Reports:
@@ -202,9 +207,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = add(sql, "store")
     sub.add_argument("statement")
+    sub.add_argument("--output", help="folder that 'model' and 'flag' wrote to, if that is not the store")
     sub.add_argument("--bind", action="append", default=[], metavar="NAME=VALUE", help="value for a :NAME marker")
 
-    sub = add(query, "store", "output", tunable=False)
+    sub = add(query, "store", "output")
     sub.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     sub.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in all_queries().items())
     sub.formatter_class = argparse.RawDescriptionHelpFormatter

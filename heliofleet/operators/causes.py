@@ -4,41 +4,85 @@ from pyspark.sql import DataFrame
 
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
-from heliofleet.scaling.joins import broadcast_if_small
+from heliofleet.operators.readings import by_inverter_day
 from heliofleet.settings import DEFAULTS, Settings
 
-# A reading at this share of the inverter's highest power, or more, sits at its ceiling.
-AT_CEILING = 0.995
-# The peak of a free curve is met once or twice. This many readings at the ceiling mean a flat top.
-MIN_CLIPPED_READINGS = 8
+# Readings within this share of each other are level. A plateau is three successive level readings, over which the
+# expected power moves by the second share or more.
+LEVEL = 0.001
+MOVING = 0.01
+# A ceiling shows as a flat top on at least this share of the days with enough sun to reach it.
+MIN_FLAT_DAY_SHARE = 0.25
 
 
-def with_ceilings(inverters: DataFrame, generation: DataFrame) -> DataFrame:
-    """The inverters with ``ceiling_kw``, their highest power. It reaches the readings through their usual join."""
-    ceilings = generation.groupBy("inverter_id").agg(*named(ceiling_kw="max(ac_power)"))
-    return broadcast_if_small(inverters.join(ceilings, "inverter_id"))
+def find_ceilings(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``ceiling_kw`` for each inverter that runs into a power limit.
+
+    A day has a flat top if at most one reading, which may be a spike, lies above its highest plateau. The ceiling is
+    the median of those levels. Noise can line up three readings once, but not at the same level again, so it takes
+    two plateaus there. A smooth curve that is only level at its peak has none, since its weather is level too.
+    """
+    readings, day = by_inverter_day(_rated(scored, settings))
+    in_day = f"PARTITION BY {', '.join(day)} ORDER BY reading_time"
+    three = f"OVER ({in_day} ROWS 2 PRECEDING)"
+    is_plateau = (
+        f"count(*) {three} = 3 AND ac_power > 0 AND min(ac_power) {three} >= {1 - LEVEL}D * max(ac_power) {three} "
+        f"AND min(expected_ac) {three} <= {1 - MOVING}D * max(expected_ac) {three}"
+    )
+    highest_before = f"max(ac_power) OVER ({in_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    at_ceiling = _at("flat_top", "ceiling_kw")
+    return (
+        readings.selectExpr(
+            *day,
+            f"if({is_plateau}, ac_power, NULL) AS plateau",
+            f"least(ac_power, nvl({highest_before}, 0)) AS matched_kw",
+        )
+        .selectExpr("*", f"max(plateau) OVER (PARTITION BY {', '.join(day)}) AS highest")
+        .groupBy(*day)
+        .agg(
+            *named(
+                second_highest_kw="max(matched_kw)",
+                flat_top=f"if(max(plateau) >= {1 - LEVEL}D * max(matched_kw), max(plateau), NULL)",
+                n_plateaus=f"count_if({_at('plateau', 'highest')})",
+            )
+        )
+        .selectExpr(
+            "*", "percentile_disc(0.5) WITHIN GROUP (ORDER BY flat_top) OVER (PARTITION BY inverter_id) AS ceiling_kw"
+        )
+        .where(f"second_highest_kw >= {1 - 2 * LEVEL}D * ceiling_kw")
+        .groupBy("inverter_id", "ceiling_kw")
+        .agg(*named(share=f"count_if({at_ceiling}) / count(*)", n_plateaus=f"sum(if({at_ceiling}, n_plateaus, 0))"))
+        .where(f"share >= {MIN_FLAT_DAY_SHARE}D AND n_plateaus > 1")
+        .select("inverter_id", "ceiling_kw")
+    )
 
 
 def loss_causes(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's unrounded energies by cause, over its readings with power, expected power and a working probe.
 
-    ``scored`` must come from inverters :func:`with_ceilings`. An inverter *clips* if its curve has a flat top. What it
-    would have made there is judged by its own ratio below the ceiling, so mere weakness is not taken for clipping.
+    ``scored`` must carry ``ceiling_kw``, null for an inverter without one. What would have been made at the ceiling is
+    judged by the inverter's own ratio that day at over half of it, so mere weakness is not taken for clipping. A day
+    without such readings goes by the least sun that reached the ceiling.
     """
-    rated = scored.where(f"ac_power IS NOT NULL AND expected_ac > 0 AND {solar.has_plausible_temp(settings)}")
-    clipped = f"(ac_power > 0 AND ac_power >= {AT_CEILING}D * ceiling_kw)"
-    free = f"(ac_power > 0 AND NOT {clipped})"
-    own_ratio = f"sum(if({free}, ac_power, NULL)) / sum(if({free}, expected_ac, NULL))"
-    cut_off = f"{own_ratio} * sum(if({clipped}, expected_ac, 0)) - sum(if({clipped}, ac_power, 0))"
-    clips = f"count_if({clipped}) >= {MIN_CLIPPED_READINGS}"
-    return rated.groupBy("plant_id", "inverter_id", "ceiling_kw").agg(
-        *named(
-            rated_kwh=solar.kwh(f"sum(expected_ac * irradiation / {solar.unit_output(settings)})", settings),
-            expected_kwh=solar.kwh("sum(expected_ac)", settings),
-            downtime_kwh=solar.kwh("sum(if(status = 'down', expected_ac, 0))", settings),
-            hours_clipped=solar.hours(f"if({clips}, count_if({clipped}), 0)", settings),
-            clipping_kwh=solar.kwh(f"if({clips}, greatest({cut_off}, 0), 0)", settings),
-            actual_kwh=solar.kwh("sum(ac_power)", settings),
+    readings, day = by_inverter_day(_rated(scored, settings))
+    whole_day = f"OVER (PARTITION BY {', '.join(day)})"
+    clipped = _at("ac_power", "ceiling_kw")
+    free = f"ac_power > ceiling_kw / 2 AND ac_power < {1 - LEVEL}D * ceiling_kw"
+    own_ratio = f"""nvl(
+        sum(if({free}, ac_power, NULL)) {whole_day} / sum(if({free}, expected_ac, NULL)) {whole_day},
+        max(if({clipped}, ac_power / expected_ac, NULL)) {whole_day})"""
+    return (
+        readings.selectExpr("*", f"if({clipped}, greatest({own_ratio} * expected_ac - ac_power, 0), 0) AS cut_off")
+        .groupBy("plant_id", "inverter_id", "ceiling_kw")
+        .agg(
+            *named(
+                rated_kwh=solar.kwh(f"sum(expected_ac * irradiation / {solar.unit_output(settings)})", settings),
+                expected_kwh=solar.kwh("sum(expected_ac)", settings),
+                downtime_kwh=solar.kwh("sum(if(status = 'down', expected_ac, 0))", settings),
+                hours_clipped=solar.hours(f"count_if({clipped})", settings),
+                clipping_kwh=solar.kwh("sum(cut_off)", settings),
+                actual_kwh=solar.kwh("sum(ac_power)", settings),
+            )
         )
     )
 
@@ -65,3 +109,11 @@ def plant_loss_waterfall(causes: DataFrame) -> DataFrame:
             actual_kwh="sum(actual_kwh)",
         )
     )
+
+
+def _rated(scored: DataFrame, settings: Settings) -> DataFrame:
+    return scored.where(f"ac_power IS NOT NULL AND expected_ac > 0 AND {solar.has_plausible_temp(settings)}")
+
+
+def _at(power: str, level: str) -> str:
+    return f"(abs({power} - {level}) <= {LEVEL}D * {level})"

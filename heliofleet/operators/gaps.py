@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
 from heliofleet.functions.times import seconds_between
-from heliofleet.operators.readings import PLANT_AND_TIME
-from heliofleet.scaling.checkpoints import checkpoint
+from heliofleet.operators.readings import PLANT_AND_TIME, with_plants
+from heliofleet.scaling.checkpoints import checkpoint, measure
 from heliofleet.scaling.joins import attach
-from heliofleet.scaling.sequences import find_gaps, find_runs, with_neighbours
+from heliofleet.scaling.sequences import find_gaps, find_runs, sums_up_to, with_neighbours
 from heliofleet.settings import DEFAULTS, Settings
 
 SENSORS = ["ambient_temp", "module_temp", "irradiation"]
@@ -20,7 +20,7 @@ def logger_gaps(generation: DataFrame, inverters: DataFrame, settings: Settings
     The same gap in several inverters means that their logger failed, not they.
     """
     cadence = settings.cadence_seconds
-    gaps = checkpoint(find_gaps(generation, ["inverter_id"], 2 * cadence).join(inverters, "inverter_id"))
+    gaps = with_plants(checkpoint(find_gaps(generation, ["inverter_id"], 2 * cadence)), inverters, time="last_seen")
     same_gap = ["plant_id", "last_seen", "next_seen"]
     shared = gaps.groupBy(*same_gap).count().where("count > 1")
     return attach(gaps, shared, same_gap).selectExpr(
@@ -33,6 +33,55 @@ def logger_gaps(generation: DataFrame, inverters: DataFrame, settings: Settings
     )
 
 
+def diagnose_gaps(
+    generation: DataFrame, inverters: DataFrame, weather: DataFrame, capacity: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each of the :func:`logger_gaps`, what the life counter gained against what the weather offered meanwhile.
+
+    The ``verdict`` is ``logger_only`` if the inverter kept producing and ``shortfall`` if it lost energy that no report
+    shows. It is ``dark`` if there was no sun to tell by, and ``unknown`` if the counter or the capacity is missing, the
+    counter ran backwards, or the weather covers less than nine tenths of the gap.
+    """
+    cadence = settings.cadence_seconds
+    found = find_gaps(generation, ["inverter_id"], 2 * cadence, carry=["total_yield"])
+    gaps = with_plants(checkpoint(found), inverters, time="last_seen")
+    # A gap's weather is the difference of two running sums. In decimals that is exact, whatever came before the gap.
+    output = f"if({solar.IS_DAYLIGHT}, {solar.unit_output(settings)}, 0)"
+    exact = f"try_cast({output} AS DECIMAL(27, 17))"
+    slots = weather.dropna(subset=["irradiation", "module_temp"]).select(
+        *PLANT_AND_TIME,
+        *named(n="1", n_sunlit=f"int({solar.is_sunlit(settings)})", exact=exact, vast=f"nvl2({exact}, 0, {output})"),
+    )
+    ends = gaps.selectExpr("plant_id", "explode(array(last_seen, next_seen)) AS reading_time")
+    so_far = measure(sums_up_to(ends, slots, ["plant_id"]))
+    for end in ("last", "next"):
+        sums = so_far.rows.selectExpr("plant_id", f"reading_time AS {end}_seen", f"struct(*) AS {end}")
+        gaps = attach(gaps, so_far.narrowed(sums), ["plant_id", f"{end}_seen"])
+    offered = "double(next.exact - last.exact) + if(next.vast = last.vast, 0, next.vast - last.vast)"
+    return (
+        attach(gaps, capacity, ["plant_id"])
+        .selectExpr(
+            "plant_id",
+            "inverter_id",
+            "last_seen",
+            "next_seen",
+            "if(next_total_yield >= last_total_yield, next_total_yield - last_total_yield, NULL) AS counter_kwh",
+            "next.n - last.n AS weather_slots",
+            f"{solar.kwh(f'capacity_kw * ({offered})', settings)} AS expected_kwh",
+            "next.n_sunlit = last.n_sunlit AS dark",
+        )
+        .selectExpr(
+            "* EXCEPT (dark)",
+            f"""CASE WHEN counter_kwh IS NULL OR expected_kwh IS NULL
+                       OR 10 * weather_slots < 9 * ({seconds_between("last_seen", "next_seen")} DIV {cadence})
+                     THEN 'unknown'
+                     WHEN dark THEN 'dark'
+                     WHEN counter_kwh >= {settings.flag_ratio}D * expected_kwh THEN 'logger_only'
+                     ELSE 'shortfall' END AS verdict""",
+        )
+    )
+
+
 def unreported_energy(
     sums: DataFrame, capacity: DataFrame, inverters: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -79,7 +128,7 @@ def interpolate_missing_weather(
     Values are interpolated between the nearest complete weather rows, if those are at most ``max_span_minutes`` apart.
     """
     missing = checkpoint(
-        generation.join(inverters, "inverter_id")
+        with_plants(generation, inverters)
         .groupBy(*PLANT_AND_TIME)
         .agg(*named(n_readings="count(*)"))
         .join(weather.selectExpr(*PLANT_AND_TIME, "true AS measured"), PLANT_AND_TIME, "left")

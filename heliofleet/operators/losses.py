@@ -50,10 +50,13 @@ def daily_performance(totals: DataFrame) -> DataFrame:
 
     The mean is aggregated and joined back, since a window would put a large plant's whole day into one task.
     """
-    plant_days = totals.groupBy("day", "plant_id").agg(
-        *named(plant_avg_ratio=rounded("avg(try_divide(actual_kwh, expected_kwh))", 3))
-    )
-    return attach(daily_ratios(totals), plant_days, ["day", "plant_id"])
+    return attach(daily_ratios(totals), plant_day_ratios(totals), ["day", "plant_id"])
+
+
+def plant_day_ratios(totals: DataFrame) -> DataFrame:
+    """The unweighted mean ratio of each plant's inverters on each day."""
+    mean = rounded("avg(try_divide(actual_kwh, expected_kwh))", 3)
+    return totals.groupBy("day", "plant_id").agg(*named(plant_avg_ratio=mean))
 
 
 def flagged_days(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,15 +4,26 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from heliofleet.functions import solar
 from heliofleet.operators import losses, model, quality
 from heliofleet.plans.fleet import Fleet
 from heliofleet.scaling.checkpoints import checkpoint
 from heliofleet.scaling.concurrency import together
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.journal import Journal
+from heliofleet.sources.stamps import Stamp
 from heliofleet.sources.store import Reports, Store
-from heliofleet.tables import DAILY_PERFORMANCE, FLAGGED_DAYS, INVERTER_SUMMARY, PERFORMANCE
+from heliofleet.tables import (
+    DAILY_PERFORMANCE,
+    FLAGGED_DAYS,
+    GENERATION,
+    INVERTER_SUMMARY,
+    INVERTERS,
+    PERFORMANCE,
+    WEATHER,
+)
+
+MODEL_INPUTS = (GENERATION, INVERTERS, WEATHER)
+ANALYSES = (DAILY_PERFORMANCE, FLAGGED_DAYS, INVERTER_SUMMARY)
 
 logger = logging.getLogger(__name__)
 
@@ -30,25 +41,33 @@ def check_quality(store: Store, output: Store, settings: Settings = DEFAULTS) ->
 
 def model_performance(store: Store, output: Store, settings: Settings = DEFAULTS) -> Reports:
     """Fit the capacities, replace the ``performance`` table, and report each plant and the five weakest inverters."""
-    fleet = Fleet.of(store, settings)
-    plants = losses.plant_performance(fleet.day_totals, capacity_kw="max(capacity_kw)", scored_rows="sum(n_scored)")
-    reports = {"plant_performance": plants, "lowest_inverters": losses.lowest_inverters(fleet.day_totals)}
-    saved, _ = together(output.spark, lambda: output.save_reports(reports), lambda: store_expected_power(fleet, output))
+    with model_stamp(store, output).publishing(settings):
+        fleet = Fleet.of(store, settings)
+        plants = losses.plant_performance(fleet.day_totals, capacity_kw="max(capacity_kw)", scored_rows="sum(n_scored)")
+        reports = {"plant_performance": plants, "lowest_inverters": losses.lowest_inverters(fleet.day_totals)}
+        saved, _ = together(
+            output.spark, lambda: output.save_reports(reports), lambda: output.replace(PERFORMANCE, fleet.scored)
+        )
     return saved
 
 
-def store_expected_power(fleet: Fleet, output: Store) -> None:
-    """Replace the ``performance`` table with the expected power of the fleet's daylight readings."""
-    output.replace(PERFORMANCE, fleet.scored)
+def store_expected_power(store: Store, output: Store, settings: Settings = DEFAULTS) -> None:
+    """:func:`model_performance` without its reports."""
+    with model_stamp(store, output).publishing(settings):
+        output.replace(PERFORMANCE, Fleet.of(store, settings).for_single_readings().scored)
 
 
 def flag_issues(store: Store, output: Store, settings: Settings = DEFAULTS) -> Reports:
-    """Publish daily performance, flagged days and inverter summaries from the stored model output; report losses."""
-    totals = checkpoint(model.day_totals_of_scored(stored_scores(store, output, settings), settings))
+    """Publish daily performance, flagged days and inverter summaries from the stored model output; report losses.
+
+    Raises ``StaleOutputError`` if the base tables have changed since the model ran, rather than leave readings out.
+    """
+    model_stamp(store, output).require_current()
+    totals = checkpoint(model.day_totals_of_scored(stored_scores(store, output, settings).where("scored"), settings))
     daily = losses.daily_performance(totals)
     flags = losses.flagged_days(daily, settings)
     summary = losses.inverter_summary(totals)
-    tables = {DAILY_PERFORMANCE: daily, FLAGGED_DAYS: flags, INVERTER_SUMMARY: summary}
+    tables = dict(zip(ANALYSES, (daily, flags, summary)))
     reports = {
         "loss_by_plant": losses.loss_by_plant(summary),
         "worst_inverters": losses.worst_inverters(summary),
@@ -57,11 +76,21 @@ def flag_issues(store: Store, output: Store, settings: Settings = DEFAULTS) -> R
         "fleet_findings": losses.fleet_findings(totals, settings),
     }
     Journal(output, DAILY_PERFORMANCE.name).abandon()
-    saved, _ = together(output.spark, lambda: output.save_reports(reports), lambda: output.replace_all(tables))
+    with flag_stamp(output).publishing(settings):
+        saved, _ = together(output.spark, lambda: output.save_reports(reports), lambda: output.replace_all(tables))
     return saved
 
 
 def stored_scores(store: Store, output: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """The store's readings with the expected power that :func:`model_performance` left in ``output``."""
-    daylight = Fleet.of(store, settings).readings.where(solar.IS_DAYLIGHT)
-    return daylight.join(output.read(PERFORMANCE), list(PERFORMANCE.key))
+    """The store's daylight readings; the ``scored`` ones have the expected power that the model left in ``output``."""
+    return model.pair_with_expected_power(*map(store.read, MODEL_INPUTS), output.read(PERFORMANCE), settings)
+
+
+def model_stamp(store: Store, output: Store) -> Stamp:
+    """Ties the ``performance`` table to the base tables that it was fitted on."""
+    return Stamp(output, "model", [store.path(table) for table in MODEL_INPUTS])
+
+
+def flag_stamp(output: Store) -> Stamp:
+    """Ties the three analyses to the ``performance`` table that they were derived from."""
+    return Stamp(output, "flag", [output.path(PERFORMANCE)])

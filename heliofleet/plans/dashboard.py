@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.operators import dashboard
-from heliofleet.plans.analysis import stored_scores
+from heliofleet.plans.analysis import flag_stamp, model_stamp, stored_scores
 from heliofleet.scaling.concurrency import together
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
@@ -94,8 +94,13 @@ class Dashboard:
 
 
 def refresh_dashboard(store: Store, output: Store, settings: Settings = DEFAULTS) -> Dashboard:
-    """Refresh the dashboard under ``output`` from what the model and flagging jobs published there."""
+    """Refresh the dashboard under ``output`` from what the model and flagging jobs published there.
+
+    Raises ``StaleOutputError`` if either job has to run again first.
+    """
+    model_stamp(store, output).require_current()
+    flag_stamp(output).require_current()
     page = Dashboard.under(output)
     published = [output.read(table) for table in (INVERTER_SUMMARY, DAILY_PERFORMANCE, FLAGGED_DAYS)]
-    page.refresh(store.read(PLANTS), *published, stored_scores(store, output, settings))
+    page.refresh(store.read(PLANTS), *published, stored_scores(store, output, settings).where("scored"))
     return page

@@ -1,16 +1,15 @@
 """The standard chain of analyses over one set of base tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliofleet.functions.times import DAY
 from heliofleet.operators import causes, cleaning, losses, model
 from heliofleet.operators.readings import daylight_readings, join_weather_by_day, label_readings, label_status
-from heliofleet.scaling.checkpoints import Measured, checkpoint, measure
+from heliofleet.scaling.checkpoints import Measured, checkpoint, measure, scratch_table
 from heliofleet.scaling.concurrency import together
-from heliofleet.scaling.joins import attach, broadcast_if_small
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
 from heliofleet.tables import GENERATION, INVERTERS, WEATHER
@@ -21,12 +20,17 @@ class Fleet:
     """The base tables and what follows from them. Each step runs when first asked for, and is shared after that.
 
     The properties are named after the operators that compute them; those describe the rows.
+
+    Attributes:
+        daily: Whether capacity is fitted from the day sums, so that one pass over the readings serves it and all daily
+            figures. See :meth:`for_single_readings` for the other way; both give the same capacity.
     """
 
     generation: DataFrame
     inverters: DataFrame
     weather: DataFrame
     settings: Settings = DEFAULTS
+    daily: bool = True
 
     @classmethod
     def of(cls, store: Store, settings: Settings = DEFAULTS) -> "Fleet":
@@ -40,15 +44,29 @@ class Fleet:
 
     @classmethod
     def from_feeds(cls, generation_feed: DataFrame, weather_feed: DataFrame, settings: Settings = DEFAULTS) -> "Fleet":
-        """The fleet that loading the raw feeds would give. DC power, which no loss depends on, is left as logged."""
-        listed = cleaning.build_inverters(cleaning.inverter_sightings(generation_feed))
-        inverters, weather = together(
+        """The fleet that loading the raw feeds would give, with AC power alone: no loss depends on the other measures.
+
+        Each feed is read and parsed once. An inverter's first row is never a repeat, so the kept rows tell its plant.
+        """
+        firsts, weather = together(
             generation_feed.sparkSession,
-            lambda: broadcast_if_small(listed.selectExpr(*INVERTERS.columns)),
+            lambda: scratch_table(
+                cleaning.dedup_generation(generation_feed).select(*GENERATION.key, "plant_id", "arrival_id", "ac_power")
+            ),
             lambda: checkpoint(cleaning.dedup_weather(weather_feed).selectExpr(*WEATHER.columns)),
         )
-        generation = cleaning.dedup_generation(generation_feed).selectExpr(*GENERATION.columns)
-        return cls(generation, inverters, weather, settings)
+        inverters = firsts.groupBy("inverter_id").agg(F.min_by("plant_id", "arrival_id").alias("plant_id"))
+        columns = [name if name in firsts.columns else f"double(NULL) AS {name}" for name in GENERATION.columns]
+        return cls(firsts.selectExpr(*columns), scratch_table(inverters), weather, settings)
+
+    def of_plant(self, plant: int) -> "Fleet":
+        """One plant alone. Its figures are the same as within the fleet, and no other plant's are computed."""
+        inverters, weather = (rows.where(F.col("plant_id") == plant) for rows in (self.inverters, self.weather))
+        return replace(self, inverters=scratch_table(inverters), weather=weather)
+
+    def for_single_readings(self) -> "Fleet":
+        """The same fleet for work without daily figures: fitting capacity then reads only the strong-sun readings."""
+        return replace(self, daily=False)
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -57,7 +75,8 @@ class Fleet:
     @cached_property
     def day_sums(self) -> DataFrame:
         daylight = daylight_readings(self.generation, self.inverters, self.weather, self.settings)
-        return checkpoint(model.day_sums(daylight, self.settings, with_calibration=True))
+        # As Parquet, the calibration arrays are read by the capacity fit alone.
+        return scratch_table(model.day_sums(daylight, self.settings, with_calibration=True))
 
     @property
     def capacity(self) -> DataFrame:
@@ -94,22 +113,16 @@ class Fleet:
 
     @cached_property
     def loss_causes(self) -> DataFrame:
-        inverters = causes.with_ceilings(self.inverters, self.generation)
+        ceilings = causes.find_ceilings(self.scored_by_day, self.settings)
+        inverters = scratch_table(self.inverters.join(ceilings, "inverter_id", "left"))
         return causes.loss_causes(self._score_by_day(inverters), self.settings)
 
-    def scored_on(self, inverter_days: DataFrame) -> DataFrame:
-        """The scored readings of the given ``inverter_id`` and ``day`` pairs. No other reading is joined to weather."""
-        dated = self.generation.selectExpr("*", f"{DAY} AS day")
-        chosen = attach(dated, inverter_days, ["inverter_id", "day"], "left_semi", spread_by="reading_time")
-        return model.score_readings(chosen, self.inverters, self.weather, self._capacity, self.settings)
-
     def _score_by_day(self, inverters: DataFrame) -> DataFrame:
         expected = model.expected_power(self.weather, self._capacity, self.settings)
         return label_status(join_weather_by_day(self.generation, inverters, expected), self.settings)
 
     @cached_property
     def _capacity(self) -> Measured:
-        # Day sums that exist already save a pass over the readings; without them, the strong-sun rows are less to read.
-        if "day_sums" in vars(self):
+        if self.daily:
             return measure(model.capacity_of_days(self.day_sums, self.settings))
         return measure(model.plant_capacity(self.readings, self.settings))

@@ -1,28 +1,48 @@
 """The tables and their standard analyses as named views, for ad-hoc SQL."""
 
+import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliofleet.plans import serving
 from heliofleet.plans.fleet import Fleet
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
-from heliofleet.tables import PERFORMANCE, PLANTS
+from heliofleet.tables import GENERATION, INVERTERS, PERFORMANCE, PLANTS, WEATHER
 
+logger = logging.getLogger(__name__)
 
-def register_views(store: Store, settings: Settings = DEFAULTS) -> list[str]:
-    """Offer the store's current content as temporary views, in place of any earlier ones; return their names."""
-    fleet = Fleet.of(store, settings)
+
+def register_views(store: Store, settings: Settings = DEFAULTS, output: Store | None = None) -> list[str]:
+    """Offer the store's current content as temporary views, in place of any earlier ones; return their names.
+
+    The model's views show what the jobs published in ``output``, by default the store itself, under the settings that
+    they ran with. Registering then reads no readings, and a question opens only the days that it names: every view
+    over readings has a ``day`` column. Only where no model has been published is one fitted now, with ``settings``.
+    """
+    output = output or store
+    if output.has(PERFORMANCE):
+        stored = serving.StoredModel(store, output)
+        if stored.is_stale():
+            logger.warning("The model output is older than the tables, and leaves out the readings added since.")
+        settings, modelled = stored.settings, stored.relations()
+    else:
+        fleet = Fleet.of(store, settings)
+        scored = serving.modelled_readings(store, fleet.capacity, settings)
+        modelled = {
+            "performance": scored.select(*PERFORMANCE.columns, "day"),
+            "daily_performance": fleet.daily_performance,
+            "flagged_days": fleet.flagged_days,
+            "inverter_summary": fleet.inverter_summary,
+        }
     views = {
         "plants": store.read(PLANTS),
-        "inverters": fleet.inverters,
-        "generation": fleet.generation,
-        "weather": fleet.weather,
-        "readings": fleet.readings,
-        "daily_performance": fleet.daily_performance,
-        "flagged_days": fleet.flagged_days,
-        "inverter_summary": fleet.inverter_summary,
-        "performance": fleet.scored.select(*PERFORMANCE.columns),
+        "inverters": store.read(INVERTERS),
+        "generation": store.read_dated(GENERATION),
+        "weather": store.read_dated(WEATHER),
+        "readings": serving.dated_readings(store, settings),
+        **modelled,
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

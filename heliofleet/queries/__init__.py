@@ -1,4 +1,4 @@
-"""Every analysis and job as a ready-made function of ``(spark, data_dir)``, with the default settings.
+"""Every analysis and job as a ready-made function of ``(spark, data_dir)``, and of ``settings`` where any apply.
 
 ``data_dir`` holds the input tables as ``<name>.parquet`` and is never written to: jobs publish into a scratch store in
 the cluster's shared folder. Beside each function, where SQL can state its result, stands a plain DuckDB statement over

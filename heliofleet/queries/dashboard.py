@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet.operators import dashboard
+from heliofleet.operators.readings import by_inverter_day, daylight_readings
 from heliofleet.plans.dashboard import Dashboard
 from heliofleet.plans.fleet import Fleet
+from heliofleet.plans.serving import selected_curves
 from heliofleet.queries.losses import (
     DAILY_PERFORMANCE_SQL,
     FLAGGED_DAYS_SQL,
@@ -13,13 +15,14 @@ from heliofleet.queries.losses import (
     WORST_RATIO_FIRST_SQL,
 )
 from heliofleet.queries.model import SCORE_READINGS_SQL
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
 from heliofleet.tables import PLANTS
 
 
-def plant_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The four headline figures of every plant with scored readings, listed or not."""
-    return dashboard.plant_kpis(Fleet.read(spark, data_dir).inverter_summary)
+    return dashboard.plant_kpis(Fleet.read(spark, data_dir, settings).inverter_summary)
 
 
 PLANT_KPIS_SQL = f"""
@@ -31,10 +34,10 @@ PLANT_KPIS_SQL = f"""
 """
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store all the dashboard's data, and return the stored list of plants with their headline figures."""
     store = Store(spark, data_dir)
-    fleet = Fleet.of(store)
+    fleet = Fleet.of(store, settings)
     page = Dashboard(Store.scratch(spark))
     page.refresh(store.read(PLANTS), fleet.inverter_summary, fleet.daily_performance, fleet.flagged_days, fleet.scored)
     return page.plants()
@@ -45,9 +48,9 @@ PLANT_LIST_SQL = f"""
 """
 
 
-def plant_inverters(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_inverters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every plant's inverters, ranked worst first."""
-    return dashboard.plant_inverters(Fleet.read(spark, data_dir).inverter_summary)
+    return dashboard.plant_inverters(Fleet.read(spark, data_dir, settings).inverter_summary)
 
 
 PLANT_INVERTERS_SQL = f"""
@@ -56,17 +59,17 @@ PLANT_INVERTERS_SQL = f"""
 """
 
 
-def plant_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_daily_energy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every plant's daily actual and expected energy."""
-    return dashboard.plant_daily_energy(Fleet.read(spark, data_dir).daily_ratios)
+    return dashboard.plant_daily_energy(Fleet.read(spark, data_dir, settings).daily_ratios)
 
 
 PLANT_DAILY_ENERGY_SQL = f"SELECT plant_id, day, sum(COLUMNS('_kwh$')) FROM ({DAILY_PERFORMANCE_SQL}) GROUP BY ALL"
 
 
-def plant_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every plant's flagged days, ranked by their loss."""
-    return dashboard.plant_flags(Fleet.read(spark, data_dir).flagged_days)
+    return dashboard.plant_flags(Fleet.read(spark, data_dir, settings).flagged_days)
 
 
 PLANT_FLAGS_SQL = f"""
@@ -75,19 +78,22 @@ PLANT_FLAGS_SQL = f"""
 """
 
 
-def inverter_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days for which each inverter has a power curve."""
-    return dashboard.inverter_days(Fleet.read(spark, data_dir).day_sums)
+    fleet = Fleet.read(spark, data_dir, settings)
+    daylight, day = by_inverter_day(daylight_readings(fleet.generation, fleet.inverters, fleet.weather, settings))
+    return dashboard.inverter_days(daylight.select(*day).distinct())
 
 
 INVERTER_DAYS_SQL = f"SELECT inverter_id, day FROM ({DAILY_PERFORMANCE_SQL})"
 
 
-def inverter_day_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_day_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every listed plant, the actual and expected power curve of its worst inverter's earliest day."""
     store = Store(spark, data_dir)
-    fleet = Fleet.of(store)
-    return dashboard.power_curves(fleet.scored_on(dashboard.opening_selection(fleet.day_totals, store.read(PLANTS))))
+    fleet = Fleet.of(store, settings)
+    selection = dashboard.opening_selection(fleet.day_totals, store.read(PLANTS))
+    return selected_curves(store, fleet.capacity, selection, settings)
 
 
 OPENING_CURVES_SQL = f"""

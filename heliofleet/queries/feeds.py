@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliofleet.functions.frames import union_all
 from heliofleet.operators import audits, cleaning, profiling, sketches
 from heliofleet.plans.merge import compare_with_store
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
 from heliofleet.tables import GENERATION_FEED, WEATHER_FEED
 
@@ -73,9 +74,9 @@ NORMALIZE_TIMES_SQL = f"""
 """
 
 
-def detect_dc_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_dc_scale(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's median AC/DC ratio, and whether it logs DC power ten times too large."""
-    return cleaning.detect_dc_scale(Store(spark, data_dir).read(GENERATION_FEED))
+    return cleaning.detect_dc_scale(Store(spark, data_dir).read(GENERATION_FEED), settings)
 
 
 AC_DC_RATIO_SQL = "CASE WHEN dc_power > 0 AND NOT isnan(ac_power / dc_power) THEN ac_power / dc_power END"
@@ -87,10 +88,10 @@ DETECT_DC_SCALE_SQL = f"""
 """
 
 
-def repair_dc_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_dc_scale(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The generation feed with the DC power of every faulty plant corrected."""
     feed = Store(spark, data_dir).read(GENERATION_FEED)
-    return cleaning.repair_dc_scale(feed, cleaning.misscaled_plants(feed))
+    return cleaning.repair_dc_scale(feed, cleaning.misscaled_plants(feed, settings), settings)
 
 
 REPAIR_DC_SCALE_SQL = f"""
@@ -203,10 +204,10 @@ AUDIT_FEED_CONSTRAINTS_SQL = f"""
 """
 
 
-def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_feed_with_store(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Re-sent readings against the stored ones: what agrees, what differs and what only one side has."""
     store = Store(spark, data_dir)
-    return compare_with_store(store.read(GENERATION_FEED), store)
+    return compare_with_store(store.read(GENERATION_FEED), store, settings)
 
 
 RECONCILE_FEED_WITH_STORE_SQL = f"""

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from heliofleet.operators import gaps, reconciliation
 from heliofleet.plans.fleet import Fleet
 from heliofleet.queries.model import PLANT_CAPACITY_SQL, UNIT_OUTPUT_SQL
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
 from heliofleet.tables import GENERATION, INVERTERS, WEATHER
 
 
-def logger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def logger_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every gap in the inverters' readings, and how many inverters share it."""
     store = Store(spark, data_dir)
-    return gaps.logger_gaps(store.read(GENERATION), store.read(INVERTERS))
+    return gaps.logger_gaps(store.read(GENERATION), store.read(INVERTERS), settings)
 
 
 LOGGER_GAPS_SQL = """
@@ -26,10 +27,34 @@ LOGGER_GAPS_SQL = """
 """
 
 
-def unreported_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnose_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each inverter kept producing during its data gaps, going by its life counter."""
+    fleet = Fleet.read(spark, data_dir, settings).for_single_readings()
+    return gaps.diagnose_gaps(fleet.generation, fleet.inverters, fleet.weather, fleet.capacity, settings)
+
+
+DIAGNOSE_GAPS_SQL = f"""
+    SELECT g.plant_id, g.inverter_id, last_seen, next_seen,
+           if(b.total_yield >= a.total_yield, b.total_yield - a.total_yield, NULL) AS counter_kwh,
+           count(w.reading_time) AS weather_slots,
+           capacity_kw * coalesce(sum({UNIT_OUTPUT_SQL}) FILTER (irradiation > 0), 0) / 4 AS expected_kwh,
+           CASE WHEN counter_kwh + expected_kwh IS NULL OR 10 * weather_slots < 9 * (missing_slots + 1) THEN 'unknown'
+                WHEN max(irradiation) <= 0.1 THEN 'dark'
+                WHEN counter_kwh >= 0.75 * expected_kwh THEN 'logger_only' ELSE 'shortfall' END AS verdict
+    FROM ({LOGGER_GAPS_SQL}) g
+    JOIN generation a ON a.inverter_id = g.inverter_id AND a.reading_time = last_seen
+    JOIN generation b ON b.inverter_id = g.inverter_id AND b.reading_time = next_seen
+    LEFT JOIN ({PLANT_CAPACITY_SQL}) c ON c.plant_id = g.plant_id
+    LEFT JOIN (SELECT * FROM weather WHERE irradiation IS NOT NULL AND module_temp IS NOT NULL) w
+        ON w.plant_id = g.plant_id AND w.reading_time > last_seen AND w.reading_time <= next_seen
+    GROUP BY g.plant_id, g.inverter_id, last_seen, next_seen, missing_slots, a.total_yield, b.total_yield, capacity_kw
+"""
+
+
+def unreported_energy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The expected energy that falls into each inverter's missing readings."""
-    fleet = Fleet.read(spark, data_dir)
-    return gaps.unreported_energy(fleet.day_sums, fleet.capacity, fleet.inverters, fleet.weather)
+    fleet = Fleet.read(spark, data_dir, settings)
+    return gaps.unreported_energy(fleet.day_sums, fleet.capacity, fleet.inverters, fleet.weather, settings)
 
 
 UNREPORTED_ENERGY_SQL = f"""
@@ -44,9 +69,9 @@ UNREPORTED_ENERGY_SQL = f"""
 """
 
 
-def interpolate_missing_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def interpolate_missing_weather(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated weather for the power readings that have none at their exact time."""
-    fleet = Fleet.read(spark, data_dir)
+    fleet = Fleet.read(spark, data_dir, settings)
     return gaps.interpolate_missing_weather(fleet.generation, fleet.inverters, fleet.weather)
 
 
@@ -87,9 +112,9 @@ STUCK_WEATHER_SENSORS_SQL = """
 """
 
 
-def reconcile_yield_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_yield_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter-day's energy from power beside its yield counters, with the counter resets."""
-    return reconciliation.reconcile_yield_counters(Store(spark, data_dir).read(GENERATION))
+    return reconciliation.reconcile_yield_counters(Store(spark, data_dir).read(GENERATION), settings)
 
 
 RECONCILE_YIELD_COUNTERS_SQL = """

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet.operators import losses
-from heliofleet.plans import append, load, merge
+from heliofleet.plans import analysis, append, load, merge
 from heliofleet.plans.fleet import Fleet
+from heliofleet.plans.serving import StoredModel
 from heliofleet.queries.feeds import (
     BUILD_INVERTERS_SQL,
     CONFORM_GENERATION_SQL,
@@ -14,7 +15,10 @@ from heliofleet.queries.feeds import (
     read_feeds,
 )
 from heliofleet.queries.losses import DAILY_PERFORMANCE_SQL, FLAGGED_DAYS_SQL, INVERTER_SUMMARY_SQL
+from heliofleet.queries.model import SCORE_READINGS_SQL
+from heliofleet.queries.readings import LABEL_READINGS_SQL
 from heliofleet.scaling.concurrency import together
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
 from heliofleet.tables import BASE_TABLES, DAILY_PERFORMANCE, GENERATION, INVERTERS, WEATHER
 
@@ -47,10 +51,10 @@ def over_loaded_feeds(sql: str) -> str:
     return f"WITH {_DELIVERED} {_over('new', sql)}"
 
 
-def refresh_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_base_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the four base tables from the feeds, and return control totals per plant from what was written."""
     store = Store.scratch(spark)
-    load.load_feeds(*read_feeds(spark, data_dir), store)
+    load.load_feeds(*read_feeds(spark, data_dir), store, settings)
     return load.control_totals(store)
 
 
@@ -68,9 +72,10 @@ CONTROL_TOTALS_SQL = over_loaded_feeds("""
 """)
 
 
-def feed_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_loss_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's losses and flag counts straight from the feeds, without storing anything."""
-    return losses.inverter_summary_with_flags(Fleet.from_feeds(*read_feeds(spark, data_dir)).day_totals)
+    fleet = Fleet.from_feeds(*read_feeds(spark, data_dir), settings)
+    return losses.inverter_summary_with_flags(fleet.day_totals, settings)
 
 
 FEED_LOSS_REPORT_SQL = over_loaded_feeds(f"""
@@ -80,10 +85,10 @@ FEED_LOSS_REPORT_SQL = over_loaded_feeds(f"""
 """)
 
 
-def append_new_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_plants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the feeds' new plants to a copy of the stored tables, and return what became of each plant."""
     store = Store(spark, data_dir).copy_to(Store.scratch(spark), BASE_TABLES)
-    return append.append_new_plants(*read_feeds(spark, data_dir), store)["appended_plants"]
+    return append.append_new_plants(*read_feeds(spark, data_dir), store, settings)["appended_plants"]
 
 
 APPENDED_PLANTS_SQL = f"""
@@ -109,10 +114,10 @@ APPENDED_PLANTS_SQL = f"""
 """
 
 
-def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the feeds into a copy of the stored tables, and return what changed for each inverter."""
     store = Store(spark, data_dir).copy_to(Store.scratch(spark), BASE_TABLES)
-    return merge.merge_late_readings(*read_feeds(spark, data_dir), store)["merged_inverters"]
+    return merge.merge_late_readings(*read_feeds(spark, data_dir), store, settings)["merged_inverters"]
 
 
 MERGED_INVERTERS_SQL = f"""
@@ -130,15 +135,15 @@ MERGED_INVERTERS_SQL = f"""
 """
 
 
-def restate_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_daily_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish daily performance, merge the feeds into a copy of the tables, upsert it, and show which days changed."""
     source, store = Store(spark, data_dir), Store.scratch(spark)
     together(
         spark,
         lambda: source.copy_to(store, [INVERTERS, GENERATION, WEATHER]),
-        lambda: store.replace(DAILY_PERFORMANCE, Fleet.of(source).daily_performance),
+        lambda: store.replace(DAILY_PERFORMANCE, Fleet.of(source, settings).daily_performance),
     )
-    return merge.restate_daily_performance(*read_feeds(spark, data_dir), store, store)
+    return merge.restate_daily_performance(*read_feeds(spark, data_dir), store, store, settings)
 
 
 RESTATED_DAILY_PERFORMANCE_SQL = f"""
@@ -148,3 +153,27 @@ RESTATED_DAILY_PERFORMANCE_SQL = f"""
     FROM ({_over("merged", DAILY_PERFORMANCE_SQL)}) now
     LEFT JOIN ({DAILY_PERFORMANCE_SQL}) was ON was.day = now.day AND was.inverter_id = now.inverter_id
 """
+
+
+def serve_stored_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the model output, merge the feeds into a copy of the tables, and report what that output does not cover."""
+    store = Store(spark, data_dir).copy_to(Store.scratch(spark), BASE_TABLES)
+    delivery, _ = together(
+        spark,
+        lambda: load.clean_feeds(*read_feeds(spark, data_dir), settings),
+        lambda: analysis.store_expected_power(store, store, settings),
+    )
+    merge.merge_delivery(delivery, store)
+    return StoredModel(store, store).coverage()
+
+
+MODEL_COVERAGE_SQL = f"""
+    WITH {_DELIVERED}, {_MERGED}
+    SELECT now.plant_id, reading_time::DATE AS day, count(was.status) AS scored_rows,
+           count(*) - scored_rows AS unscored_rows, sum(was.expected_ac) / 4 AS stored_expected_kwh,
+           sum(now.ac_power) FILTER (was.status IS NULL) / 4 AS unscored_kwh,
+           max(unscored_rows) OVER (PARTITION BY now.plant_id) > 0 AS stale
+    FROM ({_over("merged", LABEL_READINGS_SQL)}) now
+    LEFT JOIN ({SCORE_READINGS_SQL}) was USING (reading_time, inverter_id)
+    WHERE now.irradiation > 0 GROUP BY now.plant_id, day
+"""

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliofleet.operators import causes, losses
+from heliofleet.operators import causes, losses, shading
 from heliofleet.plans import analysis, views
 from heliofleet.plans.fleet import Fleet
 from heliofleet.queries.model import PLANT_CAPACITY_SQL, SCORE_READINGS_SQL
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
 
 _PERIOD_PERFORMANCE = """
@@ -14,17 +15,17 @@ _PERIOD_PERFORMANCE = """
 """
 
 
-def plant_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of its expected energy each plant delivered."""
-    return losses.plant_performance(Fleet.read(spark, data_dir).day_totals)
+    return losses.plant_performance(Fleet.read(spark, data_dir, settings).day_totals)
 
 
 PLANT_PERFORMANCE_SQL = f"SELECT plant_id, {_PERIOD_PERFORMANCE} FROM ({SCORE_READINGS_SQL}) GROUP BY plant_id"
 
 
-def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the model job, and return each plant's capacity, scored readings, energies and ratio."""
-    return analysis.model_performance(Store(spark, data_dir), Store.scratch(spark))["plant_performance"]
+    return analysis.model_performance(Store(spark, data_dir), Store.scratch(spark), settings)["plant_performance"]
 
 
 MODEL_PERFORMANCE_SQL = f"""
@@ -33,9 +34,9 @@ MODEL_PERFORMANCE_SQL = f"""
 """
 
 
-def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_energy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's unrounded actual energy, expected energy and downtime per day."""
-    return losses.daily_energy(Fleet.read(spark, data_dir).day_totals)
+    return losses.daily_energy(Fleet.read(spark, data_dir, settings).day_totals)
 
 
 DAILY_ENERGY_SQL = f"""
@@ -45,9 +46,9 @@ DAILY_ENERGY_SQL = f"""
 """
 
 
-def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's daily performance ratio, with its plant's average for that day."""
-    return Fleet.read(spark, data_dir).daily_performance
+    return Fleet.read(spark, data_dir, settings).daily_performance
 
 
 DAILY_PERFORMANCE_SQL = f"""
@@ -58,9 +59,9 @@ DAILY_PERFORMANCE_SQL = f"""
 """
 
 
-def flagged_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which an inverter fell well short, with the lost energy and the likely reason."""
-    return Fleet.read(spark, data_dir).flagged_days
+    return Fleet.read(spark, data_dir, settings).flagged_days
 
 
 FLAGGED_DAYS_SQL = f"""
@@ -70,9 +71,9 @@ FLAGGED_DAYS_SQL = f"""
 """
 
 
-def inverter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter over the whole period: energy, performance ratio, losses and availability."""
-    return Fleet.read(spark, data_dir).inverter_summary
+    return Fleet.read(spark, data_dir, settings).inverter_summary
 
 
 INVERTER_SUMMARY_SQL = f"""
@@ -83,18 +84,18 @@ INVERTER_SUMMARY_SQL = f"""
 """
 
 
-def worst_inverters(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_inverters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fleet's ten inverters with the lowest performance ratio."""
-    return losses.worst_inverters(Fleet.read(spark, data_dir).inverter_summary)
+    return losses.worst_inverters(Fleet.read(spark, data_dir, settings).inverter_summary)
 
 
 WORST_RATIO_FIRST_SQL = "ORDER BY performance_ratio NULLS FIRST, inverter_id"
 WORST_INVERTERS_SQL = f"SELECT * FROM ({INVERTER_SUMMARY_SQL}) {WORST_RATIO_FIRST_SQL} LIMIT 10"
 
 
-def lowest_inverters(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_inverters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fleet's five inverters with the lowest performance ratio, with their energies."""
-    return losses.lowest_inverters(Fleet.read(spark, data_dir).day_totals)
+    return losses.lowest_inverters(Fleet.read(spark, data_dir, settings).day_totals)
 
 
 LOWEST_INVERTERS_SQL = f"""
@@ -103,16 +104,16 @@ LOWEST_INVERTERS_SQL = f"""
 """
 
 
-def loss_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_by_plant(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's lost energy, and the share of it that is due to downtime."""
-    return losses.loss_by_plant(Fleet.read(spark, data_dir).inverter_summary)
+    return losses.loss_by_plant(Fleet.read(spark, data_dir, settings).inverter_summary)
 
 
-def flag_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_issues(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the model job and then the flagging job on its output, and return the loss report."""
     store, output = Store(spark, data_dir), Store.scratch(spark)
-    analysis.store_expected_power(Fleet.of(store), output)
-    return analysis.flag_issues(store, output)["loss_by_plant"]
+    analysis.store_expected_power(store, output, settings)
+    return analysis.flag_issues(store, output, settings)["loss_by_plant"]
 
 
 LOSS_BY_PLANT_SQL = f"""
@@ -121,9 +122,9 @@ LOSS_BY_PLANT_SQL = f"""
 """
 
 
-def flags_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def flags_by_reason(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's flagged days and their lost energy by reason."""
-    return losses.flags_by_reason(losses.flagged_days(Fleet.read(spark, data_dir).daily_ratios))
+    return losses.flags_by_reason(losses.flagged_days(Fleet.read(spark, data_dir, settings).daily_ratios, settings))
 
 
 FLAGS_BY_REASON_SQL = f"""
@@ -131,18 +132,18 @@ FLAGS_BY_REASON_SQL = f"""
 """
 
 
-def worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fleet's ten flagged inverter-days that lost the most energy."""
-    return losses.worst_days(Fleet.read(spark, data_dir).flagged_days)
+    return losses.worst_days(Fleet.read(spark, data_dir, settings).flagged_days)
 
 
 LARGEST_LOSS_FIRST_SQL = "ORDER BY lost_kwh DESC, day, inverter_id"
 WORST_DAYS_SQL = f"SELECT * FROM ({FLAGGED_DAYS_SQL}) {LARGEST_LOSS_FIRST_SQL} LIMIT 10"
 
 
-def fleet_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_findings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The key findings per plant."""
-    return losses.fleet_findings(Fleet.read(spark, data_dir).day_totals)
+    return losses.fleet_findings(Fleet.read(spark, data_dir, settings).day_totals, settings)
 
 
 FLEET_FINDINGS_SQL = f"""
@@ -160,9 +161,9 @@ FLEET_FINDINGS_SQL = f"""
 """
 
 
-def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_clipping(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The inverters whose power curve has a flat top, with their limit and the energy that it cuts off."""
-    return causes.inverter_clipping(Fleet.read(spark, data_dir).loss_causes)
+    return causes.inverter_clipping(Fleet.read(spark, data_dir, settings).loss_causes)
 
 
 _RATED_READINGS = f"""
@@ -170,22 +171,48 @@ _RATED_READINGS = f"""
     WHERE ac_power IS NOT NULL AND expected_ac > 0 AND module_temp BETWEEN -50 AND 100
 """
 INVERTER_CLIPPING_SQL = f"""
-    WITH running AS (
-        SELECT *, ac_power >= 0.995 * ceiling_kw AS clipped
+    WITH rated AS (
+        SELECT *, reading_time::DATE AS day,
+               count(*) OVER three = 3 AND ac_power > 0 AND min(ac_power) OVER three >= 0.999 * max(ac_power) OVER three
+                   AND min(expected_ac) OVER three <= 0.99 * max(expected_ac) OVER three AS is_plateau
         FROM ({_RATED_READINGS})
-        JOIN (SELECT inverter_id, max(ac_power) AS ceiling_kw FROM generation GROUP BY ALL) USING (inverter_id)
-        WHERE ac_power > 0
+        WINDOW three AS (PARTITION BY inverter_id, reading_time::DATE ORDER BY reading_time ROWS 2 PRECEDING)
     ),
-    free AS (SELECT inverter_id, sum(ac_power) / sum(expected_ac) AS ratio FROM running WHERE NOT clipped GROUP BY ALL)
+    days AS (
+        SELECT inverter_id, max(ac_power, 2)[2] AS second, list(ac_power) FILTER (is_plateau) AS plateaus,
+               if(list_max(plateaus) >= 0.999 * second, list_max(plateaus), NULL) AS flat_top
+        FROM rated GROUP BY inverter_id, day
+    ),
+    ceilings AS (
+        SELECT inverter_id, ceiling_kw
+        FROM (
+            SELECT *, quantile_disc(flat_top, 0.5) OVER (PARTITION BY inverter_id) AS ceiling_kw,
+                   coalesce(abs(flat_top - ceiling_kw) <= 0.001 * ceiling_kw, false) AS shows,
+                   len([kw FOR kw IN plateaus IF flat_top - kw <= 0.001 * flat_top]) AS n_plateaus
+            FROM days
+        )
+        WHERE second >= 0.998 * ceiling_kw
+        GROUP BY ALL HAVING avg(shows::INT) >= 0.25 AND sum(n_plateaus) FILTER (shows) > 1
+    ),
+    limited AS (
+        SELECT *, abs(ac_power - ceiling_kw) <= 0.001 * ceiling_kw AS clipped,
+               ac_power > ceiling_kw / 2 AND ac_power < 0.999 * ceiling_kw AS free
+        FROM rated JOIN ceilings USING (inverter_id)
+    ),
+    ratios AS (
+        SELECT inverter_id, day, coalesce(
+            sum(ac_power) FILTER (free) / sum(expected_ac) FILTER (free), max(ac_power / expected_ac) FILTER (clipped)
+        ) AS ratio FROM limited GROUP BY ALL
+    )
     SELECT plant_id, inverter_id, ceiling_kw, count(*) / 4 AS hours_clipped,
-           greatest(sum(ratio * expected_ac - ac_power) / 4, 0) AS clipping_kwh
-    FROM running LEFT JOIN free USING (inverter_id) WHERE clipped GROUP BY ALL HAVING count(*) >= 8
+           sum(greatest(ratio * expected_ac - ac_power, 0)) / 4 AS clipping_kwh
+    FROM limited JOIN ratios USING (inverter_id, day) WHERE clipped GROUP BY ALL
 """
 
 
-def plant_loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_loss_waterfall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's energy at rated temperature, less heat, downtime, clipping and the rest, down to what it made."""
-    return causes.plant_loss_waterfall(Fleet.read(spark, data_dir).loss_causes)
+    return causes.plant_loss_waterfall(Fleet.read(spark, data_dir, settings).loss_causes)
 
 
 PLANT_LOSS_WATERFALL_SQL = f"""
@@ -198,6 +225,29 @@ PLANT_LOSS_WATERFALL_SQL = f"""
     GROUP BY plant_id, cut
 """
 
+
+def inverter_shading(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each inverter's lasting shade: the hours in which it habitually falls below its level, and the energy lost."""
+    fleet = Fleet.read(spark, data_dir, settings).for_single_readings()
+    return shading.inverter_shading(fleet.scored_by_day, settings)
+
+
+INVERTER_SHADING_SQL = f"""
+    WITH shares AS (
+        SELECT *, reading_time::DATE AS day, hour(reading_time)::INT AS hour,
+               median(ac_power / expected_ac) OVER (PARTITION BY inverter_id, reading_time::DATE) AS level,
+               ac_power / expected_ac / level AS share
+        FROM ({SCORE_READINGS_SQL}) WHERE irradiation > 0.1 AND ac_power > 0 AND expected_ac > 0
+    ),
+    shaded AS (
+        SELECT inverter_id, hour, hour - rank() OVER (PARTITION BY inverter_id ORDER BY hour) AS run
+        FROM shares GROUP BY inverter_id, hour HAVING count(DISTINCT day) >= 5 AND median(share) < 0.75
+    )
+    SELECT plant_id, inverter_id, min(hour) AS first_hour, max(hour) AS last_hour, count(DISTINCT day) AS n_days,
+           median(share) AS median_share, sum(level * expected_ac - ac_power) / 4 AS shade_kwh
+    FROM shares JOIN shaded USING (inverter_id, hour) GROUP BY plant_id, inverter_id, run
+"""
+
 _INVERTERS_FLAGGED_FOR = """
     SELECT f.plant_id, f.inverter_id, count(*) AS flagged_days, min(f.day) AS first_day, max(f.day) AS last_day,
            sum(f.lost_kwh) AS lost_kwh, s.availability_pct
@@ -207,9 +257,9 @@ _INVERTERS_FLAGGED_FOR = """
 """
 
 
-def query_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Register the named views, and ask them in SQL which inverters of listed plants were flagged for downtime."""
-    views.register_views(Store(spark, data_dir))
+    views.register_views(Store(spark, data_dir), settings)
     return views.ask(spark, _INVERTERS_FLAGGED_FOR, {"reason": "downtime"})
 
 

@@ -7,14 +7,15 @@ from heliofleet.operators.readings import pair_feeds
 from heliofleet.plans.fleet import Fleet
 from heliofleet.queries.feeds import DEDUP_GENERATION_SQL, DEDUP_WEATHER_SQL, read_feeds
 from heliofleet.queries.readings import LABEL_READINGS_SQL, STATUS_SQL
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.tables import PERFORMANCE
 
 UNIT_OUTPUT_SQL = "(irradiation * (1 - 0.004::DOUBLE * (module_temp - 25)))"
 
 
-def implied_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_capacity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The readings that calibrate capacity, each with the capacity that it implies."""
-    calibration = model.implied_capacity(Fleet.read(spark, data_dir).readings)
+    calibration = model.implied_capacity(Fleet.read(spark, data_dir, settings).readings, settings)
     return calibration.select("reading_time", "plant_id", "inverter_id", "implied_kw")
 
 
@@ -25,9 +26,9 @@ IMPLIED_CAPACITY_SQL = f"""
 """
 
 
-def plant_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_capacity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One inverter capacity per plant, from the plant's best readings in strong sun."""
-    return model.plant_capacity(Fleet.read(spark, data_dir).readings)
+    return model.plant_capacity(Fleet.read(spark, data_dir, settings).readings, settings)
 
 
 PLANT_CAPACITY_SQL = f"""
@@ -36,14 +37,14 @@ PLANT_CAPACITY_SQL = f"""
 """
 
 
-def approx_plant_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_plant_capacity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's capacity from a one-pass sketch."""
-    return sketches.approx_plant_capacity(Fleet.read(spark, data_dir).readings)
+    return sketches.approx_plant_capacity(Fleet.read(spark, data_dir, settings).readings, settings)
 
 
-def inverter_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_capacity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's own capacity beside its plant's."""
-    return model.inverter_capacity(Fleet.read(spark, data_dir).readings)
+    return model.inverter_capacity(Fleet.read(spark, data_dir, settings).readings, settings)
 
 
 INVERTER_CAPACITY_SQL = f"""
@@ -56,14 +57,15 @@ INVERTER_CAPACITY_SQL = f"""
 """
 
 
-def refit_capacity_without_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_capacity_without_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's capacity once calibration and flagging agree, so that faulty days no longer drag it down."""
-    return recalibration.refit_capacity_without_flags(Fleet.read(spark, data_dir).day_sums)
+    return recalibration.refit_capacity_without_flags(Fleet.read(spark, data_dir, settings).day_sums, settings)
 
 
-def score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Expected beside actual power for every daylight reading."""
-    return Fleet.read(spark, data_dir).scored.selectExpr(
+    fleet = Fleet.read(spark, data_dir, settings).for_single_readings()
+    return fleet.scored.selectExpr(
         "reading_time", "plant_id", "inverter_id", "ac_power", "module_temp", "irradiation", "status", "expected_ac"
     )
 
@@ -75,24 +77,26 @@ SCORE_READINGS_SQL = f"""
 """
 
 
-def expected_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_power(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of the ``performance`` table: the expected power of every daylight reading."""
-    return Fleet.read(spark, data_dir).scored.selectExpr(*PERFORMANCE.columns)
+    fleet = Fleet.read(spark, data_dir, settings).for_single_readings()
+    return fleet.scored.selectExpr(*PERFORMANCE.columns)
 
 
 EXPECTED_POWER_SQL = f"SELECT reading_time, inverter_id, expected_ac FROM ({SCORE_READINGS_SQL})"
 
 
-def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ratio_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The spread of single readings' performance, for each plant and for the fleet."""
-    return sketches.approx_ratio_quantiles(Fleet.read(spark, data_dir).scored)
+    fleet = Fleet.read(spark, data_dir, settings).for_single_readings()
+    return sketches.approx_ratio_quantiles(fleet.scored, settings)
 
 
-def score_feed_with_stored_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_feed_with_stored_capacity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily energies of the newly delivered readings, under the capacities already fitted on the stored history."""
     generation_feed, weather_feed = read_feeds(spark, data_dir)
-    readings = pair_feeds(cleaning.dedup_generation(generation_feed), cleaning.dedup_weather(weather_feed))
-    return model.score_with_stored_capacity(readings, plant_capacity(spark, data_dir))
+    readings = pair_feeds(cleaning.dedup_generation(generation_feed), cleaning.dedup_weather(weather_feed), settings)
+    return model.score_with_stored_capacity(readings, plant_capacity(spark, data_dir, settings), settings)
 
 
 SCORE_FEED_WITH_STORED_CAPACITY_SQL = f"""

@@ -7,11 +7,13 @@ from heliofleet.plans.fleet import Fleet
 from heliofleet.queries.losses import DAILY_PERFORMANCE_SQL, FLAGGED_DAYS_SQL
 from heliofleet.queries.model import SCORE_READINGS_SQL
 from heliofleet.queries.readings import LABEL_READINGS_SQL
+from heliofleet.settings import DEFAULTS, Settings
 
 
-def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every outage of every inverter, with its start, its end and the lost energy."""
-    return outages.outage_episodes(Fleet.read(spark, data_dir).scored)
+    fleet = Fleet.read(spark, data_dir, settings).for_single_readings()
+    return outages.outage_episodes(fleet.scored, settings)
 
 
 NUMBERED_DOWN_READINGS_SQL = f"""
@@ -29,9 +31,9 @@ OUTAGE_EPISODES_SQL = f"""
 """
 
 
-def shared_outage_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_outage_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which several inverters of a plant were down."""
-    return outages.shared_outage_days(Fleet.read(spark, data_dir).daily_ratios)
+    return outages.shared_outage_days(Fleet.read(spark, data_dir, settings).daily_ratios, settings)
 
 
 SHARED_OUTAGE_DAYS_SQL = f"""
@@ -44,9 +46,10 @@ SHARED_OUTAGE_DAYS_SQL = f"""
 """
 
 
-def plant_outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_outage_incidents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's overlapping outages merged into incidents."""
-    return outages.plant_outage_incidents(Fleet.read(spark, data_dir).scored)
+    fleet = Fleet.read(spark, data_dir, settings).for_single_readings()
+    return outages.plant_outage_incidents(fleet.scored, settings)
 
 
 PLANT_OUTAGE_INCIDENTS_SQL = f"""
@@ -71,9 +74,9 @@ PLANT_OUTAGE_INCIDENTS_SQL = f"""
 """
 
 
-def inverter_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_reliability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each inverter fails and how long it stays off, in sunlit hours."""
-    return outages.inverter_reliability(Fleet.read(spark, data_dir).readings)
+    return outages.inverter_reliability(Fleet.read(spark, data_dir, settings).readings, settings)
 
 
 INVERTER_RELIABILITY_SQL = f"""
@@ -92,9 +95,10 @@ INVERTER_RELIABILITY_SQL = f"""
 """
 
 
-def common_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_cause_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of inverters that repeatedly go down and come back together."""
-    return outages.common_cause_groups(outages.outage_episodes(Fleet.read(spark, data_dir).readings))
+    fleet = Fleet.read(spark, data_dir, settings)
+    return outages.common_cause_groups(outages.outage_episodes(fleet.readings, settings))
 
 
 COMMON_CAUSE_GROUPS_SQL = f"""

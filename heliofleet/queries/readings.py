@@ -7,6 +7,7 @@ from heliofleet.plans import analysis
 from heliofleet.plans.fleet import Fleet
 from heliofleet.plans.load import base_table_counts
 from heliofleet.scaling.checkpoints import checkpoint
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.store import Store
 from heliofleet.tables import BASE_TABLES, GENERATION, INVERTERS
 
@@ -60,9 +61,9 @@ AUDIT_ORPHANS_SQL = """
 """
 
 
-def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_weather(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every listed inverter's power beside its plant's weather at the same time."""
-    fleet = Fleet.read(spark, data_dir)
+    fleet = Fleet.read(spark, data_dir, settings)
     return readings.join_weather(fleet.generation, fleet.inverters, fleet.weather)
 
 
@@ -72,23 +73,23 @@ JOIN_WEATHER_SQL = """
 """
 
 
-def label_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every reading with its weather, labelled down, suspect or ok."""
-    return Fleet.read(spark, data_dir).readings
+    return Fleet.read(spark, data_dir, settings).readings
 
 
 STATUS_SQL = "if(irradiation > 0.1 AND ac_power = 0, 'down', if(irradiation = 0 AND ac_power > 0, 'suspect', 'ok'))"
 LABEL_READINGS_SQL = f"SELECT *, {STATUS_SQL} AS status FROM ({JOIN_WEATHER_SQL})"
 
 
-def daylight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def daylight_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Five daylight readings from every plant, as a spot check of a load."""
-    return readings.daylight_sample(Fleet.read(spark, data_dir).readings)
+    return readings.daylight_sample(Fleet.read(spark, data_dir, settings).readings)
 
 
-def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_completeness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five inverters that miss the most readings."""
-    return quality.check_completeness(checkpoint(_power_tallies(spark, data_dir)))
+    return quality.check_completeness(checkpoint(_power_tallies(spark, data_dir)), settings)
 
 
 CHECK_COMPLETENESS_SQL = """
@@ -114,9 +115,10 @@ CHECK_AC_DC_RATIO_SQL = """
 """
 
 
-def check_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five inverters that most often make nothing while the sun is up."""
-    return quality.check_outages(quality.status_tallies(Fleet.read(spark, data_dir).readings, "down"))
+    fleet = Fleet.read(spark, data_dir, settings)
+    return quality.check_outages(quality.status_tallies(fleet.readings, "down", settings), settings)
 
 
 CHECK_OUTAGES_SQL = f"""
@@ -126,9 +128,10 @@ CHECK_OUTAGES_SQL = f"""
 """
 
 
-def check_night_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_night_power(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per plant, the readings that show power without any sunlight."""
-    return quality.check_night_power(quality.status_tallies(Fleet.read(spark, data_dir).readings, "suspect"))
+    fleet = Fleet.read(spark, data_dir, settings)
+    return quality.check_night_power(quality.status_tallies(fleet.readings, "suspect", settings))
 
 
 CHECK_NIGHT_POWER_SQL = f"""
@@ -136,9 +139,9 @@ CHECK_NIGHT_POWER_SQL = f"""
 """
 
 
-def check_missing_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_missing_weather(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per plant, the power readings that have no weather reading."""
-    return quality.check_missing_weather(_all_tallies(spark, data_dir))
+    return quality.check_missing_weather(_all_tallies(spark, data_dir, settings))
 
 
 CHECK_MISSING_WEATHER_SQL = """
@@ -147,17 +150,17 @@ CHECK_MISSING_WEATHER_SQL = """
 """
 
 
-def check_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_status_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's number of readings by status."""
-    return quality.check_status_counts(_all_tallies(spark, data_dir))
+    return quality.check_status_counts(_all_tallies(spark, data_dir, settings))
 
 
 CHECK_STATUS_COUNTS_SQL = f"SELECT plant_id, status, count(*) AS readings FROM ({LABEL_READINGS_SQL}) GROUP BY ALL"
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the quality job, and return the findings of all six checks in one table."""
-    return analysis.check_quality(Store(spark, data_dir), Store.scratch(spark))["quality_findings"]
+    return analysis.check_quality(Store(spark, data_dir), Store.scratch(spark), settings)["quality_findings"]
 
 
 QUALITY_REPORT_SQL = f"""
@@ -176,6 +179,6 @@ def _power_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.power_tallies(store.read(GENERATION), store.read(INVERTERS))
 
 
-def _all_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    fleet = Fleet.read(spark, data_dir)
-    return quality.all_tallies(fleet.generation, fleet.inverters, fleet.weather)
+def _all_tallies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    fleet = Fleet.read(spark, data_dir, settings)
+    return quality.all_tallies(fleet.generation, fleet.inverters, fleet.weather, settings)

@@ -17,6 +17,7 @@ from heliofleet.queries.files import over_files
 from heliofleet.queries.outages import NUMBERED_DOWN_READINGS_SQL
 from heliofleet.queries.readings import STATUS_SQL
 from heliofleet.scaling.checkpoints import scratch_folder
+from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.archive import unpack_files
 from heliofleet.sources.store import Store
 from heliofleet.streaming import alerts, feeds, files, flags, last_seen
@@ -24,11 +25,11 @@ from heliofleet.streaming.runner import BACKFILL_PARTS, backfill
 from heliofleet.tables import FLAGGED_DAYS, GENERATION, GENERATION_FEED, PLANT_FILES, WEATHER_FEED
 
 
-def stream_plant_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_plant_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the files as a stream, and return the ledger of what each gave."""
     folder, store = scratch_folder(spark), Store.scratch(spark)
     n_files = unpack_files(Store(spark, data_dir).read(PLANT_FILES), folder)
-    files.start_file_loader(folder, store, max_files=math.ceil(n_files / BACKFILL_PARTS)).awaitTermination()
+    files.start_file_loader(folder, store, settings, max_files=math.ceil(n_files / BACKFILL_PARTS)).awaitTermination()
     return store.read_or_empty(files.FILE_LEDGER)
 
 
@@ -67,10 +68,10 @@ def stream_dedup_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_GENERATION_SQL = f"SELECT * EXCLUDE (copies) FROM ({DEDUP_GENERATION_SQL})"
 
 
-def stream_label_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The labelled readings, built up from the two raw feeds as they arrive."""
     store = Store.scratch(spark)
-    job = partial(feeds.start_labelled_readings, store=store)
+    job = partial(feeds.start_labelled_readings, store=store, settings=settings)
     backfill(Store(spark, data_dir), [GENERATION_FEED, WEATHER_FEED], job)
     return store.read_or_empty(feeds.LABELLED_READINGS)
 
@@ -81,10 +82,11 @@ LABELLED_FEED_READINGS_SQL = f"""
 """
 
 
-def stream_plant_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_plant_hourly_energy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's hourly production, kept up to date from the raw feed."""
     store = Store.scratch(spark)
-    backfill(Store(spark, data_dir), [GENERATION_FEED], partial(feeds.start_hourly_energy, store=store))
+    job = partial(feeds.start_hourly_energy, store=store, settings=settings)
+    backfill(Store(spark, data_dir), [GENERATION_FEED], job)
     return store.read_or_empty(feeds.HOURLY_ENERGY).drop("day")
 
 
@@ -114,18 +116,19 @@ INVERTER_STATUS_SQL = f"""
 """
 
 
-def stream_flagged_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flagged_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The flagged days, kept up to date as readings stream in, under capacities fitted beforehand."""
     base, store = Store(spark, data_dir), Store.scratch(spark)
-    capacity = Fleet.of(base).capacity
-    backfill(base, [GENERATION], partial(flags.start_flagged_days, base=base, capacity=capacity, store=store))
+    capacity = Fleet.of(base, settings).for_single_readings().capacity
+    job = partial(flags.start_flagged_days, base=base, capacity=capacity, store=store, settings=settings)
+    backfill(base, [GENERATION], job)
     return store.read_or_empty(FLAGGED_DAYS)
 
 
-def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outage_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One alert for each outage of an hour or more, raised as readings stream in."""
     base, store = Store(spark, data_dir), Store.scratch(spark)
-    backfill(base, [GENERATION], partial(alerts.start_outage_alerts, base=base, store=store))
+    backfill(base, [GENERATION], partial(alerts.start_outage_alerts, base=base, store=store, settings=settings))
     return store.read_or_empty(alerts.OUTAGE_ALERTS).drop("day")
 
 

@@ -6,11 +6,12 @@ from heliofleet.operators import losses, trends
 from heliofleet.plans.fleet import Fleet
 from heliofleet.queries.losses import DAILY_ENERGY_SQL, DAILY_PERFORMANCE_SQL, FLAGGED_DAYS_SQL
 from heliofleet.queries.model import SCORE_READINGS_SQL
+from heliofleet.settings import DEFAULTS, Settings
 
 
-def flag_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_streaks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's runs of consecutive flagged days."""
-    return trends.flag_streaks(losses.flagged_days(Fleet.read(spark, data_dir).daily_ratios))
+    return trends.flag_streaks(losses.flagged_days(Fleet.read(spark, data_dir, settings).daily_ratios, settings))
 
 
 FLAG_STREAKS_SQL = f"""
@@ -23,9 +24,9 @@ FLAG_STREAKS_SQL = f"""
 """
 
 
-def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's day against its plant's other inverters."""
-    return trends.peer_comparison(Fleet.read(spark, data_dir).daily_ratios)
+    return trends.peer_comparison(Fleet.read(spark, data_dir, settings).daily_ratios)
 
 
 PEER_COMPARISON_SQL = f"""
@@ -37,9 +38,9 @@ PEER_COMPARISON_SQL = f"""
 """
 
 
-def rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's performance ratio and downtime over a trailing week."""
-    return trends.rolling_performance(Fleet.read(spark, data_dir).day_totals)
+    return trends.rolling_performance(Fleet.read(spark, data_dir, settings).day_totals)
 
 
 ROLLING_PERFORMANCE_SQL = f"""
@@ -50,9 +51,9 @@ ROLLING_PERFORMANCE_SQL = f"""
 """
 
 
-def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Energy, performance ratio and availability per plant and for the fleet, by month and in all."""
-    return trends.energy_rollup(Fleet.read(spark, data_dir).day_totals)
+    return trends.energy_rollup(Fleet.read(spark, data_dir, settings).day_totals)
 
 
 ENERGY_ROLLUP_SQL = f"""
@@ -66,9 +67,10 @@ ENERGY_ROLLUP_SQL = f"""
 """
 
 
-def hourly_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_loss_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's loss by hour of day and cause."""
-    return trends.hourly_loss_profile(Fleet.read(spark, data_dir).scored_by_day)
+    fleet = Fleet.read(spark, data_dir, settings).for_single_readings()
+    return trends.hourly_loss_profile(fleet.scored_by_day, settings)
 
 
 HOURLY_LOSS_PROFILE_SQL = f"""
@@ -80,9 +82,9 @@ HOURLY_LOSS_PROFILE_SQL = f"""
 """
 
 
-def flag_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many days and how much lost energy each flag threshold would catch, per plant."""
-    return trends.flag_threshold_sweep(Fleet.read(spark, data_dir).daily_ratios)
+    return trends.flag_threshold_sweep(Fleet.read(spark, data_dir, settings).daily_ratios, settings)
 
 
 FLAG_THRESHOLD_SWEEP_SQL = f"""

@@ -79,26 +79,61 @@ def find_runs(
     )
 
 
-def find_gaps(rows: DataFrame, keys: Sequence[str], min_seconds: int) -> DataFrame:
-    """Successive rows at least ``min_seconds`` apart, as the keys, ``last_seen`` and ``next_seen``."""
-    series = ", ".join(keys)
+def find_gaps(rows: DataFrame, keys: Sequence[str], min_seconds: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Successive rows at least ``min_seconds`` apart, as the keys, ``last_seen`` and ``next_seen``.
+
+    Args:
+        carry: Columns whose values in the two rows are wanted too, as ``last_<name>`` and ``next_<name>``.
+    """
+    series, ends = ", ".join(keys), {"seen": "reading_time", **{name: name for name in carry}}
     in_day = f"PARTITION BY {series}, _day ORDER BY next_seen"
     is_gap = f"next_seen >= {plus_seconds('last_seen', min_seconds)}"
     at_edge = "(last_seen IS NULL OR _closes_day)"
     across_days = f"PARTITION BY {series}, if({at_edge}, NULL, _day) ORDER BY next_seen"
     return (
-        rows.selectExpr(*keys, "reading_time AS next_seen", f"{DAY} AS _day")
+        rows.selectExpr(*keys, *(f"{column} AS next_{end}" for end, column in ends.items()), f"{DAY} AS _day")
         .selectExpr(
             "*",
-            f"lag(next_seen) OVER ({in_day}) AS last_seen",
+            *(f"lag(next_{end}) OVER ({in_day}) AS last_{end}" for end in ends),
             f"lead(next_seen) OVER ({in_day}) IS NULL AS _closes_day",
         )
         .where(f"{at_edge} OR {is_gap}")
-        .selectExpr(*keys, f"coalesce(last_seen, lag(next_seen) OVER ({across_days})) AS last_seen", "next_seen")
+        .selectExpr(
+            *keys,
+            *(f"if(last_seen IS NULL, lag(next_{end}) OVER ({across_days}), last_{end}) AS last_{end}" for end in ends),
+            *(f"next_{end}" for end in ends),
+        )
         .where(is_gap)
     )
 
 
+def sums_up_to(probes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each distinct probe, the sums of the other columns of its series' ``rows``, up to and including its time."""
+    names = [name for name in rows.columns if name not in (*keys, "reading_time")]
+    marked = probes.select(*keys, "reading_time").distinct().selectExpr("*", "true AS _probe")
+    timeline = marked.unionByName(rows, allowMissingColumns=True).selectExpr("*", f"{DAY} AS _day")
+    series = f"PARTITION BY {', '.join(keys)}"
+    in_day = f"OVER ({series}, _day ORDER BY reading_time)"
+    across_days = f"OVER ({series} ORDER BY _day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        timeline.selectExpr(
+            *keys,
+            "_day",
+            "reading_time",
+            "_probe",
+            f"lead(reading_time) {in_day} IS NULL AS _closes_day",
+            *(f"sum({name}) {in_day} AS {name}" for name in names),
+        )
+        .where("_probe OR _closes_day")
+        .selectExpr(
+            *marked.columns,
+            *(f"nvl({name}, 0) + nvl(sum(if(_closes_day, {name}, 0)) {across_days}, 0) AS {name}" for name in names),
+        )
+        .where("_probe")
+        .drop("_probe")
+    )
+
+
 def with_neighbours(probes: DataFrame, anchors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each probe the nearest earlier and later anchor of its series, however far away.
 

@@ -97,6 +97,7 @@ def _telemetry(rng: random.Random, plants: dict[int, list[str]], days: list[date
                 is_off = broken[slot] or (tripped[slot] and number % 2 == 0)
                 power = 0 if is_off else (sun or rng.choice([0, 0, 1e-3, -1e-3])) * 500 * health * rng.uniform(0.9, 1)
                 power = min(power, 300.123) if number == 1 else power
+                power = power * 0.4 if number == 3 and time.hour % 6 in (0, 5) else power
                 counter = counter + power / 4 if rng.random() > 0.01 else 0
                 dc_power = 0 if plant == DARK else power / rng.uniform(0.96, 0.99) * (10 if plant == NEW else 1)
                 if not absent[slot] and rng.random() > 0.02:

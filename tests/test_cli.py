@@ -16,6 +16,14 @@ def test_a_ready_made_query_is_stored_as_a_report(store, awkward_dir):
     assert store.report("table_counts").count() == 4
 
 
+def test_a_query_takes_settings_and_stores_its_models_report(store, awkward_dir):
+    def n_clustered(*options):
+        assert main(["query", awkward_dir, store.root, "cluster_flagged_days", *options]) == 0
+        return sum(profile.n_days for profile in store.report("cluster_profiles").collect())
+
+    assert 0 < n_clustered() < n_clustered("--flag-ratio", "5")
+
+
 def test_a_stream_with_nothing_to_read_just_ends(store, tmp_path):
     assert main(["stream", str(tmp_path / "inbox"), store.root, "readings"]) == 0
 

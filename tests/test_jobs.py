@@ -1,17 +1,21 @@
 """The batch jobs: what they write, and that repeating or resuming them is safe."""
 
 import logging
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from heliofleet import Store
+from heliofleet import Settings, Store
+from heliofleet.operators import model
 from heliofleet.operators.audits import ConstraintError
 from heliofleet.plans import analysis, append, load, merge, run_all, views
-from heliofleet.plans.dashboard import Dashboard
+from heliofleet.plans.dashboard import Dashboard, refresh_dashboard
 from heliofleet.plans.fleet import Fleet
+from heliofleet.plans.serving import StoredModel, selected_curves
 from heliofleet.sources.journal import NEW_PLANTS, Journal
+from heliofleet.sources.stamps import StaleOutputError
 from heliofleet.tables import (
     BASE_TABLES,
     DAILY_PERFORMANCE,
@@ -25,7 +29,9 @@ from heliofleet.tables import (
     WEATHER,
     WEATHER_FEED,
 )
-from tests.helpers import at, frame, rows_of, stopped_at
+from tests.awkward_fleet import SMALL
+from tests.compare import assert_same_rows
+from tests.helpers import at, frame, rows_of, scans_of, stopped_at
 
 
 def feeds(spark, generation, weather):
@@ -150,6 +156,65 @@ def test_views_are_replaced_and_bound_values_are_only_data(spark, stocked, awkwa
     assert rows_of(views.ask(spark, question, ["a' OR '1' = '1"])) == []
 
 
+def test_stale_model_output_is_refused_by_jobs_and_reported_to_readers(spark, stocked, caplog):
+    analysis.store_expected_power(stocked, stocked)
+    assert not StoredModel(stocked, stocked).is_stale()
+    merge.merge_late_readings(*feeds(spark, [(2, 1, "a", 800)], [(2, 1)]), stocked)
+
+    with pytest.raises(StaleOutputError, match="'model' wrote"):
+        analysis.flag_issues(stocked, stocked)
+    assert rows_of(StoredModel(stocked, stocked).coverage().drop("day")) == [
+        (1, 0, 1, None, 200, True),
+        (1, 1, 0, 100, None, True),
+        (2, 1, 0, 100, None, False),
+    ]
+    views.register_views(stocked)
+    assert "older than the tables" in caplog.text
+    assert rows_of(spark.table("inverter_summary"), "inverter_id", "expected_kwh") == [("a", 100), ("b", 100)]
+
+    with stopped_at(Store, "replace"):
+        analysis.store_expected_power(stocked, stocked)
+    assert StoredModel(stocked, stocked).is_stale()
+    analysis.store_expected_power(stocked, stocked)
+    assert analysis.flag_issues(stocked, stocked)["loss_by_plant"].count() == 2
+    analysis.store_expected_power(stocked, stocked)
+    with pytest.raises(StaleOutputError, match="'flag' wrote"):
+        refresh_dashboard(stocked, stocked)
+
+
+def test_views_serve_what_was_published_and_open_only_the_days_asked_for(spark, awkward_dir, store, monkeypatch):
+    settings, day = Settings(flag_ratio=0.9), date(2024, 2, 29)
+    fleet = Fleet.of(Store(spark, awkward_dir).copy_to(store, BASE_TABLES), settings)
+    flags, daily = fleet.flagged_days, fleet.daily_performance.where(f"inverter_id = 'a' AND day = '{day}'")
+    analysis.store_expected_power(store, store, settings)
+    monkeypatch.setattr(model, "fit_capacity", None)
+
+    def assert_opens_one_day(rows, *tables):
+        scans = [scan for table in tables for scan in scans_of(rows, table)]
+        assert len(scans) >= len(tables) and all(re.search(rf"PartitionFilters: \[[^\]]*{day}", scan) for scan in scans)
+
+    stored = StoredModel(store, store)
+    for answer in (stored.curves(inverter="a", day=day), stored.daily_performance(inverter="a", day=day)):
+        assert_opens_one_day(answer, GENERATION, WEATHER, PERFORMANCE)
+        assert all("EqualTo(plant_id" in scan for scan in scans_of(answer, WEATHER))
+    assert_same_rows(answer, daily)
+    selection = daily.select("inverter_id", "day")
+    assert_opens_one_day(selected_curves(store, fleet.capacity, selection), GENERATION, WEATHER)
+
+    analysis.flag_issues(store, store, settings)
+    views.register_views(store)
+    assert_same_rows(spark.table("flagged_days"), flags)
+    assert_opens_one_day(views.ask(spark, "SELECT * FROM flagged_days WHERE day = ?", [day]), FLAGGED_DAYS)
+    assert_opens_one_day(views.ask(spark, "SELECT * FROM readings WHERE day = ?", [day]), GENERATION, WEATHER)
+
+
+def test_one_plant_alone_has_the_figures_that_it_has_in_the_fleet(spark, awkward_dir):
+    fleet = Fleet.read(spark, awkward_dir)
+    alone = fleet.of_plant(SMALL)
+    assert rows_of(alone.day_sums.select("plant_id").distinct()) == [(SMALL,)]
+    assert_same_rows(alone.daily_performance, fleet.daily_performance.where(f"plant_id = {SMALL}"))
+
+
 def write_exports(folder, plant, day):
     folder.mkdir(exist_ok=True)
     (folder / "Plant_1_Generation_Data.csv").write_text(

@@ -1,6 +1,8 @@
 """The learned and iterative models: against brute force, planted truths and held-out days."""
 
+import itertools
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 from unittest.mock import Mock
 
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliofleet import Fleet
-from heliofleet.learning import factors, flag_risk, power, regression, shapes
+from heliofleet.learning import factors, flag_risk, power, regression, shapes, shifts
 from heliofleet.operators.recalibration import refit_capacity_without_flags
 from heliofleet.queries import learning, model
 from heliofleet.queries.readings import LABEL_READINGS_SQL
@@ -95,7 +97,8 @@ def assert_factors_balance(result):
         assert np.allclose(groups.fitted_kwh.sum(), groups.actual_kwh.sum(), rtol=1e-9, atol=0)
 
 
-def test_factors_balance_chains_islands_and_single_rows(spark):
+@pytest.mark.parametrize("group_rows", ["200000", "30", "4"])
+def test_factors_balance_chains_islands_and_single_rows(spark, monkeypatch, group_rows):
     rng = random.Random(1)
     chain = [(1, f"chain {number}", day) for number in range(40) for day in (number, number + 1)]
     islands = [(2, name, day) for names, days in (("ab", (0, 1)), ("cde", (5, 6))) for name in names for day in days]
@@ -104,8 +107,11 @@ def test_factors_balance_chains_islands_and_single_rows(spark):
         for plant, name, day in [*chain, *islands, (3, "alone", 0)]
     ]
     ignored = [(FIRST_DAY, 3, "dead", 0, 5), (FIRST_DAY, 4, "unrated", 5, None)]
-    result = factors.inverter_day_factors(frame(spark, DAY_TOTALS, cells + ignored))
-    assert result.count() == len(cells)
+    passes = Mock(wraps=factors._next_factors)
+    monkeypatch.setattr(factors, "_next_factors", passes)
+    with session_options(spark, {limits.GROUP_ROWS: group_rows}):
+        result = factors.inverter_day_factors(frame(spark, DAY_TOTALS, cells + ignored))
+    assert result.count() == len(cells) and passes.call_count < 24
     assert_factors_balance(result)
 
 
@@ -221,12 +227,72 @@ def test_planted_odd_curves_are_found_and_nothing_else(spark):
     assert rows_of(worst_hours) == [("3", 2, 11), ("4", 3, 8), ("5", 4, 12)]
 
 
-def test_the_models_cope_with_the_awkward_fleet(spark, awkward_dir):
-    predicted = learning.learn_expected_power(spark, awkward_dir)
+def test_odd_curves_leave_out_what_a_plant_shares_and_report_a_habit_once_and_a_short_day_too(spark):
+    def dimmed(name, day, hour):
+        return (day, hour) == (3, 9) or (name, hour) == ("shaded", 15) or (name, day, hour) == ("tripped", 8, 12)
+
+    readings = [
+        (1, name, at(f"{hour:02}:00", day), 1, 50 if dimmed(name, day, hour) else 100)
+        for name in ["shaded", "tripped", *"abcdefgh"]
+        for day in range(1, 9)
+        for hour in (range(8, 17) if day < 8 else range(11, 14))
+    ]
+    found = shapes.unusual_power_curves(fleet_of(spark, readings).scored)
+    assert rows_of(found, "rank", "inverter_id", "lasting", "n_hours", "worst_hour", "worst_deviation") == [
+        (1, "shaded", True, 9, 15, -0.5),
+        (2, "tripped", False, 3, 12, -0.5),
+    ]
+
+
+def test_faults_planted_in_the_sample_fleet_are_among_its_few_odd_days(large_fleet):
+    chosen = "pmod(xxhash64(inverter_id, day), 100) = 0"
+    fault = F.expr(f"if({chosen} AND hour(reading_time) = 12, ac_power / 2, ac_power)")
+    generation = large_fleet.generation.selectExpr("*", "date(reading_time) AS day").withColumn("ac_power", fault)
+    fleet = replace(large_fleet, generation=generation.drop("day"))
+    found = shapes.unusual_power_curves(fleet.scored_by_day).toPandas()
+    unflagged = fleet.daily_ratios.where("performance_ratio >= 0.75")
+    planted = set(rows_of(unflagged.where(chosen), "inverter_id", "day"))
+    assert len(planted) > 40 and len(planted & set(zip(found.inverter_id, found.day))) > 0.9 * len(planted)
+    # The sample has short trips and shade of its own, which must account for nearly all the other days.
+    others = set(zip(found.inverter_id, found.day)) - planted
+    tripped = set(rows_of(unflagged.where("hours_down > 0"), "inverter_id", "day"))
+    assert len(others) < 0.07 * unflagged.count()
+    assert len(others - tripped) - found.lasting.sum() < 0.01 * unflagged.count()
+    assert sorted(found["rank"]) == list(range(1, len(found) + 1))
+    assert found.sort_values("rank").anomaly_score.is_monotonic_decreasing
+
+
+def test_segments_cost_no_more_than_any_other_split():
+    def cost(values, segments):
+        return sum(values[segments == n].var() * (segments == n).sum() + 0.01 for n in set(segments))
+
+    rng = np.random.default_rng(1)
+    for size in [1, 2, *[8] * 30]:
+        values = rng.choice([0.8, 0.9, 1e9], size, p=[0.45, 0.5, 0.05]) + rng.normal(0, 0.04, size)
+        splits = (np.cumsum([1, *opens]) for opens in itertools.product((0, 1), repeat=size - 1))
+        least = min(cost(values, split) for split in splits)
+        assert cost(values, shifts.optimal_segments(values, 0.01)) == pytest.approx(least, abs=1e-9)
+
+
+def test_a_failed_string_and_its_repair_are_dated_across_outages_and_absent_days(spark):
+    powers = {1: 100, 2: 100, 3: 0, 4: 100, 5: 80, 7: 80, 8: 100}
+    fleet = fleet_of(spark, [(1, "a", at("12:00", day), 1, kw) for day, kw in powers.items()])
+    found = shifts.inverter_level_shifts(fleet.day_totals)
+    assert rows_of(found.selectExpr("day(first_day)", "day(last_day)", "n_days", "mean_ratio", "round(shift, 9)")) == [
+        (1, 4, 3, 1, None),
+        (5, 7, 2, 0.8, -0.2),
+        (8, 8, 1, 1, 0.2),
+    ]
+
+
+def test_the_models_cope_with_the_awkward_fleet_and_store_their_evaluation(spark, awkward_dir, store):
+    predicted = learning.learn_expected_power(spark, awkward_dir, output=store)
+    assert_same_rows(store.report("power_model_errors"), power.prediction_errors(predicted))
     assert_same_rows(predicted.drop("predicted_ac"), run_sql(learning.HELD_OUT_READINGS_SQL, awkward_dir))
     assert np.isfinite(predicted.toPandas().predicted_ac).all()
 
-    risks = learning.predict_next_day_flags(spark, awkward_dir)
+    risks = learning.predict_next_day_flags(spark, awkward_dir, output=store)
+    assert_same_rows(store.report("flag_risk_quality"), flag_risk.ranking_quality(risks))
     assert_same_rows(risks.drop("risk"), run_sql(learning.NEXT_DAY_FLAGS_SQL, awkward_dir))
     assert risks.toPandas().risk.between(0, 1).all()
 

@@ -4,24 +4,24 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from heliofleet import Fleet
+from heliofleet import Fleet, Store
 from heliofleet.functions.frames import union_all
 from heliofleet.operators import model
-from heliofleet.operators.readings import daylight_readings
-from heliofleet.queries import feeds, gaps, losses, outages, readings, trends
+from heliofleet.operators.readings import daylight_readings, join_weather_by_day, with_plants
+from heliofleet.plans import analysis, load
+from heliofleet.queries import dashboard, feeds, files, gaps, losses, outages, readings, trends
+from heliofleet.scaling import limits
 from heliofleet.scaling.sequences import find_gaps
-from tests.helpers import CLUSTER_SIZED, session_options
+from heliofleet.tables import GENERATION, PERFORMANCE
+from tests.helpers import CLUSTER_SIZED, exchanges_above, plan_text, rows_of, session_options
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, capsys):
-    def explain(query):
-        with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            query(spark, awkward_dir).explain()
-        return capsys.readouterr().out
-
-    return explain
+def plan_of(spark, awkward_dir):
+    return lambda query: plan_text(query(spark, awkward_dir))
 
 
 def day_sums(spark, data_dir):
@@ -57,15 +57,20 @@ def test_no_base_table_is_forced_into_a_broadcast(spark, plan_of):
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan_of(readings.label_readings)
     with session_options(spark, CLUSTER_SIZED):
-        broadcast_keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan_of(readings.check_status_counts))
-    # All that is broadcast is the bounded list of large plants, to both sides of the salted join.
-    assert [re.sub(r"#\w+", "", keys) for keys in broadcast_keys] == ["plant_id"] * 2
+        broadcast = re.findall(r"BroadcastExchange.*\n.*\n.*?\[(\w+)#.*,(\w+)#", plan_of(readings.check_status_counts))
+    # All that is broadcast is the bounded lists of busy inverters and plants, to both sides of their salted joins.
+    assert sorted(broadcast) == [("inverter_id", "_shards")] * 2 + [("plant_id", "_shards")] * 2
 
 
-def test_the_join_leaves_spark_free_to_split_a_hot_inverter(spark, awkward_dir, capsys):
-    fleet = Fleet.read(spark, awkward_dir)
+def flooded(spark, data_dir):
+    """The fleet with one inverter that logs every second."""
+    fleet = Fleet.read(spark, data_dir)
     every_second = "TIMESTAMP_NTZ'2023-01-01' + id * INTERVAL 1 SECOND"
     flood = spark.range(100_000).selectExpr(f"{every_second} AS reading_time", "'a' AS inverter_id")
+    return replace(fleet, generation=union_all([fleet.generation, flood]))
+
+
+def test_the_join_leaves_spark_free_to_split_a_hot_inverter(spark, awkward_dir, capsys):
     options = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -73,12 +78,55 @@ def test_the_join_leaves_spark_free_to_split_a_hot_inverter(spark, awkward_dir,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with session_options(spark, options):
-        sums = model.day_sums(replace(fleet, generation=union_all([fleet.generation, flood])).readings)
+        sums = model.day_sums(flooded(spark, awkward_dir).readings)
         sums.collect()
         sums.explain()
     assert re.search(r"Join\(skew=true\) \[inverter_id", capsys.readouterr().out)
 
 
+def test_a_hot_inverter_and_a_small_but_busy_plant_are_split_without_sparks_help(spark, awkward_dir):
+    def largest_share(rows):
+        sizes = [size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+        return max(sizes) / sum(sizes)
+
+    fleet = flooded(spark, awkward_dir)
+    spread = F.expr("array('a', 'A', 'a ', 'Ä', 'b', 'c')[second(reading_time) % 6]")
+    busy_plant = fleet.generation.withColumn("inverter_id", spread)
+    with session_options(spark, CLUSTER_SIZED | {"spark.sql.adaptive.enabled": "false", limits.GROUP_ROWS: "2000"}):
+        assert largest_share(with_plants(fleet.generation, fleet.inverters)) < 0.3
+        assert largest_share(join_weather_by_day(busy_plant, fleet.inverters, fleet.weather, "left")) < 0.5
+
+
+def test_flagging_shuffles_readings_and_model_output_only_twice_and_together(spark, awkward_dir, store):
+    base = Store(spark, awkward_dir)
+    analysis.store_expected_power(base, store)
+    with session_options(spark, CLUSTER_SIZED):
+        totals = model.day_totals_of_scored(analysis.stored_scores(base, store).where("scored"))
+        shuffles = [exchanges_above(totals, table) for table in (GENERATION, PERFORMANCE)]
+    assert shuffles == [[["inverter_id", "_shard"], ["plant_id", "day", "_shard"]]] * 2
+
+
+def test_a_load_parses_each_feed_once_and_stages_one_copy(spark, awkward_dir, store, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        written.append((path, plan_text(writer._df)))
+        write(writer, path, **options)
+
+    folder = files.restore_exports(spark, awkward_dir)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    load.load_feeds(*feeds.read_feeds(spark, awkward_dir), store)
+    load.load_exports(folder, store)
+    staged = [plan for path, plan in written if not path.startswith(store.root)]
+    assert [len(re.findall(r"FileScan text|_feed\.parquet", plan)) for plan in staged] == [1] * 4
+    assert [plan for _, plan in written if re.search(r"RLIKE|FileScan text|_feed\.parquet", plan)] == staged
+
+
+def test_daily_figures_do_not_read_the_calibration_readings(plan_of):
+    assert "implied_kw" not in plan_of(losses.flagged_days)
+    assert not re.search("ac_power|ExistingRDD", plan_of(dashboard.inverter_days))
+
+
 def test_copies_collapse_before_the_only_shuffle_and_times_are_parsed_once(plan_of):
     plan = plan_of(feeds.dedup_generation)
     assert plan.count("Exchange") == 1 and "partial_min_by" in plan and "Sort" not in plan

@@ -31,6 +31,7 @@ STATEMENTS = {
     "refresh_base_tables": loads.CONTROL_TOTALS_SQL,
     "restate_daily_performance": loads.RESTATED_DAILY_PERFORMANCE_SQL,
     "run_all_from_files": files.FINDINGS_FROM_FILES_SQL,
+    "serve_stored_model": loads.MODEL_COVERAGE_SQL,
     "stream_dedup_generation": streams.CLEAN_GENERATION_SQL,
     "stream_flagged_days": losses.FLAGGED_DAYS_SQL,
     "stream_inverter_last_seen": streams.INVERTER_STATUS_SQL,
@@ -44,6 +45,8 @@ STATEMENTS = {
 AT_CLUSTER_SIZE = [
     "common_cause_groups",
     "daily_performance",
+    "diagnose_gaps",
+    "flag_issues",
     "inverter_capacity",
     "inverter_day_detail",
     "load_plant_files",

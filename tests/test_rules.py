@@ -1,6 +1,8 @@
 """The thresholds, the order of rounding and the handling of nulls, each at its edge."""
 
 import itertools
+import math
+import random
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -8,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliofleet import Fleet, Settings
-from heliofleet.operators import causes, losses, outages, trends
+from heliofleet.operators import causes, gaps, losses, outages, shading, trends
 from heliofleet.operators.readings import label_status
+from heliofleet.tables import GENERATION, INVERTERS, WEATHER
 from tests.compare import assert_same_rows
 from tests.helpers import at, fleet_of, frame, rows_of
 
@@ -83,15 +86,81 @@ def test_plants_without_capacity_keep_their_rows_and_losses_keep_their_sign(spar
     ]
 
 
+def clear_days(n_days, outputs):
+    """Readings under a sun that follows a sine, from a function of free power and slot number for each inverter."""
+    suns = {slot: math.sin(math.pi * (slot % 96 - 24) / 48) for slot in range(96 * n_days) if 24 < slot % 96 < 72}
+    return [
+        (1, name, at("00:00") + timedelta(minutes=15 * slot), sun, output(1000 * sun, slot))
+        for name, output in outputs.items()
+        for slot, sun in suns.items()
+    ]
+
+
+@pytest.mark.parametrize("n_days", [2, 21, 365])
+def test_only_a_flat_top_is_clipping_however_long_the_history_and_whatever_the_spikes(spark, n_days):
+    rng = random.Random(1)
+    outputs = {
+        "sine": lambda kw, slot: kw,
+        "noisy": lambda kw, slot: 0.9 * kw * rng.gauss(1, 0.01),
+        "meter stuck each morning": lambda kw, slot: 500 if 32 <= slot % 96 < 38 else kw,
+        "held": lambda kw, slot: min(kw, 700),
+        "held, one 707": lambda kw, slot: 707 if slot == 48 else min(kw, 700),
+        "held, one 7000": lambda kw, slot: 7000 if slot == 48 else min(kw, 700),
+    }
+    cut = [kw - 700 for *_, kw in clear_days(n_days, {"sine": outputs["sine"]}) if kw >= 700]
+    hours, kwh = len(cut) / 4, sum(cut) / 4
+    assert rows_of(causes.inverter_clipping(fleet_of(spark, clear_days(n_days, outputs)).loss_causes)) == [
+        pytest.approx((1, "held", 700, hours, kwh)),
+        pytest.approx((1, "held, one 7000", 700, hours - 0.25, kwh - 75)),
+        pytest.approx((1, "held, one 707", 700, hours - 0.25, kwh - 75)),
+    ]
+
+
 def test_clipping_is_told_apart_from_weakness_and_downtime(spark):
-    suns = [0.25, 0.5, *[1] * 8]
-    outputs = {"clips": [0, 40, *[60] * 8], "free": [25, 50, *[100] * 7, 90]}
+    suns = [0.25, 0.5, *[0.875, 1.125] * 4]
+    outputs = {"clips": [0, 40, *[60] * 8], "free": [25, 50, *[87.5, 112.5] * 3, 87.5, 102.5]}
     readings = [(1, name, at(f"1{hour}:00"), suns[hour], outputs[name][hour]) for name in outputs for hour in range(10)]
     by_inverter = fleet_of(spark, readings).loss_causes
     assert rows_of(causes.inverter_clipping(by_inverter)) == [(1, "clips", 60, 2, 40)]
     assert rows_of(causes.plant_loss_waterfall(by_inverter)) == [(1, 437.5, 0, 6.25, 40, 45, 346.25)]
 
 
+def test_lasting_shade_is_reported_once_and_even_weakness_never(spark):
+    outputs = {
+        "free": lambda kw, slot: kw,
+        "weak": lambda kw, slot: kw / 2,
+        "shaded": lambda kw, slot: kw / 4 if 60 <= slot % 96 < 68 else kw,
+        "shaded on two days": lambda kw, slot: kw / 4 if 60 <= slot % 96 < 68 and slot < 192 else kw,
+    }
+    readings = clear_days(5, outputs)
+    lost = sum(1000 * sun - kw for _, name, _, sun, kw in readings if name == "shaded") / 4
+    found = shading.inverter_shading(fleet_of(spark, readings).scored)
+    assert rows_of(found) == [pytest.approx((1, "shaded", 15, 16, 5, 0.25, lost))]
+
+
+def test_the_life_counter_tells_a_silent_logger_from_a_silent_inverter(spark):
+    counters = {"kept going": (10, 160), "stood still": (10, 159), "reset": (10, 0), "unread": (None, 160)}
+    ends = at("23:45"), at("00:15", day=2)
+    generation = [(time, name, 0, 0, 0, kwh) for name, pair in counters.items() for time, kwh in zip(ends, pair)]
+    generation += [(at(clock, 3), "by night", 0, 0, 0, 5) for clock in ("01:00", "01:30", "04:00")]
+    suns = {at("12:00"): 1e200, at("12:15"): 1e9, ends[0]: 0.3, at("00:00", 2): 1, ends[1]: 1}
+    weather = [(time, 1, 20, 25, sun) for time, sun in (suns | {at("01:15", 3): 0, at("01:30", 3): 0}).items()]
+    found = gaps.diagnose_gaps(
+        frame(spark, GENERATION, generation),
+        frame(spark, INVERTERS, [(name, 1) for name in [*counters, "by night"]]),
+        frame(spark, WEATHER, weather),
+        frame(spark, "plant_id bigint, capacity_kw double", [(1, 400)]),
+    )
+    assert rows_of(found, "inverter_id", "counter_kwh", "weather_slots", "expected_kwh", "verdict") == [
+        ("by night", 0, 0, 0, "unknown"),
+        ("by night", 0, 2, 0, "dark"),
+        ("kept going", 150, 2, 200, "logger_only"),
+        ("reset", None, 2, 200, "unknown"),
+        ("stood still", 149, 2, 200, "shortfall"),
+        ("unread", None, 2, 200, "unknown"),
+    ]
+
+
 def test_settings_reach_every_step(spark):
     powers = [100, 0, 0, 100, 100, 100]
     readings = [(1, "a", at("10:00") + timedelta(hours=hour), 0.5, power) for hour, power in enumerate(powers)]
