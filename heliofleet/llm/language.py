@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 
 # A chunk's n-grams then stay in the processor's cache while each language is scored.
 _CHUNK_BYTES = 2**17
+_BLOCK_CHARS = 2 * _CHUNK_BYTES
 _SPACE = ord(" ")
 
 
@@ -36,21 +37,24 @@ class NgramHasher:
     max_order: int = 4
     bits: int = 17
 
-    def sparse_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def sparse_blocks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The bucket of every n-gram, and the offsets at which each text's n-grams begin and end.
 
-        Case is ignored, and digits and punctuation count as spaces.
+        A chunk of texts is one block, and a very long text several. Case is ignored, and digits and punctuation count
+        as spaces.
         """
         padded = pc.binary_join_element_wise(" " * self.max_order, fold(texts), " ", "")
         data = raw_bytes(padded)[0].tobytes().translate(bytes.maketrans(b"0123456789", b" " * 10))
         points = np.frombuffer(data.decode().encode("utf-32-le"), np.uint32)
-        ends = np.flatnonzero((points[1:] != _SPACE) | (points[:-1] != _SPACE)) + 1
-        buckets, state = np.empty((len(ends), self.max_order), np.intp), np.zeros(len(ends), np.uint32)
-        for back in range(self.max_order):
-            state = (state ^ (state >> 15) ^ points[ends - back]) * np.uint32(0x9E3779B1)
-            buckets[:, back] = state >> (32 - self.bits)
+        counted = (points[1:] != _SPACE) | (points[:-1] != _SPACE)
         bounds = offsets_of(pc.utf8_length(padded).to_numpy())
-        return buckets.ravel(), np.searchsorted(ends, bounds) * self.max_order
+        for first in range(0, len(counted), _BLOCK_CHARS):
+            ends = first + 1 + np.flatnonzero(counted[first : first + _BLOCK_CHARS])
+            buckets, state = np.empty((len(ends), self.max_order), np.intp), np.zeros(len(ends), np.uint32)
+            for back in range(self.max_order):
+                state = (state ^ (state >> 15) ^ points[ends - back]) * np.uint32(0x9E3779B1)
+                buckets[:, back] = state >> (32 - self.bits)
+            yield buckets.ravel(), np.searchsorted(ends, bounds) * self.max_order
 
 
 @dataclass(frozen=True)
@@ -67,10 +71,13 @@ class LanguageModel:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         if self.languages and lettered.any():
-            buckets, offsets = self.hasher.sparse_rows(texts.filter(lettered))
-            sums = [np.add.reduceat(row.take(buckets), offsets[:-1]) for row in self.log_probabilities]
+            sums = np.zeros((lettered.sum(), len(self.languages)))
+            for buckets, offsets in self.hasher.sparse_blocks(texts.filter(lettered)):
+                rows = np.flatnonzero(np.diff(offsets))
+                for column, weights in enumerate(self.log_probabilities):
+                    sums[rows, column] += np.add.reduceat(weights.take(buckets), offsets[rows])
             # Each character is counted once per order, which would otherwise make every verdict look certain.
-            joint = np.column_stack(sums).astype(float) / self.hasher.max_order + self.log_priors
+            joint = sums / self.hasher.max_order + self.log_priors
             best[lettered] = joint.argmax(axis=1)
             score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return struct_array(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
@@ -101,7 +108,8 @@ def train_language_model(
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 for rows in text_chunks(texts, _CHUNK_BYTES):
-                    totals[language.as_py()] += np.bincount(hasher.sparse_rows(texts[rows])[0], minlength=n_buckets)
+                    for buckets, _ in hasher.sparse_blocks(texts[rows]):
+                        np.add.at(totals[language.as_py()], buckets, 1)
         for language, counts in totals.items():
             seen = np.flatnonzero(counts).astype(np.int32)
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})

@@ -43,7 +43,8 @@ def test_odd_rows_have_defined_results_and_whole_texts_count(spark, model):
 def test_a_batch_scores_as_its_texts_do_alone_by_dense_counts(model):
     texts = ["efg", "hi, e", "α e", "Zz"]
     for text, verdict in zip(texts, model.predict(pa.array(texts)).to_pylist()):
-        counts = np.bincount(model.hasher.sparse_rows(pa.array([text]))[0], minlength=2**model.hasher.bits)
+        ((buckets, _),) = model.hasher.sparse_blocks(pa.array([text]))
+        counts = np.bincount(buckets, minlength=2**model.hasher.bits)
         joint = np.exp(model.log_probabilities @ counts / model.hasher.max_order + model.log_priors)
         assert verdict["lang_pred"] == model.languages[joint.argmax()]
         assert verdict["score"] == pytest.approx(joint.max() / joint.sum(), abs=1e-4)
