@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code over a text column, a bounded number of bytes at a time."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -12,6 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**20
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session says otherwise.
+
+    Several copies of each batch lie outside the executor's heap, at Spark's default size some hundred MB for each task.
+    """
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, "8m")
 
 
 def text_of(column: str | Column) -> Column:
@@ -26,11 +36,23 @@ def per_text(
     """A column of ``function``'s results. It is given chunks of texts without nulls, and returns a value for each."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(apply, data_type)(text_of(column))
 
 
+def row_chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in the :func:`text_chunks` of one column."""
+    for batch in batches:
+        yield from (batch[rows] for rows in text_chunks(batch[column], chunk_bytes))
+        # Workers outlive their tasks, and would otherwise keep the most memory that any of them needed.
+        pa.default_memory_pool().release_unused()
+
+
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     """``rows`` with the named fields of ``struct`` as columns, in place of any columns of the same names."""
     return rows.withColumns({name: struct[name] for name in names})

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofleet.llm.batches import binary_rows, matrix_of, offsets_of, per_text, share, text_chunks, text_of
+from heliofleet.llm.batches import binary_rows, matrix_of, offsets_of, per_text, row_chunks, share, text_of
 from heliofleet.llm.maintext.dom import KIND, parse_pages
 from heliofleet.llm.maintext.features import node_features
 from heliofleet.llm.maintext.layouts import labelled_page
@@ -37,8 +37,8 @@ def train_extractor(
     """
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pages in (batch["html"][rows] for batch in batches for rows in text_chunks(batch["html"])):
-            trees = parse_pages(pages.to_pylist())
+        for chunk in row_chunks(batches, "html"):
+            trees = parse_pages(chunk["html"].to_pylist())
             content_before, nodes = offsets_of(trees.label * trees.n_chars), np.arange(len(trees.parent))
             yield pa.record_batch(
                 {

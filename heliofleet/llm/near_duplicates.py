@@ -5,7 +5,7 @@
 3. Within a family, links are confirmed on the full sets, in blocks of bounded size. Only spanning edges leave a block.
 4. In a family of several blocks, the members still outside its largest component are held against all others.
 
-So the result is exact within each family, and only the texts of candidates are ever shuffled.
+So the result is exact within each family, and no pairs of documents are ever joined with their texts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.columns import named
-from heliofleet.llm.batches import per_text, struct_array, text_chunks, text_of
+from heliofleet.llm.batches import per_text, row_chunks, struct_array, text_of
 from heliofleet.llm.forest import Forest, candidate_edges
-from heliofleet.llm.links import EDGES, components, spanning_edges, tile_sides, with_tiles
+from heliofleet.llm.links import EDGES, components, lowest_reachable, spanning_edges, tile_sides, with_tiles
 from heliofleet.llm.minhash import shingle_sets
 from heliofleet.scaling.checkpoints import checkpoint, measure, scratch_table
 from heliofleet.scaling.joins import attach
@@ -29,7 +29,7 @@ from heliofleet.scaling.joins import attach
 class NearDuplicateRule:
     """Documents are linked if ``min_percent`` of all their shingles of ``shingle_words`` words are in both.
 
-    A block holds about ``block_rows`` documents or ``block_bytes`` of text; neither changes the result.
+    A task compares about twice ``block_rows`` documents or ``block_bytes`` of text at most; neither changes the result.
     """
 
     shingle_words: int = 5
@@ -125,7 +125,7 @@ def _too_original(crowd: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """
 
     def owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
+        for chunk in row_chunks(batches):
             sets = shingle_sets(chunk["text"], rule.shingle_words)
             columns = {"family": chunk["family"].to_numpy(), "member": chunk["member"].to_numpy(), "size": sets.sizes}
             repeated = {name: np.repeat(column, sets.sizes) for name, column in columns.items()}
@@ -151,7 +151,7 @@ def _compare(tiles: DataFrame, rule: NearDuplicateRule) -> DataFrame:
         either = sets.sizes[left, None] + sets.sizes[right] - both
         rows, columns = np.nonzero((100 * both >= rule.min_percent * either) & (both > 0))
         ids = tile["doc_id"].to_numpy()
-        a, b = spanning_edges(ids[left[rows]], ids[right[columns]])
+        a, b = spanning_edges(ids, ids[lowest_reachable(len(ids), left[rows], right[columns])])
         return pa.table({"family": pa.repeat(tile["family"][0], len(a)), "a": a, "b": b})
 
     grouped = tiles.select("family", "tile", "side", "doc_id", "text").groupBy("family", "tile")

@@ -8,6 +8,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +16,19 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from heliofleet.llm.batches import binary_array, offsets_of, ranges, share, text_chunks, text_of
+from heliofleet.llm.batches import (
+    binary_array,
+    offsets_of,
+    ranges,
+    row_chunks,
+    share,
+    struct_array,
+    text_chunks,
+    text_of,
+    with_fields,
+)
 from heliofleet.llm.words import WordCache, split_words
 
 SEQUENCE_TOKENS = 2048
@@ -26,7 +36,7 @@ SEQUENCE_TOKENS = 2048
 # Each shard ends with less than one sequence's worth of avoidable gaps, which at this size is about 0.01 %.
 SHARD_DOCUMENTS = 16_384
 
-_CHUNK_BYTES = 2**24
+_CHUNK_BYTES = 5 * 2**20
 
 
 class BestFit:
@@ -124,7 +134,7 @@ def cut_pieces(
     encoder = share(documents.sparkSession, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"], _CHUNK_BYTES)):
+        for chunk in row_chunks(batches, "text", _CHUNK_BYTES):
             encoded = encoder.value.encode(chunk["text"])
             sizes = encoded.value_lengths().to_numpy().astype(np.int64) + 1
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes - 1), end_id).astype("<u4")
@@ -142,24 +152,24 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS, max_open: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``, or replace them.
 
-    The pieces are dealt evenly to ``shards`` tasks in a scrambled but repeatable order, so neither a crowded source nor
-    a run of equal lengths reaches one packer. Each packer keeps at most ``max_open`` sequences open, looks as many
-    pieces ahead, and takes the longest of those first. Of equally tight sequences, the last one used wins.
+    The pieces are dealt evenly to ``shards`` tasks in a scrambled order, so neither a crowded source nor a run of equal
+    lengths reaches one packer. Each packer keeps at most ``max_open`` sequences open, looks as many pieces ahead, and
+    takes the longest of those first. Of equally tight sequences, the last one used wins. Only the lengths go through
+    Python. A retried task deals the same way but a different query may not, so store the result to read it twice.
     """
-    pieces = pieces.drop("sequence_id", "offset")
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         packer, first_id = BestFit(capacity, max_open), TaskContext.get().partitionId() << 32
-        for window in _windows(batches, max_open):
-            lengths = window["length"].to_numpy()
-            order, places = np.argsort(-lengths, kind="stable"), np.empty((len(lengths), 2), np.int64)
-            places[order] = [packer.place(length) for length in lengths[order].tolist()]
-            names = [*window.column_names, "sequence_id", "offset"]
-            yield pa.record_batch([*window.columns, first_id + places[:, 0], places[:, 1]], names)
+        for lengths in batched((length for batch in batches for length in batch.to_pylist()), max_open):
+            order, places = np.argsort(np.negative(lengths), kind="stable"), np.empty((len(lengths), 2), np.int64)
+            places[order] = [packer.place(lengths[at]) for at in order]
+            yield struct_array(sequence_id=first_id + places[:, 0], offset=places[:, 1])
 
     dealt = pieces.repartition(shards).sortWithinPartitions(F.xxhash64("doc_id", "piece"), "length")
-    added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    return dealt.mapInArrow(pack, StructType([*pieces.schema.toNullable(), *added]))
+    # A place depends on the rows before it, so Spark must neither repeat this step nor move a filter below it.
+    place = F.arrow_udf(pack, "sequence_id bigint, offset bigint").asNondeterministic()("length")
+    placed = dealt.drop("sequence_id", "offset").withColumn("sequence_id", place)
+    return with_fields(placed, F.col("sequence_id"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -171,17 +181,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of ``size``, whatever size they came in; the last may be smaller."""
-    rest = None
-    for batch in batches:
-        rest = batch if rest is None else pa.concat_batches([rest, batch])
-        while len(rest) >= size:
-            yield rest[:size]
-            rest = rest[size:]
-    if rest is not None and len(rest):
-        yield rest
-
-
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1

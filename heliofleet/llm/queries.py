@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.llm import embeddings, language, near_duplicates, packing, toxicity, warc
+from heliofleet.llm.batches import use_small_batches
 from heliofleet.llm.maintext import extraction
 from heliofleet.llm.pieces import coding
 from heliofleet.llm.pieces.vocabulary import read_vocabulary
@@ -21,7 +22,8 @@ SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
+    """One of the corpus tables, in a session that is ready for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

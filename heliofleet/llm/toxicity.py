@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.columns import named
-from heliofleet.llm.batches import mix, offsets_of, per_text, share, struct_array, text_chunks, text_of, with_fields
+from heliofleet.llm.batches import mix, offsets_of, per_text, row_chunks, share, struct_array, text_of, with_fields
 from heliofleet.llm.blockmax import BlockMaxIndex, SparseRows
 from heliofleet.llm.words import count_pairs, fold, split_words
 from heliofleet.scaling.checkpoints import checkpoint
@@ -28,7 +28,7 @@ BACKGROUND_WEIGHT = 6.0
 CALIBRATION_FOLDS = 5
 EVIDENCE_EXAMPLES = 3
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 3 * 2**20
 _VERDICT = "score double, evidence array<struct<doc_id: bigint, similarity: double, toxic_share: double>>"
 
 
@@ -191,7 +191,7 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     """The terms most surely tied to toxic examples, in sorted order."""
 
     def count_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"], _CHUNK_BYTES)):
+        for chunk in row_chunks(batches, "text", _CHUNK_BYTES):
             words = split_words(fold(chunk["text"]))
             forms = _forms(words.distinct).dictionary_encode()
             by_form = forms.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, len(words.distinct))
@@ -240,7 +240,7 @@ def _telling_terms(examples: Examples, n_terms: int, base_rate: float) -> np.nda
 def _inverse_document_frequencies(documents: DataFrame, terms: pa.Array) -> np.ndarray:
     def count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(terms) + 1, np.int64)
-        for texts in (batch["text"][rows] for batch in batches for rows in text_chunks(batch["text"], _CHUNK_BYTES)):
+        for texts in (chunk["text"] for chunk in row_chunks(batches, "text", _CHUNK_BYTES)):
             totals += np.append(np.bincount(count_terms(texts, terms).terms, minlength=len(terms)), len(texts))
         yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
 
