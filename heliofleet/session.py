@@ -10,6 +10,8 @@ PREFERRED = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Remove a checkpoint as soon as nothing can read it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Batches for Python lie outside the executor's heap, several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording the Python call site of every column slows down planning several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
