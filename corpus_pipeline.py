@@ -2,11 +2,16 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` holds
 ``documents.parquet`` and ``labels.parquet``. The filters return rows of ``docs`` unchanged, whatever further columns
-they have, and every stage turns no rows into no rows.
+they have. Texts are judged whole, equal texts alike, and every stage turns no rows into no rows.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT`` writes one row per sequence to a new folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from heliofleet import build_session
 from heliofleet.llm import language, near_duplicates, packing, toxicity
 from heliofleet.llm.queries import PACKING_TOKENIZER, TOXIC_FROM, read_table, tokenizer_path
 from heliofleet.scaling.checkpoints import scratch_table
@@ -53,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.output)
