@@ -107,7 +107,9 @@ def _confirmed_links(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
 def _links_of_strays(crowd: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Compare every pair of a family that can still change its components, given each member's ``lowest`` so far."""
-    crowd = scratch_table(crowd.selectExpr("*", "coalesce(lowest, doc_id) AS part", "xxhash64(doc_id, text) AS member"))
+    size = per_text(lambda texts: pa.array(shingle_sets(texts, rule.shingle_words).sizes), "text", "bigint")
+    described = named(part="coalesce(lowest, doc_id)", member="xxhash64(doc_id, text)")
+    crowd = scratch_table(crowd.select("*", size.alias("size"), *described))
     largest = crowd.groupBy("family", "part").count().groupBy("family").agg(*named(main="max((count, part)).part"))
     hopeful = crowd.join(_too_original(crowd, rule), "member", "left_anti")
     hopeful = attach(hopeful, largest, ["family"], "inner", "member").withColumn("settled", F.expr("part = main"))
@@ -127,21 +129,22 @@ def _too_original(crowd: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     def owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches):
             sets = shingle_sets(chunk["text"], rule.shingle_words)
-            columns = {"family": chunk["family"].to_numpy(), "member": chunk["member"].to_numpy(), "size": sets.sizes}
-            repeated = {name: np.repeat(column, sets.sizes) for name, column in columns.items()}
-            yield pa.record_batch(repeated | {"shingle": sets.hashes.view(np.int64)})
+            repeated = chunk.drop_columns("text").take(np.repeat(np.arange(len(chunk)), sets.sizes))
+            yield repeated.append_column("shingle", pa.array(sets.hashes.view(np.int64)))
 
-    return checkpoint(
-        crowd.select("family", "member", "text")
+    originals = (
+        crowd.select("family", "member", "size", "text")
         .mapInArrow(owners, "family bigint, member bigint, size bigint, shingle bigint")
         .groupBy("family", "shingle")
         .agg(*named(n_owners="count(*)", member="min(member)", size="min(size)"))
         .where("n_owners = 1")
-        .groupBy("member", "size")
+        .groupBy("family", "member", "size")
         .agg(*named(n_own="count(*)"))
-        .where(f"100 * (size - n_own) < {rule.min_percent} * size")
-        .select("member")
     )
+    # At best a partner has all the other shingles, and the union is that partner's set with the member's own ones.
+    smallest = crowd.where("size > 0").groupBy("family").agg(*named(smallest="min(size)"))
+    hopeless = f"100 * (size - n_own) < {rule.min_percent} * greatest(size, smallest + n_own)"
+    return checkpoint(attach(checkpoint(originals), smallest, ["family"], "inner", "member").where(hopeless))
 
 
 def _compare(tiles: DataFrame, rule: NearDuplicateRule) -> DataFrame:
