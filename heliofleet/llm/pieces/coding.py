@@ -8,13 +8,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.llm.batches import binary_array, matrix_of, offsets_of, per_text, raw_bytes, share
+from heliofleet.llm.batches import (
+    binary_array,
+    matrix_of,
+    offsets_of,
+    per_text,
+    raw_bytes,
+    runs_within,
+    share,
+    struct_array,
+    with_fields,
+)
 from heliofleet.llm.pieces.viterbi import NO_PIECE, Segmenter
 from heliofleet.llm.pieces.vocabulary import SPACE_MARK, UNKNOWN, Vocabulary
 from heliofleet.llm.words import WordCache, Words
 
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 2**21
+_CACHE_BYTES = 2**25
 _CHARS_AT_ONCE = 2**17
+_IDS_AT_ONCE = 2**18
 _PAIR_BITS = 20
 
 
@@ -29,6 +41,22 @@ def encode_texts(rows: DataFrame, vocabulary: Vocabulary, text: str = "text", in
     return rows.withColumn(into, per_text(lambda texts: encoder.value.encode(texts), text, "array<int>", _CHUNK_BYTES))
 
 
+def encode_and_verify(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`encode_texts` into ``ids``, and ``round_trip``: whether decoding them gives back the text (null: empty).
+
+    Each chunk is decoded where it was encoded, so neither ids nor texts travel for the check.
+    """
+    coders = share(rows.sparkSession, (Encoder(vocabulary), Decoder(vocabulary)))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = coders.value
+        ids = encoder.encode(texts)
+        return struct_array(ids=ids, round_trip=pc.equal(decoder.decode(ids), texts))
+
+    coded = per_text(there_and_back, text, "ids array<int>, round_trip boolean", _CHUNK_BYTES)
+    return with_fields(rows, coded, "ids", "round_trip")
+
+
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", into: str = "text") -> DataFrame:
     """Add or replace the column ``into`` with the text of each list of ids; null for a null list.
 
@@ -38,7 +66,8 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", into:
     decoder = share(rows.sparkSession, Decoder(vocabulary))
 
     def decode(lists: pa.Array) -> pa.Array:
-        return decoder.value.decode(lists)
+        runs = runs_within(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([decoder.value.decode(lists[run]) for run in runs])
 
     return rows.withColumn(into, F.arrow_udf(decode, "string")(ids))
 
@@ -72,7 +101,7 @@ class Encoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache(self._encode_words, _CACHE_BYTES)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         lengths = pc.binary_length(words).to_numpy() // 4

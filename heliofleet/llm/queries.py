@@ -132,10 +132,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives back its text."""
     vocabulary = read_vocabulary(tokenizer_path(SENTENCEPIECE_MODEL, tokenizer_dir))
-    encoded = coding.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return coding.decode_ids(encoded, vocabulary, into="decoded").selectExpr(
-        "doc_id", "CAST(size(ids) AS BIGINT) AS n_tokens", "ids", "decoded = nvl(text, '') AS round_trip"
-    )
+    encoded = coding.encode_and_verify(read_table(spark, data_dir, "documents"), vocabulary)
+    return encoded.selectExpr("doc_id", "CAST(size(ids) AS BIGINT) AS n_tokens", "ids", "round_trip")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
