@@ -6,6 +6,7 @@ Token ids travel as binary values of little-endian unsigned 32-bit integers; ``n
 
 import math
 import os
+import string
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import batched
@@ -13,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ SEQUENCE_TOKENS = 2048
 SHARD_DOCUMENTS = 16_384
 
 _CHUNK_BYTES = 5 * 2**20
+_IDS = pa.list_(pa.int32())
 
 
 class BestFit:
@@ -85,7 +88,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens added."""
-        return self._cache.encode(split_words(texts)) if self._cache else self._encode_whole(texts)
+        return self._cache.encode(split_words(texts)) if self._cache else _encode(self._tokenizer, texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -98,16 +101,18 @@ class TextEncoder:
 
     @cached_property
     def _cache(self) -> WordCache | None:
-        cache, probe = WordCache(self._encode_whole), pa.array([" One two,  3\tfour\r\n\nfive\v6\f(seven) "])
-        spaced = any(len(token.content.split()) > 1 for token in self._tokenizer.get_added_tokens_decoder().values())
-        return cache if not spaced and cache.encode(split_words(probe)) == self._encode_whole(probe) else None
+        """The cache, if going word by word gives this tokenizer's own ids for all kinds of space and added token."""
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([f" One two,  3\tfour\r\n\nfive\v6\f(seven) {string.ascii_lowercase} {added} "])
+        cache = WordCache(self._encode_words)
+        return cache if cache.encode(split_words(probe)) == _encode(self._tokenizer, probe) else None
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        texts, parts = texts.cast(pa.string()), []
-        for rows in text_chunks(texts, 2**12):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of the letters a to z need no normalising or splitting, which is half of the tokenizer's work."""
+        plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        model_alone = Tokenizer(self._tokenizer.model)
+        parts = [_encode(self._tokenizer, words.filter(~plain)), _encode(model_alone, words.filter(plain))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable")))
 
 
 def pack_documents(
@@ -181,5 +186,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    texts, parts = texts.cast(pa.string()), [pa.array([], _IDS)]
+    for rows in text_chunks(texts, 2**10):
+        encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+    return pa.concat_arrays(parts)
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
