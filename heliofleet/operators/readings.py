@@ -59,7 +59,7 @@ def join_weather_by_day(
     its counted rows.
     """
     spark, row_bytes = weather.sparkSession, FIELD_BYTES * (len(weather.columns) + 1)
-    if weather.count() * row_bytes <= limits.broadcast_bytes(spark):
+    if limits.is_broadcast_by_spark(weather) or weather.count() * row_bytes <= limits.broadcast_bytes(spark):
         return with_plants(generation, inverters, how).join(F.broadcast(weather), PLANT_AND_TIME, how)
 
     dated = generation.selectExpr("*", f"{DAY} AS day")
