@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofleet.functions.columns import named
+from heliofleet.functions.frames import union_all
 from heliofleet.llm.chat_template import ChatTemplate
 from heliofleet.scaling.checkpoints import Measured, measure_table, scratch_table
-from heliofleet.scaling.joins import attach
+from heliofleet.scaling.joins import attach, broadcast_if_small
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Messages from a plain log (``conv_id``, ``turn``, ``role``, ``text``): each row answers the one before it.
 
-    Every row is a message, repeats included. Null turns come last, and equal turns are ordered by role and text.
+    Every row is a message, repeats included. Null turns come last. Equal turns are ordered by role, by how their texts
+    begin and then by digest, so that working out the ids shuffles no texts.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    ties = ["role", F.substring("text", 1, 16), F.unhex(F.md5("text"))]
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *ties)
     numbered = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
     return numbered.select("*", *named(parent_id="nullif(message_id - 1, 0)", score="CAST(NULL AS DOUBLE)"))
 
@@ -78,7 +81,7 @@ def chosen_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     levels = _climb(_nodes(messages))
     parents = levels[0].rows.where("above IS NOT NULL").selectExpr("above AS node").distinct()
-    leaves = levels[-1].rows.where("above IS NULL").join(parents, "node", "left_anti")
+    leaves = _rooted(levels).join(parents, "node", "left_anti")
     leaves = leaves.selectExpr("node AS leaf", "try_divide(total, n_scored) AS score", "node", "depth")
     if branches is not None:
         best_first = Window.partitionBy("leaf.conv_id").orderBy(F.desc_nulls_last("score"), F.desc("depth"), "leaf")
@@ -106,16 +109,22 @@ def _nodes(messages: DataFrame) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> list[Measured]:
-    """For each k, every node's ancestor 2**k ``above`` it and its sums up to there. The last level reaches the roots.
+    """For each k, the ancestor 2**k ``above`` and the sums up to there, of the nodes that no earlier level rooted.
 
     A pass always brings some node to its root unless all that are left hang from cycles, which ends the loop.
     """
     levels = [measure_table(nodes, n_open="count(above)")]
     while levels[-1].figures["n_open"] and (len(levels) < 2 or levels[-1].figures != levels[-2].figures):
-        reached = levels[-1]
-        upper = reached.rows.selectExpr("node AS above", "struct(above, depth, total, n_scored) AS upper")
-        joined = attach(reached.rows.where("above IS NOT NULL"), reached.narrowed(upper), ["above"], "left", "node")
+        climbing = levels[-1].rows.where("above IS NOT NULL")
+        upper = climbing.union(_rooted(levels)).selectExpr("node AS above", "struct(* EXCEPT (node)) AS upper")
+        # After a few passes only the long threads are left, and only their nodes need to take part in the join.
+        wanted = broadcast_if_small(levels[-1].narrowed(climbing.select("above").distinct()))
+        upper = levels[-1].narrowed(upper.join(wanted, "above", "left_semi"))
+        joined = attach(climbing, upper, ["above"], "left", "node")
         sums = (f"{name} + nvl(upper.{name}, 0) AS {name}" for name in ("depth", "total", "n_scored"))
-        longer = joined.selectExpr("node", "upper.above", *sums).union(reached.rows.where("above IS NULL"))
-        levels.append(measure_table(longer, n_open="count(above)"))
+        levels.append(measure_table(joined.selectExpr("node", "upper.above", *sums), n_open="count(above)"))
     return levels
+
+
+def _rooted(levels: list[Measured]) -> DataFrame:
+    return union_all(level.rows.where("above IS NULL") for level in levels)
