@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.columns import named
-from heliofleet.llm.batches import ranges, share
+from heliofleet.llm.batches import share
+from heliofleet.llm.cells import Cells, banded_products, fit_cells, unit_rows
 from heliofleet.llm.links import components, lowest_reachable, tile_sides, with_tiles
 from heliofleet.scaling.checkpoints import scratch_table
 from heliofleet.scaling.joins import attach
 
-_PRODUCTS_AT_ONCE = 2**22
-
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -40,7 +39,7 @@ class CellIndex:
     probes: int = 4
     iterations: int = 6
     sample_per_cell: int = 32
-    max_values: int = 2**25
+    max_values: int = 2**24
     block_rows: int = 2048
 
 
@@ -57,12 +56,9 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, index: Cel
     rows = embeddings.selectExpr("CAST(vec_id AS BIGINT)", "embedding AS vector").selectExpr(
         "*", f"if({usable}, named_struct('high', xxhash64(vector), 'low', xxhash64(1, vector)), NULL) AS digest"
     )
-    vectors = scratch_table(
-        rows.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(*named(vec_id="min(vec_id)", copies="count(*)", vector="first(vector)"))
-    )
-    placed = scratch_table(_assign(vectors, fit_centroids(vectors, min_cosine, index), min_cosine, index.probes))
+    vectors = rows.where("digest IS NOT NULL")
+    distinct = vectors.groupBy("digest").agg(*named(vec_id="min(vec_id)", copies="count(*)", vector="first(vector)"))
+    placed = scratch_table(_assign(distinct, _sample_cells(vectors, min_cosine, index), min_cosine, index.probes))
     found = scratch_table(_compare_in_cells(placed, min_cosine, index.block_rows).unionByName(_known_links(placed)))
 
     linked = found.groupBy("digest").agg(*named(n_links="sum(n_links)", first_id="min(vec_id)"))
@@ -84,46 +80,33 @@ def drop_similar_embeddings(
     return attach(rows, dropped, ["vec_id"], "left_anti", "whole.embedding").select("whole.*")
 
 
-def fit_centroids(vectors: DataFrame, min_cosine: float, index: CellIndex) -> np.ndarray:
-    """Unit centroids by Lloyd's steps on a repeatable sample of the distinct ``vectors``."""
-    n_vectors, width = vectors.selectExpr("count(*)", "nvl(mode(size(vector), true), 1)").first()
+def _sample_cells(vectors: DataFrame, min_cosine: float, index: CellIndex) -> Cells:
+    """Cells from a repeatable sample of the distinct ``vectors``."""
+    n_vectors, width = vectors.selectExpr("count(DISTINCT digest.low)", "nvl(mode(size(vector), true), 1)").first()
     max_rows = max(4, index.max_values // width)
     n_cells = min(math.ceil(n_vectors / index.cell_size), max_rows // 4)
     n_rows = min(n_cells * index.sample_per_cell, max_rows)
     drawn = vectors.where(f"size(vector) = {width} AND pmod(digest.low, {max(n_vectors, 1)}) < {n_rows}")
-    points = _unit_rows(drawn.orderBy("digest").limit(n_rows).select("vector").toArrow()["vector"], width)
-    if not len(points):
-        return np.eye(1, width)
-    centroids = points[:n_cells]
-    for _ in range(index.iterations):
-        # Centroids as close as duplicates would cut a large group of those into pieces that never meet.
-        distinct = [~np.tril(part >= min_cosine, at - 1).any(axis=1) for at, part in _products(centroids, centroids)]
-        centroids = centroids[np.concatenate(distinct)]
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, np.concatenate([part.argmax(axis=1) for _, part in _products(points, centroids)]), points)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.divide(sums, norms, out=centroids.copy(), where=norms > 0)
-    return centroids
-
-
-def _assign(vectors: DataFrame, centroids: np.ndarray, min_cosine: float, probes: int) -> DataFrame:
+    sample = drawn.drop("vec_id").distinct().orderBy("digest").limit(n_rows).toArrow()
+    points = unit_rows(sample["vector"], width) if len(sample) else np.eye(1, width)
+    return fit_cells(points, max(n_cells, 1), index.iterations, min_cosine)
+
+
+def _assign(vectors: DataFrame, cells: Cells, min_cosine: float, probes: int) -> DataFrame:
     """Add each vector's nearest ``cells``, and its ``core``: the cell whose centroid is within half the linking angle.
 
     All vectors of a core are linked with each other, so however many they are, they need no comparing.
     """
-    shared, probes = share(vectors.sparkSession, centroids), min(probes, len(centroids))
+    shared, probes = share(vectors.sparkSession, cells), min(probes, len(cells.centroids))
     core_cosine = math.cos(math.acos(min_cosine) / 2) + 1e-9
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = shared.value.shape[1]
+        width = shared.value.centroids.shape[1]
         for batch in batches:
-            for first, cosines in _products(_unit_rows(batch["vector"], width), shared.value):
-                rows = batch[first : first + len(cosines)]
-                nearest = np.argpartition(-cosines, probes - 1, axis=1)[:, :probes].astype(np.int32)
-                outside = (cosines.max(axis=1) < core_cosine) | (rows["vector"].value_lengths().to_numpy() != width)
-                cells = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * probes, nearest.ravel())
-                core = pa.array(cosines.argmax(axis=1), pa.int32(), mask=outside)
-                yield rows.append_column("cells", cells).append_column("core", core)
+            nearest, cosines = shared.value.nearest(unit_rows(batch["vector"], width), probes)
+            outside = (cosines[:, 0] < core_cosine) | (batch["vector"].value_lengths().to_numpy() != width)
+            joined = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * probes, nearest.ravel())
+            yield batch.append_column("cells", joined).append_column("core", pa.array(nearest[:, 0], mask=outside))
 
     schema = vectors.selectExpr("*", "CAST(NULL AS array<int>) AS cells", "CAST(NULL AS int) AS core").schema
     return vectors.mapInArrow(assign, schema)
@@ -168,12 +151,12 @@ def _compare_in_cells(placed: DataFrame, min_cosine: float, block_rows: int) ->
 
 def _link(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Compare a tile of equally long vectors, sorted by id."""
-    units, (left, right) = _unit_rows(tile["vector"], len(tile["vector"][0])), tile_sides(tile)
+    units, (left, right) = unit_rows(tile["vector"], len(tile["vector"][0])), tile_sides(tile)
     cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
     lower_cells = np.where(cells < tile["cell"][0].as_py(), cells, -1)
     cores, sides, copies = tile["core"].fill_null(-1).to_numpy(), tile["side"].to_numpy(), tile["copies"].to_numpy()
     n_links, lowest = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for first, cosines in _products(units[left], units[right]):
+    for first, cosines in banded_products(units[left], units[right]):
         rows, columns = np.nonzero(cosines >= min_cosine)
         a, b = left[first + rows], right[columns]
         new = ((a < b) | (sides[a] != 0)) & ((cores[a] != cores[b]) | (cores[a] < 0))
@@ -185,23 +168,3 @@ def _link(tile: pa.Table, min_cosine: float) -> pa.Table:
         lowest = lowest_reachable(len(tile), lowest[a], lowest[b])[lowest]
     found = [tile["digest"], tile["vec_id"], n_links, tile["vec_id"].take(lowest)]
     return pa.table(found, ["digest", "vec_id", "n_links", "other"]).filter(n_links > 0)
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors at unit length. To find its cells, one of another length is padded or folded to ``width``."""
-    sizes = pc.list_value_length(vectors).to_numpy().astype(np.int64)
-    rows, values = np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(vectors).to_numpy().astype(float)
-    # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
-    largest = np.zeros(len(sizes))
-    np.maximum.at(largest, rows, np.abs(values))
-    values = np.ldexp(values, -np.frexp(largest)[1][rows])
-    places = rows * width + ranges(np.zeros_like(sizes), sizes) % width
-    matrix = np.bincount(places, values, len(sizes) * width).reshape(-1, width)
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
-
-
-def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """``left @ right.T`` in bands of bounded size, each with the number of its first row."""
-    height = max(1, _PRODUCTS_AT_ONCE // max(1, len(right)))
-    for first in range(0, len(left), height):
-        yield first, left[first : first + height] @ right.T
