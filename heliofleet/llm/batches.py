@@ -37,7 +37,7 @@ def per_text(
 
     def apply(texts: pa.Array) -> pa.Array:
         results = pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return results
 
     return F.arrow_udf(apply, data_type)(text_of(column))
@@ -49,8 +49,7 @@ def row_chunks(
     """A task's rows in the :func:`text_chunks` of one column."""
     for batch in batches:
         yield from (batch[rows] for rows in text_chunks(batch[column], chunk_bytes))
-        # Workers outlive their tasks, and would otherwise keep the most memory that any of them needed.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
 
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
@@ -125,6 +124,12 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's and NumPy's allocators would keep the most that any of those needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class _WithCode:
     def __init__(self, value: Any) -> None:
         self.value = value
