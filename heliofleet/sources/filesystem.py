@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark itself is configured to reach."""
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -28,6 +29,13 @@ def size_of(spark: SparkSession, location: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A digest of a table's file names and size. Spark names each file anew, so any write changes it, but no copy."""
+    listing = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    names = sorted(path.rpartition("/")[2] for path in listing.inputFiles())
+    return hashlib.sha256(json.dumps([names, size_of(spark, location)[1]]).encode()).hexdigest()
+
+
 def write_record(spark: SparkSession, location: str, record: dict[str, Any]) -> None:
     """Store a small JSON record, in place of any earlier one."""
     filesystem, path = _locate(spark, location)

@@ -50,7 +50,5 @@ class Stamp:
     def _location(self) -> str:
         return f"{self.output.root}/stamps/{self.job}.json"
 
-    def _fingerprint(self) -> int | None:
-        """Changes with every write, since Spark names each file anew, but not with a copy. Only listings are read."""
-        files = self.output.spark.read.format("binaryFile").load(list(self.inputs), recursiveFileLookup=True)
-        return files.selectExpr("sum(hash(_metadata.file_name, length))").first()[0]
+    def _fingerprint(self) -> list[str]:
+        return [filesystem.fingerprint(self.output.spark, location) for location in self.inputs]
