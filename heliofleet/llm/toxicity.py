@@ -45,14 +45,27 @@ class Examples:
         return Examples(self.doc_ids[rows], self.toxic[rows], self.counts.take(rows))
 
 
+@dataclass(frozen=True)
+class TermStatistics:
+    """How all documents, labelled or not, use each candidate term.
+
+    Attributes:
+        idf: The inverse document frequency.
+        burstiness: The geometric mean of its mentions in the documents that hold it, drawn towards 1 if they are few.
+    """
+
+    idf: np.ndarray
+    burstiness: np.ndarray
+
+
 class Voters:
     """Indexed examples. Those with equal vectors are one entry, which knows their number and their toxic share."""
 
-    def __init__(self, examples: Examples, idf: np.ndarray, neighbours: int) -> None:
+    def __init__(self, examples: Examples, corpus: TermStatistics, neighbours: int) -> None:
         self.neighbours, self.base_rate = neighbours, examples.toxic.sum() / max(1, len(examples.toxic))
-        self.idf = idf * _telling_terms(examples, len(idf), self.base_rate)
+        self.idf = corpus.idf * _telling_terms(examples, corpus.burstiness, self.base_rate)
         vectors, places = self.vectors(examples.counts).distinct()
-        self.index = BlockMaxIndex(vectors, len(idf) + 1)
+        self.index = BlockMaxIndex(vectors, len(self.idf) + 1)
         # One further entry without copies answers for row -1, the missing neighbour.
         self.copies = np.bincount(places, minlength=vectors.n_rows + 1)
         self.toxic_share = np.bincount(places, examples.toxic, vectors.n_rows + 1) / np.maximum(self.copies, 1)
@@ -120,14 +133,14 @@ def train_toxicity_model(
     """
     sample = checkpoint(_labelled_texts(documents, labels, max_examples))
     terms = _candidate_terms(sample, max_terms)
-    idf = _inverse_document_frequencies(documents, terms)
+    corpus = term_statistics(documents, terms)
     examples = _collect_examples(sample, terms)
     held_out_votes = np.zeros(len(examples.toxic))
     folds = np.arange(len(examples.toxic)) % CALIBRATION_FOLDS
     for fold in np.unique(folds):
-        others = Voters(examples.take(np.flatnonzero(folds != fold)), idf, neighbours)
+        others = Voters(examples.take(np.flatnonzero(folds != fold)), corpus, neighbours)
         held_out_votes[folds == fold] = others.vote(examples.counts.take(np.flatnonzero(folds == fold)))[0]
-    return ToxicityModel(terms, Voters(examples, idf, neighbours), _calibrate(held_out_votes, examples.toxic))
+    return ToxicityModel(terms, Voters(examples, corpus, neighbours), _calibrate(held_out_votes, examples.toxic))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -156,6 +169,28 @@ def count_terms(texts: pa.Array, terms: pa.Array) -> SparseRows:
     return SparseRows(len(texts), *count_pairs(rows[hits >= 0], hits[hits >= 0]))
 
 
+def term_statistics(documents: DataFrame, terms: pa.Array) -> TermStatistics:
+    """Count ``terms`` in every whole text. Tasks add up their own counts, so only one row per term leaves each."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The slot after the last term counts all documents.
+        n, log_mentions = np.zeros(len(terms) + 1, np.int64), np.zeros(len(terms) + 1)
+        for chunk in row_chunks(batches, "text", _CHUNK_BYTES):
+            counts = count_terms(chunk["text"], terms)
+            n += np.append(np.bincount(counts.terms, minlength=len(terms)), len(chunk))
+            log_mentions += np.bincount(counts.terms, np.log(counts.values), len(n))
+        yield pa.record_batch({"term": np.flatnonzero(n), "n": n[n > 0], "log_mentions": log_mentions[n > 0]})
+
+    texts = documents.select(text_of("text").alias("text"))
+    partial = texts.mapInArrow(count, "term bigint, n bigint, log_mentions double")
+    totals = np.zeros((len(terms) + 1, 2))
+    for term, *sums in partial.groupBy("term").sum("n", "log_mentions").collect():
+        totals[term] = sums
+    n, log_mentions = totals[:-1].T
+    # Rounding keeps ties between terms from depending on the order of summation.
+    return TermStatistics(1 + np.log((1 + totals[-1, 0]) / (1 + n)), np.exp(log_mentions / (n + 2)).round(6))
+
+
 def _verdict(documents: DataFrame, model: ToxicityModel) -> Column:
     shared = share(documents.sparkSession, model)
     return per_text(lambda texts: shared.value.judge(texts), "text", _VERDICT, _CHUNK_BYTES)
@@ -217,19 +252,23 @@ def _sure_share(n_toxic: np.ndarray | Column, n: np.ndarray | Column, z: float =
     return (n_toxic + z * z / 2 - z * (n_toxic * (n - n_toxic) / n + z * z / 4) ** 0.5) / (n + z * z)
 
 
-def _telling_terms(examples: Examples, n_terms: int, base_rate: float) -> np.ndarray:
+def _telling_terms(examples: Examples, burstiness: np.ndarray, base_rate: float) -> np.ndarray:
     """Which terms are surely tied to toxicity, and among the strongest of some toxic example.
 
     The second test keeps the many near copies of one toxic text from incriminating all of its harmless words. Of terms
-    that occur in the very same examples, such as a word and its stem, only the first in sorted order counts.
+    that occur in the very same examples, such as a word and its stem, only the first of the burstiest counts.
+
+    Words that set the tone of a text recur in it, and chance words do not (Church and Gale, 1995). An example therefore
+    weighs as much as the term's ``burstiness``, so that fewer labels suffice for the former.
     """
-    counts = examples.counts
+    counts, n_terms = examples.counts, len(burstiness)
     rows, terms = counts.rows[examples.toxic[counts.rows]], counts.terms[examples.toxic[counts.rows]]
     n_toxic, n = np.bincount(terms, minlength=n_terms), np.bincount(counts.terms, minlength=n_terms)
     holders, strength = np.zeros(n_terms, np.uint64), np.zeros(n_terms)
     np.add.at(holders, counts.terms, mix((counts.rows + 1).astype(np.uint64)))
-    firsts = np.unique(holders, return_index=True)[1]
-    strength[firsts] = _sure_share(n_toxic, np.maximum(n, 1))[firsts]
+    burstiest_first = np.argsort(-burstiness, kind="stable")
+    firsts = burstiest_first[np.unique(holders[burstiest_first], return_index=True)[1]]
+    strength[firsts] = _sure_share(burstiness * n_toxic, burstiness * np.maximum(n, 1))[firsts]
 
     strongest_first = terms[np.lexsort((-strength[terms], rows))]
     nominated = np.zeros(n_terms, bool)
@@ -237,20 +276,6 @@ def _telling_terms(examples: Examples, n_terms: int, base_rate: float) -> np.nda
     return nominated & (strength > base_rate + (1 - base_rate) / 4)
 
 
-def _inverse_document_frequencies(documents: DataFrame, terms: pa.Array) -> np.ndarray:
-    def count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(terms) + 1, np.int64)
-        for texts in (chunk["text"] for chunk in row_chunks(batches, "text", _CHUNK_BYTES)):
-            totals += np.append(np.bincount(count_terms(texts, terms).terms, minlength=len(terms)), len(texts))
-        yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
-
-    partial = documents.select(text_of("text").alias("text")).mapInArrow(count_documents, "term bigint, n bigint")
-    totals = np.zeros(len(terms) + 1)
-    for term, n in partial.groupBy("term").sum("n").collect():
-        totals[term] = n
-    return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
-
-
 def _collect_examples(sample: DataFrame, terms: pa.Array) -> Examples:
     def entries(texts: pa.Array) -> pa.ListArray:
         counts = count_terms(texts, terms)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from heliofleet.llm import queries, toxicity
@@ -76,6 +77,23 @@ def test_odd_rows_have_defined_results_and_evidence_names_examples(spark, exampl
     assert rows_of(toxicity.drop_toxic(rows, model), "doc_id", "score") == [(0, "extra"), (1, "extra"), (2, "extra")]
 
 
+def test_term_statistics_cover_every_row(spark):
+    texts = ["quuxer " * 8, "Quuxer, quuxers!", "calm", None, ""]
+    found = toxicity.term_statistics(table(spark, DOCUMENTS, enumerate(texts)), pa.array(["absent", "calm", "quux*"]))
+    assert found.idf == pytest.approx(1 + np.log([6 / 1, 6 / 2, 6 / 3]))
+    assert found.burstiness == pytest.approx([1, 1, (8 * 2) ** (1 / 4)])
+
+
+def test_two_examples_suffice_for_a_word_that_recurs_but_not_for_a_chance_word(spark):
+    rng = random.Random(3)
+    tirade = ["zorvish"] * 6
+    additions = [[*tirade, "sturry"]] * 2 + [["quuxer"]] * 10 + [[]] * 108 + [tirade, ["sturry"]] * 10
+    documents = table(spark, DOCUMENTS, enumerate(" ".join(prose(rng, 60) + words) for words in additions))
+    model = toxicity.train_toxicity_model(documents, table(spark, LABELS, [(n, int(n < 12)) for n in range(120)]))
+    kept = toxicity.drop_toxic(documents.where("doc_id >= 120"), model)
+    assert rows_of(kept, "doc_id") == [(number,) for number in range(121, 140, 2)]
+
+
 def test_the_number_of_examples_is_bounded(examples):
     assert toxicity.train_toxicity_model(*examples, max_examples=50).voters.copies.sum() == 50
 
