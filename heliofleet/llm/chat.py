@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
 from heliofleet.llm.chat_template import ChatTemplate
-from heliofleet.scaling.checkpoints import Measured, measure_table, scratch_table
+from heliofleet.scaling.checkpoints import Measured, measure, measure_table, scratch_table
 from heliofleet.scaling.joins import attach, broadcast_if_small
 
+# Up to this many rows, counting messages and steps of chosen paths, a conversation is formatted within one task.
+SMALL_CONVERSATION_ROWS = 512
+
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Messages from a plain log (``conv_id``, ``turn``, ``role``, ``text``): each row answers the one before it.
@@ -39,36 +42,25 @@ def format_reply_trees(
     and ranked. Null roles and texts are written as empty ones. Of rows with the same message id, the first by role and
     text is written. Other columns are ignored; no rows give no rows.
 
-    A conversation's branches spread over tasks, but each path becomes one row and must fit in one.
+    Texts are shuffled once, by conversation, and after :func:`thread_turns` not again. A large conversation's messages
+    and branches spread over tasks instead, but each path becomes one row and must fit in one.
     """
+    # As a struct, a null id is a join key like any other.
+    tree = F.struct("conv_id").alias("tree")
     said = messages.select(
-        F.struct("conv_id", "message_id").alias("node"), *named(role="nvl(role, '')", text="nvl(text, '')")
-    )
-    along = Window.partitionBy("leaf").orderBy("depth", "role", "text")
-    turns = (
-        attach(said, chosen_paths(messages, branches), ["node"], "inner", "text")
-        .withColumn("repeated", F.lag("depth").over(along).eqNullSafe(F.col("depth")))
-        .where("NOT repeated")
-        .select(
-            *("leaf", "score", "depth"),
-            (F.col("role") == loss_role).alias("learned"),
-            template.header(F.col("role")).alias("header"),
-            template.escape(F.col("text")).alias("body"),
-        )
-    )
-    width = F.length("header") + F.length("body") + len(template.turn_end)
-    end = F.sum(width).over(Window.partitionBy("leaf").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0))
-    start = end - len(template.turn_end) - F.length("body")
-    placed = turns.select("*", start.alias("start"), F.concat("header", "body", F.lit(template.turn_end)).alias("turn"))
-    return (
-        placed.groupBy("leaf")
-        .agg(
-            *named(score="first(score)", n_turns="count(*)"),
-            *named(text="array_join(sort_array(collect_list(struct(depth, turn))).turn, '')"),
-            *named(loss_spans="sort_array(collect_list(if(learned, struct(start, length(body) AS length), NULL)))"),
-        )
-        .selectExpr("leaf.conv_id", "leaf.message_id AS leaf_id", "score", "n_turns", "text", "loss_spans")
+        "conv_id", tree, *named(node="struct(conv_id, message_id)", role="nvl(role, '')", text="nvl(text, '')")
     )
+    paths = chosen_paths(messages, branches).select("*", "leaf.conv_id").select("*", tree)
+    sizes = said.select("tree").union(paths.select("tree")).groupBy("tree").count()
+    large = measure(sizes.where(f"count > {SMALL_CONVERSATION_ROWS} OR tree.conv_id IS NULL").select("tree"))
+    if not large.n_rows:
+        return _write_paths(_join_by_conversation(said, paths), template, loss_role)
+
+    def part(how: str) -> list[DataFrame]:
+        return [attach(rows, large, ["tree"], how, "node").drop("tree") for rows in (said, paths)]
+
+    joined = [_join_by_conversation(*part("left_anti")), _join_by_message(*part("left_semi"))]
+    return union_all(_write_paths(steps, template, loss_role) for steps in joined)
 
 
 def chosen_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -95,6 +87,47 @@ def chosen_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     return paths
 
 
+def _join_by_conversation(said: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each step of the paths with its role and text. The steps travel to the texts, as one row per conversation."""
+    packed = paths.groupBy("conv_id").agg(*named(steps="collect_list(struct(leaf, score, depth, node AS visited))"))
+    own_steps = "inline(filter(steps, step -> step.visited = node))"
+    # An inner join would filter null ids at the scan, and the large conversations could not share the texts' shuffle.
+    return said.join(packed.hint("merge"), "conv_id", "left").selectExpr("conv_id", "role", "text", own_steps)
+
+
+def _join_by_message(said: DataFrame, paths: DataFrame) -> DataFrame:
+    """As :func:`_join_by_conversation`, for conversations of any size."""
+    return attach(said, paths.drop("conv_id"), ["node"], "inner", "text")
+
+
+def _write_paths(steps: DataFrame, template: ChatTemplate, loss_role: str) -> DataFrame:
+    """One formatted row per path. Naming the conversation among the keys lets Spark keep a layout by conversation."""
+    along = Window.partitionBy("conv_id", "leaf").orderBy("depth")
+    turns = (
+        steps.withColumn("repeated", F.lag("depth").over(along.orderBy("depth", "role", "text")) == F.col("depth"))
+        .where("repeated IS NOT TRUE")
+        .select(
+            *("conv_id", "leaf", "score", "depth"),
+            (F.col("role") == loss_role).alias("learned"),
+            template.header(F.col("role")).alias("header"),
+            template.escape(F.col("text")).alias("body"),
+        )
+    )
+    width = F.length("header") + F.length("body") + len(template.turn_end)
+    end = F.sum(width).over(along.rowsBetween(Window.unboundedPreceding, 0))
+    start = end - len(template.turn_end) - F.length("body")
+    placed = turns.select("*", start.alias("start"), F.concat("header", "body", F.lit(template.turn_end)).alias("turn"))
+    return (
+        placed.groupBy("conv_id", "leaf")
+        .agg(
+            *named(score="first(score)", n_turns="count(*)"),
+            *named(text="array_join(sort_array(collect_list(struct(depth, turn))).turn, '')"),
+            *named(loss_spans="sort_array(collect_list(if(learned, struct(start, length(body) AS length), NULL)))"),
+        )
+        .selectExpr("conv_id", "leaf.message_id AS leaf_id", "score", "n_turns", "text", "loss_spans")
+    )
+
+
 def _nodes(messages: DataFrame) -> DataFrame:
     """Each message as a stretch of length one, with the node ``above`` it."""
     parent = F.expr("min(nullif(parent_id, message_id))").cast(messages.schema["message_id"].dataType)

@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from heliofleet.llm.chat import format_reply_trees, thread_turns
+from heliofleet.llm.chat import SMALL_CONVERSATION_ROWS, format_reply_trees, thread_turns
 from heliofleet.llm.chat_template import ChatTemplate
-from tests.helpers import assert_size_estimate_is_sane, rows_of
+from heliofleet.tables import Table
+from tests.helpers import assert_size_estimate_is_sane, exchanges_above, rows_of, scans_of, session_options
 from tests.llm.corpus import table, with_clashes
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
@@ -73,6 +74,31 @@ def test_a_long_log_keeps_every_row_in_order_without_python_in_the_plan(spark, c
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_texts_of_a_log_are_shuffled_once(spark, tmp_path, at_any_size):
+    path = str(tmp_path / "log.parquet")
+    table(spark, TURNS, [(conv, turn, "user", "hello") for conv in range(9) for turn in range(2)]).write.parquet(path)
+    formatted = format_reply_trees(thread_turns(spark.read.parquet(path)))
+    assert exchanges_above(formatted, Table("log", TURNS)) == [["conv_id"]]
+
+
+def test_conversations_joined_in_both_ways_share_one_scan_and_shuffle(spark, tmp_path):
+    path = str(tmp_path / "log.parquet")
+    table(spark, TURNS, [(1, 0, "user", "by conversation"), (None, 0, "user", "by message")]).write.parquet(path)
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        formatted = format_reply_trees(thread_turns(spark.read.parquet(path)))
+        assert len(scans_of(formatted, Table("log", TURNS))) == 1
+        assert rows_of(formatted, "conv_id", "n_turns") == [(None, 1), (1, 1)]
+
+
+def test_large_and_small_conversations_are_formatted_alike(spark):
+    n_replies = {1: SMALL_CONVERSATION_ROWS, 2: 3}
+    replies = [(conv, at, 0, "assistant", f"reply {at}") for conv, n in n_replies.items() for at in range(1, n + 1)]
+    messages = table(spark, MESSAGES, [*((conv, 0, None, "user", "hello") for conv in n_replies), *replies])
+    assert read_back(format_reply_trees(messages, branches=None)) == {
+        (conv, at): with_answers([("user", "hello"), (role, text)]) for conv, at, _, role, text in replies
+    }
+
+
 def test_no_text_or_role_can_pose_as_a_control_string(spark):
     rng = random.Random(2)
     parts = [*TEMPLATE.controls, "\\", "<", "[", "/s>", "INST]", "|im_end|>", "<|im_", "\n", "$1", "é"]
