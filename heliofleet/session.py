@@ -12,6 +12,10 @@ PREFERRED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Batches for Python lie outside the executor's heap, several times over.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # A job generates far more than the default 100 classes, and its later steps would compile the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds classes of its own, so all of them, those of streams included, can share the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column slows down planning several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
