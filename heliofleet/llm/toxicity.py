@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from heliofleet.functions.columns import named
 from heliofleet.llm.batches import mix, offsets_of, per_text, row_chunks, share, struct_array, text_of, with_fields
 from heliofleet.llm.blockmax import BlockMaxIndex, SparseRows
+from heliofleet.llm.near_duplicates import near_duplicate_groups
 from heliofleet.llm.words import count_pairs, fold, split_words
 from heliofleet.scaling.checkpoints import checkpoint
 
@@ -30,19 +31,26 @@ EVIDENCE_EXAMPLES = 3
 
 _CHUNK_BYTES = 3 * 2**20
 _VERDICT = "score double, evidence array<struct<doc_id: bigint, similarity: double, toxic_share: double>>"
+# Terms are chosen once without each fold, for calibration, and last with no example left out.
+_LEFT_OUT = range(CALIBRATION_FOLDS + 1)
+# The toxic and all holders of a term: counted one by one, and with each group of near copies counted once.
+_COUNTS = (("n_toxic", "n"), ("toxic_weight", "weight"))
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled documents by ascending id, as counts of the candidate terms."""
+    """Labelled documents by ascending id, as counts of the terms. Near copies share a fold and a weight of 1."""
 
     doc_ids: np.ndarray
     toxic: np.ndarray
+    weights: np.ndarray
+    folds: np.ndarray
     counts: SparseRows
 
     def take(self, rows: np.ndarray) -> "Examples":
         """The examples at the given positions."""
-        return Examples(self.doc_ids[rows], self.toxic[rows], self.counts.take(rows))
+        columns = (self.doc_ids, self.toxic, self.weights, self.folds)
+        return Examples(*(column[rows] for column in columns), self.counts.take(rows))
 
 
 @dataclass(frozen=True)
@@ -61,14 +69,14 @@ class TermStatistics:
 class Voters:
     """Indexed examples. Those with equal vectors are one entry, which knows their number and their toxic share."""
 
-    def __init__(self, examples: Examples, corpus: TermStatistics, neighbours: int) -> None:
-        self.neighbours, self.base_rate = neighbours, examples.toxic.sum() / max(1, len(examples.toxic))
-        self.idf = corpus.idf * _telling_terms(examples, corpus.burstiness, self.base_rate)
+    def __init__(self, examples: Examples, idf: np.ndarray, neighbours: int) -> None:
+        self.idf, self.neighbours, self.base_rate = idf, neighbours, _base_rate(examples.toxic, examples.weights)
         vectors, places = self.vectors(examples.counts).distinct()
         self.index = BlockMaxIndex(vectors, len(self.idf) + 1)
         # One further entry without copies answers for row -1, the missing neighbour.
         self.copies = np.bincount(places, minlength=vectors.n_rows + 1)
-        self.toxic_share = np.bincount(places, examples.toxic, vectors.n_rows + 1) / np.maximum(self.copies, 1)
+        toxic_weight = np.bincount(places, examples.weights * examples.toxic)
+        self.toxic_share = np.append(toxic_weight / np.bincount(places, examples.weights), 0)
         self.doc_ids = examples.doc_ids[np.unique(places, return_index=True)[1]]
 
     def vectors(self, counts: SparseRows) -> SparseRows:
@@ -96,7 +104,7 @@ class Voters:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The candidate terms, the indexed examples, and the slope and intercept that turn votes into probabilities."""
+    """The telling terms, the indexed examples, and the slope and intercept that turn votes into probabilities."""
 
     terms: pa.Array
     voters: Voters
@@ -118,29 +126,34 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 20_000, max_terms: int = 4096
+    documents: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks, with IDF weights from all documents.
 
     Labels with a null id or value are ignored. Copies of a text are one example, and conflicting labels count as
-    toxic. Scores are calibrated on votes from which the voted example was held out. Without examples all scores are
-    near 0.
+    toxic. Near copies with the same label all vote, but weigh as one example in choosing terms and in calibration.
+    The number of terms is not limited. Scores are calibrated on votes from which the voted example and its near copies
+    were held out. Without examples all scores are near 0.
 
     Args:
         neighbours: The number of examples that vote.
-        max_examples: The most labelled documents to learn from, chosen by a hash of the id.
-        max_terms: The most terms to consider. With ``max_examples``, it bounds what is collected and broadcast.
+        max_examples: The most labelled documents to learn from, chosen by a hash of the id. Their texts bound what is
+            collected and broadcast.
     """
-    sample = checkpoint(_labelled_texts(documents, labels, max_examples))
-    terms = _candidate_terms(sample, max_terms)
-    corpus = term_statistics(documents, terms)
+    sample, bars = _weigh_examples(checkpoint(_labelled_texts(documents, labels, max_examples)))
+    terms, tallies = _candidate_terms(sample, bars)
+    corpus = term_statistics(documents, terms, sample.where("weight < 1"))
+    telling = _telling_terms(sample, terms, _strengths(tallies, corpus.burstiness, bars))
+    used = telling.any(axis=0)
+    terms, idf = terms.filter(used), corpus.idf[used] * telling[:, used]
     examples = _collect_examples(sample, terms)
     held_out_votes = np.zeros(len(examples.toxic))
-    folds = np.arange(len(examples.toxic)) % CALIBRATION_FOLDS
-    for fold in np.unique(folds):
-        others = Voters(examples.take(np.flatnonzero(folds != fold)), corpus, neighbours)
-        held_out_votes[folds == fold] = others.vote(examples.counts.take(np.flatnonzero(folds == fold)))[0]
-    return ToxicityModel(terms, Voters(examples, corpus, neighbours), _calibrate(held_out_votes, examples.toxic))
+    for left_out in np.unique(examples.folds):
+        held_out = examples.folds == left_out
+        others = Voters(examples.take(np.flatnonzero(~held_out)), idf[left_out], neighbours)
+        held_out_votes[held_out] = others.vote(examples.counts.take(np.flatnonzero(held_out)))[0]
+    calibration = _calibrate(held_out_votes, examples.toxic, examples.weights)
+    return ToxicityModel(terms, Voters(examples, idf[-1], neighbours), calibration)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -169,26 +182,35 @@ def count_terms(texts: pa.Array, terms: pa.Array) -> SparseRows:
     return SparseRows(len(texts), *count_pairs(rows[hits >= 0], hits[hits >= 0]))
 
 
-def term_statistics(documents: DataFrame, terms: pa.Array) -> TermStatistics:
-    """Count ``terms`` in every whole text. Tasks add up their own counts, so only one row per term leaves each."""
+def term_statistics(documents: DataFrame, terms: pa.Array, copies: DataFrame | None = None) -> TermStatistics:
+    """Count ``terms`` in every whole text. Tasks add up their own counts, so only one row per term leaves each.
+
+    Args:
+        copies: The ``text`` of some of the documents, with the ``weight`` below 1 that each has in the burstiness.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The slot after the last term counts all documents.
-        n, log_mentions = np.zeros(len(terms) + 1, np.int64), np.zeros(len(terms) + 1)
+        sums = np.zeros((3, len(terms) + 1))
         for chunk in row_chunks(batches, "text", _CHUNK_BYTES):
             counts = count_terms(chunk["text"], terms)
-            n += np.append(np.bincount(counts.terms, minlength=len(terms)), len(chunk))
-            log_mentions += np.bincount(counts.terms, np.log(counts.values), len(n))
-        yield pa.record_batch({"term": np.flatnonzero(n), "n": n[n > 0], "log_mentions": log_mentions[n > 0]})
-
-    texts = documents.select(text_of("text").alias("text"))
-    partial = texts.mapInArrow(count, "term bigint, n bigint, log_mentions double")
-    totals = np.zeros((len(terms) + 1, 2))
-    for term, *sums in partial.groupBy("term").sum("n", "log_mentions").collect():
-        totals[term] = sums
-    n, log_mentions = totals[:-1].T
+            n, weights = (chunk[name].to_numpy()[counts.rows] for name in ("n", "weight"))
+            for total, each in zip(sums, (n, weights, weights * np.log(counts.values))):
+                total += np.bincount(counts.terms, each, len(total))
+            sums[0, -1] += chunk["n"].to_numpy().sum()
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], ["term", "n", "weight", "log_mentions"])
+
+    texts = documents.select(text_of("text").alias("text"), *named(n="1D", weight="1D"))
+    if copies is not None:
+        texts = texts.union(copies.select(text_of("text"), *named(n="0D", weight="weight - 1D")))
+    partial = texts.mapInArrow(count, "term bigint, n double, weight double, log_mentions double")
+    summed = partial.groupBy("term").sum("n", "weight", "log_mentions").toArrow()
+    totals = np.zeros((len(terms) + 1, 3))
+    totals[summed["term"].to_numpy()] = np.column_stack(summed.columns[1:])
+    n, weight, log_mentions = totals[:-1].T
     # Rounding keeps ties between terms from depending on the order of summation.
-    return TermStatistics(1 + np.log((1 + totals[-1, 0]) / (1 + n)), np.exp(log_mentions / (n + 2)).round(6))
+    return TermStatistics(1 + np.log((1 + totals[-1, 0]) / (1 + n)), np.exp(log_mentions / (weight + 2)).round(6))
 
 
 def _verdict(documents: DataFrame, model: ToxicityModel) -> Column:
@@ -222,8 +244,33 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int)
     )
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms most surely tied to toxic examples, in sorted order."""
+def _weigh_examples(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The examples with a ``key``, ``weight`` and ``fold``, and the toxic shares that a telling term must exceed.
+
+    There is one such bar for each of ``_LEFT_OUT`` and each of ``_COUNTS``, a quarter of the way from base rate to 1.
+    """
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    copies = near_duplicate_groups(keyed.selectExpr("key AS doc_id", "text")).withColumnRenamed("doc_id", "key")
+    table = keyed.drop("text").join(copies, "key").toArrow().sort_by([("doc_id", "ascending"), ("key", "ascending")])
+    groups = table["component_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    toxic, folds = table["toxic"].to_numpy(), groups % CALIBRATION_FOLDS
+    alike = 2 * groups + toxic
+    weights = 1 / np.bincount(alike)[alike]
+    rates = np.array([[_base_rate(toxic, (folds != out) * each) for each in (1, weights)] for out in _LEFT_OUT])
+    weighed = texts.sparkSession.createDataFrame(pa.table({"key": table["key"], "weight": weights, "fold": folds}))
+    return keyed.join(F.broadcast(weighed), "key"), rates + (1 - rates) / 4
+
+
+def _base_rate(toxic: np.ndarray, weights: np.ndarray) -> float:
+    return weights[toxic].sum() / max(1, weights.sum())
+
+
+def _candidate_terms(sample: DataFrame, bars: np.ndarray) -> tuple[pa.Array, pa.ListArray]:
+    """All terms that can prove telling, in sorted order, and for each its counts and a hash of its holders by fold.
+
+    A term's strength stays below the toxic share of its holders, so none is lost by holding that share to the bar.
+    """
+    names = [name for pair in _COUNTS for name in pair]
 
     def count_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches, "text", _CHUNK_BYTES):
@@ -232,48 +279,94 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> pa.Array:
             by_form = forms.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, len(words.distinct))
             hits = by_form[:, words.codes]
             rows, codes, _ = count_pairs(np.broadcast_to(words.rows, hits.shape)[hits >= 0], hits[hits >= 0])
-            toxic, n_terms = chunk["toxic"].to_numpy(zero_copy_only=False)[rows], len(forms.dictionary)
-            counts = [np.bincount(codes[toxic], minlength=n_terms), np.bincount(codes, minlength=n_terms)]
-            yield pa.record_batch([forms.dictionary, *counts], ["term", "n_toxic", "n"])
-
-    best = (
-        sample.mapInArrow(count_examples, "term string, n_toxic bigint, n bigint")
+            toxic, weights, folds, keys = (
+                chunk[name].to_numpy(zero_copy_only=False)[rows] for name in ("toxic", "weight", "fold", "key")
+            )
+            cells, places = np.unique(codes * CALIBRATION_FOLDS + folds, return_inverse=True)
+            holders = np.zeros(len(cells), np.int64)
+            np.bitwise_xor.at(holders, places, keys)
+            counts = [np.bincount(places, each).astype(float) for each in (toxic, None, weights * toxic, weights)]
+            codes, folds = np.divmod(cells, CALIBRATION_FOLDS)
+            columns = [forms.dictionary.take(codes), folds, holders, *counts]
+            yield pa.record_batch(columns, ["term", "fold", "holders", *names])
+
+    schema = "term string, fold bigint, holders bigint, " + ", ".join(f"{name} double" for name in names)
+    sums = named(holders="bit_xor(holders)", **{name: f"sum({name})" for name in names})
+    over_a_bar = " OR ".join(
+        f"{toxic} > {bar}D * {n} OR exists(tallies, part -> {toxic} - part.{toxic} > {bar}D * ({n} - part.{n}))"
+        for (toxic, n), bar in zip(_COUNTS, bars.min(axis=0))
+    )
+    candidates = (
+        sample.mapInArrow(count_examples, schema)
+        .groupBy("term", "fold")
+        .agg(*sums)
         .groupBy("term")
-        .agg(*named(n_toxic="sum(n_toxic)", n="sum(n)"))
-        .where("n_toxic > 0")
-        .orderBy(_sure_share(F.col("n_toxic"), F.col("n")).desc(), "term")
-        .limit(max_terms)
+        .agg(*sums, F.collect_list(F.struct("fold", "holders", *names)).alias("tallies"))
+        .where(over_a_bar)
+        .select("term", F.sort_array("tallies").alias("tallies"))
+        .toArrow()
+        .sort_by("term")
     )
-    return pa.array(sorted(row.term for row in best.collect()), pa.string())
+    return candidates["term"].combine_chunks(), candidates["tallies"].combine_chunks()
 
 
-def _sure_share(n_toxic: np.ndarray | Column, n: np.ndarray | Column, z: float = 2.5) -> np.ndarray | Column:
+def _sure_share(n_toxic: np.ndarray, n: np.ndarray, z: float = 2.5) -> np.ndarray:
     """Wilson's lower confidence bound for the toxic share of the ``n`` examples that hold a term."""
     return (n_toxic + z * z / 2 - z * (n_toxic * (n - n_toxic) / n + z * z / 4) ** 0.5) / (n + z * z)
 
 
-def _telling_terms(examples: Examples, burstiness: np.ndarray, base_rate: float) -> np.ndarray:
-    """Which terms are surely tied to toxicity, and among the strongest of some toxic example.
+def _strengths(tallies: pa.ListArray, burstiness: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """For each of ``_LEFT_OUT``, how surely each term is tied to toxicity.
 
-    The second test keeps the many near copies of one toxic text from incriminating all of its harmless words. Of terms
-    that occur in the very same examples, such as a word and its stem, only the first of the burstiest counts.
+    A strength is over 1 if the term clears the bar with near copies counted once, under 1 if it does so only with each
+    of them counted, and otherwise 0. Of terms that occur in the very same examples, such as a word and its stem, only
+    the first of the burstiest counts.
 
     Words that set the tone of a text recur in it, and chance words do not (Church and Gale, 1995). An example therefore
     weighs as much as the term's ``burstiness``, so that fewer labels suffice for the former.
     """
-    counts, n_terms = examples.counts, len(burstiness)
-    rows, terms = counts.rows[examples.toxic[counts.rows]], counts.terms[examples.toxic[counts.rows]]
-    n_toxic, n = np.bincount(terms, minlength=n_terms), np.bincount(counts.terms, minlength=n_terms)
-    holders, strength = np.zeros(n_terms, np.uint64), np.zeros(n_terms)
-    np.add.at(holders, counts.terms, mix((counts.rows + 1).astype(np.uint64)))
-    burstiest_first = np.argsort(-burstiness, kind="stable")
-    firsts = burstiest_first[np.unique(holders[burstiest_first], return_index=True)[1]]
-    strength[firsts] = _sure_share(burstiness * n_toxic, burstiness * np.maximum(n, 1))[firsts]
+    n_terms, burstiest_first = len(burstiness), np.argsort(-burstiness, kind="stable")
+    cells = pa.RecordBatch.from_struct_array(tallies.flatten()).append_column("term", pc.list_parent_indices(tallies))
+    strengths = np.zeros((len(_LEFT_OUT), n_terms))
+    for left_out in _LEFT_OUT:
+        rest = cells.filter(pc.not_equal(cells["fold"], left_out))
+        terms, holders = rest["term"].to_numpy(), np.zeros(n_terms, np.int64)
+        np.bitwise_xor.at(holders, terms, rest["holders"].to_numpy())
+        firsts = burstiest_first[np.unique(holders[burstiest_first], return_index=True)[1]]
+        firsts = firsts[holders[firsts] != 0]
+        for rank, (names, bar) in enumerate(zip(_COUNTS, bars[left_out])):
+            n_toxic, n = (np.bincount(terms, rest[name].to_numpy(), n_terms)[firsts] for name in names)
+            sure = _sure_share(burstiness[firsts] * n_toxic, burstiness[firsts] * np.maximum(n, n_toxic)).round(9)
+            strengths[left_out, firsts[sure > bar]] = rank + sure[sure > bar]
+    return strengths
+
+
+def _telling_terms(sample: DataFrame, terms: pa.Array, strengths: np.ndarray) -> np.ndarray:
+    """For each of ``_LEFT_OUT``, which terms are surely tied to toxicity and among the strongest of a toxic example.
+
+    The second test keeps toxic texts that share a long passage from incriminating all of its harmless words. Terms that
+    only near copies vouch for are chosen only by examples that would otherwise have none.
+    """
+    sure = np.flatnonzero(strengths.any(axis=0))
+    shared = share(sample.sparkSession, (terms.take(sure), strengths[:, sure]))
 
-    strongest_first = terms[np.lexsort((-strength[terms], rows))]
-    nominated = np.zeros(n_terms, bool)
-    nominated[strongest_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < TERMS_PER_EXAMPLE]] = True
-    return nominated & (strength > base_rate + (1 - base_rate) / 4)
+    def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sure_terms, sure_strengths = shared.value
+        for chunk in row_chunks(batches, "text", _CHUNK_BYTES):
+            counts, folds = count_terms(chunk["text"], sure_terms), chunk["fold"].to_numpy()
+            for left_out, strength in enumerate(sure_strengths):
+                held = (strength[counts.terms] > 0) & (folds[counts.rows] != left_out)
+                rows, codes = counts.rows[held], counts.terms[held]
+                codes, firsts = codes[np.lexsort((-strength[codes], rows))], np.searchsorted(rows, rows)
+                independent = strength[codes] > 1
+                strongest = (np.arange(len(rows)) - firsts < TERMS_PER_EXAMPLE) & (independent == independent[firsts])
+                chosen = np.unique(codes[strongest])
+                yield pa.record_batch({"left_out": np.full(len(chosen), left_out), "term": chosen})
+
+    nominated = sample.where("toxic").mapInArrow(nominate, "left_out bigint, term bigint").distinct().toArrow()
+    telling = np.zeros(strengths.shape, bool)
+    telling[nominated["left_out"].to_numpy(), sure[nominated["term"].to_numpy()]] = True
+    return telling
 
 
 def _collect_examples(sample: DataFrame, terms: pa.Array) -> Examples:
@@ -283,22 +376,23 @@ def _collect_examples(sample: DataFrame, terms: pa.Array) -> Examples:
         return pa.ListArray.from_arrays(offsets_of(counts.sizes()), pairs)
 
     counted = per_text(entries, "text", "array<struct<term: int, n: int>>", _CHUNK_BYTES)
-    table = sample.select("doc_id", "toxic", F.xxhash64("text").alias("tie"), counted.alias("entries")).toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
+    table = sample.select("doc_id", "toxic", "weight", "fold", "key", counted.alias("entries")).toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("key", "ascending")])
     lists = table["entries"].combine_chunks()
     fields = [field.to_numpy().astype(np.int64) for field in lists.flatten().flatten()]
     counts = SparseRows(len(lists), pc.list_parent_indices(lists).to_numpy(), *fields)
-    return Examples(table["doc_id"].to_numpy(), table["toxic"].to_numpy(), counts)
+    return Examples(*(table[name].to_numpy() for name in ("doc_id", "toxic", "weight", "fold")), counts)
 
 
-def _calibrate(log_odds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _calibrate(log_odds: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Platt scaling, drawn towards leaving the votes as they are, so that few examples cannot overturn them."""
     design, unchanged, pull = np.column_stack([log_odds, np.ones(len(log_odds))]), np.array([1.0, 0.0]), 5.0
+    weighted = design.T * weights
     # The logistic loss curves by a quarter at most, so steps under that bound never overshoot.
-    step = np.linalg.inv(design.T @ design / 4 + pull * np.eye(2))
+    step = np.linalg.inv(weighted @ design / 4 + pull * np.eye(2))
     fitted = unchanged
     for _ in range(1000):
-        fitted = fitted - step @ (design.T @ (_logistic(design @ fitted) - toxic) + pull * (fitted - unchanged))
+        fitted = fitted - step @ (weighted @ (_logistic(design @ fitted) - toxic) + pull * (fitted - unchanged))
     return fitted if fitted[0] > 0 else unchanged
 
 

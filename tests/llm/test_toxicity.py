@@ -1,5 +1,6 @@
 """Toxicity by nearest examples. The abusive words are made up for the tests."""
 
+import itertools
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from heliofleet.llm import queries, toxicity
 from heliofleet.llm.blockmax import BlockMaxIndex, SparseRows
 from tests.helpers import rows_of
-from tests.llm.corpus import DOCUMENTS, prose, table, with_clashes
+from tests.llm.corpus import DOCUMENTS, edited, prose, table, with_clashes
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["zorvish", "quuxer", "wyxtrop", "vrusty"]
@@ -94,6 +95,43 @@ def test_two_examples_suffice_for_a_word_that_recurs_but_not_for_a_chance_word(s
     assert rows_of(kept, "doc_id") == [(number,) for number in range(121, 140, 2)]
 
 
+def trained(spark, toxic, harmless):
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic) + len(harmless))]
+    documents = table(spark, DOCUMENTS, enumerate(toxic + harmless))
+    return toxicity.train_toxicity_model(documents, table(spark, LABELS, labels))
+
+
+def flagged(model, texts):
+    return model.judge(pa.array(texts)).field("score").to_numpy() >= queries.TOXIC_FROM
+
+
+def test_near_copies_in_a_third_of_the_labels_neither_hide_abuse_nor_incriminate_their_words(spark):
+    rng = random.Random(4)
+    passage = prose(rng, 4000)
+    copies = [f"{edited(rng, passage, 5)} zorvish" for _ in range(80)]
+    abuse = [" ".join([*prose(rng, 60), insult]) for insult in INSULTS * 10]
+    model = trained(spark, copies + abuse, [" ".join(prose(rng, 60)) for _ in range(120)])
+    assert flagged(model, [f"calm words {insult}" for insult in INSULTS] + copies).all()
+    assert not flagged(model, ["", "calm words", " ".join(passage)]).any()
+
+
+def test_every_one_of_thousands_of_abusive_words_is_learned(spark):
+    rng = random.Random(5)
+    insults = ["".join(letters) for letters in itertools.product("abcdefghijklmnopq", repeat=3)][:4200]
+    tirades = [" ".join(words * 6) for _ in range(3) for words in itertools.batched(rng.sample(insults, 4200), 3)]
+    model = trained(spark, tirades, [" ".join(prose(rng, 8, "rstuvwxyz")) for _ in range(9000)])
+    assert model.terms.filter(model.voters.idf > 0).to_pylist() == insults
+
+
+def test_abuse_that_only_near_copies_show_is_still_learned(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 400)
+    copies = [edited(rng, passage, 1) for _ in range(40)]
+    others = [" ".join(prose(rng, 60)) for _ in range(80)]
+    model = trained(spark, [f"{text} quuxer" for text in copies[:20]], copies[20:] + others)
+    assert flagged(model, ["calm quuxer", " ".join(passage), ""]).tolist() == [True, False, False]
+
+
 def test_the_number_of_examples_is_bounded(examples):
     assert toxicity.train_toxicity_model(*examples, max_examples=50).voters.copies.sum() == 50
 
