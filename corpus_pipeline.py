@@ -26,6 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or fit none of the languages of ``docs`` with even odds.
 
+    Gibberish and other languages go too, as they fit even the likeliest language far worse than its own texts do.
     A row is judged by its text, so one with a null or wrong ``lang`` can stay.
     """
     return language.keep_identified(docs, language.train_language_model(docs))

@@ -28,6 +28,9 @@ UNDETERMINED = "und"
 _CHUNK_BYTES = 2**17
 _BLOCK_CHARS = 2 * _CHUNK_BYTES
 _SPACE = ord(" ")
+# A few odd words can spoil a short text's fit, so a text of n characters is forgiven this much over the root of n.
+_CHANCE_MISFIT = 5.0
+_PREDICTION = "lang_pred string, score double, misfit double"
 
 
 @dataclass(frozen=True)
@@ -59,28 +62,36 @@ class NgramHasher:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted ``languages`` with their log priors, and a row of log probabilities per bucket for each."""
+    """Sorted ``languages`` with their log priors, and a row of log probabilities per bucket for each.
+
+    ``typical_fits`` holds for each the mean log probability per n-gram to expect of a new text in that language.
+    """
 
     hasher: NgramHasher
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    typical_fits: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text and its posterior probability."""
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        """The likeliest language of each text, its posterior probability, and how far its fit is below typical."""
+        best, score, misfit = np.full(len(texts), len(self.languages)), np.zeros(len(texts)), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         if self.languages and lettered.any():
-            sums = np.zeros((lettered.sum(), len(self.languages)))
+            sums, n_ngrams = np.zeros((lettered.sum(), len(self.languages))), np.zeros(lettered.sum())
             for buckets, offsets in self.hasher.sparse_blocks(texts.filter(lettered)):
                 rows = np.flatnonzero(np.diff(offsets))
+                n_ngrams += np.diff(offsets)
                 for column, weights in enumerate(self.log_probabilities):
                     sums[rows, column] += np.add.reduceat(weights.take(buckets), offsets[rows])
             # Each character is counted once per order, which would otherwise make every verdict look certain.
             joint = sums / self.hasher.max_order + self.log_priors
             best[lettered] = joint.argmax(axis=1)
             score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return struct_array(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+            fits = sums[np.arange(len(sums)), best[lettered]] / n_ngrams
+            chance = _CHANCE_MISFIT / np.sqrt(n_ngrams / self.hasher.max_order)
+            misfit[lettered] = self.typical_fits[best[lettered]] - fits - chance
+        return struct_array(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score, misfit=misfit)
 
 
 def train_language_model(
@@ -123,10 +134,11 @@ def train_language_model(
     languages = counts["lang"].unique().sort()
     matrix = np.zeros((len(languages), n_buckets), np.float32)
     matrix[pc.index_in(counts["lang"], languages).to_numpy(), counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    fits = np.array([_typical_fit(row, smoothing) for row in matrix])
     matrix *= (1 - smoothing) / matrix.sum(axis=1, keepdims=True)
     names = tuple(languages.to_pylist())
     sizes = np.array([n_documents[name] for name in names], float)
-    return LanguageModel(hasher, names, np.log(sizes / sizes.sum()), np.log(matrix + smoothing / n_buckets))
+    return LanguageModel(hasher, names, np.log(sizes / sizes.sum()), np.log(matrix + smoothing / n_buckets), fits)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -139,19 +151,36 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Iterable[str] | None = None
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Iterable[str] | None = None,
+    max_misfit: float = 2.0,
 ) -> DataFrame:
     """The unchanged rows whose text is in one of ``languages`` (default: any learned one) with at least ``min_score``.
 
     A model that knows no language cannot judge, so it rejects only the texts that are null or have no letter.
+
+    Args:
+        max_misfit: How far a text's mean log probability per n-gram may fall below what is typical of its language,
+            beyond an allowance for short texts. The score only compares the learned languages with each other; this
+            is what rejects gibberish and other languages.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     prediction = _prediction(documents, model)
     wanted = list(model.languages if languages is None else languages)
-    return documents.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
+    convincing = (prediction["score"] >= min_score) & (prediction["misfit"] <= max_misfit)
+    return documents.where(prediction["lang_pred"].isin(wanted) & convincing)
+
+
+def _typical_fit(counts: np.ndarray, smoothing: float) -> float:
+    """The mean log probability of a language's n-grams, each left out of its own count as a new text's would be."""
+    seen = counts[counts > 0].astype(float)
+    shares = (seen - 1) / max(1, seen.sum() - 1)
+    return np.average(np.log((1 - smoothing) * shares + smoothing / len(counts)), weights=seen)
 
 
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
     shared = share(documents.sparkSession, model)
-    return per_text(lambda texts: shared.value.predict(texts), "text", "lang_pred string, score double", _CHUNK_BYTES)
+    return per_text(lambda texts: shared.value.predict(texts), "text", _PREDICTION, _CHUNK_BYTES)

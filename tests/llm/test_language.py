@@ -29,6 +29,20 @@ def test_held_out_documents_get_their_language(spark, data_root):
     assert len(held_out) > 300 and (held_out.lang == held_out.lang_pred).mean() > 0.98
 
 
+@pytest.mark.parametrize("learned", [["en"], ["de", "en", "fr"]])
+def test_gibberish_and_unlearned_languages_are_rejected_and_learned_ones_stay(spark, data_root, learned):
+    rng = random.Random(2)
+    documents = queries.read_table(spark, str(data_root / "sf0.01"), "documents")
+    known = documents.where(documents.lang.isin(learned))
+    model = language.train_language_model(known.where("doc_id % 2 = 0"))
+    # The gibberish is made up for the test.
+    gibberish = [" ".join(prose(rng, 50, letters)) for letters in ("abcdefghijklmnopqrstuvwxyz", "asdfjkl", "абвгдежз")]
+    assert rows_of(language.keep_identified(table(spark, DOCUMENTS, enumerate(gibberish)), model)) == []
+    held_out, unlearned = known.where("doc_id % 2 = 1"), documents.where("lang = 'es' AND n_chars > 200")
+    assert language.keep_identified(held_out, model).count() > 0.99 * held_out.count()
+    assert language.keep_identified(unlearned, model).count() < 0.05 * unlearned.count()
+
+
 def test_odd_rows_have_defined_results_and_whole_texts_count(spark, model):
     texts = [None, "", " 12 ?! ", "ΑΒΓ δεζ", "ABC", "ABC", "abc dab " * 500 + "jkl lik " * 200_000]
     rows = with_clashes(table(spark, DOCUMENTS, [*enumerate(texts), (None, "jill")]), "score", "lang_pred")
