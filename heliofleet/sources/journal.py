@@ -101,10 +101,11 @@ def upsert(store: Store, table: Table, rows: DataFrame, days: Sequence[date]) ->
 def insert_new(store: Store, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
     """Append the ``rows``, all on ``days``, whose key the table lacks, and compact the days that have many small files.
 
-    A day may have the more files the larger it is, so rewriting it costs a bounded amount per append.
+    A day may have the more files the larger it is, so rewriting it costs a bounded amount per append. Many ``rows``
+    should come gathered by day, as they are written from the tasks that they lie in.
     """
     finish_rewrite(store, table)
-    store.append(table, store.absent(table, rows))
+    store.append(table, store.absent(table, rows), gathered=True)
     sizes = {day: filesystem.size_of(store.spark, f"{store.path(table)}/day={day}") for day in days}
     crowded = [day for day, (n_files, n_bytes) in sizes.items() if n_files > SPARE_FILES + n_bytes / SMALL_FILE_BYTES]
     if crowded:

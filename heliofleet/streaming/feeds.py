@@ -15,12 +15,12 @@ from heliofleet.functions.frames import union_all
 from heliofleet.functions.times import DAY, hour_start
 from heliofleet.operators import cleaning
 from heliofleet.operators.readings import PLANT_AND_TIME, pair_feeds
-from heliofleet.scaling.checkpoints import checkpoint
+from heliofleet.scaling.checkpoints import checkpoint, scratch_table
 from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.journal import insert_new, upsert
-from heliofleet.sources.store import Store, checkpoint_with_days
+from heliofleet.sources.store import Store, scratch_with_days
 from heliofleet.streaming.runner import start
 from heliofleet.tables import GENERATION, POWER_MEASURES, QUARANTINE, WEATHER, WEATHER_MEASURES, Table
 
@@ -84,9 +84,8 @@ def start_labelled_readings(
             generation=batch.where("is_generation").select(*generation_feed.columns),
             weather=batch.where("NOT is_generation").select(*weather_feed.columns),
         )
-        times = checkpoint(arrived.distinct())
-        sides = together(store.spark, *(partial(store.matching, table, times) for _, table in CLEANERS.values()))
-        insert_new(store, LABELLED_READINGS, checkpoint(pair_feeds(*sides, settings)), days)
+        sides = together(store.spark, *(partial(store.matching, table, arrived) for _, table in CLEANERS.values()))
+        insert_new(store, LABELLED_READINGS, scratch_table(pair_feeds(*sides, settings)), days)
 
     tagged = [
         generation_feed.selectExpr("*", "true AS is_generation"),
@@ -131,7 +130,7 @@ def _ingest(store: Store, batch_id: int, **feeds: DataFrame) -> tuple[DataFrame,
 
     def keep_new(name: str, feed: DataFrame) -> tuple[DataFrame, list[date]]:
         dedup, table = CLEANERS[name]
-        firsts, days = checkpoint_with_days(dedup(feed).drop("copies"))
+        firsts, days = scratch_with_days(dedup(feed, by_day=True).drop("copies"))
         insert_new(store, table, firsts, days)
         return firsts.select(*PLANT_AND_TIME), days
 

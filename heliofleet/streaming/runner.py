@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from heliofleet.functions.times import seconds_between
+from heliofleet.scaling import limits
+from heliofleet.scaling.checkpoints import COMPRESSION
 from heliofleet.sources.filesystem import make_folder
 from heliofleet.sources.store import Store
 from heliofleet.tables import Table
@@ -27,6 +29,7 @@ def start(
     Args:
         every: An interval such as ``"5 minutes"`` to keep running; ``None`` to work off what has landed and stop.
     """
+    limits.size_tasks(stream.sparkSession)
     location = f"{store.root}/checkpoints/{name}"
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", location)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -44,7 +47,7 @@ def backfill(
     streams = [watch(inbox, table) for table in tables]
     for parts in zip(*(_cut(history.read(table), n_parts) for table in tables)):
         for table, part in zip(tables, parts):
-            part.write.parquet(inbox.path(table), mode="append")
+            part.write.parquet(inbox.path(table), mode="append", compression=COMPRESSION)
         job(*streams).awaitTermination()
 
 
