@@ -1,6 +1,6 @@
 """Full loads: from raw feeds or CSV exports to the four base tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from heliofleet.functions import solar
 from heliofleet.functions.columns import named
 from heliofleet.operators import audits, cleaning, profiling
 from heliofleet.operators.readings import PLANT_AND_TIME, join_weather, with_plants
-from heliofleet.scaling.checkpoints import checkpoint
+from heliofleet.scaling.checkpoints import checkpoint, scratch_table
 from heliofleet.scaling.concurrency import together
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.exports import Exports
@@ -23,7 +23,7 @@ class Delivery:
     """What a pair of raw feeds amounts to.
 
     Attributes:
-        tables: The rows for each base table.
+        tables: The rows for each base table, the readings gathered by day.
         sightings: Every pair of inverter and plant that a usable row names, including those that lost a conflict.
         repaired_plants: The plants whose DC power was scaled down.
         rejects: The rows that had to be set aside.
@@ -34,6 +34,12 @@ class Delivery:
     repaired_plants: DataFrame
     rejects: DataFrame
 
+    def computed(self) -> "Delivery":
+        """The same delivery with its clean readings written aside, for a job that goes over them several times."""
+        readings = [table for table in self.tables if table.by_day]
+        kept = together(self.rejects.sparkSession, *(partial(scratch_table, self.tables[table]) for table in readings))
+        return replace(self, tables=self.tables | dict(zip(readings, kept)))
+
 
 def clean_feeds(
     generation_feed: DataFrame, weather_feed: DataFrame, settings: Settings = DEFAULTS, strict: bool = False
@@ -58,8 +64,8 @@ def clean_feeds(
         lambda: checkpoint(cleaning.inverter_sightings(generation_feed)),
     )
     repaired_feed = cleaning.repair_dc_scale(generation_feed, misscaled, settings)
-    generation = cleaning.dedup_generation(repaired_feed).drop("arrival_id", "copies")
-    weather = cleaning.dedup_weather(weather_feed).drop("arrival_id", "copies")
+    generation = cleaning.dedup_generation(repaired_feed, by_day=True).drop("arrival_id", "copies")
+    weather = cleaning.dedup_weather(weather_feed, by_day=True).drop("arrival_id", "copies")
     inverters = cleaning.build_inverters(sightings)
     tables = {PLANTS: cleaning.build_plants(inverters), INVERTERS: inverters, GENERATION: generation, WEATHER: weather}
     rejects = cleaning.rejected_rows(generation=generation_feed, weather=weather_feed)

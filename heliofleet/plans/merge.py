@@ -8,12 +8,14 @@ from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
 from heliofleet.operators import audits
 from heliofleet.operators.cleaning import dedup_generation
+from heliofleet.operators.readings import with_plants
 from heliofleet.operators.reconciliation import reconcile_feed_with_store
 from heliofleet.plans.fleet import Fleet
-from heliofleet.plans.load import Delivery, clean_feeds, loaded_generation
+from heliofleet.plans.load import Delivery, clean_feeds
 from heliofleet.scaling.checkpoints import checkpoint, measure
 from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach
+from heliofleet.scaling.timelines import STRETCH, time_masks
 from heliofleet.settings import DEFAULTS, Settings
 from heliofleet.sources.journal import finish_rewrite, upsert
 from heliofleet.sources.store import Reports, Store, checkpoint_with_days
@@ -36,18 +38,12 @@ def merge_late_readings(
     """Merge the feeds into the store, and report per inverter what was there, what was added and what was ignored."""
     delivery, before = together(
         store.spark,
-        lambda: clean_feeds(generation_feed, weather_feed, settings, strict),
+        lambda: clean_feeds(generation_feed, weather_feed, settings, strict).computed(),
         lambda: checkpoint(_rows_per_inverter(store.read_or_empty(GENERATION), "stored_rows")),
     )
     merge_delivery(delivery, store)
     merged = (
-        loaded_generation(store)
-        .groupBy("inverter_id", "plant_id")
-        .agg(
-            *named(
-                n="count(*)", rows_with_weather="count_if(has_weather)", dc_sum="sum(dc_power)", ac_sum="sum(ac_power)"
-            )
-        )
+        _inverter_totals(store)
         .join(before, "inverter_id", "left")
         .join(_rows_per_inverter(delivery.tables[GENERATION], "delivered"), "inverter_id", "left")
         .fillna(0, ["stored_rows", "delivered"])
@@ -73,7 +69,7 @@ def merge_delivery(delivery: Delivery, store: Store) -> None:
     """
 
     def insert(table: Table, rows: DataFrame) -> None:
-        store.append(table, store.absent(table, rows))
+        store.append(table, store.absent(table, rows), gathered=True)
 
     store.require_updatable(*delivery.tables)
     audits.enforce(audits.audit_keys(delivery.tables))
@@ -129,5 +125,18 @@ def _delivered_plants(delivery: Delivery, store: Store, settings: Settings) -> F
     )
 
 
+def _inverter_totals(store: Store) -> DataFrame:
+    """Each inverter's rows, power sums and rows with weather. Only masks of the times are joined, not the readings."""
+    sums = {"n": "count(*)", "dc_sum": "sum(dc_power)", "ac_sum": "sum(ac_power)"}
+    power = checkpoint(time_masks(store.read(GENERATION), ["inverter_id"], **sums))
+    weather = time_masks(store.read(WEATHER), ["plant_id"]).withColumnRenamed("times", "measured")
+    totals = {name: f"sum({name})" for name in sums}
+    return (
+        attach(with_plants(power, store.read(INVERTERS), "left", time=STRETCH), weather, ["plant_id", STRETCH])
+        .groupBy("inverter_id", "plant_id")
+        .agg(*named(**totals, rows_with_weather="coalesce(sum(bit_count(times & measured)), 0)"))
+    )
+
+
 def _rows_per_inverter(generation: DataFrame, name: str) -> DataFrame:
     return generation.groupBy("inverter_id").agg(*named(**{name: "count(*)"}))

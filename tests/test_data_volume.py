@@ -72,3 +72,7 @@ def test_many_readings_are_matched_exactly_on_the_grid_and_off_it(spark, store,
 
 def test_labelled_readings_are_stored_from_the_tasks_that_hold_them(writes_of):
     assert shuffles(writes_of("stream_label_readings", "labelled_readings")) == []
+
+
+def test_a_merge_shuffles_neither_the_copied_nor_the_cleaned_readings_again(writes_of):
+    assert shuffles(writes_of("merge_late_readings", "generation")) == []
