@@ -90,7 +90,7 @@ def restate_daily_performance(
     Capacity is fitted over a plant's whole history, so every day of a delivered plant is recomputed; other plants are
     not. Returns the published table with each row's ``change``: ``inserted``, ``updated`` or ``unchanged``.
     """
-    delivery = clean_feeds(generation_feed, weather_feed, settings)
+    delivery = clean_feeds(generation_feed, weather_feed, settings).computed()
     merge_delivery(delivery, store)
     finish_rewrite(output, DAILY_PERFORMANCE)
 

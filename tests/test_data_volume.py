@@ -76,3 +76,7 @@ def test_labelled_readings_are_stored_from_the_tasks_that_hold_them(writes_of):
 
 def test_a_merge_shuffles_neither_the_copied_nor_the_cleaned_readings_again(writes_of):
     assert shuffles(writes_of("merge_late_readings", "generation")) == []
+
+
+def test_restating_does_not_deduplicate_again_to_insert(writes_of):
+    assert shuffles(writes_of("restate_daily_performance", "generation")) == []
