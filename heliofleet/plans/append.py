@@ -35,7 +35,7 @@ def append_new_plants(
     if stopped := journal.unfinished():
         _publish(store, journal, stopped, resuming=True)
 
-    delivery = clean_feeds(generation_feed, weather_feed, settings, strict)
+    delivery = clean_feeds(generation_feed, weather_feed, settings, strict).computed()
     outcomes = checkpoint(_outcomes(delivery.sightings, store))
     accepted = measure(outcomes.where("outcome = 'appended'").select("plant_id"))
     additions = {
@@ -75,7 +75,7 @@ def _outcomes(sightings: DataFrame, store: Store) -> DataFrame:
 def _publish(store: Store, journal: Journal, entry: Entry, resuming: bool) -> None:
     def append(table: Table) -> None:
         rows = journal.staged(table)
-        store.append(table, store.absent(table, rows) if resuming else rows)
+        store.append(table, store.absent(table, rows) if resuming else rows, gathered=True)
 
     together(store.spark, *(partial(append, table) for table in BASE_TABLES))
     journal.mark_published(entry)

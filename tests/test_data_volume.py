@@ -80,3 +80,7 @@ def test_a_merge_shuffles_neither_the_copied_nor_the_cleaned_readings_again(writ
 
 def test_restating_does_not_deduplicate_again_to_insert(writes_of):
     assert shuffles(writes_of("restate_daily_performance", "generation")) == []
+
+
+def test_new_plants_are_staged_and_published_without_another_shuffle(writes_of):
+    assert shuffles(writes_of("append_new_plants", "generation")) == []
