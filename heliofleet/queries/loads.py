@@ -160,7 +160,7 @@ def serve_stored_model(spark: SparkSession, data_dir: str, settings: Settings =
     store = Store(spark, data_dir).copy_to(Store.scratch(spark), BASE_TABLES)
     delivery, _ = together(
         spark,
-        lambda: load.clean_feeds(*read_feeds(spark, data_dir), settings),
+        lambda: load.clean_feeds(*read_feeds(spark, data_dir), settings).computed(),
         lambda: analysis.store_expected_power(store, store, settings),
     )
     merge.merge_delivery(delivery, store)

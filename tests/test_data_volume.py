@@ -84,3 +84,7 @@ def test_restating_does_not_deduplicate_again_to_insert(writes_of):
 
 def test_new_plants_are_staged_and_published_without_another_shuffle(writes_of):
     assert shuffles(writes_of("append_new_plants", "generation")) == []
+
+
+def test_serving_does_not_deduplicate_again_to_insert(writes_of):
+    assert shuffles(writes_of("serve_stored_model", "generation")) == []
