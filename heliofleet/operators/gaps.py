@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from heliofleet.functions import solar
 from heliofleet.functions.columns import named
-from heliofleet.functions.times import seconds_between
+from heliofleet.functions.times import DAY, seconds_between
 from heliofleet.operators.readings import PLANT_AND_TIME, with_plants
 from heliofleet.scaling.checkpoints import checkpoint, measure
 from heliofleet.scaling.joins import attach
@@ -151,9 +151,32 @@ def interpolate_missing_weather(
 
 def stuck_weather_sensors(weather: DataFrame, min_readings: int = 8) -> DataFrame:
     """Stretches in which a sensor repeats one exact value. Zero irradiation is just night, and is left out."""
-    values = weather.unpivot(PLANT_AND_TIME, SENSORS, "sensor", "stuck_value")
+    values = _values_that_may_be_stuck(weather, min_readings)
     return (
         find_runs(values, ["plant_id", "sensor"], same=["stuck_value"], min_readings=min_readings)
-        .where("stuck_value IS NOT NULL AND NOT (sensor = 'irradiation' AND stuck_value = 0)")
+        .where("stuck_value IS NOT NULL")
         .select("plant_id", "sensor", "first_time", "last_time", "n_readings", "stuck_value")
     )
+
+
+def _values_that_may_be_stuck(weather: DataFrame, min_readings: int) -> DataFrame:
+    """A row per sensor and value that equals a neighbour or lies at the edge of its day.
+
+    The other values only serve to end a run, so each stretch of them shrinks to a single null.
+    """
+    in_day = "OVER (PARTITION BY plant_id, day ORDER BY reading_time)"
+    at_edge = f"lag(reading_time) {in_day} IS NULL OR lead(reading_time) {in_day} IS NULL"
+
+    def suspect(name: str) -> str:
+        repeats = f"{name} = lag({name}) {in_day} OR {name} = lead({name}) {in_day}"
+        value = f"nullif({name}, 0)" if name == "irradiation" else name
+        return f"if({min_readings} < 2 OR {at_edge} OR {repeats}, {value}, NULL) AS {name}"
+
+    stacked = ", ".join(f"'{name}', {name}, {name}_ends_run" for name in SENSORS)
+    return (
+        weather.selectExpr(*PLANT_AND_TIME, *SENSORS, f"{DAY} AS day")
+        .selectExpr(*PLANT_AND_TIME, "day", *map(suspect, SENSORS))
+        .selectExpr("*", *(f"lag({name}, 1, 0D) {in_day} IS NOT NULL AS {name}_ends_run" for name in SENSORS))
+        .selectExpr(*PLANT_AND_TIME, f"stack({len(SENSORS)}, {stacked}) AS (sensor, stuck_value, ends_run)")
+        .where("stuck_value IS NOT NULL OR ends_run")
+    )

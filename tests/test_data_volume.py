@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from heliofleet.operators import gaps
 from heliofleet.queries.catalog import all_queries
 from heliofleet.scaling import limits
 from heliofleet.tables import GENERATION, GENERATION_FEED, INVERTERS, PLANTS, WEATHER, WEATHER_FEED
-from tests.helpers import at, frame, plan_text, rows_of, session_options, write_tables
+from tests.helpers import at, exchanges_above, frame, plan_text, rows_of, session_options, write_tables
 
 ODD_TIMES = [
     start + step * timedelta(minutes=15) + timedelta(microseconds=delay)
@@ -88,3 +89,13 @@ def test_new_plants_are_staged_and_published_without_another_shuffle(writes_of):
 
 def test_serving_does_not_deduplicate_again_to_insert(writes_of):
     assert shuffles(writes_of("serve_stored_model", "generation")) == []
+
+
+def test_weather_is_sorted_once_for_all_sensors_and_a_lone_value_still_ends_a_run(spark, tables):
+    assert exchanges_above(all_queries()["stuck_weather_sensors"](spark, tables), WEATHER)[0] == ["plant_id", "day"]
+    temperatures = [5, 5, 6, 7, 5, 5, 8, 9, 9, 1, 2, 3, None, 3, 3, 4]
+    rows = [(at("00:00") + timedelta(hours=6 * n), 1, value, None, 0) for n, value in enumerate(temperatures)]
+    weather = frame(spark, WEATHER, rows)
+    stuck = gaps.stuck_weather_sensors(weather, min_readings=2)
+    assert rows_of(stuck, "stuck_value", "n_readings") == [(3, 2), (5, 2), (5, 2), (9, 2)]
+    assert gaps.stuck_weather_sensors(weather, min_readings=1).count() == 11
