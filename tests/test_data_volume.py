@@ -99,3 +99,8 @@ def test_weather_is_sorted_once_for_all_sensors_and_a_lone_value_still_ends_a_ru
     stuck = gaps.stuck_weather_sensors(weather, min_readings=2)
     assert rows_of(stuck, "stuck_value", "n_readings") == [(3, 2), (5, 2), (5, 2), (9, 2)]
     assert gaps.stuck_weather_sensors(weather, min_readings=1).count() == 11
+
+
+def test_the_loss_report_keeps_both_clean_feeds_as_parquet_with_successive_readings_together(writes_of):
+    plans = [plan for plan in writes_of("feed_loss_report", "rows") if "_feed.parquet" in plan]
+    assert shuffles(plans) == ["rangepartitioning"] * 2
