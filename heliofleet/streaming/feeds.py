@@ -14,8 +14,8 @@ from heliofleet.functions.columns import named
 from heliofleet.functions.frames import union_all
 from heliofleet.functions.times import DAY, hour_start
 from heliofleet.operators import cleaning
-from heliofleet.operators.readings import PLANT_AND_TIME, pair_feeds
-from heliofleet.scaling.checkpoints import checkpoint, scratch_table
+from heliofleet.operators.readings import PLANT_AND_DAY, PLANT_AND_TIME, pair_feeds
+from heliofleet.scaling.checkpoints import scratch_table
 from heliofleet.scaling.concurrency import together
 from heliofleet.scaling.joins import attach
 from heliofleet.settings import DEFAULTS, Settings
@@ -104,9 +104,12 @@ def start_hourly_energy(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived, days = _ingest(store, batch_id, generation=batch)
-        touched = with_hour(arrived).select(*HOURLY_ENERGY.key).distinct()
+        # One bit per hour keeps the list small enough to broadcast, so the stored rows are filtered where they lie.
+        hour_bits = named(hours="bit_or(shiftleft(1, hour(reading_time)))")
+        touched = with_hour(arrived).groupBy(*PLANT_AND_DAY).agg(*hour_bits)
         hours = (
-            attach(with_hour(store.read(CLEAN_GENERATION, days)), touched, HOURLY_ENERGY.key, "left_semi")
+            attach(with_hour(store.read(CLEAN_GENERATION, days)), touched, PLANT_AND_DAY, "inner")
+            .where("getbit(hours, hour(reading_time)) = 1")
             .groupBy("day", *HOURLY_ENERGY.key)
             .agg(
                 *named(
@@ -117,7 +120,7 @@ def start_hourly_energy(
                 )
             )
         )
-        upsert(store, HOURLY_ENERGY, checkpoint(hours), days)
+        upsert(store, HOURLY_ENERGY, scratch_table(hours), days)
 
     return start(generation_feed, store, HOURLY_ENERGY.name, apply_batch, every)
 

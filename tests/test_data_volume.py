@@ -7,9 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from heliofleet import Store
 from heliofleet.operators import gaps
 from heliofleet.queries.catalog import all_queries
-from heliofleet.scaling import limits
+from heliofleet.scaling import joins, limits
+from heliofleet.streaming import feeds
+from heliofleet.streaming.runner import watch
 from heliofleet.tables import GENERATION, GENERATION_FEED, INVERTERS, PLANTS, WEATHER, WEATHER_FEED
 from tests.helpers import at, exchanges_above, frame, plan_text, rows_of, session_options, write_tables
 
@@ -104,3 +107,16 @@ def test_weather_is_sorted_once_for_all_sensors_and_a_lone_value_still_ends_a_ru
 def test_the_loss_report_keeps_both_clean_feeds_as_parquet_with_successive_readings_together(writes_of):
     plans = [plan for plan in writes_of("feed_loss_report", "rows") if "_feed.parquet" in plan]
     assert shuffles(plans) == ["rangepartitioning"] * 2
+
+
+def test_a_day_of_touched_hours_is_broadcast_as_one_row(spark, store, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("The stored readings were shuffled.")
+
+    monkeypatch.setattr(joins, "salted_join", refuse)
+    inbox = Store(spark, str(tmp_path / "inbox"))
+    rows = [(hour, str(at(f"{hour:02}:30")), 1, "a", 4, 4) for hour in range(24)]
+    frame(spark, GENERATION_FEED, rows).write.parquet(inbox.path(GENERATION_FEED))
+    with session_options(spark, {limits.BROADCAST_BYTES: "100"}):
+        feeds.start_hourly_energy(watch(inbox, GENERATION_FEED), store).awaitTermination()
+    assert rows_of(store.read(feeds.HOURLY_ENERGY), "actual_kwh") == [(1,)] * 24
