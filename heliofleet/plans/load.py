@@ -83,7 +83,7 @@ def load_feeds(
     delivery = clean_feeds(generation_feed, weather_feed, settings, strict)
     audits.enforce(audits.audit_keys(delivery.tables))
     Journal(store, NEW_PLANTS).abandon()
-    store.replace_all({**delivery.tables, QUARANTINE: delivery.rejects})
+    store.replace_all({**delivery.tables, QUARANTINE: delivery.rejects}, gathered=True)
     stations = store.read(WEATHER).groupBy("plant_id").agg(*named(weather_rows="count(*)"))
     return store.save_reports(
         {

@@ -120,3 +120,7 @@ def test_a_day_of_touched_hours_is_broadcast_as_one_row(spark, store, tmp_path,
     with session_options(spark, {limits.BROADCAST_BYTES: "100"}):
         feeds.start_hourly_energy(watch(inbox, GENERATION_FEED), store).awaitTermination()
     assert rows_of(store.read(feeds.HOURLY_ENERGY), "actual_kwh") == [(1,)] * 24
+
+
+def test_one_shuffle_deduplicates_a_full_load_and_gathers_its_days(writes_of):
+    assert shuffles(writes_of("refresh_base_tables", "generation")) == ["rangepartitioning"]
