@@ -124,3 +124,29 @@ def test_a_day_of_touched_hours_is_broadcast_as_one_row(spark, store, tmp_path,
 
 def test_one_shuffle_deduplicates_a_full_load_and_gathers_its_days(writes_of):
     assert shuffles(writes_of("refresh_base_tables", "generation")) == ["rangepartitioning"]
+
+
+@pytest.fixture
+def tasks_of(spark, tables, monkeypatch):
+    """The bytes per scan task, bytes per shuffle task and shuffle partitions of a query over tables of 600 MiB."""
+
+    def run(query):
+        session, size_tasks = spark.newSession(), limits.size_tasks
+        monkeypatch.setattr(limits, "size_tasks", lambda session, _: size_tasks(session, 600 * 2**20))
+        all_queries()[query](session, tables)
+        return [session.conf.get(option) for option in (*limits.TASK_SIZES, limits.INITIAL_PARTITIONS)]
+
+    return run
+
+
+def test_partitions_grow_with_the_table_and_the_sessions_own_task_sizes_stand(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    for table_bytes, partitions in [(0, 8), (2**30, 512), (2**33, 4096), (2**30, 4096)]:
+        limits.size_tasks(session, table_bytes)
+        assert f", {partitions}), ENSURE_REQUIREMENTS" in plan_text(session.range(99).selectExpr("id % 3").distinct())
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_a_large_feed_is_deduplicated_in_small_tasks(tasks_of):
+    assert tasks_of("dedup_generation") == ["16m", "16m", "300"]
