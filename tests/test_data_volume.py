@@ -150,3 +150,7 @@ def test_partitions_grow_with_the_table_and_the_sessions_own_task_sizes_stand(sp
 
 def test_a_large_feed_is_deduplicated_in_small_tasks(tasks_of):
     assert tasks_of("dedup_generation") == ["16m", "16m", "300"]
+
+
+def test_clean_readings_are_stored_from_the_tasks_that_hold_them(writes_of):
+    assert shuffles(writes_of("stream_dedup_generation", "clean_generation")) == []
