@@ -154,3 +154,7 @@ def test_a_large_feed_is_deduplicated_in_small_tasks(tasks_of):
 
 def test_clean_readings_are_stored_from_the_tasks_that_hold_them(writes_of):
     assert shuffles(writes_of("stream_dedup_generation", "clean_generation")) == []
+
+
+def test_a_large_fleet_is_flagged_in_small_tasks(tasks_of):
+    assert tasks_of("flag_issues") == ["16m", "16m", "300"]
