@@ -158,3 +158,7 @@ def test_clean_readings_are_stored_from_the_tasks_that_hold_them(writes_of):
 
 def test_a_large_fleet_is_flagged_in_small_tasks(tasks_of):
     assert tasks_of("flag_issues") == ["16m", "16m", "300"]
+
+
+def test_large_feeds_are_audited_in_small_tasks(tasks_of):
+    assert tasks_of("audit_feed_constraints") == ["16m", "16m", "300"]
