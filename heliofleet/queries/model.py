@@ -95,7 +95,8 @@ def approx_ratio_quantiles(spark: SparkSession, data_dir: str, settings: Setting
 def score_feed_with_stored_capacity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily energies of the newly delivered readings, under the capacities already fitted on the stored history."""
     generation_feed, weather_feed = read_feeds(spark, data_dir)
-    readings = pair_feeds(cleaning.dedup_generation(generation_feed), cleaning.dedup_weather(weather_feed), settings)
+    generation = cleaning.dedup_generation(generation_feed, by_day=True)
+    readings = pair_feeds(generation, cleaning.dedup_weather(weather_feed, by_day=True), settings)
     return model.score_with_stored_capacity(readings, plant_capacity(spark, data_dir, settings), settings)
 
 

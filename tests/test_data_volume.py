@@ -162,3 +162,8 @@ def test_a_large_fleet_is_flagged_in_small_tasks(tasks_of):
 
 def test_large_feeds_are_audited_in_small_tasks(tasks_of):
     assert tasks_of("audit_feed_constraints") == ["16m", "16m", "300"]
+
+
+def test_feed_readings_are_not_scattered_by_time_before_their_days_are_summed(writes_of):
+    (plan,) = writes_of("score_feed_with_stored_capacity", "rows")
+    assert not re.search(r"Exchange hashpartitioning\([^)]*reading_time", plan)
