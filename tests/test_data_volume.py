@@ -167,3 +167,7 @@ def test_large_feeds_are_audited_in_small_tasks(tasks_of):
 def test_feed_readings_are_not_scattered_by_time_before_their_days_are_summed(writes_of):
     (plan,) = writes_of("score_feed_with_stored_capacity", "rows")
     assert not re.search(r"Exchange hashpartitioning\([^)]*reading_time", plan)
+
+
+def test_a_large_fleets_losses_are_split_in_small_tasks(tasks_of):
+    assert tasks_of("plant_loss_waterfall") == ["16m", "16m", "300"]
