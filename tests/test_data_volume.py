@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from heliofleet import Store
-from heliofleet.operators import gaps
+from heliofleet.operators import audits, gaps
 from heliofleet.queries.catalog import all_queries
 from heliofleet.scaling import joins, limits
 from heliofleet.streaming import feeds
@@ -171,3 +171,11 @@ def test_feed_readings_are_not_scattered_by_time_before_their_days_are_summed(wr
 
 def test_a_large_fleets_losses_are_split_in_small_tasks(tasks_of):
     assert tasks_of("plant_loss_waterfall") == ["16m", "16m", "300"]
+
+
+def test_keys_are_audited_exactly_without_a_group_per_reading(spark, tables):
+    assert exchanges_above(all_queries()["audit_constraints"](spark, tables), GENERATION)[0][0] == "inverter_id"
+    keys = [(time, name) for time in (*ODD_TIMES, None) for name in ("a", None)]
+    audit = audits.audit_keys({GENERATION: frame(spark, GENERATION, keys + keys[-9:])})
+    assert "bit_or" in plan_text(audit)
+    assert rows_of(audit, "rule", "violations") == [("null_key", len(ODD_TIMES) + 8), ("repeated_key", 9)]
