@@ -179,3 +179,7 @@ def test_keys_are_audited_exactly_without_a_group_per_reading(spark, tables):
     audit = audits.audit_keys({GENERATION: frame(spark, GENERATION, keys + keys[-9:])})
     assert "bit_or" in plan_text(audit)
     assert rows_of(audit, "rule", "violations") == [("null_key", len(ODD_TIMES) + 8), ("repeated_key", 9)]
+
+
+def test_a_large_fleets_ceilings_are_found_in_small_tasks(tasks_of):
+    assert tasks_of("inverter_clipping") == ["16m", "16m", "300"]
