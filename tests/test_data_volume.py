@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from heliofleet import Store
-from heliofleet.operators import audits, gaps
+from heliofleet.operators import audits, cleaning, gaps
 from heliofleet.queries.catalog import all_queries
 from heliofleet.scaling import joins, limits
 from heliofleet.streaming import feeds
 from heliofleet.streaming.runner import watch
 from heliofleet.tables import GENERATION, GENERATION_FEED, INVERTERS, PLANTS, WEATHER, WEATHER_FEED
-from tests.helpers import at, exchanges_above, frame, plan_text, rows_of, session_options, write_tables
+from tests.helpers import at, exchanges_above, frame, plan_text, rows_of, session_options, steps_above, write_tables
 
 ODD_TIMES = [
     start + step * timedelta(minutes=15) + timedelta(microseconds=delay)
@@ -183,3 +183,45 @@ def test_keys_are_audited_exactly_without_a_group_per_reading(spark, tables):
 
 def test_a_large_fleets_ceilings_are_found_in_small_tasks(tasks_of):
     assert tasks_of("inverter_clipping") == ["16m", "16m", "300"]
+
+
+def resent_rows():
+    """Made-up feed rows: each reading one to three times, in both date styles, with nulls, NaN and other values."""
+    values = [None, float("nan"), 1.0, 1.0, 2.0]
+    keys = [(at(f"{hour:02}:00", day), name) for day in (1, 2) for hour in (0, 12, 23) for name in ("a", "A", "a ")]
+    texts = [
+        (time.strftime("%d-%m-%Y %H:%M") if copy else str(time), name)
+        for n, (time, name) in enumerate(keys)
+        for copy in range(1 + n % 3)
+    ] + [("never", "a"), (str(at("12:00")), None)]
+    return [(n * 17 % 41, text, n % 2, name, values[n % 5], 5.0) for n, (text, name) in enumerate(texts)]
+
+
+@pytest.fixture
+def resent(tmp_path):
+    weather = [(n, text, len(name or ""), value, 25, 1) for n, text, _, name, value, _ in resent_rows()]
+    return write_tables(tmp_path / "resent", {GENERATION_FEED: resent_rows(), WEATHER_FEED: weather})
+
+
+def holders(steps):
+    """The kinds of those steps that shuffle rows or keep them in memory."""
+    return re.findall(r"\b(Exchange|Sort|\w+Aggregate)\b", "\n".join(steps))
+
+
+@pytest.mark.parametrize(("query", "table"), [("dedup_generation", GENERATION_FEED), ("dedup_weather", WEATHER_FEED)])
+def test_a_large_feed_is_deduplicated_by_one_sort_with_each_day_kept_together(spark, resent, query, table):
+    as_small = all_queries()[query](spark, resent)
+    with session_options(spark, {limits.GROUP_ROWS: "10"}):
+        as_large = all_queries()[query](spark, resent)
+    assert holders(steps_above(as_large, table)) == ["Exchange", "Sort"]
+    assert exchanges_above(as_large, table) == [[as_large.columns[1], "day"]]
+    assert as_large.dtypes == as_small.dtypes and rows_of(as_large) == rows_of(as_small)
+
+
+def test_a_flood_of_copies_in_a_large_feed_still_collapses_before_the_shuffle(spark, tmp_path):
+    flood = [(100 + n, str(at("12:00")), 1, "b", n, n) for n in range(50)]
+    store = Store(spark, write_tables(tmp_path, {GENERATION_FEED: resent_rows() + flood}))
+    with session_options(spark, {limits.GROUP_ROWS: "10"}):
+        kept = cleaning.dedup_generation(store.read(GENERATION_FEED))
+    assert holders(steps_above(kept, GENERATION_FEED)) == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert rows_of(kept.where("inverter_id = 'b'"), "arrival_id", "ac_power", "copies") == [(100, 0, 50)]
