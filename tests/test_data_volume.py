@@ -225,3 +225,26 @@ def test_a_flood_of_copies_in_a_large_feed_still_collapses_before_the_shuffle(sp
         kept = cleaning.dedup_generation(store.read(GENERATION_FEED))
     assert holders(steps_above(kept, GENERATION_FEED)) == ["HashAggregate", "Exchange", "HashAggregate"]
     assert rows_of(kept.where("inverter_id = 'b'"), "arrival_id", "ac_power", "copies") == [(100, 0, 50)]
+
+
+def test_a_large_micro_batch_is_deduplicated_by_one_sort_and_staged_in_that_order(writes_of):
+    for plan in writes_of("stream_dedup_generation", "rows"):
+        assert holders([plan]) == ["Sort", "Exchange"]
+        assert re.search(r"Sort \[inverter_id[^,]*, reading_time", plan)
+
+
+def test_large_micro_batches_keep_the_first_copy_within_a_batch_and_across_batches(spark, resent):
+    expected = rows_of(all_queries()["dedup_generation"](spark, resent).drop("copies"))
+    with session_options(spark, {limits.GROUP_ROWS: "6"}):
+        assert rows_of(all_queries()["stream_dedup_generation"](spark, resent)) == expected
+
+
+def test_new_readings_are_not_shuffled_for_repeats_that_are_too_many_to_broadcast(spark, store, tmp_path):
+    sent = [(time, f"i{n}") for time in ODD_TIMES[:30] for n in range(40)]
+    store.replace(GENERATION, frame(spark, GENERATION, sent[::7]))
+    rows = Store(spark, write_tables(tmp_path / "sent", {GENERATION: sent})).read(GENERATION)
+    with session_options(spark, {limits.GROUP_ROWS: "100", limits.BROADCAST_BYTES: "2400"}):
+        new = store.absent(GENERATION, rows)
+    assert rows_of(new, *GENERATION.key) == sorted(set(sent) - set(sent[::7]))
+    first_branch = plan_text(new).split("FileScan")[0]
+    assert "Union" in first_branch and shuffles([first_branch]) == []
