@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from heliofleet import Store
 from heliofleet.operators import audits, cleaning, gaps
+from heliofleet.plans import analysis
 from heliofleet.queries.catalog import all_queries
 from heliofleet.scaling import joins, limits
 from heliofleet.streaming import feeds
@@ -248,3 +249,25 @@ def test_new_readings_are_not_shuffled_for_repeats_that_are_too_many_to_broadcas
     assert rows_of(new, *GENERATION.key) == sorted(set(sent) - set(sent[::7]))
     first_branch = plan_text(new).split("FileScan")[0]
     assert "Union" in first_branch and shuffles([first_branch]) == []
+
+
+@pytest.fixture
+def nothing_broadcast(spark):
+    """The joins of large tables, in a session that has not asked Spark to prefer hash joins."""
+    options = {
+        limits.BROADCAST_BYTES: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+    }
+    with session_options(spark, options):
+        yield
+
+
+def test_flagging_sorts_readings_only_once_after_they_are_brought_to_their_weather(
+    spark, tables, store, nothing_broadcast
+):
+    base = Store(spark, tables)
+    analysis.store_expected_power(base, store)
+    scores = analysis.stored_scores(base, store)
+    assert holders(steps_above(scores, GENERATION)) == ["Exchange", "Exchange", "Sort"]
+    assert rows_of(scores, "inverter_id", "expected_ac", "scored") == [("i1", 400, True)]
