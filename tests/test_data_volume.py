@@ -271,3 +271,14 @@ def test_flagging_sorts_readings_only_once_after_they_are_brought_to_their_weath
     scores = analysis.stored_scores(base, store)
     assert holders(steps_above(scores, GENERATION)) == ["Exchange", "Exchange", "Sort"]
     assert rows_of(scores, "inverter_id", "expected_ac", "scored") == [("i1", 400, True)]
+
+
+def test_large_feeds_are_audited_by_one_sort_each_without_a_group_per_reading(spark, resent):
+    as_small = all_queries()["audit_feed_constraints"](spark, resent)
+    with session_options(spark, {limits.GROUP_ROWS: "10"}):
+        as_large = all_queries()["audit_feed_constraints"](spark, resent)
+    plan = plan_text(as_large)
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*reading_time", plan)
+    assert len(re.findall(r"Sort \[[^\]]*reading_time", plan)) == 2
+    assert rows_of(as_large) == rows_of(as_small)
+    assert ("generation", "repeated_key", 18, False) in rows_of(as_large)
