@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from heliofleet import Store
-from heliofleet.operators import audits, cleaning, gaps
+from heliofleet import Fleet, Store
+from heliofleet.operators import audits, causes, cleaning, gaps
 from heliofleet.plans import analysis
 from heliofleet.queries.catalog import all_queries
 from heliofleet.scaling import joins, limits
@@ -282,3 +282,24 @@ def test_large_feeds_are_audited_by_one_sort_each_without_a_group_per_reading(sp
     assert len(re.findall(r"Sort \[[^\]]*reading_time", plan)) == 2
     assert rows_of(as_large) == rows_of(as_small)
     assert ("generation", "repeated_key", 18, False) in rows_of(as_large)
+
+
+def test_losses_are_summed_per_day_before_anything_is_sorted(spark, tables, nothing_broadcast):
+    steps = steps_above(Fleet.read(spark, tables).loss_causes, GENERATION)
+    with_weather = next(n for n, step in enumerate(steps) if re.search(r"Join \[plant_id", step))
+    assert holders(steps[with_weather:])[:3] == ["HashAggregate", "HashAggregate", "Sort"]
+
+
+def test_equal_readings_at_the_ceiling_each_count_as_clipped(spark):
+    schema = (
+        "reading_time timestamp_ntz, plant_id bigint, inverter_id string, ceiling_kw double, ac_power double, "
+        "expected_ac double, module_temp double, irradiation double, status string"
+    )
+    powers = {1: [(60, 60), (100, 120), (100, 120), (100, 140), (10, 20)], 2: [(100, 125), (100, 150), (100, 150)]}
+    rows = [
+        (at(f"1{hour}:00", day), 1, "a", 100, actual, expected, 25, 1, "ok")
+        for day, pairs in powers.items()
+        for hour, (actual, expected) in enumerate(pairs)
+    ]
+    (found,) = rows_of(causes.loss_causes(frame(spark, schema, rows)), "hours_clipped", "clipping_kwh", "actual_kwh")
+    assert found == pytest.approx((6 / 4, (80 + 40) / 4, 670 / 4))
