@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from heliofleet import Fleet, Store
 from heliofleet.operators import audits, causes, cleaning, gaps
@@ -303,3 +304,16 @@ def test_equal_readings_at_the_ceiling_each_count_as_clipped(spark):
     ]
     (found,) = rows_of(causes.loss_causes(frame(spark, schema, rows)), "hours_clipped", "clipping_kwh", "actual_kwh")
     assert found == pytest.approx((6 / 4, (80 + 40) / 4, 670 / 4))
+
+
+def test_a_large_table_is_scanned_in_many_tasks_even_where_the_session_allows_large_ones(spark, tmp_path, monkeypatch):
+    session, n_files = spark.newSession(), 4 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    store = Store(session, str(tmp_path))
+    readings = frame(session, GENERATION, [(at("00:00") + timedelta(seconds=n), "a") for n in range(n_files)])
+    readings.write.option("maxRecordsPerFile", 1).parquet(store.path(GENERATION))
+    file_bytes = min(file.stat().st_size for file in Path(store.path(GENERATION)).glob("*.parquet"))
+    monkeypatch.setattr(limits, "FILE_BYTES_PER_SCAN_TASK", file_bytes, raising=False)
+    rows = store.read(GENERATION)
+    assert rows.select(F.spark_partition_id()).distinct().count() == n_files
+    assert rows_of(audits.audit_keys({GENERATION: rows}), "violations") == [(0,), (0,)]
