@@ -317,3 +317,8 @@ def test_a_large_table_is_scanned_in_many_tasks_even_where_the_session_allows_la
     rows = store.read(GENERATION)
     assert rows.select(F.spark_partition_id()).distinct().count() == n_files
     assert rows_of(audits.audit_keys({GENERATION: rows}), "violations") == [(0,), (0,)]
+
+
+def test_only_inverters_with_a_ceiling_have_their_readings_joined_again_to_size_the_clipping(spark, tables):
+    plan = plan_text(all_queries()["inverter_clipping"](spark, tables))
+    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(ceiling_kw\)", plan)
